@@ -1,0 +1,30 @@
+"""The keyed fold on a stream."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tidelog.operators.fold import Fold, closing_values, fold_steps
+from tidelog.streaming.runner import Batch, StreamSettings
+from tidelog.streaming.state import start_with_memory
+
+
+def start_fold(
+    records: DataFrame,
+    key: Sequence[str],
+    fold: Fold,
+    handle: Callable[[Batch, DataFrame], None],
+    settings: StreamSettings,
+) -> StreamingQuery:
+    """Call `handle(batch, steps)` with each record and its key's value `before` and `after` it.
+
+    A batch is folded in log order, from the values that the batches before it left behind.
+    """
+
+    def fold_batch(batch: Batch, opening: DataFrame) -> DataFrame:
+        steps = batch.cache(fold_steps(batch.records, key, fold, opening=opening))
+        handle(batch, steps)
+        return closing_values(steps, key)
+
+    return start_with_memory(records, records.select(*key), fold.value_type, fold_batch, settings)

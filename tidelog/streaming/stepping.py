@@ -1,0 +1,57 @@
+"""A caller's stateful step on a stream."""
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+from tidelog.operators.stepping import KeyedStep
+from tidelog.topics import LOG_ORDER
+
+
+def step_stream_by_key(
+    records: DataFrame, key: Sequence[str], step: KeyedStep, order: Sequence[str] = LOG_ORDER
+) -> DataFrame:
+    """`operators.stepping.step_by_key` for a stream, with each key's state in the state store.
+
+    One task sorts and walks a key's records of a micro-batch, so limit the size of micro-batches
+    at the source. State never expires unless the step returns None for it.
+    """
+    read_schema = to_arrow_schema(records.select(*step.reads, *key).schema)
+    output_schema = StructType.fromDDL(step.output_schema)
+    # pandas would get timestamps as local times, which are ambiguous when clocks go back.
+    instants = [name for name, data_type in records.dtypes if data_type == "timestamp"]
+    numeric = records.withColumns({name: F.unix_micros(name) for name in instants})
+
+    def walk(_: tuple, chunks: Iterator[pd.DataFrame], store: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(chunks).sort_values(list(order), ignore_index=True)
+        read = [pa.array(rows[field.name], field.type, from_pandas=True) for field in read_schema]
+        state = store.get[0] if store.exists else None
+        outputs = {}
+        for number, record in enumerate(step.records(pa.table(dict(zip(read_schema.names, read))))):
+            state, output = step.apply(state, record)
+            if output is not None:
+                outputs[number] = output
+        if state is None:
+            store.remove()
+        else:
+            store.update((state,))
+        if outputs:
+            emitted = rows.take(list(outputs))
+            for name, values in zip(output_schema.names, zip(*outputs.values())):
+                emitted[name] = pd.Series(values, emitted.index, dtype=object)
+            yield emitted
+
+    stepped = numeric.groupBy(*key).applyInPandasWithState(
+        walk,
+        StructType([*numeric.schema, *output_schema]),
+        f"state {step.state_type}",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    return stepped.withColumns({name: F.timestamp_micros(name) for name in instants})
