@@ -7,24 +7,30 @@ results never depend on where the cuts fall.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidelog.session import session_settings
+
 SEGMENT = "_segment"
 
-# A key with more rows than this setting is split.
+# A hot key is split into segments of about this many rows.
 SEGMENT_ROWS_SETTING = "spark.tidelog.segmentRows"
-DEFAULT_SEGMENT_ROWS = 50_000
+DEFAULT_SEGMENT_ROWS = 65_536
 
 # Segments grow once there would be more than this many. That bounds the sample, the broadcast
 # cut points and the work of carrying results along a key, whatever the size of the input.
 MAX_CUTS = 65_536
 _SAMPLES_PER_SEGMENT = 16
 
+_ROW_BOUND_SETTING = "spark.tidelog.rowBound"
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -51,13 +57,28 @@ def split_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
     def numbered(join_type: str) -> DataFrame:
         joined = rows.join(cuts_by_key, F.xxhash64(*key) == F.col("_key_hash"), join_type)
-        ranked = count_cuts_passed(joined, F.struct(*order), F.col("_cuts"), most_cuts, SEGMENT)
+        ranked = _count_cuts_passed(joined, F.struct(*order), F.col("_cuts"), most_cuts, SEGMENT)
         return ranked.drop("_key_hash", "_cuts")
 
     return Segments(numbered("left"), numbered("inner"))
 
 
-def count_cuts_passed(
+def rows_at_most(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """A block whose inputs are known to have at most `rows` rows, and so need not be counted."""
+    return session_settings(spark, {_ROW_BOUND_SETTING: str(rows)})
+
+
+def with_slices(rows: DataFrame, by: Column, slices: int) -> DataFrame:
+    """Add `slice`, from 0 to `slices` - 1, which rises with the integer `by` in even shares."""
+    cuts = None
+    if slices > 1:
+        shares = F.lit(np.arange(1, slices) / slices)
+        cuts = rows.select(F.percentile_approx(by, shares, 20 * slices)).first()[0]
+    bounds = np.array(cuts or [], dtype=np.int64)
+    return _count_cuts_passed(rows, by, F.lit(bounds), len(bounds), "slice")
+
+
+def _count_cuts_passed(
     rows: DataFrame, position: Column, cuts: Column, most_cuts: int, name: str
 ) -> DataFrame:
     """Add column `name`: how many entries of the sorted array `cuts` are at or before `position`.
@@ -79,10 +100,11 @@ def _choose_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> p
 
     Keys are known by their hash. One that shares a hot key's hash is merely split as well.
     """
-    total = rows.count()
-    wanted = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+    settings = rows.sparkSession.conf
+    total = int(settings.get(_ROW_BOUND_SETTING, None) or rows.count())
+    wanted = int(settings.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
     segment_rows = max(wanted, total // MAX_CUTS + 1)
-    if total <= segment_rows:
+    if total <= 2 * segment_rows:
         return None
 
     stride = max(1, segment_rows // _SAMPLES_PER_SEGMENT)

@@ -3,7 +3,7 @@
 import functools
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from typing import Self
 
@@ -15,16 +15,15 @@ from tidelog.config import AppConfig
 from tidelog.operators.codec import OnMalformed
 from tidelog.plans.job_logs import JobLogs, quarantine_under
 from tidelog.plans.logins.streams import start_login_counts
-from tidelog.plans.orders.display import read_order_job_inputs
 from tidelog.plans.orders.streams import on_one_clock, start_display_orders
 from tidelog.scratch import work_folder
-from tidelog.session import session_settings
+from tidelog.session import SideJobs, session_settings
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.inputs import read_log
 from tidelog.sources.kafka import KafkaLog
 from tidelog.streaming.monitor import StateLogger
-from tidelog.streaming.replay import Replay, feed_in_step
+from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import StreamSettings
 from tidelog.topics import (
     CUSTOMERS,
@@ -47,12 +46,19 @@ class Application:
     """Both jobs, running for the length of a `with` block.
 
     Each job has its own folder under the state folder, with its checkpoint and its quarantine, and
-    neither depends on the other.
+    neither depends on the other. `on_batch` may give, by job, a function to call as each of its
+    micro-batches begins.
     """
 
-    def __init__(self, spark: SparkSession, config: AppConfig) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        config: AppConfig,
+        on_batch: Mapping[str, Callable[[], None]] | None = None,
+    ) -> None:
         self.spark = spark
         self.config = config
+        self.on_batch = on_batch or {}
         self.queries: dict[str, StreamingQuery] = {}
         self._running = ExitStack()
 
@@ -85,7 +91,8 @@ class Application:
 
     def _start_orders(self) -> StreamingQuery:
         return start_display_orders(
-            self._input([CUSTOMERS, ORDERS]),
+            self._input(CUSTOMERS),
+            self._input(ORDERS),
             self._logs(ORDER_JOB, DISPLAY_ORDERS),
             self._settings(ORDER_JOB),
             self.config.on_malformed,
@@ -93,7 +100,7 @@ class Application:
 
     def _start_logins(self) -> StreamingQuery:
         return start_login_counts(
-            self._input([LOGINS]),
+            self._input(LOGINS),
             self._logs(LOGIN_JOB, LOGIN_COUNTS),
             self._settings(LOGIN_JOB),
             self.config.on_malformed,
@@ -120,36 +127,29 @@ class Application:
             query.stop()
         logger.info("%s: stopped", query.name)
 
-    def _input(self, topics: Sequence[Topic]) -> DataFrame:
-        """One stream of `topics`. Those that share a location are read through one source."""
-        by_location: dict[str, list[str]] = {}
-        for topic in topics:
-            by_location.setdefault(self.config.inputs[topic.name], []).append(topic.name)
-
-        def stream(location: str, names: list[str]) -> DataFrame:
-            records = self._open(location, names).stream()
-            if len(names) == 1:
-                records = records.fillna({"topic": names[0]})
-            return records.where(F.col("topic").isin(names))
-
-        streams = (stream(location, names) for location, names in by_location.items())
-        return functools.reduce(DataFrame.unionByName, streams)
+    def _input(self, topic: Topic) -> DataFrame:
+        records = self._open(self.config.inputs[topic.name], topic).stream()
+        return records.withColumn("topic", F.lit(topic.name))
 
     def _logs(self, job: str, topic: Topic) -> JobLogs:
-        output = self._open(self.config.outputs[topic.name], [topic.name])
+        output = self._open(self.config.outputs[topic.name], topic)
         return JobLogs(output, quarantine_under(self._folder(job)))
 
     def _settings(self, job: str) -> StreamSettings:
-        checkpoint = self._folder(job) / "checkpoint"
-        return StreamSettings(checkpoint, self.config.commit_interval_ms, self.job_name(job))
+        return StreamSettings(
+            self._folder(job) / "checkpoint",
+            self.config.commit_interval_ms,
+            self.job_name(job),
+            self.on_batch.get(job),
+        )
 
     def _folder(self, job: str) -> Folder:
         return Folder(self.spark, self.config.state_dir) / self.job_name(job)
 
-    def _open(self, location: str, topics: Sequence[str]) -> FolderLog | KafkaLog:
+    def _open(self, location: str, topic: Topic) -> FolderLog | KafkaLog:
         if location.startswith(_KAFKA_SCHEME):
             servers = location.removeprefix(_KAFKA_SCHEME)
-            return KafkaLog(self.spark, servers, topics, self.config.kafka_options)
+            return KafkaLog(self.spark, servers, topic.name, self.config.kafka_options)
         return FolderLog(Folder(self.spark, location))
 
 
@@ -161,26 +161,27 @@ def _last_batch(query: StreamingQuery) -> int | None:
 def start_all_jobs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Start the whole application, replay the input logs through it, and read both outputs."""
     work = work_folder(spark, work_dir)
-    orders, logins = Replay(work / "inbox/orders"), Replay(work / "inbox/logins")
-    order_records = on_one_clock(*read_order_job_inputs(spark, data_dir))
-    slices = {
-        orders: orders.cut(order_records, by=F.unix_micros("due")),
-        logins: logins.cut(read_log(spark, data_dir, LOGINS)),
-    }
+    orders, logins = Replay(work / "order-input"), Replay(work / "login-input")
+    with SideJobs(spark) as jobs:
+        jobs.start(lambda: logins.queue(logins=read_log(spark, data_dir, LOGINS)))
+        orders.queue(by=F.unix_micros("due"), **on_one_clock(spark, data_dir))
+
     outputs = {topic.name: work / topic.name for topic in (DISPLAY_ORDERS, LOGIN_COUNTS)}
     config = AppConfig(
         application_id="tidelog-replay",
         inputs={
-            CUSTOMERS.name: orders.inbox.folder.path,
-            ORDERS.name: orders.inbox.folder.path,
-            LOGINS.name: logins.inbox.folder.path,
+            CUSTOMERS.name: orders.inbox("customers").folder.path,
+            ORDERS.name: orders.inbox("orders").folder.path,
+            LOGINS.name: logins.inbox("logins").folder.path,
         },
         outputs={name: folder.path for name, folder in outputs.items()},
         state_dir=(work / "state").path,
         commit_interval_ms=0,
         on_malformed=OnMalformed.SKIP,
     )
-    with Application(spark, config) as application:
-        feed_in_step(slices, *application.queries.values())
+    pacing = {ORDER_JOB: orders.deliver_next, LOGIN_JOB: logins.deliver_next}
+    with Application(spark, config, pacing) as application:
+        for query in application.queries.values():
+            query.processAllAvailable()
     published = (FolderLog(folder).read() for folder in outputs.values())
     return functools.reduce(DataFrame.unionByName, published)

@@ -13,7 +13,7 @@ from tidelog.sources.folder_log import load_name_of
 from tidelog.sources.inputs import SNAPSHOT_SCHEMA, read_customer_snapshot, read_log
 from tidelog.sources.keyed_table import KeyedTable
 from tidelog.streaming.replay import Replay
-from tidelog.streaming.runner import Batch, StreamSettings, start_stream
+from tidelog.streaming.runner import Batch, StreamSettings, finish, start_stream
 from tidelog.topics import CUSTOMERS
 
 
@@ -47,13 +47,11 @@ def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_table_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the customer log into a stored table, with a stop on the way, and read the table."""
+    """Stream the customer log into a stored table, and read that table back."""
     work = work_folder(spark, work_dir)
-    table = stored_customers(work / "customers")
-    replay, settings = Replay(work / "inbox"), StreamSettings(work / "state")
-    slices = replay.cut(read_log(spark, data_dir, CUSTOMERS))
-    for run in (slices[:1], slices[1:]):
-        replay.play(run, start_customer_table(replay.inbox.stream(), table, settings))
+    table, replay = stored_customers(work / "customers"), Replay(work)
+    replay.queue(customers=read_log(spark, data_dir, CUSTOMERS))
+    finish(start_customer_table(replay.stream("customers"), table, replay.settings))
     return table.read()
 
 

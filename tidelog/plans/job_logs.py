@@ -1,6 +1,5 @@
 """The logs that a publishing job writes."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from tidelog.operators.codec import REJECT_SCHEMA
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.kafka import KafkaLog
-from tidelog.topics import Topic
+from tidelog.topics import LOG_SCHEMA, Topic
 
 
 @dataclass(frozen=True)
@@ -31,8 +30,12 @@ def quarantine_under(folder: Folder) -> FolderLog:
     return FolderLog(folder / "quarantine", REJECT_SCHEMA)
 
 
-def with_run_number(log: FolderLog, loads_of_first_run: Collection[str]) -> DataFrame:
-    """A log that two runs wrote, with `run_no` telling which of them wrote each record."""
-    later_loads = [load for load in log.loads() if load not in loads_of_first_run]
-    first = log.read(list(loads_of_first_run)).withColumn("run_no", F.lit(1))
-    return first.unionByName(log.read(later_loads).withColumn("run_no", F.lit(2)))
+class RunLog(FolderLog):
+    """An output log that stores with each record the number of the run that wrote it."""
+
+    def __init__(self, folder: Folder, run_no: int) -> None:
+        super().__init__(folder, f"{LOG_SCHEMA}, run_no int")
+        self.run_no = run_no
+
+    def append(self, rows: DataFrame, load: str) -> None:
+        super().append(rows.withColumn("run_no", F.lit(self.run_no)), load)

@@ -14,7 +14,7 @@ from tidelog.sources.inputs import read_log
 from tidelog.sources.keyed_table import KeyedTable
 from tidelog.streaming.repeats import start_with_repeats_merged
 from tidelog.streaming.replay import Replay
-from tidelog.streaming.runner import Batch, StreamSettings
+from tidelog.streaming.runner import Batch, StreamSettings, finish
 from tidelog.topics import LOG_ORDER, LOGINS
 
 HOURLY_SCHEMA = "hour_start timestamp, logins bigint, users bigint"
@@ -47,9 +47,9 @@ def hourly_logins_stream(
     """Stream the login log into a table of logins and active users per hour."""
     work = work_folder(spark, work_dir)
     table = KeyedTable(work / "hourly-logins", HOURLY_SCHEMA, ["hour_start"])
-    replay, settings = Replay(work / "inbox"), StreamSettings(work / "state")
-    slices = replay.cut(read_log(spark, data_dir, LOGINS))
-    replay.play(slices, start_hourly_logins(replay.inbox.stream(), table, settings))
+    replay = Replay(work)
+    replay.queue(logins=read_log(spark, data_dir, LOGINS))
+    finish(start_hourly_logins(replay.stream("logins"), table, replay.settings))
     return table.read()
 
 

@@ -21,7 +21,7 @@ from tidelog.sources.inputs import read_log
 from tidelog.sources.keyed_table import KeyedTable
 from tidelog.streaming.counts import count_batch
 from tidelog.streaming.replay import Replay
-from tidelog.streaming.runner import Batch, StreamSettings
+from tidelog.streaming.runner import Batch, StreamSettings, finish
 from tidelog.streaming.state import start_with_memory, start_with_state
 from tidelog.streaming.stepping import step_stream_by_key
 from tidelog.topics import LOG_ORDER, LOGIN_COUNTS, LOGINS
@@ -53,8 +53,8 @@ def start_stepped_login_counts(
     records = login_records(login_stream)
 
     def publish(batch: Batch, counted: DataFrame) -> None:
-        logs.quarantine.append(batch.records, batch.load)
-        logs.output.append(encode(counted, LOGIN_COUNTS, "user_id"), batch.load)
+        batch.append(logs.quarantine, batch.records)
+        batch.append(logs.output, encode(counted, LOGIN_COUNTS, "user_id"))
 
     counted = step_stream_by_key(logins(records), USER, step)
     return start_with_state(rejects(records), counted, publish, settings)
@@ -65,10 +65,9 @@ def login_counts_custom_state(
 ) -> DataFrame:
     """The login stream built on the general state operator, with counting as a Python step."""
     work = work_folder(spark, work_dir)
-    logs, replay = JobLogs.under(work, LOGIN_COUNTS), Replay(work / "inbox")
-    slices = replay.cut(read_log(spark, data_dir, LOGINS), slice_rows=CUSTOM_STEP_BATCH_ROWS)
-    settings = StreamSettings(work / "state")
-    replay.play(slices, start_stepped_login_counts(replay.inbox.stream(), logs, settings))
+    logs, replay = JobLogs.under(work, LOGIN_COUNTS), Replay(work)
+    replay.queue(slice_rows=CUSTOM_STEP_BATCH_ROWS, logins=read_log(spark, data_dir, LOGINS))
+    finish(start_stepped_login_counts(replay.stream("logins"), logs, replay.settings))
     return decode(logs.output.read(), LOGIN_COUNTS).select(*COUNT_COLUMNS, "payload")
 
 
@@ -85,7 +84,7 @@ def start_login_gaps(
         is_login = F.isnotnull("seq")
         tagged = running(timeline, USER, LOG_ORDER, last_seen=greatest("ts").before_this_row())
         gap = F.unix_micros("ts") - F.unix_micros("last_seen")
-        output.append(tagged.where(is_login).withColumn("gap_us", gap), batch.load)
+        batch.append(output, tagged.where(is_login).withColumn("gap_us", gap))
         return (
             timeline.groupBy(*USER)
             .agg(F.max("ts").alias("value"), F.bool_or(is_login).alias("logged_in"))
@@ -101,10 +100,9 @@ def login_gaps_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
     `gap_us` is in microseconds. It is negative for a late login and null for a user's first.
     """
     work = work_folder(spark, work_dir)
-    output, replay = FolderLog(work / "login-gaps", GAPS_SCHEMA), Replay(work / "inbox")
-    slices = replay.cut(read_log(spark, data_dir, LOGINS))
-    settings = StreamSettings(work / "state")
-    replay.play(slices, start_login_gaps(replay.inbox.stream(), output, settings))
+    output, replay = FolderLog(work / "login-gaps", GAPS_SCHEMA), Replay(work)
+    replay.queue(logins=read_log(spark, data_dir, LOGINS))
+    finish(start_login_gaps(replay.stream("logins"), output, replay.settings))
     return output.read()
 
 
@@ -142,10 +140,10 @@ def start_login_profiles(
     )
 
     def publish(batch: Batch, updated: DataFrame) -> None:
-        logs.quarantine.append(rejects(batch.records), batch.load)
+        batch.append(logs.quarantine, rejects(batch.records))
         totals = updated.select("user_id", "login_count")
         counted = count_batch(logins(batch.records), totals, USER, "login_count")
-        logs.output.append(encode(counted, LOGIN_COUNTS, "user_id"), batch.load)
+        batch.append(logs.output, encode(counted, LOGIN_COUNTS, "user_id"))
         users.upsert(updated, batch.load)
 
     return start_with_state(records, profiles, publish, settings)
@@ -166,14 +164,13 @@ def login_state_upgrade(
     logs, login_log = JobLogs.under(work, LOGIN_COUNTS), read_log(spark, data_dir, LOGINS)
     is_early = F.col("ts") < F.lit(upgrade_at)
 
-    replay, settings = Replay(work / "v1/inbox"), StreamSettings(work / "v1/state")
-    slices = replay.cut(login_log.where(is_early), min_slices=1)
-    replay.play(slices, start_login_counts(replay.inbox.stream(), logs, settings))
+    old = Replay(work / "v1")
+    old.queue(min_slices=1, logins=login_log.where(is_early))
+    finish(start_login_counts(old.stream("logins"), logs, old.settings))
     carried = FolderLog(work / "v1/counts", TOTALS_SCHEMA)
-    export_counts(settings.state, carried)
+    export_counts(old.settings.state, carried)
 
-    users = KeyedTable(work / "v2/users", USER_STATE_SCHEMA, USER)
-    replay, settings = Replay(work / "v2/inbox"), StreamSettings(work / "v2/state")
-    slices = replay.cut(login_log.where(~is_early), min_slices=1)
-    replay.play(slices, start_login_profiles(replay.inbox.stream(), carried, logs, users, settings))
+    new, users = Replay(work / "v2"), KeyedTable(work / "v2/users", USER_STATE_SCHEMA, USER)
+    new.queue(min_slices=1, logins=login_log.where(~is_early))
+    finish(start_login_profiles(new.stream("logins"), carried, logs, users, new.settings))
     return users.read()

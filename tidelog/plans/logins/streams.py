@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelog.operators.codec import OnMalformed, decode, encode, rejects
 from tidelog.operators.meter import STAGE_COUNT_SCHEMA, stage_counts
 from tidelog.operators.tables import latest_by_key
-from tidelog.plans.job_logs import JobLogs, with_run_number
+from tidelog.plans.job_logs import JobLogs, RunLog, quarantine_under
 from tidelog.plans.logins.counts import COUNT_COLUMNS, USER, intake_stages, login_records, logins
 from tidelog.plans.logins.totals import TOTALS_SCHEMA, last_published_counts
 from tidelog.scratch import work_folder
@@ -18,7 +18,7 @@ from tidelog.sources.inputs import read_commits, read_log
 from tidelog.sources.positions import consumed_records, pending_records
 from tidelog.streaming.counts import count_batch, totals_so_far
 from tidelog.streaming.replay import Replay
-from tidelog.streaming.runner import Batch, StreamSettings
+from tidelog.streaming.runner import Batch, StreamSettings, finish
 from tidelog.streaming.state import start_with_state
 from tidelog.topics import LOGIN_COUNTS, LOGIN_JOB, LOGINS
 
@@ -46,12 +46,12 @@ def start_login_counts(
     records = login_records(login_stream, on_malformed)
 
     def publish(batch: Batch, totals: DataFrame) -> None:
-        logs.quarantine.append(rejects(batch.records), batch.load)
+        batch.append(logs.quarantine, rejects(batch.records))
         if coalesce:
             counted = latest_by_key(logins(batch.records), USER).join(totals, "user_id")
         else:
             counted = count_batch(logins(batch.records), totals, USER, "login_count")
-        logs.output.append(encode(counted, LOGIN_COUNTS, "user_id"), batch.load)
+        batch.append(logs.output, encode(counted, LOGIN_COUNTS, "user_id"))
         if metrics is not None:
             _record_metrics(metrics, batch, counted)
 
@@ -65,7 +65,7 @@ def _record_metrics(metrics: FolderLog, batch: Batch, published: DataFrame) -> N
     counts = batch.records.select(*intake).first().asDict() | {"published": published.count()}
     logger.info("%s: batch %d: %s", LOGIN_JOB, batch.number, counts)
     rows = stage_counts(batch.records.sparkSession, counts)
-    metrics.append(rows.withColumn("batch", F.lit(batch.number)), batch.load)
+    batch.append(metrics, rows.withColumn("batch", F.lit(batch.number)))
 
 
 def login_counts_stream(
@@ -73,10 +73,9 @@ def login_counts_stream(
 ) -> DataFrame:
     """Replay the login log through the login stream, and read its output log back."""
     work = work_folder(spark, work_dir)
-    logs, replay = JobLogs.under(work, LOGIN_COUNTS), Replay(work / "inbox")
-    slices = replay.cut(read_log(spark, data_dir, LOGINS))
-    stream, settings = replay.inbox.stream(), StreamSettings(work / "state")
-    replay.play(slices, start_login_counts(stream, logs, settings, coalesce=coalesce))
+    logs, replay = JobLogs.under(work, LOGIN_COUNTS), Replay(work)
+    replay.queue(logins=read_log(spark, data_dir, LOGINS))
+    finish(start_login_counts(replay.stream("logins"), logs, replay.settings, coalesce=coalesce))
     return decode(logs.output.read(), LOGIN_COUNTS).select(*COUNT_COLUMNS, "payload")
 
 
@@ -95,19 +94,14 @@ def login_counts_restart(
     `run_no` tells which run published each count.
     """
     work = work_folder(spark, work_dir)
-    logs, replay = JobLogs.under(work, LOGIN_COUNTS), Replay(work / "inbox")
     login_log, commits = read_log(spark, data_dir, LOGINS), read_commits(spark, data_dir)
-
-    def run(arrivals: DataFrame) -> None:
-        slices, settings = replay.cut(arrivals, min_slices=1), StreamSettings(work / "state")
-        replay.play(slices, start_login_counts(replay.inbox.stream(), logs, settings))
-
-    run(consumed_records(login_log, commits, LOGIN_JOB, LOGINS))
-    first_run = set(logs.output.loads())
-    run(pending_records(login_log, commits, LOGIN_JOB, LOGINS))
-
-    published = decode(with_run_number(logs.output, first_run), LOGIN_COUNTS)
-    return published.select(*COUNT_COLUMNS, "run_no")
+    replay = Replay(work)
+    for run_no, records_of_run in ((1, consumed_records), (2, pending_records)):
+        arrivals = records_of_run(login_log, commits, LOGIN_JOB, LOGINS)
+        replay.queue(f"run-{run_no}", min_slices=1, logins=arrivals)
+        logs = JobLogs(RunLog(work / LOGIN_COUNTS.name, run_no), quarantine_under(work))
+        finish(start_login_counts(replay.stream("logins"), logs, replay.settings))
+    return decode(logs.output.read(), LOGIN_COUNTS).select(*COUNT_COLUMNS, "run_no")
 
 
 def login_counts_carried_over(
@@ -118,10 +112,9 @@ def login_counts_carried_over(
     opening = FolderLog(work / "opening-counts", TOTALS_SCHEMA)
     opening.append(last_published_counts(read_log(spark, data_dir, LOGIN_COUNTS)), FULL_LOAD)
 
-    logs, replay = JobLogs.under(work, LOGIN_COUNTS), Replay(work / "inbox")
-    slices = replay.cut(read_log(spark, data_dir, LOGINS))
-    stream, settings = replay.inbox.stream(), StreamSettings(work / "state")
-    replay.play(slices, start_login_counts(stream, logs, settings, opening=opening))
+    logs, replay = JobLogs.under(work, LOGIN_COUNTS), Replay(work)
+    replay.queue(logins=read_log(spark, data_dir, LOGINS))
+    finish(start_login_counts(replay.stream("logins"), logs, replay.settings, opening=opening))
     return decode(logs.output.read(), LOGIN_COUNTS).select(*COUNT_COLUMNS)
 
 
@@ -131,10 +124,9 @@ def login_flow_metrics_stream(
     """Run the login stream, and total the records that its batches read, skipped and published."""
     work = work_folder(spark, work_dir)
     metrics = FolderLog(work / "metrics", BATCH_METRICS_SCHEMA)
-    logs, replay = JobLogs.under(work, LOGIN_COUNTS), Replay(work / "inbox")
-    slices = replay.cut(read_log(spark, data_dir, LOGINS))
-    stream, settings = replay.inbox.stream(), StreamSettings(work / "state")
-    replay.play(slices, start_login_counts(stream, logs, settings, metrics=metrics))
+    logs, replay = JobLogs.under(work, LOGIN_COUNTS), Replay(work)
+    replay.queue(logins=read_log(spark, data_dir, LOGINS))
+    finish(start_login_counts(replay.stream("logins"), logs, replay.settings, metrics=metrics))
 
     every_stage = stage_counts(spark, dict.fromkeys([*intake_stages(), "published"], 0))
     recorded = metrics.read().drop("batch").unionByName(every_stage)

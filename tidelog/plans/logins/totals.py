@@ -12,7 +12,7 @@ from tidelog.sources.folder_log import load_name_of
 from tidelog.sources.inputs import read_log
 from tidelog.sources.keyed_table import KeyedTable
 from tidelog.streaming.replay import Replay
-from tidelog.streaming.runner import Batch, StreamSettings, start_stream
+from tidelog.streaming.runner import Batch, StreamSettings, finish, start_stream
 from tidelog.topics import LOG_ORDER, LOGIN_COUNTS, LOGINS
 
 TOTALS_SCHEMA = "user_id string, login_count bigint"
@@ -54,10 +54,10 @@ def login_totals_stream(
 ) -> DataFrame:
     """Stream the login log into a table of totals, with one update per user and commit."""
     work = work_folder(spark, work_dir)
-    table, replay = KeyedTable(work / "login-totals", TOTALS_SCHEMA, USER), Replay(work / "inbox")
-    slices = replay.cut(read_log(spark, data_dir, LOGINS))
-    settings = StreamSettings(work / "state", commit_interval_ms)
-    replay.play(slices, start_login_totals(replay.inbox.stream(), table, settings))
+    table = KeyedTable(work / "login-totals", TOTALS_SCHEMA, USER)
+    replay = Replay(work, commit_interval_ms=commit_interval_ms)
+    replay.queue(logins=read_log(spark, data_dir, LOGINS))
+    finish(start_login_totals(replay.stream("logins"), table, replay.settings))
     return table.read()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.scratch import materialize, work_folder
+from tidelog.session import SideJobs
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog, load_name_of
 from tidelog.sources.inputs import read_fetch
@@ -45,10 +46,12 @@ class Landing:
             .dropDuplicates(list(POSITION))
         )
         load = load_name_of(records)
-        self.unreadable.append_unseen(records.where(~is_readable()), load)
         readable = as_text(records.where(is_readable()))
-        for topic in self.topics:
-            self.log(topic).append_unseen(readable.where(F.col("topic") == topic.name), load)
+        with SideJobs(fetch.sparkSession) as writes:
+            writes.start(self.unreadable.append_unseen, records.where(~is_readable()), load)
+            for topic in self.topics:
+                own = readable.where(F.col("topic") == topic.name)
+                writes.start(self.log(topic).append_unseen, own, load)
         return load
 
 

@@ -17,7 +17,7 @@ from tidelog.sources.inputs import FETCH_SCHEMA, read_fetch
 from tidelog.sources.kafka import with_text
 from tidelog.streaming.repeats import start_with_repeats_merged
 from tidelog.streaming.replay import Replay
-from tidelog.streaming.runner import Batch, StreamSettings
+from tidelog.streaming.runner import Batch, StreamSettings, finish
 from tidelog.topics import INPUT_TOPICS, POSITION, Topic
 
 UNKNOWN_TOPIC = "unknown_topic"
@@ -57,10 +57,10 @@ def start_routing(fetches: DataFrame, routes: Routes, settings: StreamSettings)
         set_aside = records.where(~is_known).withColumn("status", F.lit(UNKNOWN_TOPIC))
         for topic in INPUT_TOPICS:
             decoded = decode(records.where(F.col("topic") == topic.name), topic)
-            routes.table(topic).append(decoded.where(~has_status(CORRUPT)), batch.load)
+            batch.append(routes.table(topic), decoded.where(~has_status(CORRUPT)))
             corrupt = decoded.where(has_status(CORRUPT)).drop(*topic.columns)
             set_aside = set_aside.unionByName(corrupt, allowMissingColumns=True)
-        routes.quarantine.append(set_aside, batch.load)
+        batch.append(routes.quarantine, set_aside)
 
     return start_with_repeats_merged(fetches.drop("headers"), POSITION, route, settings)
 
@@ -70,8 +70,7 @@ def broker_route_stream(
 ) -> DataFrame:
     """Stream the broker fetch into typed tables and a quarantine, and count what they hold."""
     work = work_folder(spark, work_dir)
-    routes, replay = Routes(work / "routed"), Replay(work / "inbox", FETCH_SCHEMA)
-    slices = replay.cut(read_fetch(spark, data_dir), by=F.unix_micros("ts"))
-    settings = StreamSettings(work / "state")
-    replay.play(slices, start_routing(replay.inbox.stream(), routes, settings))
+    routes, replay = Routes(work / "routed"), Replay(work, FETCH_SCHEMA)
+    replay.queue(by=F.unix_micros("ts"), fetches=read_fetch(spark, data_dir))
+    finish(start_routing(replay.stream("fetches"), routes, replay.settings))
     return routes.stored_outcomes()

@@ -6,15 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions import utc
-from tidelog.operators.codec import decode
 from tidelog.operators.lookup import lookup, versions
 from tidelog.operators.tables import latest_by_key
-from tidelog.plans.customers.changes import read_timed_changes
-from tidelog.plans.orders.display import customer_versions, read_raised_orders, submissions
-from tidelog.scratch import materialize, work_folder
+from tidelog.plans.orders.display import customer_versions, read_lookup_inputs
+from tidelog.scratch import work_folder
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog
-from tidelog.sources.inputs import read_log
-from tidelog.topics import ORDERS, ORIGIN
+from tidelog.topics import ORIGIN
 
 UNMATCHED_SCHEMA = (
     "shard int, seq bigint, ts timestamp, order_id string, customer_id string, reason string"
@@ -24,9 +21,9 @@ RACE_MARGIN = timedelta(seconds=5)
 
 def unmatched_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the submitted orders that the order job drops to a side log, each with its reason."""
-    changes = read_timed_changes(spark, data_dir)
+    submissions, changes = read_lookup_inputs(spark, data_dir, wanted=F.lit(True))
     found = lookup(
-        materialize(submissions(decode(read_log(spark, data_dir, ORDERS), ORDERS))),
+        submissions,
         "customer_id",
         F.col("ts"),
         customer=customer_versions(changes),
@@ -46,10 +43,10 @@ def unmatched_orders(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def stale_display_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published orders whose customer has since been 'renamed' or 'deleted'."""
-    changes = read_timed_changes(spark, data_dir)
+    orders, changes = read_lookup_inputs(spark, data_dir)
     last_changes = latest_by_key(changes, ["customer_id"])
     found = lookup(
-        materialize(read_raised_orders(spark, data_dir)),
+        orders,
         "customer_id",
         F.col("ts"),
         shown=customer_versions(changes),
@@ -73,11 +70,11 @@ def race_prone_orders(
     spark: SparkSession, data_dir: str, margin: timedelta = RACE_MARGIN
 ) -> DataFrame:
     """The orders that would come out differently if they reached the lookup `margin` later."""
-    changes = read_timed_changes(spark, data_dir)
+    orders, changes = read_lookup_inputs(spark, data_dir)
     # Bringing every change forward is the same as delaying every order, and shares one shuffle.
     brought_forward = changes.withColumn("effect_ts", utc.shifted("effect_ts", -margin))
     found = lookup(
-        materialize(read_raised_orders(spark, data_dir)),
+        orders,
         "customer_id",
         F.col("ts"),
         on_time=customer_versions(changes),

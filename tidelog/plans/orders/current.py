@@ -6,16 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.operators.codec import OK, decode, has_status, is_change
 from tidelog.operators.lookup import lookup, versions
+from tidelog.operators.segments import with_slices
 from tidelog.operators.tables import latest_by_key
-from tidelog.plans.customers.changes import read_timed_changes
 from tidelog.plans.customers.table import customer_table
-from tidelog.plans.orders.display import DISPLAY_COLUMNS, match_customers, read_raised_orders
-from tidelog.scratch import materialize, work_folder
+from tidelog.plans.orders.display import DISPLAY_COLUMNS, match_customers, read_lookup_inputs
+from tidelog.scratch import materialize, materialize_all, work_folder
 from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.inputs import read_log
 from tidelog.sources.keyed_table import KeyedTable
-from tidelog.streaming.replay import Replay, with_slices
-from tidelog.streaming.runner import Batch, StreamSettings, start_stream, stopping
+from tidelog.streaming.replay import Replay
+from tidelog.streaming.runner import Batch, StreamSettings, finish, finishing, start_stream
 from tidelog.streaming.state import start_with_memory
 from tidelog.topics import LOG_ORDER, ORDERS, ORIGIN, UPDATED
 
@@ -41,9 +41,11 @@ def order_changes(order_log: DataFrame) -> DataFrame:
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every order that is not deleted, with its customer's present name."""
     changes = order_changes(read_log(spark, data_dir, ORDERS)).drop("ts")
-    orders = materialize(latest_by_key(changes, ["order_key"]).where("live"))
-    customers = versions(customer_table(spark, data_dir), "customer_id", ["customer_name"])
-    return lookup(orders, "customer_id", customer=materialize(customers)).select(
+    orders, customers = materialize_all(
+        latest_by_key(changes, ["order_key"]).where("live"),
+        versions(customer_table(spark, data_dir), "customer_id", ["customer_name"]),
+    )
+    return lookup(orders, "customer_id", customer=customers).select(
         "order_key",
         "event_type",
         "customer_id",
@@ -69,8 +71,7 @@ def display_order_table(
     """Upsert the display orders, in `loads` steps, into a table with one row per order."""
     folder = work_folder(spark, work_dir) / "display-orders"
     table = KeyedTable(folder, DISPLAY_TABLE_SCHEMA, ["order_id"])
-    orders = materialize(read_raised_orders(spark, data_dir))
-    matched = match_customers(orders, read_timed_changes(spark, data_dir))
+    matched = match_customers(*read_lookup_inputs(spark, data_dir))
     published = with_slices(materialize(matched.select(*DISPLAY_COLUMNS)), F.col("seq"), loads)
     for number in range(loads):
         upsert_display_orders(table, published.where(F.col("slice") == number), f"part-{number}")
@@ -101,7 +102,7 @@ def start_open_order_moves(
             .groupBy("customer_id")
             .agg(F.sum("step").alias("open_orders"))
         )
-        moves.append(per_customer.where(F.col("open_orders") != 0), batch.load)
+        batch.append(moves, per_customer.where(F.col("open_orders") != 0))
         return moved.select("order_key", F.col("open_for").alias("value"))
 
     return start_with_memory(changes, changes.select("order_key"), "string", log_moves, settings)
@@ -126,13 +127,10 @@ def open_orders_stream(
     work = work_folder(spark, work_dir)
     moves = FolderLog(work / "open-order-moves", OPEN_ORDERS_SCHEMA)
     table = KeyedTable(work / "open-orders", OPEN_ORDERS_SCHEMA, ["customer_id"])
-    replay = Replay(work / "inbox")
-    slices = replay.cut(read_log(spark, data_dir, ORDERS))
-
-    first, second = StreamSettings(work / "state/moves"), StreamSettings(work / "state/counts")
-    with (
-        stopping(start_open_order_moves(replay.inbox.stream(), moves, first)) as moving,
-        stopping(start_open_order_counts(moves.stream(), table, second)) as counting,
-    ):
-        replay.feed(slices, moving, counting)
+    replay = Replay(work / "move")
+    replay.queue(orders=read_log(spark, data_dir, ORDERS))
+
+    counting = StreamSettings(work / "count/state")
+    with finishing(start_open_order_counts(moves.stream(), table, counting)):
+        finish(start_open_order_moves(replay.stream("orders"), moves, replay.settings))
     return table.read()

@@ -23,9 +23,10 @@ from tidelog.operators.codec import (
 from tidelog.operators.lookup import lookup, versions
 from tidelog.operators.meter import STAGE_COUNT_SCHEMA, FlowMeter, stage_counts
 from tidelog.operators.sharding import DEFAULT_SHARDS, shard_by_key
-from tidelog.plans.customers.changes import customer_changes, with_effect_time
+from tidelog.plans.customers.changes import customer_changes, read_timed_changes, with_effect_time
 from tidelog.plans.job_logs import JobLogs
-from tidelog.scratch import materialize, work_folder
+from tidelog.scratch import materialize, materialize_all, work_folder
+from tidelog.session import SideJobs
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog
 from tidelog.sources.inputs import read_log
 from tidelog.topics import CUSTOMERS, DISPLAY_ORDERS, ORDER_JOB, ORDERS, ORIGIN, RAISED
@@ -43,14 +44,19 @@ def is_raised() -> Column:
     return F.col("event_type") == RAISED
 
 
+def has_both_ids() -> Column:
+    """Whether a submission names both an order and a customer, and so can be published."""
+    return F.isnotnull("order_id") & F.isnotnull("customer_id")
+
+
 def submissions(decoded: DataFrame) -> DataFrame:
     """The RAISED records with the two ids of their payload, either of which may be null."""
     return decoded.where(is_raised()).select(*ORIGIN, "order_id", "customer_id")
 
 
 def raised_orders(decoded: DataFrame) -> DataFrame:
-    """The submissions that name both an order and a customer, and so can be published."""
-    return submissions(decoded).dropna(subset=["order_id", "customer_id"])
+    """The submissions that have both ids."""
+    return submissions(decoded).where(has_both_ids())
 
 
 def read_raised_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +69,17 @@ def read_order_job_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return read_log(spark, data_dir, CUSTOMERS), read_log(spark, data_dir, ORDERS)
 
 
+def read_lookup_inputs(
+    spark: SparkSession, data_dir: str, wanted: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The `wanted` submissions (by default the raised orders) and the timed changes, materialized."""
+    orders = submissions(decode(read_log(spark, data_dir, ORDERS), ORDERS))
+    with SideJobs(spark) as jobs:
+        changes = jobs.start(read_timed_changes, spark, data_dir)
+        orders = materialize(orders.where(has_both_ids() if wanted is None else wanted))
+    return orders, changes.result()
+
+
 def customer_versions(timed_changes: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Customers for `lookup`, as structs of `live`, `customer_name` and `effect_ts`.
 
@@ -130,11 +147,13 @@ def publish_display_orders(
         orders_raised=is_raised(),
         orders_keyed=is_raised() & F.isnotnull("customer_id"),
     )
-    customers = materialize(needed_customer_records(customers))
-    orders = materialize(needed_order_records(orders))
-    logs.quarantine.append(rejects(customers).unionByName(rejects(orders)), load)
+    customers, orders = materialize_all(
+        needed_customer_records(customers), needed_order_records(orders)
+    )
+    with SideJobs(order_log.sparkSession) as jobs:
+        jobs.start(logs.quarantine.append, rejects(customers).unionByName(rejects(orders)), load)
+        timed_changes = materialize(with_effect_time(customer_changes(customers)))
 
-    timed_changes = materialize(with_effect_time(customer_changes(customers)))
     matched = meter.tap(
         match_customers(submissions(orders).dropna(subset="customer_id"), timed_changes, known),
         orders_matched=F.lit(True),

@@ -14,7 +14,7 @@ from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.inputs import read_log
 from tidelog.streaming.fold import start_fold
 from tidelog.streaming.replay import Replay
-from tidelog.streaming.runner import Batch, StreamSettings
+from tidelog.streaming.runner import Batch, StreamSettings, finish
 from tidelog.topics import LOG_ORDER, ORDERS, ORIGIN, RAISED, UPDATED, Field, Topic
 
 ORDER_PHASES = Topic(
@@ -70,7 +70,7 @@ def start_order_phases(
         transitions = steps.where(F.col("before") != F.col("after")).withColumnsRenamed(
             {"before": "old_phase", "after": "new_phase"}
         )
-        output.append(encode(transitions, ORDER_PHASES, "order_key"), batch.load)
+        batch.append(output, encode(transitions, ORDER_PHASES, "order_key"))
 
     changes = order_changes(order_stream).drop("customer_id")
     return start_fold(changes, ["order_key"], LIFECYCLE, publish, settings)
@@ -81,8 +81,7 @@ def order_lifecycle_stream(
 ) -> DataFrame:
     """Replay the order log through the lifecycle fold, and read the log of phase changes back."""
     work = work_folder(spark, work_dir)
-    output, replay = FolderLog(work / ORDER_PHASES.name), Replay(work / "inbox")
-    slices = replay.cut(read_log(spark, data_dir, ORDERS))
-    settings = StreamSettings(work / "state")
-    replay.play(slices, start_order_phases(replay.inbox.stream(), output, settings))
+    output, replay = FolderLog(work / ORDER_PHASES.name), Replay(work)
+    replay.queue(orders=read_log(spark, data_dir, ORDERS))
+    finish(start_order_phases(replay.stream("orders"), output, replay.settings))
     return decode(output.read(), ORDER_PHASES).select(*ORIGIN, *ORDER_PHASES.columns)

@@ -12,9 +12,10 @@ from tidelog.plans.customers.changes import read_timed_changes
 from tidelog.plans.orders.display import (
     DISPLAY_COLUMNS,
     customer_versions,
+    has_both_ids,
     match_customers,
     raised_orders,
-    read_raised_orders,
+    read_lookup_inputs,
 )
 from tidelog.scratch import materialize, work_folder
 from tidelog.sources.daily_table import DailyTable
@@ -42,8 +43,8 @@ def display_orders_state_loss(
 
     These are the orders from `lost_at` on whose customer was last set before that instant.
     """
-    orders = materialize(read_raised_orders(spark, data_dir).where(F.col("ts") >= F.lit(lost_at)))
-    matched = match_customers(orders, read_timed_changes(spark, data_dir))
+    since_loss = has_both_ids() & (F.col("ts") >= F.lit(lost_at))
+    matched = match_customers(*read_lookup_inputs(spark, data_dir, since_loss))
     missing = matched.where(F.col("effect_ts") < F.lit(lost_at))
 
     folder = work_folder(spark, work_dir) / "display-order-repairs"
@@ -88,8 +89,8 @@ def backfill_display_orders(
     """
     start = datetime.combine(first_day, time.min, UTC)
     end = datetime.combine(last_day, time.max, UTC)
-    orders = materialize(read_raised_orders(spark, data_dir).where(F.col("ts").between(start, end)))
-    matched = match_customers(orders, read_timed_changes(spark, data_dir))
+    in_range = has_both_ids() & F.col("ts").between(start, end)
+    matched = match_customers(*read_lookup_inputs(spark, data_dir, in_range))
     dated = matched.withColumns({"order_day": utc.day("ts"), "backfilled": F.lit(True)})
 
     table = daily_display_orders(Folder(spark, work_dir))
@@ -101,8 +102,7 @@ def late_customer_recovery(
     spark: SparkSession, data_dir: str, wait: timedelta = utc.HOUR
 ) -> DataFrame:
     """The dropped orders whose customer was set at most `wait` after them, with that first name."""
-    changes = read_timed_changes(spark, data_dir)
-    orders = materialize(read_raised_orders(spark, data_dir))
+    orders, changes = read_lookup_inputs(spark, data_dir)
     dropped = materialize(
         lookup(orders, "customer_id", F.col("ts"), customer=customer_versions(changes))
         .where(~F.col("customer.live").eqNullSafe(True))

@@ -9,7 +9,7 @@ from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.inputs import read_log
 from tidelog.streaming.repeats import start_with_repeats_merged
 from tidelog.streaming.replay import Replay
-from tidelog.streaming.runner import Batch, StreamSettings
+from tidelog.streaming.runner import Batch, StreamSettings, finish
 from tidelog.topics import ORDERS
 
 
@@ -31,7 +31,7 @@ def start_dropping_resends(
     )
 
     def keep_new(batch: Batch, merged: DataFrame) -> None:
-        output.append(merged.where("is_new"), batch.load)
+        batch.append(output, merged.where("is_new"))
 
     digested = stream.withColumn("digest", F.unhex(F.sha2(content, 256)))
     return start_with_repeats_merged(digested, ["digest"], keep_new, settings)
@@ -42,8 +42,7 @@ def drop_resent_orders_stream(
 ) -> DataFrame:
     """Stream the order log into a clean log without resends, and read that log back."""
     work = work_folder(spark, work_dir)
-    output, replay = FolderLog(work / "clean-orders"), Replay(work / "inbox")
-    slices = replay.cut(read_log(spark, data_dir, ORDERS))
-    settings = StreamSettings(work / "state")
-    replay.play(slices, start_dropping_resends(replay.inbox.stream(), output, settings))
+    output, replay = FolderLog(work / "clean-orders"), Replay(work)
+    replay.queue(orders=read_log(spark, data_dir, ORDERS))
+    finish(start_dropping_resends(replay.stream("orders"), output, replay.settings))
     return output.read().drop("topic")

@@ -10,7 +10,7 @@ from tidelog.operators.codec import OnMalformed, decode, encode, is_change, reje
 from tidelog.operators.running import greatest, running
 from tidelog.operators.tables import latest_by_key
 from tidelog.plans.customers.changes import customer_changes, with_effect_time
-from tidelog.plans.job_logs import JobLogs, quarantine_under, with_run_number
+from tidelog.plans.job_logs import JobLogs, RunLog, quarantine_under
 from tidelog.plans.orders.display import (
     DISPLAY_COLUMNS,
     match_customers,
@@ -22,8 +22,8 @@ from tidelog.plans.orders.display import (
 from tidelog.scratch import materialize, work_folder
 from tidelog.sources.folder_log import FolderLog
 from tidelog.streaming.counts import count_batch, totals_so_far
-from tidelog.streaming.replay import Replay, feed_in_step
-from tidelog.streaming.runner import Batch, StreamSettings, stopping
+from tidelog.streaming.replay import Replay
+from tidelog.streaming.runner import Batch, StreamSettings, finish, finishing
 from tidelog.streaming.state import start_with_memory, start_with_state
 from tidelog.topics import CUSTOMERS, DISPLAY_ORDERS, LOG_COLUMNS, LOG_ORDER, ORDERS, Field, Topic
 
@@ -40,34 +40,34 @@ CUSTOMER_ORDER_COUNTS = Topic(
 
 
 def start_display_orders(
-    records: DataFrame,
+    customer_stream: DataFrame,
+    order_stream: DataFrame,
     logs: JobLogs,
     settings: StreamSettings,
     on_malformed: str = OnMalformed.SKIP,
     key: str = "order_id",
 ) -> StreamingQuery:
-    """Run the order job on a stream of customer and order records, told apart by `topic`.
+    """Run the order job on streams of the customer log and the order log.
 
     Within a micro-batch, records count in the order of their time, as in the batch job. Across
     micro-batches they count in the order of arrival, and nothing is dropped as late. The output
     is keyed by the column `key`.
     """
-    is_customer = F.col("topic") == CUSTOMERS.name
-    customers = decode(records.where(is_customer), CUSTOMERS, on_malformed)
-    orders = decode(records.where(F.col("topic") == ORDERS.name), ORDERS, on_malformed)
-    needed = needed_customer_records(customers).unionByName(
-        needed_order_records(orders), allowMissingColumns=True
+    customers = needed_customer_records(decode(customer_stream, CUSTOMERS, on_malformed))
+    orders = needed_order_records(decode(order_stream, ORDERS, on_malformed))
+    needed = customers.withColumn("is_customer", F.lit(True)).unionByName(
+        orders, allowMissingColumns=True
     )
 
     def publish(batch: Batch, opening: DataFrame) -> DataFrame:
-        logs.quarantine.append(rejects(batch.records), batch.load)
-        changes = customer_changes(batch.records.where(is_customer))
+        batch.append(logs.quarantine, rejects(batch.records))
+        changes = customer_changes(batch.records.where("is_customer"))
         matched = match_customers(
             raised_orders(batch.records),
             with_effect_time(changes),
             known=opening.select("customer_id", "value.customer_name"),
         )
-        logs.output.append(encode(matched, DISPLAY_ORDERS, key), batch.load)
+        batch.append(logs.output, encode(matched, DISPLAY_ORDERS, key))
         name_unless_deleted = F.when(F.col("live"), F.struct("customer_name")).alias("value")
         return latest_by_key(changes, ["customer_id"]).select("customer_id", name_unless_deleted)
 
@@ -86,35 +86,48 @@ def start_order_counts(
 
     def publish(batch: Batch, totals: DataFrame) -> None:
         counted = count_batch(batch.records, totals, key, "order_count", ["ts", *LOG_ORDER])
-        output.append(encode(counted, CUSTOMER_ORDER_COUNTS, "customer_id"), batch.load)
+        batch.append(output, encode(counted, CUSTOMER_ORDER_COUNTS, "customer_id"))
 
     return start_with_state(orders, totals_so_far(orders, key, "order_count"), publish, settings)
 
 
-def on_one_clock(customer_log: DataFrame, order_log: DataFrame) -> DataFrame:
-    """Both logs with `due`, which is the effect time for a change and the `ts` for an order.
+def on_one_clock(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The `customers` and `orders` logs with `due`: a change's effect time, an order's `ts`.
 
     A replay that is cut by `due` gives the stream exactly the results of the batch job.
     """
+    customer_log, order_log = read_order_job_inputs(spark, data_dir)
     change_ts = F.when(is_change(), F.col("ts")).alias("change_ts")
     customers = materialize(decode(customer_log, CUSTOMERS).select(*LOG_COLUMNS, change_ts))
     timed = running(customers, ["record_key"], LOG_ORDER, effect_ts=greatest("change_ts"))
-    return timed.select(*LOG_COLUMNS, F.coalesce("effect_ts", "ts").alias("due")).unionByName(
-        order_log.withColumn("due", F.col("ts"))
-    )
+    return {
+        "customers": timed.withColumn("due", F.coalesce("effect_ts", "ts")),
+        "orders": order_log.withColumn("due", F.col("ts")),
+    }
 
 
 def display_orders_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Replay both logs through the order stream, and read its output log back."""
-    work = work_folder(spark, work_dir)
-    logs, replay = JobLogs.under(work, DISPLAY_ORDERS), Replay(work / "inbox")
-    records = on_one_clock(*read_order_job_inputs(spark, data_dir))
-    slices = replay.cut(records, by=F.unix_micros("due"))
-    settings = StreamSettings(work / "state")
-    replay.play(slices, start_display_orders(replay.inbox.stream(), logs, settings))
-    return decode(logs.output.read(), DISPLAY_ORDERS).select(*DISPLAY_COLUMNS, "payload")
+    replay = Replay(work_folder(spark, work_dir))
+    replay.queue(by=F.unix_micros("due"), **on_one_clock(spark, data_dir))
+    return _play(replay)
+
+
+def display_orders_live(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run the order stream on two topics that each arrive at their own pace, in log order.
+
+    Nothing aligns the topics in time, so an order sees its customer only as far as the customer
+    topic has been processed, which may be earlier or later than the order's own time. This is how
+    the job behaves between broker topics. Here folder logs stand in for them.
+    """
+    customers, orders = map(_with_progress, read_order_job_inputs(spark, data_dir))
+    replay = Replay(work_folder(spark, work_dir))
+    replay.queue(by=F.col("progress"), customers=customers, orders=orders)
+    return _play(replay)
 
 
 def display_orders_restart(
@@ -129,47 +142,17 @@ def display_orders_restart(
     still knows every customer. `run_no` tells which run published each order.
     """
     work = work_folder(spark, work_dir)
-    logs, replay = JobLogs.under(work, DISPLAY_ORDERS), Replay(work / "inbox")
-    records = on_one_clock(*read_order_job_inputs(spark, data_dir))
+    replay, inputs = Replay(work), on_one_clock(spark, data_dir)
     is_early = F.col("due") < F.lit(restart_at)
-
-    def run(arrivals: DataFrame, stream: DataFrame) -> None:
-        slices = replay.cut(arrivals, by=F.unix_micros("due"), min_slices=1)
-        replay.play(slices, start_display_orders(stream, logs, StreamSettings(work / "state")))
-
-    run(records.where(is_early), replay.inbox.stream())
-    first_run = set(logs.output.loads())
-    run(records.where(~is_early), _with_positions_checked(replay.inbox.stream()))
-
-    published = decode(with_run_number(logs.output, first_run), DISPLAY_ORDERS)
-    return published.select(*DISPLAY_COLUMNS, "run_no")
-
-
-def _with_positions_checked(records: DataFrame) -> DataFrame:
-    """Pass every record on, but fail on one that has no place in its log."""
-    has_position = F.isnotnull("shard") & F.isnotnull("seq")
-    return records.where(F.isnull(F.assert_true(has_position, "record without shard or seq")))
-
-
-def display_orders_live(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Run the order stream on two topics that each arrive at their own pace, in log order.
-
-    Nothing aligns the topics in time, so an order sees its customer as far as the customer topic
-    has been processed, which may be earlier or later than the order's own time. This is how the
-    job behaves between broker topics. Here folder logs stand in for them.
-    """
-    work = work_folder(spark, work_dir)
-    logs = JobLogs.under(work, DISPLAY_ORDERS)
-    customer_log, order_log = read_order_job_inputs(spark, data_dir)
-    customers, orders = Replay(work / CUSTOMERS.name), Replay(work / ORDERS.name)
-    slices = {customers: customers.cut(customer_log), orders: orders.cut(order_log)}
-
-    both = orders.inbox.stream().unionByName(customers.inbox.stream())
-    with stopping(start_display_orders(both, logs, StreamSettings(work / "state"))) as query:
-        feed_in_step(slices, query)
-    return decode(logs.output.read(), DISPLAY_ORDERS).select(*DISPLAY_COLUMNS, "payload")
+    for run_no, arrives in ((1, is_early), (2, ~is_early)):
+        arrivals = {name: log.where(arrives) for name, log in inputs.items()}
+        replay.queue(f"run-{run_no}", by=F.unix_micros("due"), min_slices=1, **arrivals)
+        customers, orders = replay.stream("customers"), replay.stream("orders")
+        if run_no == 2:
+            customers = _with_positions_checked(customers)
+        logs = JobLogs(RunLog(work / DISPLAY_ORDERS.name, run_no), quarantine_under(work))
+        finish(start_display_orders(customers, orders, logs, replay.settings))
+    return decode(logs.output.read(), DISPLAY_ORDERS).select(*DISPLAY_COLUMNS, "run_no")
 
 
 def customer_order_counts_stream(
@@ -178,16 +161,33 @@ def customer_order_counts_stream(
     """Chain two streams through a log: enrich orders, then number them per customer."""
     work = work_folder(spark, work_dir)
     by_customer = FolderLog(work / "display-orders-by-customer")
-    counts, replay = FolderLog(work / CUSTOMER_ORDER_COUNTS.name), Replay(work / "inbox")
-    records = on_one_clock(*read_order_job_inputs(spark, data_dir))
-    slices = replay.cut(records, by=F.unix_micros("due"))
-
-    stream, logs = replay.inbox.stream(), JobLogs(by_customer, quarantine_under(work))
-    first, second = StreamSettings(work / "state/enrich"), StreamSettings(work / "state/count")
-    with (
-        stopping(start_display_orders(stream, logs, first, key="customer_id")) as enriching,
-        stopping(start_order_counts(by_customer.stream(), counts, second)) as counting,
-    ):
-        replay.feed(slices, enriching, counting)
+    counts, replay = FolderLog(work / CUSTOMER_ORDER_COUNTS.name), Replay(work / "enrich")
+    replay.queue(by=F.unix_micros("due"), **on_one_clock(spark, data_dir))
+
+    customers, orders = replay.stream("customers"), replay.stream("orders")
+    logs = JobLogs(by_customer, quarantine_under(work))
+    counting = StreamSettings(work / "count/state")
+    with finishing(start_order_counts(by_customer.stream(), counts, counting)):
+        finish(start_display_orders(customers, orders, logs, replay.settings, key="customer_id"))
     counted = decode(counts.read(), CUSTOMER_ORDER_COUNTS)
     return counted.select(*DISPLAY_COLUMNS, "customer_id", "order_count")
+
+
+def _play(replay: Replay) -> DataFrame:
+    logs = JobLogs.under(replay.folder, DISPLAY_ORDERS)
+    customers, orders = replay.stream("customers"), replay.stream("orders")
+    finish(start_display_orders(customers, orders, logs, replay.settings))
+    return decode(logs.output.read(), DISPLAY_ORDERS).select(*DISPLAY_COLUMNS, "payload")
+
+
+def _with_progress(log: DataFrame) -> DataFrame:
+    """Add how far through its own log each record lies, in billionths."""
+    first, last = (float(seq or 0) for seq in log.select(F.min("seq"), F.max("seq")).first())
+    share = (F.col("seq") - first) / max(last - first, 1.0)
+    return log.withColumn("progress", (share * 1e9).cast("bigint"))
+
+
+def _with_positions_checked(records: DataFrame) -> DataFrame:
+    """Pass every record on, but fail on one that has no place in its log."""
+    has_position = F.isnotnull("shard") & F.isnotnull("seq")
+    return records.where(F.isnull(F.assert_true(has_position, "record without shard or seq")))

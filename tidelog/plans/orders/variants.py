@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 
 from tidelog.operators.codec import OK, decode, has_status, is_change
 from tidelog.operators.running import greatest, running
-from tidelog.plans.customers.changes import customer_changes, read_changes, read_timed_changes
+from tidelog.plans.customers.changes import customer_changes, read_changes
 from tidelog.plans.customers.table import apply_changes, stored_customers
 from tidelog.plans.job_logs import JobLogs
 from tidelog.plans.logs.ingest import Landing
 from tidelog.plans.orders.display import (
     DISPLAY_COLUMNS,
+    has_both_ids,
     is_raised,
     match_customers,
     publish_display_orders,
+    read_lookup_inputs,
     read_order_job_inputs,
-    read_raised_orders,
 )
 from tidelog.scratch import materialize, work_folder
+from tidelog.session import SideJobs
 from tidelog.sources.folder_log import FULL_LOAD
 from tidelog.sources.inputs import read_customer_snapshot, read_fetch
 from tidelog.sources.keyed_table import KeyedTable
@@ -29,11 +31,8 @@ def display_orders_from_snapshot(spark: SparkSession, data_dir: str) -> DataFram
 
     The snapshot holds until a customer's first change. `name_source` is 'snapshot' or 'log'.
     """
-    matched = match_customers(
-        materialize(read_raised_orders(spark, data_dir)),
-        read_timed_changes(spark, data_dir),
-        known=read_customer_snapshot(spark, data_dir),
-    )
+    orders, changes = read_lookup_inputs(spark, data_dir)
+    matched = match_customers(orders, changes, known=read_customer_snapshot(spark, data_dir))
     name_source = F.when(F.isnull("effect_ts"), "snapshot").otherwise("log")
     return matched.select(*DISPLAY_COLUMNS, name_source.alias("name_source"))
 
@@ -47,11 +46,13 @@ def display_orders_arrival_order(spark: SparkSession, data_dir: str) -> DataFram
     change = F.struct(
         F.col("record_key").alias("customer_id"), "customer_name", has_status(OK).alias("live")
     )
-    changes = _arrivals(decode(customer_log, CUSTOMERS), F.when(is_change(), change), "effect_ts")
-    has_ids = F.isnotnull("order_id") & F.isnotnull("customer_id")
-    order = F.when(is_raised() & has_ids, F.struct("order_id", "customer_id"))
-    orders = _arrivals(decode(order_log, ORDERS), order, "arrived_at")
-    return match_customers(orders, changes, at="arrived_at").select(*DISPLAY_COLUMNS, "arrived_at")
+    order = F.when(is_raised() & has_both_ids(), F.struct("order_id", "customer_id"))
+    with SideJobs(spark) as jobs:
+        customers = decode(customer_log, CUSTOMERS)
+        changes = jobs.start(_arrivals, customers, F.when(is_change(), change), "effect_ts")
+        orders = _arrivals(decode(order_log, ORDERS), order, "arrived_at")
+    matched = match_customers(orders, changes.result(), at="arrived_at")
+    return matched.select(*DISPLAY_COLUMNS, "arrived_at")
 
 
 def _arrivals(records: DataFrame, wanted: Column, name: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 import functools
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidelog.session import SideJobs
 from tidelog.sources.folder import Folder
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+_CHOOSING_CHECKPOINT_DIR = threading.Lock()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -41,6 +45,14 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a reliable checkpoint, for steps that read them repeatedly."""
     context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_dir(rows.sparkSession))
+    with _CHOOSING_CHECKPOINT_DIR:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(shared_dir(rows.sparkSession))
     return rows.checkpoint()
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several DataFrames side by side."""
+    with SideJobs(frames[0].sparkSession) as jobs:
+        started = [jobs.start(materialize, rows) for rows in frames]
+    return [job.result() for job in started]

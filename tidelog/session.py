@@ -1,8 +1,11 @@
-"""Spark session set-up."""
+"""Setting up a Spark session, and running independent steps on it side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any, Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -10,6 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -35,3 +41,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class SideJobs:
+    """A block in which steps run concurrently. It ends once all have, and raises their errors."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._threads = ThreadPoolExecutor()
+        self._started: list[Future] = []
+
+    def start(self, step: Callable[..., Any], *arguments: Any) -> Future:
+        """Run `step(*arguments)` in the caller's job group, so that cancelling that reaches it."""
+        inheriting = inheritable_thread_target(self._spark)(step)
+        self._started.append(self._threads.submit(inheriting, *arguments))
+        return self._started[-1]
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
+        self._threads.shutdown()
+        if error_type is None:
+            for step in self._started:
+                step.result()

@@ -1,6 +1,6 @@
 """Kafka topics as logs. Reading and writing need Spark's Kafka connector on the class path."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,23 +11,23 @@ from tidelog.topics import ORIGIN
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """One or more topics of a broker, with the `read`, `stream` and `append` of a folder log.
+    """A topic of a broker, with the `read`, `stream` and `append` of a folder log.
 
     `options` go to the connector as they are, such as `maxOffsetsPerTrigger` or `kafka.*`.
     """
 
     spark: SparkSession
     bootstrap_servers: str
-    topics: Sequence[str]
+    topic: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        """Every record that the topics hold now."""
+        """Every record that the topic holds now."""
         rows = self.spark.read.format("kafka").options(**self.source_options()).load()
         return as_text(from_connector(rows))
 
     def stream(self) -> DataFrame:
-        """The topics as a stream, from their beginning unless a checkpoint says otherwise."""
+        """The topic as a stream, from its beginning unless a checkpoint says otherwise."""
         rows = self.spark.readStream.format("kafka").options(**self.source_options()).load()
         return as_text(from_connector(rows))
 
@@ -45,7 +45,7 @@ class KafkaLog:
 
     def source_options(self) -> dict[str, str]:
         return {
-            "subscribe": ",".join(self.topics),
+            "subscribe": self.topic,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
             **self.sink_options(),

@@ -1,87 +1,102 @@
 """Playing stored records through a streaming job, as if they were arriving.
 
 This is how history is reprocessed with the very code that runs live. The records are cut into
-slices, which reach the job's inbox one micro-batch at a time, unchanged.
+slices, which reach the job's inboxes one micro-batch at a time, unchanged. A replay that was
+interrupted goes on where it stopped when it is set up again on the same folder.
 """
 
+import functools
 import math
-import uuid
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections import deque
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tidelog.operators.segments import count_cuts_passed
+from tidelog.operators.segments import with_slices
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog
-from tidelog.streaming.runner import stopping
+from tidelog.streaming.runner import StreamSettings
 from tidelog.topics import LOG_SCHEMA
 
 MIN_SLICES = 3
 SLICE_ROWS_PER_CORE = 2_000_000
 
+# Below the second of these sizes a log is spread out, so that a slice has a file per first size.
+_SMALL_FILE_ROWS = 15_000
+_SMALL_LOG_ROWS_PER_CORE = 250_000
+
 
 class Replay:
-    """An inbox that a stream reads, and the means to fill it slice by slice."""
+    """Named inboxes for one streaming job, which has to run with the `settings` given here."""
+
+    def __init__(
+        self, folder: Folder, schema: str = LOG_SCHEMA, commit_interval_ms: int = 0
+    ) -> None:
+        self.folder = folder
+        self.schema = schema
+        self.settings = StreamSettings(
+            folder / "state", commit_interval_ms, on_batch=self.deliver_next
+        )
+        self._waiting: deque[tuple[str, Folder]] = deque()
 
-    def __init__(self, folder: Folder, schema: str = LOG_SCHEMA) -> None:
-        self.inbox = FolderLog(folder, schema)
-        if self.inbox.loads():
-            raise ValueError(f"{folder.path} holds an earlier replay, whose records would repeat")
+    def inbox(self, name: str) -> FolderLog:
+        return FolderLog(self.folder / "inbox" / name, self.schema)
 
-    def cut(
+    def stream(self, name: str) -> DataFrame:
+        return self.inbox(name).stream()
+
+    def queue(
         self,
-        records: DataFrame,
+        part: str = "all",
+        *,
         by: Column | None = None,
         min_slices: int = MIN_SLICES,
         slice_rows: int | None = None,
-    ) -> list[Folder]:
-        """Write `records` out of the stream's sight, in slices of ascending `by` (default: seq).
+        **logs: DataFrame,
+    ) -> None:
+        """Cut `logs` at common values of the integer `by` (default: seq), before the job starts.
 
-        Slices are about equal, and as many as it takes to keep them within `slice_rows`, which by
-        default grows with the cluster. Records with equal `by` stay together.
+        Each log is bound for the inbox of its name. Slices are about equal, and as many as it
+        takes to keep them within `slice_rows`, which by default grows with the cluster. Input for
+        a later run of the job is queued as another `part`.
+        """
+        cut = self.folder / "slices" / part
+        if not cut.exists():
+            sliced = self._sliced(logs, F.col("seq") if by is None else by, min_slices, slice_rows)
+            writer = sliced.write.partitionBy("slice", "inbox")
+            (self.folder / "slices").stage(writer).publish_as(cut)
+        numbers = sorted(int(name.removeprefix("slice=")) for name in cut.names())
+        self._waiting.extend((f"{part}-{number}", cut / f"slice={number}") for number in numbers)
+        self.deliver_next()
+
+    def deliver_next(self) -> None:
+        """Move the next slice into the inboxes.
+
+        The job calls this as it begins a micro-batch. It does not look for input meanwhile, so its
+        next batch takes that slice from all inboxes together.
         """
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        needed = math.ceil(records.count() / (slice_rows or SLICE_ROWS_PER_CORE * cores))
-        sliced = with_slices(records, F.col("seq") if by is None else by, max(min_slices, needed))
-        writer = sliced.select(*self.inbox.schema.names, "slice").write.partitionBy("slice")
-        staged = self.inbox.folder.stage(writer)
-        names = sorted(staged.names(), key=lambda name: int(name.removeprefix("slice=")))
-        return [staged / name for name in names]
-
-    def feed(self, slices: Sequence[Folder], *queries: StreamingQuery) -> None:
-        """Deliver each slice and wait for `queries`, in turn, to catch up with it."""
-        feed_in_step({self: slices}, *queries)
-
-    def play(self, slices: Sequence[Folder], query: StreamingQuery) -> None:
-        """Feed `query`, and stop it once it has nothing left to do."""
-        with stopping(query):
-            self.feed(slices, query)
-            query.processAllAvailable()
-
-
-def feed_in_step(slices: Mapping[Replay, Sequence[Folder]], *queries: StreamingQuery) -> None:
-    """Feed several inboxes over the same span, each at the pace of its number of slices."""
-    steps: dict[Fraction, list[tuple[Replay, Folder]]] = defaultdict(list)
-    for replay, parts in slices.items():
-        for number, part in enumerate(parts):
-            steps[Fraction(number, len(parts))].append((replay, part))
-    for step in sorted(steps):
-        for replay, part in steps[step]:
-            part.publish_as(replay.inbox.load_folder(uuid.uuid4().hex))
-        for query in queries:
-            query.processAllAvailable()
-
-
-def with_slices(records: DataFrame, by: Column, slices: int) -> DataFrame:
-    """Add `slice`, from 0 to `slices` - 1, which rises with the integer `by` in even steps."""
-    cuts = None
-    if slices > 1:
-        shares = F.lit(np.arange(1, slices) / slices)
-        cuts = records.select(F.percentile_approx(by, shares, 20 * slices)).first()[0]
-    bounds = np.array(cuts or [], dtype=np.int64)
-    return count_cuts_passed(records, by, F.lit(bounds), len(bounds), "slice")
+        shares: list[str] = []
+        while self._waiting and not shares:
+            load, folder = self._waiting.popleft()
+            shares = folder.names()
+            for share in shares:
+                inbox = self.inbox(share.removeprefix("inbox="))
+                inbox.folder.create()
+                (folder / share).publish_as(inbox.load_folder(load))
+
+    def _sliced(
+        self, logs: dict[str, DataFrame], by: Column, min_slices: int, slice_rows: int | None
+    ) -> DataFrame:
+        addressed = (
+            log.select(*self.inbox(name).schema.names, by.alias("_by"), F.lit(name).alias("inbox"))
+            for name, log in logs.items()
+        )
+        records = functools.reduce(DataFrame.unionByName, addressed)
+        rows, cores = records.count(), self.folder.spark.sparkContext.defaultParallelism
+        slices = max(min_slices, math.ceil(rows / (slice_rows or SLICE_ROWS_PER_CORE * cores)))
+        sliced = with_slices(records, F.col("_by"), slices).drop("_by")
+        # A small log may lie in a single file, which would leave every batch to a single task.
+        files = min(cores, rows // (slices * _SMALL_FILE_ROWS))
+        if files > 1 and rows < _SMALL_LOG_ROWS_PER_CORE * cores:
+            return sliced.repartition(files, "shard", "seq")
+        return sliced

@@ -4,27 +4,37 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelog.session import session_settings
+from tidelog.operators.segments import rows_at_most
+from tidelog.session import SideJobs, session_settings
 from tidelog.sources.folder import Folder
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+class Sink(Protocol):
+    """Anything that rows can be appended to in named loads."""
+
+    def append(self, rows: DataFrame, load: str) -> None: ...
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """Where a stream saves its progress and state, and how often.
 
     A stream started again on the same `state` folder carries on where it stopped. With a commit
-    interval of 0, each micro-batch starts as soon as the one before is done.
+    interval of 0, each micro-batch starts as soon as the one before is done. `on_batch` is called
+    whenever a micro-batch begins, once its input is fixed.
     """
 
     state: Folder
     commit_interval_ms: int = 0
     name: str | None = None
+    on_batch: Callable[[], None] | None = None
 
 
 @dataclass(frozen=True)
@@ -38,13 +48,21 @@ class Batch:
     number: int
     load: str
     records: DataFrame
-    _cleanup: ExitStack
+    _caches: ExitStack
+    _writes: SideJobs
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep `rows` at hand until the batch is done. Lost blocks are computed again."""
-        self._cleanup.callback(rows.unpersist)
+        self._caches.callback(rows.unpersist)
         return rows.persist()
 
+    def append(self, sink: Sink, rows: DataFrame) -> None:
+        """Write `rows` as this batch's load, side by side with its other writes.
+
+        The batch commits only after all of them have succeeded.
+        """
+        self._writes.start(sink.append, rows, self.load)
+
 
 def start_stream(
     records: DataFrame, handle: Callable[[Batch], None], settings: StreamSettings
@@ -53,12 +71,15 @@ def start_stream(
     stream_id: Future[str] = Future()
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        with ExitStack() as cleanup:
-            batch = Batch(number, f"{stream_id.result()}-{number:012d}", rows, cleanup)
+        if settings.on_batch:
+            settings.on_batch()
+        with ExitStack() as caches, SideJobs(rows.sparkSession) as writes:
+            batch = Batch(number, f"{stream_id.result()}-{number:012d}", rows, caches, writes)
             # Computing the batch is what advances the stream's state. That has to happen exactly
             # once, whether `handle` reads the batch many times or finds it written already.
-            batch.cache(rows).count()
-            handle(batch)
+            size = batch.cache(rows).count()
+            with rows_at_most(rows.sparkSession, size):
+                handle(batch)
 
     writer = (
         records.writeStream.outputMode("update")
@@ -66,26 +87,36 @@ def start_stream(
         .option("checkpointLocation", settings.state.path)
         .trigger(processingTime=f"{settings.commit_interval_ms} milliseconds")
     )
-    with session_settings(records.sparkSession, _state_store_defaults(records.sparkSession)):
+    with session_settings(records.sparkSession, _stream_defaults(records.sparkSession)):
         query = writer.start(queryName=settings.name)
     stream_id.set_result(query.id)
     return query
 
 
 @contextmanager
-def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    """Stop `query` at the end of a block, however the block ends."""
+def finishing(query: StreamingQuery) -> Iterator[None]:
+    """After a block, let `query` process all input that is there by then. Stop it in any case."""
     try:
-        yield query
+        yield
+        query.processAllAvailable()
     finally:
         query.stop()
 
 
-def _state_store_defaults(spark: SparkSession) -> dict[str, str]:
-    """State never expires here, so it belongs on disk. The session's own choices come first."""
+def finish(query: StreamingQuery) -> None:
+    """Let `query` process all input that is there, and stop it."""
+    with finishing(query):
+        pass
+
+
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings that a stream starts with, unless the session has made a choice of its own."""
     defaults = {
+        # State never expires here, so it belongs on disk.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # A cached batch is gone before compressing it would pay off.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
     }
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

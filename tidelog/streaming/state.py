@@ -74,6 +74,6 @@ def start_with_memory(
     def handle_and_remember(batch: Batch, remembered: DataFrame) -> None:
         if not batch.records.isEmpty():
             closing = handle(batch, remembered.where(F.col("value").isNotNull()))
-            handed_on.append(closing.withColumn("batch", F.lit(batch.number)), batch.load)
+            batch.append(handed_on, closing.withColumn("batch", F.lit(batch.number)))
 
     return start_with_state(records, memory, handle_and_remember, settings)
