@@ -18,8 +18,8 @@ class AppConfig:
     """Settings of the streaming application.
 
     `inputs` and `outputs` give a location for each topic name: a folder, or `kafka://host:port`.
-    Topics may share a location. `kafka_options` go to the Kafka connector as they are. With
-    `coalesce_counts`, only each user's last count per commit interval is published.
+    `kafka_options` go to the Kafka connector as they are. With `coalesce_counts`, only each user's
+    last count per commit interval is published.
     """
 
     application_id: str
@@ -53,7 +53,10 @@ class AppConfig:
     @classmethod
     def from_toml(cls, path: str) -> "AppConfig":
         with open(path, "rb") as file:
-            return cls.from_mapping(tomllib.load(file))
+            try:
+                return cls.from_mapping(tomllib.load(file))
+            except tomllib.TOMLDecodeError as error:
+                raise ConfigError(f"not valid TOML: {error}") from error
 
 
 def _refuse(problem: str, names: list[str]) -> None:

@@ -45,9 +45,7 @@ def decode(log: DataFrame, topic: Topic, on_malformed: str = OnMalformed.SKIP) -
     parsed = log
     for name, value in working.items():
         parsed = parsed.withColumn(name, value)
-    # Catalyst would copy the whole parse into each later filter on a decoded column. It cannot
-    # move those filters below a generator, while filters on the envelope still reach the scan.
-    return parsed.select(*log.columns, F.inline(F.array(decoded)))
+    return parsed.select(*log.columns, *decoded)
 
 
 def encode(rows: DataFrame, topic: Topic, key: str) -> DataFrame:
@@ -78,9 +76,46 @@ def without_sound_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("payload", F.when(has_status(CORRUPT), F.col("payload")))
 
 
+def is_plain(payload: Column, topic: Topic) -> Column:
+    """Whether a payload has just the declared fields, in order, without nulls, spaces or escapes.
+
+    Nearly all payloads do. One pattern proves them sound, so they need no JSON parser.
+    """
+    return (payload.rlike(_plain_pattern(topic)) & F.is_valid_utf8(payload)).eqNullSafe(True)
+
+
 @functools.cache
-def _decoder(topic: Topic, on_malformed: OnMalformed) -> tuple[dict[str, Column], Column]:
-    """Working columns, each built on those before it, and the struct of decoded columns."""
+def _decoder(topic: Topic, on_malformed: OnMalformed) -> tuple[dict[str, Column], list[Column]]:
+    """Working columns, each built on those before it, and the decoded columns that follow."""
+    payload, needs_parser = F.col("payload"), ~F.col("_plain")
+    names = [field.json_name for field in topic.fields]
+    text = json_text.parse_fields(payload, names)
+    in_doubt = functools.reduce(operator.or_, map(_type_in_doubt, topic.fields))
+    marked = json_text.parse_fields(
+        json_text.mark_strings(payload), [json_text.marked_name(name) for name in names]
+    )
+    working = {
+        "_plain": is_plain(payload, topic),
+        "_text": F.when(needs_parser & json_text.opens_object(payload), text),
+        "_marked": F.when(in_doubt, marked),
+        "_reason": F.when(needs_parser, _corruption(topic)),
+        # Catalyst would copy the whole parse into each later filter on a decoded column. It cannot
+        # move those filters below a generator, while filters on the envelope still reach the scan.
+        "_parsed": F.explode_outer(F.when(needs_parser, F.array(_verdict(topic, on_malformed)))),
+    }
+    parsed = F.col("_parsed")
+    values = (
+        F.when(parsed.isNull(), _cut_out(payload, field))
+        .otherwise(parsed[field.column])
+        .alias(field.column)
+        for field in topic.fields
+    )
+    status = F.coalesce(parsed["status"], F.lit(OK)).alias("status")
+    return working, [status, parsed["reason"].alias("reason"), *values]
+
+
+def _verdict(topic: Topic, on_malformed: OnMalformed) -> Column:
+    """The decoded columns of a payload that went through the parser, as one struct."""
     reason = F.col("_reason")
     on_corrupt = F.lit(CORRUPT)
     if on_malformed is OnMalformed.FAIL:
@@ -89,36 +124,11 @@ def _decoder(topic: Topic, on_malformed: OnMalformed) -> tuple[dict[str, Column]
             F.format_string(message, F.lit(topic.name), "shard", "seq", reason)
         )
     status = F.when(reason.isNotNull(), on_corrupt).when(F.isnull("_text"), NULL).otherwise(OK)
-    values = [
+    values = (
         F.when(reason.isNull(), _text(field).try_cast(field.data_type)).alias(field.column)
         for field in topic.fields
-    ]
-    decoded = F.struct(status.alias("status"), reason.alias("reason"), *values)
-    return _parser(topic) | {"_reason": _corruption(topic)}, decoded
-
-
-def _parser(topic: Topic) -> dict[str, Column]:
-    """`_plain`, the declared fields as `_text`, and `_marked` where their types are in doubt.
-
-    Nearly all payloads are plain: the declared fields in order, without spaces or escapes. One
-    pattern proves such a payload sound, and its values are cut out without a JSON parser.
-    """
-    payload, plain = F.col("payload"), F.col("_plain")
-    names = [field.json_name for field in topic.fields]
-    cut_out = F.struct(
-        *(_cut_out(payload, field).alias(field.json_name) for field in topic.fields),
-        F.lit(None).cast("string").alias(json_text.BROKEN),
-    )
-    parsed = json_text.parse_fields(payload, names)
-    in_doubt = functools.reduce(operator.or_, map(_type_in_doubt, topic.fields))
-    marked = json_text.parse_fields(
-        json_text.mark_strings(payload), [json_text.marked_name(name) for name in names]
     )
-    return {
-        "_plain": payload.rlike(_plain_pattern(topic)) & F.is_valid_utf8(payload),
-        "_text": F.when(plain, cut_out).when(json_text.opens_object(payload), parsed),
-        "_marked": F.when(~plain & in_doubt, marked),
-    }
+    return F.struct(status.alias("status"), reason.alias("reason"), *values)
 
 
 def _plain_pattern(topic: Topic) -> str:
@@ -154,7 +164,7 @@ def _corruption(topic: Topic) -> Column:
     """Why a parsed payload is corrupt, or null if it is not."""
     payload = F.col("payload")
     return (
-        F.when(F.col("_plain") | payload.isNull() | json_text.is_null_literal(payload), None)
+        F.when(payload.isNull() | json_text.is_null_literal(payload), None)
         .when(~F.is_valid_utf8(payload), "payload is not UTF-8")
         .when(json_text.is_blank(payload), "payload is empty")
         .when(F.isnull("_text"), "payload is not a JSON object")

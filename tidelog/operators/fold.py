@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.operators.segments import SEGMENT, Segments, split_hot_keys
+from tidelog.operators.segments import SEGMENT, split_hot_keys
 from tidelog.operators.stepping import KeyedStep, step_by_key
 from tidelog.topics import LOG_ORDER
 
@@ -16,8 +16,8 @@ from tidelog.topics import LOG_ORDER
 class Fold:
     """An `initial` value and a function `step(value, record) -> value`.
 
-    Values have the Spark type `value_type` and are never None. `record` is a named tuple of the
-    columns in `reads`.
+    Values have the Spark type `value_type`, are never None and are not changed in place. `record`
+    is a named tuple of the columns in `reads`.
 
     If the fold can only take a few values, as a state machine does, list them in `domain`. Hot
     keys are then split: each segment is folded from every possible value at once, and the right
@@ -35,8 +35,7 @@ def fold_by_key(
     rows: DataFrame, key: Sequence[str], fold: Fold, order: Sequence[str] = LOG_ORDER
 ) -> DataFrame:
     """One row per key, with the `value` after its last record."""
-    needed = rows.select(*dict.fromkeys([*key, *order, *fold.reads]))
-    return closing_values(fold_steps(needed, key, fold, order), key, order)
+    return closing_values(fold_steps(_needed(rows, key, fold, order), key, fold, order), key, order)
 
 
 def fold_steps(
@@ -46,29 +45,20 @@ def fold_steps(
     order: Sequence[str] = LOG_ORDER,
     opening: DataFrame | None = None,
 ) -> DataFrame:
-    """Every row with its key's value `before` and `after` it. Keys must not be null.
+    """Every row with its key's value `before` and `after` it.
 
     `opening` resumes an earlier fold: it gives the `value` that a key starts from in place of the
     initial one. With a `domain`, `rows` are read up to four times, so materialize costly ones.
     """
-    if fold.domain:
-        segments = split_hot_keys(rows, key, order)
-    else:
-        segments = Segments(rows.withColumn(SEGMENT, F.lit(0)), None)
+    segments = split_hot_keys(rows, key, order) if fold.domain else None
+    if segments is None or segments.hot_rows is None:
+        return step_by_key(rows, key, _as_step(fold), order, opening).emitted
 
-    starts = None
+    starts = _starts_of_later_segments(segments.hot_rows, key, fold, order, opening)
     if opening is not None:
-        starts = opening.select(*key, F.lit(0).alias(SEGMENT), F.col("value").alias("_start"))
-    if segments.hot_rows is not None:
-        starts = _segment_starts(segments.hot_rows, key, fold, order, starts)
-
-    group = [*key, SEGMENT]
-    if starts is None:
-        stepped = step_by_key(segments.rows, group, _as_step(fold), order)
-    else:
-        started = segments.rows.join(starts, group, "left")
-        stepped = step_by_key(started, group, _as_step(fold), order, opening="_start")
-    return stepped.select(*rows.columns, "before", "after")
+        starts = starts.unionByName(opening.withColumn(SEGMENT, F.lit(0)))
+    stepped = step_by_key(segments.rows, [*key, SEGMENT], _as_step(fold), order, starts)
+    return stepped.emitted.drop(SEGMENT)
 
 
 def closing_values(
@@ -88,32 +78,33 @@ def _as_step(fold: Fold) -> KeyedStep:
     return KeyedStep(apply, fold.value_type, output_schema, fold.reads)
 
 
-def _segment_starts(
+def _starts_of_later_segments(
     hot_rows: DataFrame,
     key: Sequence[str],
     fold: Fold,
     order: Sequence[str],
-    first_starts: DataFrame | None,
+    opening: DataFrame | None,
 ) -> DataFrame:
-    """Add to the starts of first segments the value that each later segment starts from."""
-    domain = list(fold.domain)
-    from_every_value = Fold(
-        initial=domain,
-        step=lambda values, record: [fold.step(value, record) for value in values],
-        value_type=f"array<{fold.value_type}>",
-        reads=fold.reads,
-    )
-    across_segments = Fold(
+    """The `value` from which each segment of a hot key starts, its first segment aside."""
+    domain, segment = list(fold.domain), [*key, SEGMENT]
+
+    def from_every_value(values: list | None, record: Any) -> tuple[list, None]:
+        return [fold.step(value, record) for value in values or domain], None
+
+    explore = KeyedStep(from_every_value, f"array<{fold.value_type}>", "unused int", fold.reads)
+    outcomes = step_by_key(_needed(hot_rows, segment, fold, order), segment, explore, order).closing
+    pick = Fold(
         initial=fold.initial,
-        step=lambda value, segment: segment.value[domain.index(value)],
+        step=lambda value, outcome: outcome.value[domain.index(value)],
         value_type=fold.value_type,
         reads=["value"],
     )
-    outcomes = fold_by_key(hot_rows, [*key, SEGMENT], from_every_value, order)
-    opening = None if first_starts is None else first_starts.withColumnRenamed("_start", "value")
-    later_starts = (
-        fold_steps(outcomes, key, across_segments, [SEGMENT], opening)
+    return (
+        fold_steps(outcomes, key, pick, [SEGMENT], opening)
         .where(F.col(SEGMENT) > 0)
-        .select(*key, SEGMENT, F.col("before").alias("_start"))
+        .select(*segment, F.col("before").alias("value"))
     )
-    return later_starts if first_starts is None else later_starts.unionByName(first_starts)
+
+
+def _needed(rows: DataFrame, key: Sequence[str], fold: Fold, order: Sequence[str]) -> DataFrame:
+    return rows.select(*dict.fromkeys([*key, *order, *fold.reads]))

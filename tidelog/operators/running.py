@@ -57,8 +57,8 @@ def running(
     keys so is the plan. A hot key is windowed segment by segment, and each segment then takes in
     the aggregate of those before it. Either way `rows` are shuffled once.
 
-    Keys must not be null, and `order` must tell a key's rows apart. `rows` are read up to four
-    times, so materialize them first if they are costly.
+    `order` must tell a key's rows apart. Rows with a null key are kept, but do not count as one
+    key. `rows` are read up to four times, so materialize them first if they are costly.
     """
     inputs = {f"_input_{name}": aggregate.value for name, aggregate in aggregates.items()}
     segments = split_hot_keys(rows.withColumns(inputs), key, order)

@@ -57,8 +57,8 @@ def split_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
     def numbered(join_type: str) -> DataFrame:
         joined = rows.join(cuts_by_key, F.xxhash64(*key) == F.col("_key_hash"), join_type)
-        ranked = _count_cuts_passed(joined, F.struct(*order), F.col("_cuts"), most_cuts, SEGMENT)
-        return ranked.drop("_key_hash", "_cuts")
+        placed = joined.withColumn("_position", F.struct(*order)).drop("_key_hash")
+        return _count_cuts_passed(placed, most_cuts, SEGMENT)
 
     return Segments(numbered("left"), numbered("inner"))
 
@@ -75,24 +75,22 @@ def with_slices(rows: DataFrame, by: Column, slices: int) -> DataFrame:
         shares = F.lit(np.arange(1, slices) / slices)
         cuts = rows.select(F.percentile_approx(by, shares, 20 * slices)).first()[0]
     bounds = np.array(cuts or [], dtype=np.int64)
-    return _count_cuts_passed(rows, by, F.lit(bounds), len(bounds), "slice")
+    placed = rows.withColumns({"_position": by, "_cuts": F.lit(bounds)})
+    return _count_cuts_passed(placed, len(bounds), "slice")
 
 
-def _count_cuts_passed(
-    rows: DataFrame, position: Column, cuts: Column, most_cuts: int, name: str
-) -> DataFrame:
-    """Add column `name`: how many entries of the sorted array `cuts` are at or before `position`.
+def _count_cuts_passed(rows: DataFrame, most_cuts: int, name: str) -> DataFrame:
+    """Replace the sorted array `_cuts` and `_position` by how many cuts are at or before it.
 
     The binary search is spelled out as one projection per halving. Unlike a higher-order function
     these stay in generated code, which reads the array in place instead of copying it per row.
     """
-    passed = F.col(name)
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
-        leap = 1 << bit
-        reached = F.get(cuts, passed + (leap - 1)) <= position
-        rows = rows.withColumn(name, F.when(reached, passed + leap).otherwise(passed))
-    return rows
+        further = f"{name} + {1 << bit}"
+        step = f"if(get(_cuts, {further} - 1) <= _position, {further}, {name})"
+        rows = rows.withColumn(name, F.expr(step))
+    return rows.drop("_cuts", "_position")
 
 
 def _choose_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> pa.Table | None:

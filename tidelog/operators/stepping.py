@@ -1,17 +1,19 @@
 """Running a caller's stateful step over each key's records in order."""
 
+import itertools
 import sys
 from collections import namedtuple
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tidelog.topics import LOG_ORDER
 
@@ -23,10 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 class KeyedStep:
     """A function `apply(state, record) -> (state, output)`, with the types that it works on.
 
-    `state` is a value of the Spark type `state_type`. It is None for a key without state, and
-    returning None forgets the key. `record` is a named tuple of the columns in `reads`. `output`
-    is a tuple that fits `output_schema`, or None to emit nothing. The function may be run again
-    after a failure, so it must depend on its arguments alone.
+    `state` is a value of the Spark type `state_type`, with a dict standing for a struct. It is
+    None for a key without state, and returning None forgets the key. `record` is a named tuple of
+    the columns in `reads`. `output` is a tuple that fits `output_schema`, or None to emit nothing.
+    The function may be run again after a failure, so it must depend on its arguments alone.
     """
 
     apply: Callable[[Any, Any], tuple[Any, tuple | None]]
@@ -34,12 +36,28 @@ class KeyedStep:
     output_schema: str
     reads: Sequence[str] = ()
 
-    def records(self, rows: pa.RecordBatch | pa.Table) -> list[tuple]:
-        """The `record` argument for each of `rows`."""
-        record = namedtuple("Record", self.reads)
-        if not self.reads:
-            return [record()] * rows.num_rows
-        return list(map(record, *(rows[column].to_pylist() for column in self.reads)))
+
+@dataclass(frozen=True)
+class Stepped:
+    """The two results of one pass of a step. Use `kept_by` before reading both."""
+
+    _rows: DataFrame
+    _key: Sequence[str]
+
+    @property
+    def emitted(self) -> DataFrame:
+        """The rows for which the step gave an output, with that output's columns added."""
+        emitting = self._rows.where(F.isnotnull("_output"))
+        return emitting.select("*", "_output.*").drop("_output", "_closing")
+
+    @property
+    def closing(self) -> DataFrame:
+        """One row per key that had records, with its last state as `value`."""
+        return self._rows.where(F.isnotnull("_closing")).select(*self._key, "_closing.value")
+
+    def kept_by(self, keep: Callable[[DataFrame], DataFrame]) -> "Stepped":
+        """The same results, computed once by a function that caches or materializes."""
+        return replace(self, _rows=keep(self._rows))
 
 
 def step_by_key(
@@ -47,36 +65,66 @@ def step_by_key(
     key: Sequence[str],
     step: KeyedStep,
     order: Sequence[str] = LOG_ORDER,
-    opening: str | None = None,
-) -> DataFrame:
-    """The rows for which `step` emits an output, with that output's columns added.
-
-    A key starts without state, or from the column `opening` of its first row.
+    opening: DataFrame | None = None,
+) -> Stepped:
+    """Apply `step` to each key's rows in `order`, from its `value` in `opening` or without state.
 
     Spark sorts each partition and streams it through the step, so memory use does not depend on
-    the size of a key. An arbitrary step is sequential, though, so one task walks each key whole.
+    the size of a key. An arbitrary step is sequential, though, so each key is walked by one task.
     `operators.running` and `operators.fold` split hot keys for the steps that allow it.
     """
     output_type = StructType.fromDDL(step.output_schema)
-    arrow_output_type = to_arrow_type(output_type)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key = state = None
-        for batch in batches:
-            keys = zip(*(batch[column].to_pylist() for column in key))
-            openings = batch[opening].to_pylist() if opening else [None] * batch.num_rows
-            outputs = []
-            for row_key, opening_state, record in zip(keys, openings, step.records(batch)):
-                if row_key != current_key:
-                    current_key, state = row_key, opening_state
-                state, output = step.apply(state, record)
-                outputs.append(output)
-            yield batch.append_column("_output", pa.array(outputs, arrow_output_type))
-
-    return (
-        rows.repartition(*key)
-        .sortWithinPartitions(*key, *order)
-        .mapInArrow(walk, StructType([*rows.schema, StructField("_output", output_type)]))
-        .where(F.col("_output").isNotNull())
-        .select(*rows.columns, "_output.*")
+    state_type = StructType.fromDDL(f"value {step.state_type}")
+    arrow_types = to_arrow_type(output_type), to_arrow_type(state_type)
+    schema = StructType([*rows.schema.toNullable()]).add("_output", output_type)
+
+    timeline = rows.withColumn("_opening", F.lit(None).cast(step.state_type))
+    if opening is not None:
+        states = opening.select(*key, F.col("value").alias("_opening")).dropna(subset="_opening")
+        timeline = timeline.unionByName(states, allowMissingColumns=True)
+    # A fixed number, because Spark would merge partitions by their bytes and not by their work.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    walked = (
+        timeline.repartition(partitions, *key)
+        .sortWithinPartitions(*key, F.isnull("_opening"), *order)
+        .mapInArrow(
+            lambda batches: _walk(batches, key, step, *arrow_types),
+            schema.add("_closing", state_type),
+        )
     )
+    return Stepped(walked, key)
+
+
+def _walk(
+    batches: Iterator[pa.RecordBatch],
+    key: Sequence[str],
+    step: KeyedStep,
+    output_type: pa.DataType,
+    state_type: pa.DataType,
+) -> Iterator[pa.RecordBatch]:
+    """Step through one sorted partition, keeping the rows that emit or are the last of a key."""
+    as_record = namedtuple("Record", step.reads)._make
+    state = None
+    for batch, following in itertools.pairwise(itertools.chain(batches, [None])):
+        keys = _tuples(batch, key)
+        next_keys = keys[1:] + ([None] if following is None else _tuples(following[:1], key))
+        records = map(as_record, _tuples(batch, step.reads))
+        outputs, closings = [], []
+        for row_key, next_key, opening, record in zip(
+            keys, next_keys, batch["_opening"].to_pylist(), records, strict=True
+        ):
+            state, output = step.apply(state, record) if opening is None else (opening, None)
+            outputs.append(output)
+            closings.append((state,) if row_key != next_key and opening is None else None)
+            if row_key != next_key:
+                state = None
+        output, closing = pa.array(outputs, output_type), pa.array(closings, state_type)
+        walked = batch.drop_columns("_opening").append_column("_output", output)
+        wanted = pc.or_(output.is_valid(), closing.is_valid())
+        yield walked.append_column("_closing", closing).filter(wanted)
+
+
+def _tuples(batch: pa.RecordBatch, columns: Sequence[str]) -> list[tuple]:
+    if not columns:
+        return [()] * batch.num_rows
+    return list(zip(*(batch[column].to_pylist() for column in columns), strict=True))

@@ -23,7 +23,7 @@ from tidelog.streaming.counts import count_batch
 from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import Batch, StreamSettings, finish
 from tidelog.streaming.state import start_with_memory, start_with_state
-from tidelog.streaming.stepping import step_stream_by_key
+from tidelog.streaming.steps import start_stepping
 from tidelog.topics import LOG_ORDER, LOGIN_COUNTS, LOGINS
 
 UPGRADE_AT = datetime(2025, 2, 15, tzinfo=UTC)
@@ -33,8 +33,8 @@ GAPS_SCHEMA = (
 )
 USER_STATE_SCHEMA = "user_id string, carried_count bigint, login_count bigint, last_ts timestamp"
 
-# One task holds a user's share of a micro-batch for a custom step, so these stay this small.
-CUSTOM_STEP_BATCH_ROWS = 5_000_000
+# A custom step walks a user's share of a micro-batch in one task, which this size keeps short.
+CUSTOM_STEP_BATCH_ROWS = 50_000_000
 
 
 def count_login(count: int | None, _login: Any) -> tuple[int, tuple[int]]:
@@ -50,14 +50,13 @@ def start_stepped_login_counts(
     login_stream: DataFrame, logs: JobLogs, settings: StreamSettings, step: KeyedStep = COUNT_STEP
 ) -> StreamingQuery:
     """Run the login job with a caller's `step`, which emits each login's `login_count`."""
-    records = login_records(login_stream)
 
     def publish(batch: Batch, counted: DataFrame) -> None:
-        batch.append(logs.quarantine, batch.records)
+        batch.append(logs.quarantine, rejects(batch.records))
         batch.append(logs.output, encode(counted, LOGIN_COUNTS, "user_id"))
 
-    counted = step_stream_by_key(logins(records), USER, step)
-    return start_with_state(rejects(records), counted, publish, settings)
+    records = login_records(login_stream)
+    return start_stepping(records, USER, step, publish, settings, events_of=logins)
 
 
 def login_counts_custom_state(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions import json_text
-from tidelog.operators.codec import OK, decode, has_status
+from tidelog.operators.codec import OK, decode, has_status, is_plain
 from tidelog.sources.inputs import read_input_logs
 from tidelog.topics import CUSTOMERS, LOGINS, ORDERS, POSITION, Topic
 
@@ -29,30 +29,50 @@ def key_payload_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per log, each top-level field and JSON type in use: how often, since when, and if declared."""
+    """Per log, each top-level field and JSON type in use: how often, since when, if declared."""
     return read_input_logs(spark, data_dir, _field_profile)
 
 
 def _field_profile(log: DataFrame, topic: Topic) -> DataFrame:
-    payload, names = F.col("payload"), F.col("names")
+    names = F.col("names")
 
     def is_last_of_its_name(field: Column, place: Column) -> Column:
         later_names = F.slice(names, place + 2, F.size(names))
         return ~F.col("has_repeats") | ~F.array_contains(later_names, field["names"])
 
-    objects = log.where(json_text.opens_object(payload)).select(
-        "topic",
-        "ts",
-        json_text.parse_entries(payload)["key"].alias("names"),
-        json_text.parse_entries(json_text.mark_strings(payload))["value"].alias("marked"),
-    )
-    fields = F.filter(F.arrays_zip("names", "marked"), is_last_of_its_name)
+    fields = F.filter(F.arrays_zip("names", "types"), is_last_of_its_name)
     declared = F.col("field_name").isin([field.json_name for field in topic.fields])
     return (
-        objects.withColumn("has_repeats", F.size(F.array_distinct(names)) < F.size(names))
-        .select("topic", "ts", F.inline(fields).alias("field_name", "value"))
-        .groupBy("topic", "field_name", json_text.json_type(F.col("value")).alias("json_type"))
+        _shapes(log, topic)
+        .withColumn("has_repeats", F.size(F.array_distinct(names)) < F.size(names))
+        .select("topic", "records", "first_ts", F.inline(fields).alias("field_name", "json_type"))
+        .groupBy("topic", "field_name", "json_type")
         .agg(
-            declared.alias("declared"), F.count("*").alias("records"), F.min("ts").alias("first_ts")
+            declared.alias("declared"),
+            F.sum("records").alias("records"),
+            F.min("first_ts").alias("first_ts"),
+        )
+    )
+
+
+def _shapes(log: DataFrame, topic: Topic) -> DataFrame:
+    """The objects of a log, counted by their lists of field `names` and `types`.
+
+    Senders use few such shapes, so the work per field is done once for each and not per record.
+    """
+    payload, plain = F.col("payload"), F.col("plain")
+    plain_names = F.lit([field.json_name for field in topic.fields])
+    plain_types = F.lit(["number" if field.is_integer else "string" for field in topic.fields])
+    names = json_text.parse_entries(payload)["key"]
+    marked = json_text.parse_entries(json_text.mark_strings(payload))["value"]
+    types = F.transform(marked, json_text.json_type)
+    return (
+        log.where(json_text.opens_object(payload))
+        .withColumn("plain", is_plain(payload, topic))
+        .groupBy(
+            "topic",
+            F.when(plain, plain_names).otherwise(names).alias("names"),
+            F.when(plain, plain_types).otherwise(types).alias("types"),
         )
+        .agg(F.count("*").alias("records"), F.min("ts").alias("first_ts"))
     )

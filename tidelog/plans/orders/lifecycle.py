@@ -12,9 +12,9 @@ from tidelog.plans.orders.current import order_changes
 from tidelog.scratch import materialize, work_folder
 from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.inputs import read_log
-from tidelog.streaming.fold import start_fold
 from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import Batch, StreamSettings, finish
+from tidelog.streaming.steps import start_fold
 from tidelog.topics import LOG_ORDER, ORDERS, ORIGIN, RAISED, UPDATED, Field, Topic
 
 ORDER_PHASES = Topic(

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelog.session import SideJobs
+from tidelog.session import SideJobs, is_single_machine
 from tidelog.sources.folder import Folder
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
@@ -21,11 +21,10 @@ def shared_dir(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset. It then gets a temporary folder that lasts
     as long as the process.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise ValueError(f"set {SHARED_DIR_SETTING} to a folder that every executor can reach")
     return f"file://{_process_temp_dir().name}"
 

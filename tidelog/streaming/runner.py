@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.operators.segments import rows_at_most
-from tidelog.session import SideJobs, session_settings
+from tidelog.session import SideJobs, is_single_machine, session_settings
 from tidelog.sources.folder import Folder
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -115,8 +115,9 @@ def _stream_defaults(spark: SparkSession) -> dict[str, str]:
         # State never expires here, so it belongs on disk.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # A cached batch is gone before compressing it would pay off.
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
     }
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
