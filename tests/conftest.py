@@ -24,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off the hour and with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
-        SHARED_DIR_SETTING: str(tmp_path_factory.mktemp("shared")),
+        SHARED_DIR_SETTING: str(tmp_path_factory.getbasetemp() / "shared"),
     }
     session = build_session("tidelog-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -25,7 +25,6 @@ from tidelog.topics import (
 )
 
 ROOT = Path(__file__).parents[1]
-REQUIRED = ["application_id", "inputs", "outputs", "state_dir", "commit_interval_ms", "on_malformed"]
 
 
 @pytest.fixture
@@ -40,7 +39,10 @@ def settings(tmp_path) -> dict:
     }
 
 
-@pytest.mark.parametrize("name", REQUIRED)
+@pytest.mark.parametrize(
+    "name",
+    ["application_id", "inputs", "outputs", "state_dir", "commit_interval_ms", "on_malformed"],
+)
 def test_missing_setting_is_refused(settings, name):
     del settings[name]
     with pytest.raises(ConfigError, match=f"missing settings: {name}"):

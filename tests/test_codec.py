@@ -20,7 +20,7 @@ CUSTOMER_PAYLOADS = {
     "null": NULL,
     " \tnull\r\n": NULL,
     "{}": ("ok", None, None),
-    '{"customerId":"c","customerName":"Acme"}': ("ok", "c", "Acme"),
+    '{"customerId":"c","customerName":"Alder"}': ("ok", "c", "Alder"),
     '{"customerId":"customerName","customerName":""}': ("ok", "customerName", ""),
     ' {"customerName" : " A ", "customerId":null}\n': ("ok", None, " A "),
     '{"CUSTOMERID":"c","other":{"customerId":"d"}}': ("ok", None, None),
@@ -30,7 +30,8 @@ CUSTOMER_PAYLOADS = {
     '{"customerId":[1],"customerId":"[1]"}': ("ok", "[1]", None),
     '{"customerId":"[1]","customerName":"{}"}': ("ok", "[1]", "{}"),
     r'{"customerId":"{\"a\": 1}"}': ("ok", '{"a": 1}', None),
-    r'{"customerName":"🌿\n"}': ("ok", None, "🌿\n"),
+    r'{"\u0063ustomerId":"\u005b"}': ("ok", "[", None),
+    r'{"customerName":"\ud83c\udf3f\n"}': ("ok", None, "🌿\n"),
     '{"_broken":"no"}': ("ok", None, None),
     "": CORRUPT,
     "  ": CORRUPT,
@@ -39,7 +40,7 @@ CUSTOMER_PAYLOADS = {
     "12": CORRUPT,
     '[{"customerId":"c"}]': CORRUPT,
     '{"customerId":': CORRUPT,
-    '{"customerId":"c","customerName":"Acme"': CORRUPT,
+    '{"customerId":"c","customerName":"Alder"': CORRUPT,
     '{"customerId":"c","customerName":"raw\ttab"}': CORRUPT,
     '{"customerId":"c",}': CORRUPT,
     "{'customerId':'c'}": CORRUPT,

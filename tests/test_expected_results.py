@@ -17,6 +17,12 @@ def test_job_returns_the_expected_rows(spark, data_dir, job):
     assert not spark.streams.active
 
 
+def test_no_shard_halts_under_the_skip_policy(spark, data_dir):
+    whole_shards = "SELECT topic, shard, NULL, count(*), 0 FROM input_logs GROUP BY topic, shard"
+    shards = JOBS["decode_strict"](spark, data_dir, "skip")
+    assert_same_rows(shards, sql_rows(data_dir, whole_shards))
+
+
 def test_quarantine_and_clean_logs_add_up_to_the_input(spark, data_dir, tmp_path):
     rejected = JOBS["malformed_quarantine"](spark, data_dir, str(tmp_path))
     columns = "topic, shard, seq, ts, record_key, payload"

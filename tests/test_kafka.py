@@ -1,16 +1,14 @@
-"""The mapping between log records and the Kafka connector's rows, which needs no broker."""
+"""Kafka topics as logs, checked against the connector's columns without any broker."""
 
 from tests.awkward import BROKEN_BYTES
 from tests.compare import assert_same_rows, rows_of
-from tests.records import at, frame, log_of
+from tests.fake_kafka import CONNECTOR_SCHEMA, FakeKafka, consume, produce
+from tests.records import at, compact, frame, log_of
+from tidelog.config import AppConfig
+from tidelog.plans.application import Application
 from tidelog.plans.customers.publish import publish_customer_snapshot
 from tidelog.sources.kafka import KafkaLog, as_text, from_connector, to_connector
-from tidelog.topics import CUSTOMERS, LOGINS
-
-CONNECTOR_SCHEMA = (
-    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
-    "timestampType int, headers array<struct<key: string, value: binary>>"
-)
+from tidelog.topics import CUSTOMERS, DISPLAY_ORDERS, INPUT_TOPICS, LOGIN_COUNTS, LOGINS, ORDERS
 
 
 def test_connector_rows_become_log_records(spark):
@@ -49,3 +47,28 @@ def test_published_snapshot_is_also_given_in_bytes(spark, awkward_dir, tmp_path)
     in_bytes = [(CUSTOMERS.name, n, key.encode(), text.encode()) for key, text, n in published]
     assert_same_rows(outbox, in_bytes)
     assert {shard for *_, shard in published} == {0, 1, 2}
+
+
+def test_application_runs_between_topics(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidelog.sources.kafka.CONNECTOR", FakeKafka.name())
+    spark.dataSource.register(FakeKafka)
+    order = compact(orderId="o1", eventType="RAISED", customerId="c1")
+    produce(tmp_path, CUSTOMERS.name, [(1, "c1", compact(customerName="Äpfel")), (3, "c1", None)])
+    produce(tmp_path, ORDERS.name, [(2, None, order), (4, None, order)])
+    produce(tmp_path, LOGINS.name, [(1, "u1", "{}"), (2, "u1", "{}")])
+    config = AppConfig(
+        application_id="shop",
+        inputs={topic.name: f"kafka://{tmp_path}" for topic in INPUT_TOPICS},
+        outputs={topic.name: f"kafka://{tmp_path}" for topic in (DISPLAY_ORDERS, LOGIN_COUNTS)},
+        state_dir=str(tmp_path / "state"),
+        commit_interval_ms=0,
+        on_malformed="skip",
+    )
+    with Application(spark, config) as application:
+        for query in application.queries.values():
+            query.processAllAvailable()
+
+    shown = compact(orderId="o1", customerName="Äpfel")
+    assert consume(tmp_path, DISPLAY_ORDERS.name) == [(0, "o1", shown)]
+    counts = [(offset, "u1", compact(userId="u1", count=offset + 1)) for offset in (0, 1)]
+    assert sorted(consume(tmp_path, LOGIN_COUNTS.name)) == counts

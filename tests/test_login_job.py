@@ -9,8 +9,14 @@ from tidelog.plans.job_logs import JobLogs, quarantine_under
 from tidelog.plans.logins.counts import USER, publish_login_counts
 from tidelog.plans.logins.stateful import export_counts
 from tidelog.plans.logins.streams import BATCH_METRICS_SCHEMA, start_login_counts
-from tidelog.plans.logins.totals import TOTALS_SCHEMA, start_login_totals
+from tidelog.plans.logins.totals import (
+    MERGED_SCHEMA,
+    TOTALS_SCHEMA,
+    merge_logins,
+    start_login_totals,
+)
 from tidelog.sources.folder_log import FolderLog
+from tidelog.sources.inputs import COMMIT_SCHEMA
 from tidelog.sources.keyed_table import KeyedTable
 from tidelog.streaming.runner import StreamSettings, finish
 from tidelog.topics import LOGINS
@@ -115,3 +121,14 @@ def test_totals_stream_updates_changed_users_only(folder, site):
 
     assert updates == [[("u1", 2), ("u2", 1)], [("u1", 3)]]
     assert_same_rows(table.read(), [("u1", 3), ("u2", 1)])
+
+
+def test_merging_a_growing_log_counts_each_login_once_despite_a_crash(spark, folder):
+    table = KeyedTable(folder / "totals", MERGED_SCHEMA, USER)
+    progress = FailingOnce(folder / "progress", COMMIT_SCHEMA)
+    merge_logins(table, progress, log_of(spark, LOGINS, RECORDS[:1]))
+    progress.fail = "after"
+    with pytest.raises(OSError, match="simulated crash"):
+        merge_logins(table, progress, log_of(spark, LOGINS, RECORDS[:3]))
+    merge_logins(table, progress, log_of(spark, LOGINS, RECORDS))
+    assert_same_rows(table.read(), [("u1", 0, 3, 3), ("u2", 0, 1, 1)])

@@ -25,7 +25,7 @@ def shown(seq: int, order: str, name: str | None) -> tuple:
 
 
 CUSTOMER_RECORDS = [
-    (2, "c1", named("Acme")),
+    (2, "c1", named("Alder")),
     (5, "c1", compact(customerId="c9", customerName="Apex")),  # the key counts, not the payload id
     (7, "c1", '{"customerId":'),  # corrupt, which is not a delete
     (11, "c1", None),
@@ -46,7 +46,7 @@ ORDER_RECORDS = [
     (17, "o10", raised("o10", "c9")),
 ]
 PUBLISHED = [
-    shown(4, "o2", "Acme"),
+    shown(4, "o2", "Alder"),
     shown(6, "o2", "Apex"),
     shown(8, "o3", "Apex"),
     shown(14, "o7", None),
@@ -112,7 +112,7 @@ def test_stream_equals_batch_job_across_restarts(shop):
 def test_late_order_sees_the_customer_as_processed_and_a_delete_clears_the_state(spark, shop):
     query = shop.start()
     with finishing(query):
-        shop.customers.send((10, "c1", named("Acme")), (50, "c1", named("Apex")))
+        shop.customers.send((10, "c1", named("Alder")), (50, "c1", named("Apex")))
         query.processAllAvailable()
         shop.orders.send((1, "o1", raised("o1")))
         query.processAllAvailable()
@@ -126,7 +126,7 @@ def test_late_order_sees_the_customer_as_processed_and_a_delete_clears_the_state
 
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_batch_that_is_run_again_sees_the_same_customers_and_publishes_once(shop, moment):
-    shop.customers.send((1, "c1", named("Acme")))
+    shop.customers.send((1, "c1", named("Alder")))
     finish(shop.start())
     shop.orders.send((2, "o1", raised("o1")))
     shop.customers.send((3, "c1", named("Apex")))
@@ -136,21 +136,21 @@ def test_batch_that_is_run_again_sees_the_same_customers_and_publishes_once(shop
 
     shop.orders.send((4, "o2", raised("o2")))
     finish(shop.start())
-    assert_same_rows(shop.published(), [shown(2, "o1", "Acme"), shown(4, "o2", "Apex")])
+    assert_same_rows(shop.published(), [shown(2, "o1", "Alder"), shown(4, "o2", "Apex")])
 
 
 def test_stream_with_new_state_publishes_again_instead_of_skipping_batches(shop):
-    shop.customers.send((1, "c1", named("Acme")))
+    shop.customers.send((1, "c1", named("Alder")))
     shop.orders.send((2, "o1", raised("o1")))
     finish(shop.start())
     finish(shop.start("new-state"))
-    assert rows_of(shop.published()) == [shown(2, "o1", "Acme")] * 2
+    assert rows_of(shop.published()) == [shown(2, "o1", "Alder")] * 2
 
 
 def test_stream_halts_under_the_fail_policy_and_goes_on_under_skip(shop):
-    shop.customers.send((1, "c1", named("Acme")))
+    shop.customers.send((1, "c1", named("Alder")))
     shop.orders.send((2, "o1", "{"), (3, "o2", raised("o2")))
     with pytest.raises(StreamingQueryException, match="shard 0, seq 2"):
         finish(shop.start(on_malformed="fail"))
     finish(shop.start(on_malformed="skip"))
-    assert rows_of(shop.published()) == [shown(3, "o2", "Acme")]
+    assert rows_of(shop.published()) == [shown(3, "o2", "Alder")]

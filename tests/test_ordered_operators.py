@@ -43,7 +43,8 @@ def test_running_aggregates(spark, backwards):
         before = seen.get(row[0], [])
         so_far = seen[row[0]] = before + [row[3]] * (row[3] is not None)
         aggregates = (sum(so_far), min(so_far), so_far[-1]) if so_far else (None,) * 3
-        expected.append((*row, *aggregates, *((max(before), before[-1]) if before else (None,) * 2)))
+        of_earlier_rows = (max(before), before[-1]) if before else (None,) * 2
+        expected.append((*row, *aggregates, *of_earlier_rows))
 
     result = running(
         frame(spark, rows, SCHEMA),
@@ -70,7 +71,8 @@ def test_lookup_finds_the_version_in_effect(spark, upcoming):
 
     def found(key: str | None, time: int) -> dict | None:
         own = sorted((v[4], v[1], v[2], v[3]) for v in table if key is not None and v[0] == key)
-        fitting = [v for v in own if v[0] > time][:1] if upcoming else [v for v in own if v[0] <= time]
+        passed = sum(since <= time for since, *_ in own)
+        fitting = own[passed : passed + 1] if upcoming else own[:passed]
         return {"value": fitting[-1][3]} if fitting else None
 
     prices = versions(frame(spark, table, schema), "key", ["value"], since=F.col("time"))

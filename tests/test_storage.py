@@ -118,8 +118,9 @@ def test_positions_follow_the_latest_commit(spark, monkeypatch, most_in_filter):
 
     consumed = [(0, 0), (1, 0), (1, 1)]
     pending = [place for place in places if place not in consumed]
-    assert_same_rows(positions.consumed_records(log, commits, "job", LOGINS), consumed)
-    assert_same_rows(positions.pending_records(log, commits, "job", LOGINS), pending)
+    split = positions.split_at(log, positions.positions_of(commits, "job", LOGINS))
+    assert_same_rows(split.consumed, consumed)
+    assert_same_rows(split.pending, pending)
 
 
 def test_a_new_commit_wins_over_one_dated_in_the_future(spark):

@@ -15,7 +15,7 @@ from tidelog.plans.logins.totals import TOTALS_SCHEMA, last_published_counts
 from tidelog.scratch import work_folder
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog
 from tidelog.sources.inputs import read_commits, read_log
-from tidelog.sources.positions import consumed_records, pending_records
+from tidelog.sources.positions import positions_of, split_at
 from tidelog.streaming.counts import count_batch, totals_so_far
 from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import Batch, StreamSettings, finish
@@ -94,10 +94,10 @@ def login_counts_restart(
     `run_no` tells which run published each count.
     """
     work = work_folder(spark, work_dir)
-    login_log, commits = read_log(spark, data_dir, LOGINS), read_commits(spark, data_dir)
+    positions = positions_of(read_commits(spark, data_dir), LOGIN_JOB, LOGINS)
+    consumed, pending = split_at(read_log(spark, data_dir, LOGINS), positions)
     replay = Replay(work)
-    for run_no, records_of_run in ((1, consumed_records), (2, pending_records)):
-        arrivals = records_of_run(login_log, commits, LOGIN_JOB, LOGINS)
+    for run_no, arrivals in ((1, consumed), (2, pending)):
         replay.queue(f"run-{run_no}", min_slices=1, logins=arrivals)
         logs = JobLogs(RunLog(work / LOGIN_COUNTS.name, run_no), quarantine_under(work))
         finish(start_login_counts(replay.stream("logins"), logs, replay.settings))

@@ -8,13 +8,15 @@ from tidelog.operators.codec import decode, is_change
 from tidelog.operators.tables import count_by_key, latest_by_key
 from tidelog.plans.logins.counts import USER, login_records, logins, read_logins
 from tidelog.scratch import work_folder
-from tidelog.sources.folder_log import load_name_of
-from tidelog.sources.inputs import read_log
+from tidelog.sources.folder_log import FolderLog, load_name_of
+from tidelog.sources.inputs import COMMIT_SCHEMA, read_log
 from tidelog.sources.keyed_table import KeyedTable
+from tidelog.sources.positions import commits_after, pending_records
 from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import Batch, StreamSettings, finish, start_stream
 from tidelog.topics import LOG_ORDER, LOGIN_COUNTS, LOGINS
 
+MERGE_JOB = "login-totals-merge"
 TOTALS_SCHEMA = "user_id string, login_count bigint"
 MERGED_SCHEMA = "user_id string, opening_count bigint, new_logins bigint, login_count bigint"
 
@@ -61,22 +63,32 @@ def login_totals_stream(
     return table.read()
 
 
-def merge_logins(table: KeyedTable, login_log: DataFrame) -> None:
-    """Add a stretch of the login log to a table of `MERGED_SCHEMA`, unless it was added before."""
-    new = count_by_key(logins(login_records(login_log)), USER, "new_logins").withColumns(
+def merge_logins(table: KeyedTable, progress: FolderLog, login_log: DataFrame) -> None:
+    """Add to a table of `MERGED_SCHEMA` the logins that no earlier merge has reached.
+
+    How far a merge reaches is noted in `progress` first, but counts only once the table has the
+    load of the same name. A crash in between thus neither loses nor repeats a login.
+    """
+    commits = progress.read(sorted(set(progress.loads()) & set(table.loads())))
+    pending = pending_records(login_log, commits, MERGE_JOB, LOGINS)
+    load = load_name_of(pending)
+    progress.append(commits_after(pending, commits, MERGE_JOB, LOGINS), load)
+    new = count_by_key(logins(login_records(pending)), USER, "new_logins").withColumns(
         {"opening_count": F.lit(0), "login_count": F.col("new_logins")}
     )
-    table.accumulate(new, load_name_of(login_log), ["opening_count", "new_logins", "login_count"])
+    table.accumulate(new, load, ["opening_count", "new_logins", "login_count"])
 
 
 def login_totals_merge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Restore the totals table from an earlier deployment's count log, then add the new logins."""
-    table = KeyedTable(work_folder(spark, work_dir) / "login-totals", MERGED_SCHEMA, USER)
+    work = work_folder(spark, work_dir)
+    table = KeyedTable(work / "login-totals", MERGED_SCHEMA, USER)
     opening = last_published_counts(read_log(spark, data_dir, LOGIN_COUNTS)).withColumns(
         {"opening_count": F.col("login_count"), "new_logins": F.lit(0)}
     )
     table.upsert(opening, "opening")
-    merge_logins(table, read_log(spark, data_dir, LOGINS))
+    progress = FolderLog(work / "read-positions", COMMIT_SCHEMA)
+    merge_logins(table, progress, read_log(spark, data_dir, LOGINS))
     return table.read()

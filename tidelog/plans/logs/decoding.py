@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.operators.broadcast import broadcast_if_small
 from tidelog.operators.codec import CORRUPT, REJECT_SCHEMA, OnMalformed, decode, has_status
 from tidelog.operators.tables import count_by_key
-from tidelog.scratch import work_folder
+from tidelog.scratch import materialize, work_folder
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog
 from tidelog.sources.inputs import read_input_logs, read_log
+from tidelog.sources.positions import split_at
 from tidelog.topics import CUSTOMERS, LOGIN_COUNTS, LOGINS, ORDERS, Topic
 
 SORTED_RECORDS_SCHEMA = f"{REJECT_SCHEMA}, destination string"
@@ -60,26 +60,26 @@ def decode_strict(
     records before it are decoded under that very policy, and all others are `blocked`.
     """
     halts = has_status(CORRUPT) & F.lit(OnMalformed(on_malformed) is OnMalformed.FAIL)
-    shards = broadcast_if_small(
+    shards = materialize(
         read_input_logs(spark, data_dir, _with_status)
         .groupBy(*_SHARD)
         .agg(F.min(F.when(halts, F.col("seq"))).alias("stop_seq"), F.count("*").alias("records"))
     )
 
     def decode_until_halt(log: DataFrame, topic: Topic) -> DataFrame:
-        is_before_halt = F.isnull("stop_seq") | (F.col("seq") < F.col("stop_seq"))
-        reached = log.join(shards, _SHARD).where(is_before_halt)
-        return decode(reached, topic, on_malformed).select(*_SHARD)
+        stops = shards.where(F.col("topic") == topic.name).withColumnRenamed("stop_seq", "next_seq")
+        return decode(split_at(log, stops).consumed, topic, on_malformed).select(*_SHARD)
 
     passed = count_by_key(read_input_logs(spark, data_dir, decode_until_halt), _SHARD, "accepted")
-    accepted = F.zeroifnull(F.max("accepted"))
+    stop_seq, records = F.max("stop_seq"), F.max("records")
+    accepted = F.when(stop_seq.isNull(), records).otherwise(F.zeroifnull(F.max("accepted")))
     return (
         passed.unionByName(shards, allowMissingColumns=True)
         .groupBy(*_SHARD)
         .agg(
-            F.max("stop_seq").alias("stop_seq"),
+            stop_seq.alias("stop_seq"),
             accepted.alias("accepted"),
-            (F.max("records") - accepted).alias("blocked"),
+            (records - accepted).alias("blocked"),
         )
     )
 

@@ -72,7 +72,7 @@ def read_order_job_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 def read_lookup_inputs(
     spark: SparkSession, data_dir: str, wanted: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The `wanted` submissions (by default the raised orders) and the timed changes, materialized."""
+    """Materialize the `wanted` submissions (default: the raised orders) and the timed changes."""
     orders = submissions(decode(read_log(spark, data_dir, ORDERS), ORDERS))
     with SideJobs(spark) as jobs:
         changes = jobs.start(read_timed_changes, spark, data_dir)

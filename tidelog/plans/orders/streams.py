@@ -64,7 +64,7 @@ def start_display_orders(
         changes = customer_changes(batch.records.where("is_customer"))
         matched = match_customers(
             raised_orders(batch.records),
-            with_effect_time(changes),
+            batch.cache(with_effect_time(changes)),
             known=opening.select("customer_id", "value.customer_name"),
         )
         batch.append(logs.output, encode(matched, DISPLAY_ORDERS, key))

@@ -56,7 +56,7 @@ def display_orders_arrival_order(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _arrivals(records: DataFrame, wanted: Column, name: str) -> DataFrame:
-    """The fields of `wanted`, where it is set, with the arrival time. All records move the clock."""
+    """The fields of `wanted`, where set, with their arrival time. All records move the clock."""
     slim = materialize(records.select(*ORIGIN, wanted.alias("wanted")))
     clocked = running(slim, ["shard"], ["seq"], **{name: greatest("ts")})
     return materialize(clocked.dropna(subset="wanted").select(*ORIGIN, "wanted.*", name))

@@ -1,4 +1,4 @@
--- Terms shared by the statements of expected results. DuckDB skips those that a query leaves unused.
+-- Terms shared by the statements of expected results. DuckDB skips those that go unused.
 WITH
 declared(topic, fields) AS (
     VALUES ('customer-events-v1', ['customerId', 'customerName']),
@@ -99,7 +99,9 @@ last_changes AS (
 ),
 effective_changes AS (
     FROM changes
-    QUALIFY row_number() OVER (PARTITION BY customer_id, effect_ts ORDER BY seq DESC, shard DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id, effect_ts ORDER BY seq DESC, shard DESC
+    ) = 1
 ),
 submissions AS (
     SELECT shard, seq, ts, utc_day, order_id, customer_id

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets the row groups of a small file go to separate tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -58,8 +60,14 @@ class SideJobs:
 
     def start(self, step: Callable[..., Any], *arguments: Any) -> Future:
         """Run `step(*arguments)` in the caller's job group, so that cancelling that reaches it."""
-        inheriting = inheritable_thread_target(self._spark)(step)
-        self._started.append(self._threads.submit(inheriting, *arguments))
+
+        @inheritable_thread_target(self._spark)
+        def run() -> Any:
+            # A new thread has no active session, from which Spark takes some of its settings.
+            self._spark._jvm.SparkSession.setActiveSession(self._spark._jsparkSession)
+            return step(*arguments)
+
+        self._started.append(self._threads.submit(run))
         return self._started[-1]
 
     def __enter__(self) -> Self:

@@ -28,7 +28,10 @@ class Folder:
         if not self.exists():
             return []
         entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
+        # Joined in the JVM, since a stream's folders grow long and each call into it takes time.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:
@@ -46,9 +49,12 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not publish {target.path}; does it have another writer?")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @property
     def _file_system(self):

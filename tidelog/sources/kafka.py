@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tidelog.topics import ORIGIN
 
+CONNECTOR = "kafka"
+
 
 @dataclass(frozen=True)
 class KafkaLog:
@@ -23,17 +25,17 @@ class KafkaLog:
 
     def read(self) -> DataFrame:
         """Every record that the topic holds now."""
-        rows = self.spark.read.format("kafka").options(**self.source_options()).load()
+        rows = self.spark.read.format(CONNECTOR).options(**self.source_options()).load()
         return as_text(from_connector(rows))
 
     def stream(self) -> DataFrame:
         """The topic as a stream, from its beginning unless a checkpoint says otherwise."""
-        rows = self.spark.readStream.format("kafka").options(**self.source_options()).load()
+        rows = self.spark.readStream.format(CONNECTOR).options(**self.source_options()).load()
         return as_text(from_connector(rows))
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Send records to their topics, at least once: a load that is run again is sent again."""
-        writer = to_connector(rows, load).write.format("kafka")
+        writer = to_connector(rows, load).write.format(CONNECTOR)
         writer.options(**self.sink_options()).mode("append").save()
 
     def has(self, load: str) -> bool:

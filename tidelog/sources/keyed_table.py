@@ -30,7 +30,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, load: str, delete_where: Column | None = None) -> None:
         """Insert or replace `rows`, which are unique by key, or delete them by `delete_where`."""
-        if not self.has(load):
+        if load not in self.loads():
             deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
             self._write(rows.withColumn("_deleted", deleted), checked_load_name(load))
             self._compact_if_worthwhile()
@@ -51,8 +51,10 @@ class KeyedTable:
             stored = latest_by_key(stored, self.key, ["_version"])
         return stored.where(~F.col("_deleted")).select(self.columns)
 
-    def has(self, load: str) -> bool:
-        return any(name.partition("-")[2] == load for name in self.folder.names())
+    def loads(self) -> list[str]:
+        """The names of the loads applied so far, oldest first."""
+        labels = (name.partition("-")[2] for name in self.folder.names())
+        return [label for label in labels if label != _COMPACTED]
 
     def compact(self) -> None:
         """Write the table out whole. The files of earlier loads stay, but are no longer read."""

@@ -1,8 +1,7 @@
 """Committed read positions: where a consuming job stands in each shard of a topic."""
 
-import functools
-import operator
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,13 @@ from tidelog.topics import Topic
 MAX_POSITIONS_IN_FILTER = 128
 
 
+class Split(NamedTuple):
+    """The records of a log before its shards' positions, and those from there on."""
+
+    consumed: DataFrame
+    pending: DataFrame
+
+
 def current_positions(commits: DataFrame) -> DataFrame:
     """The latest commit per job, topic and shard, even if it is a rewind.
 
@@ -24,19 +30,32 @@ def current_positions(commits: DataFrame) -> DataFrame:
     return latest_by_key(commits, ["job_name", "topic", "shard"], ["committed_at", "next_seq"])
 
 
+def positions_of(commits: DataFrame, job: str, topic: Topic) -> DataFrame:
+    """One job's current position in each shard of a topic that it has made a commit for."""
+    own = commits.where((F.col("job_name") == job) & (F.col("topic") == topic.name))
+    return current_positions(own)
+
+
 def is_pending() -> Column:
     """Whether a record that is joined to its shard's position is still to be read."""
     return F.isnull("next_seq") | (F.col("seq") >= F.col("next_seq"))
 
 
-def pending_records(log: DataFrame, commits: DataFrame, job: str, topic: Topic) -> DataFrame:
-    """The records at or after the job's position. A shard without one is pending as a whole."""
-    return _with_pending_flag(log, commits, job, topic).where("_pending").drop("_pending")
+def split_at(log: DataFrame, positions: DataFrame) -> Split:
+    """Divide one topic's log at each shard's `next_seq`. A shard without one is all pending."""
+    positions = positions.select("shard", "next_seq").dropna()
+    known = dict(positions.take(MAX_POSITIONS_IN_FILTER + 1))
+    if len(known) > MAX_POSITIONS_IN_FILTER:
+        records, pending = log.join(broadcast_if_small(positions), "shard", "left"), is_pending()
+    else:
+        behind = " OR ".join(f"shard = {shard} AND seq < {seq}" for shard, seq in known.items())
+        records, pending = log, ~F.expr(behind or "false")
+    return Split(*(records.where(side).select(log.columns) for side in (~pending, pending)))
 
 
-def consumed_records(log: DataFrame, commits: DataFrame, job: str, topic: Topic) -> DataFrame:
-    """The records that `pending_records` leaves out."""
-    return _with_pending_flag(log, commits, job, topic).where("not _pending").drop("_pending")
+def pending_records(log: DataFrame, commits: DataFrame, job: str, topic: Topic) -> DataFrame:
+    """The records of a topic that the job has yet to read."""
+    return split_at(log, positions_of(commits, job, topic)).pending
 
 
 def commits_after(records: DataFrame, commits: DataFrame, job: str, topic: Topic) -> DataFrame:
@@ -45,7 +64,7 @@ def commits_after(records: DataFrame, commits: DataFrame, job: str, topic: Topic
     They are dated now, or just after the shard's latest commit if that one's clock ran ahead.
     """
     reached = records.groupBy("shard").agg((F.max("seq") + 1).alias("next_seq"))
-    earlier = _positions_of(commits, job, topic).select("shard", "committed_at")
+    earlier = positions_of(commits, job, topic).select("shard", "committed_at")
     just_after = utc.shifted("committed_at", timedelta(microseconds=1))
     return reached.join(earlier, "shard", "left").select(
         F.lit(job).alias("job_name"),
@@ -54,18 +73,3 @@ def commits_after(records: DataFrame, commits: DataFrame, job: str, topic: Topic
         "next_seq",
         F.greatest(F.current_timestamp(), just_after).alias("committed_at"),
     )
-
-
-def _positions_of(commits: DataFrame, job: str, topic: Topic) -> DataFrame:
-    own = commits.where((F.col("job_name") == job) & (F.col("topic") == topic.name))
-    return current_positions(own)
-
-
-def _with_pending_flag(log: DataFrame, commits: DataFrame, job: str, topic: Topic) -> DataFrame:
-    positions = _positions_of(commits, job, topic).select("shard", "next_seq").dropna()
-    known = dict(positions.take(MAX_POSITIONS_IN_FILTER + 1))
-    if len(known) > MAX_POSITIONS_IN_FILTER:
-        joined = log.join(broadcast_if_small(positions), "shard", "left")
-        return joined.select(*log.columns, is_pending().alias("_pending"))
-    behind = ((F.col("shard") == shard) & (F.col("seq") < seq) for shard, seq in known.items())
-    return log.withColumn("_pending", ~functools.reduce(operator.or_, behind, F.lit(False)))

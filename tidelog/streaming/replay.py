@@ -21,9 +21,10 @@ from tidelog.topics import LOG_SCHEMA
 MIN_SLICES = 3
 SLICE_ROWS_PER_CORE = 2_000_000
 
-# Below the second of these sizes a log is spread out, so that a slice has a file per first size.
-_SMALL_FILE_ROWS = 15_000
+# A small log may lie in a single file, which would leave every micro-batch to a single task. Its
+# slices are therefore spread over several files. A large log has enough files as it is.
 _SMALL_LOG_ROWS_PER_CORE = 250_000
+_MIN_FILE_ROWS = 15_000
 
 
 class Replay:
@@ -95,8 +96,7 @@ class Replay:
         rows, cores = records.count(), self.folder.spark.sparkContext.defaultParallelism
         slices = max(min_slices, math.ceil(rows / (slice_rows or SLICE_ROWS_PER_CORE * cores)))
         sliced = with_slices(records, F.col("_by"), slices).drop("_by")
-        # A small log may lie in a single file, which would leave every batch to a single task.
-        files = min(cores, rows // (slices * _SMALL_FILE_ROWS))
+        files = min(cores, rows // (slices * _MIN_FILE_ROWS))
         if files > 1 and rows < _SMALL_LOG_ROWS_PER_CORE * cores:
             return sliced.repartition(files, "shard", "seq")
         return sliced
