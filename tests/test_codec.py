@@ -32,6 +32,7 @@ CUSTOMER_PAYLOADS = {
     r'{"customerId":"{\"a\": 1}"}': ("ok", '{"a": 1}', None),
     r'{"\u0063ustomerId":"\u005b"}': ("ok", "[", None),
     r'{"customerName":"\ud83c\udf3f\n"}': ("ok", None, "🌿\n"),
+    '{"deep":' + "[" * 2000 + "1" * 2000 + "]" * 2000 + "}": ("ok", None, None),
     '{"_broken":"no"}': ("ok", None, None),
     "": CORRUPT,
     "  ": CORRUPT,

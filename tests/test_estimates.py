@@ -33,6 +33,20 @@ def test_active_users_are_within_five_percent(spark, data_dir):
     assert sorted(rows_of(approx_active_users(spark, data_dir))) == expected
 
 
+def test_repeats_and_row_order_change_no_estimate(spark, tmp_path):
+    logins = [(f"u{number}", number % 3 * 86_400) for number in range(90_000)]
+    estimates = []
+    for name, variant in (("once", logins), ("repeated", logins[::-7] + logins[::-1])):
+        (tmp_path / name).mkdir()
+        log = [(user, "{}", 0, seq, at(time)) for seq, (user, time) in enumerate(variant)]
+        write_table(tmp_path / name, "login_log", log)
+        result = approx_active_users(spark, str(tmp_path / name))
+        estimates.append(sorted(rows_of(result.drop("logins"))))
+
+    assert estimates[0] == estimates[1]
+    assert estimates[0][-1][1:] == approx((30_000, 90_000, 90_000), rel=0.05)
+
+
 def test_stored_sketches_answer_other_ranges(spark, larger_sample_dir, folder):
     approx_active_users(spark, larger_sample_dir, folder.path)
     sketches = FolderLog(folder / "daily-user-sketches", DAILY_SKETCH_SCHEMA).read()

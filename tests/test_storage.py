@@ -18,6 +18,7 @@ from tidelog.sources.folder_log import FolderLog, load_name_of
 from tidelog.sources.inputs import COMMIT_SCHEMA
 from tidelog.sources.json_archive import JsonArchive
 from tidelog.sources.keyed_table import KeyedTable
+from tidelog.streaming.runner import StreamSettings, finish, start_stream
 from tidelog.topics import LOGINS
 
 PAIRS = "key string, amount bigint"
@@ -106,6 +107,17 @@ def test_archive_adds_to_a_day_without_repeating_records(spark, folder):
     assert days == ["log_day=2025-01-01", "log_day=2025-01-02"]
 
 
+def test_archive_can_be_read_as_a_stream(spark, folder):
+    archive, copy = JsonArchive(folder / "archive"), FolderLog(folder / "copy")
+    archive.add(logins_at(spark, 1, 90_000))
+
+    def store(batch):
+        batch.append(copy, batch.records)
+
+    finish(start_stream(archive.stream(), store, StreamSettings(folder / "state")))
+    assert_same_rows(copy.read(), logins_at(spark, 1, 90_000))
+
+
 @pytest.mark.parametrize("most_in_filter", [128, 1], ids=["as filter", "as join"])
 def test_positions_follow_the_latest_commit(spark, monkeypatch, most_in_filter):
     monkeypatch.setattr(positions, "MAX_POSITIONS_IN_FILTER", most_in_filter)

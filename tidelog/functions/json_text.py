@@ -9,8 +9,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 # The extra field of a parsed object that is set when the text is not well-formed.
 BROKEN = "_broken"
 
-# Spark's reader accepts these departures from standard JSON unless told otherwise.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Unless told otherwise, Spark's reader accepts some broken JSON and refuses some large values.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
 _SPACE = r"[ \t\r\n]*+"
 
 

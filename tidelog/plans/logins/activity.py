@@ -21,7 +21,8 @@ HOURLY_SCHEMA = "hour_start timestamp, logins bigint, users bigint"
 DAILY_SKETCH_SCHEMA = "login_day date, logins bigint, users binary"
 SESSION_GAP = timedelta(minutes=30)
 
-# A sketch of 2^14 registers takes 16 KiB, and its standard error is below 1%.
+# A sketch keeps the 2^14 smallest hashes: at most 128 KiB, for a standard error below 1%. Spark's
+# HyperLogLog would be smaller, but its estimates vary with the order of the rows.
 _SKETCH_BITS = 14
 
 
@@ -84,9 +85,9 @@ def login_sessions(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
-    """Per UTC day, the number of logins and a HyperLogLog sketch of their users."""
+    """Per UTC day, the number of logins and a theta sketch of their users."""
     # Users go in hashed, because a sketch would pass over the empty string.
-    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), _SKETCH_BITS)
+    sketch = F.theta_sketch_agg(F.xxhash64("user_id"), _SKETCH_BITS)
     by_day = events.groupBy(utc.day("ts").alias("login_day"))
     return by_day.agg(F.count("*").alias("logins"), sketch.alias("users"))
 
@@ -94,7 +95,7 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
 def active_users_between(sketches: DataFrame, first: date, last: date) -> int:
     """An estimate of the distinct users from day `first` to day `last`, from daily sketches."""
     in_range = sketches.where(F.col("login_day").between(first, last))
-    return in_range.select(F.hll_sketch_estimate(F.hll_union_agg("users"))).first()[0]
+    return in_range.select(F.theta_sketch_estimate(F.theta_union_agg("users"))).first()[0]
 
 
 def approx_active_users(
@@ -112,12 +113,12 @@ def approx_active_users(
 
     def users_since(offset: int) -> Column:
         days = by_day.rangeBetween(offset, Window.currentRow)
-        return F.hll_sketch_estimate(F.hll_union_agg("users").over(days))
+        return F.theta_sketch_estimate(F.theta_union_agg("users").over(days))
 
     return stored.read().select(
         "login_day",
         "logins",
-        F.hll_sketch_estimate("users").alias("day_users"),
+        F.theta_sketch_estimate("users").alias("day_users"),
         users_since(-6).alias("week_users"),
         users_since(Window.unboundedPreceding).alias("total_users"),
     )

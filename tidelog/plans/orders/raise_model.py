@@ -134,7 +134,8 @@ def _prior(tallies: DataFrame) -> DataFrame:
     one_raised = F.avg(F.when(has_pairs, raised / drafts))
     both_raised = F.avg(F.when(has_pairs, raised / drafts * (raised - 1) / (drafts - 1)))
     correlation = F.try_divide(both_raised - one_raised**2, one_raised * (1 - one_raised))
-    weight = 1 / F.greatest(correlation, F.lit(1 / (_MAX_PRIOR_DRAFTS + 1))) - 1
+    # Two decimals keep the order of floating-point additions from showing in the scores.
+    weight = F.round(1 / F.greatest(correlation, F.lit(1 / (_MAX_PRIOR_DRAFTS + 1))) - 1, 2)
     return tallies.select(
         mean.alias("mean"), F.greatest(weight, F.lit(_MIN_PRIOR_DRAFTS)).alias("weight")
     )

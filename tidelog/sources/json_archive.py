@@ -1,7 +1,8 @@
 """Log records as JSON lines, in one folder per topic and day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tidelog.functions import utc
 from tidelog.sources.folder import Folder
@@ -34,5 +35,12 @@ class JsonArchive:
 
     def read(self) -> DataFrame:
         """Every archived record. Filters on `topic` and `log_day` skip whole folders."""
-        reader = self.folder.spark.read.schema(f"{LOG_SCHEMA}, log_day date").options(**_OPTIONS)
-        return reader.json(self.folder.path).select(*_COLUMNS)
+        return self._load(self.folder.spark.read)
+
+    def stream(self) -> DataFrame:
+        """The archived records as a stream, and then those that are added."""
+        return self._load(self.folder.spark.readStream)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        declared = reader.schema(f"{LOG_SCHEMA}, log_day date").options(**_OPTIONS)
+        return declared.json(self.folder.path).select(*_COLUMNS)

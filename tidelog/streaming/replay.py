@@ -23,7 +23,7 @@ SLICE_ROWS_PER_CORE = 2_000_000
 
 # A small log may lie in a single file, which would leave every micro-batch to a single task. Its
 # slices are therefore spread over several files. A large log has enough files as it is.
-_SMALL_LOG_ROWS_PER_CORE = 250_000
+_SMALL_LOG_ROWS_PER_CORE = 64_000
 _MIN_FILE_ROWS = 15_000
 
 
@@ -98,5 +98,5 @@ class Replay:
         sliced = with_slices(records, F.col("_by"), slices).drop("_by")
         files = min(cores, rows // (slices * _MIN_FILE_ROWS))
         if files > 1 and rows < _SMALL_LOG_ROWS_PER_CORE * cores:
-            return sliced.repartition(files, "shard", "seq")
+            return sliced.repartition(files)
         return sliced
