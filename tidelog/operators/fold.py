@@ -48,7 +48,7 @@ def fold_steps(
     """Every row with its key's value `before` and `after` it.
 
     `opening` resumes an earlier fold: it gives the `value` that a key starts from in place of the
-    initial one. With a `domain`, `rows` are read up to four times, so materialize costly ones.
+    initial one. With a `domain`, `rows` are read up to three times, so materialize costly ones.
     """
     segments = split_hot_keys(rows, key, order) if fold.domain else None
     if segments is None or segments.hot_rows is None:

@@ -46,7 +46,7 @@ def lookup(
     version that takes effect strictly after `at` instead. Leave `at` out to look up tables without
     history. Every event is kept, and one with a null key finds nothing.
 
-    `order` must tell a key's events apart. The inputs are read up to four times, so materialize
+    `order` must tell a key's events apart. The inputs are read up to three times, so materialize
     them first if they are costly.
     """
     timeline = events.withColumns({"_time": F.lit(0) if at is None else at, "_event": F.lit(True)})

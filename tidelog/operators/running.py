@@ -58,7 +58,7 @@ def running(
     the aggregate of those before it. Either way `rows` are shuffled once.
 
     `order` must tell a key's rows apart. Rows with a null key are kept, but do not count as one
-    key. `rows` are read up to four times, so materialize them first if they are costly.
+    key. `rows` are read up to three times, so materialize them first if they are costly.
     """
     inputs = {f"_input_{name}": aggregate.value for name, aggregate in aggregates.items()}
     segments = split_hot_keys(rows.withColumns(inputs), key, order)

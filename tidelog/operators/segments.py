@@ -6,6 +6,7 @@ earlier segments into later ones. A sample only chooses where to cut. No row is
 results never depend on where the cuts fall.
 """
 
+import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -24,8 +25,8 @@ SEGMENT = "_segment"
 SEGMENT_ROWS_SETTING = "spark.tidelog.segmentRows"
 DEFAULT_SEGMENT_ROWS = 65_536
 
-# Segments grow once there would be more than this many. That bounds the sample, the broadcast
-# cut points and the work of carrying results along a key, whatever the size of the input.
+# Segments grow once there would be more than this many. That bounds the sample that is sorted,
+# the broadcast cut points and the work of carrying results along a key, whatever the input's size.
 MAX_CUTS = 65_536
 _SAMPLES_PER_SEGMENT = 16
 
@@ -46,7 +47,7 @@ class Segments:
 def split_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Segments:
     """Number the segments of each key from 0. `order` must tell a key's rows apart.
 
-    This counts and samples `rows` at once, so materialize them first if they are costly.
+    This samples `rows` at once, so materialize them first if they are costly.
     """
     cuts = _choose_cuts(rows, key, order)
     if cuts is None:
@@ -64,7 +65,7 @@ def split_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def rows_at_most(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
-    """A block whose inputs are known to have at most `rows` rows, and so need not be counted."""
+    """A block whose inputs have at most `rows` rows. If that is few, they are not even sampled."""
     return session_settings(spark, {_ROW_BOUND_SETTING: str(rows)})
 
 
@@ -99,22 +100,29 @@ def _choose_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> p
     Keys are known by their hash. One that shares a hot key's hash is merely split as well.
     """
     settings = rows.sparkSession.conf
-    total = int(settings.get(_ROW_BOUND_SETTING, None) or rows.count())
-    wanted = int(settings.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-    segment_rows = max(wanted, total // MAX_CUTS + 1)
-    if total <= 2 * segment_rows:
+    segment_rows = int(settings.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+    if float(settings.get(_ROW_BOUND_SETTING, "inf")) <= 2 * segment_rows:
         return None
 
     stride = max(1, segment_rows // _SAMPLES_PER_SEGMENT)
-    sample = rows.where(F.xxhash64(*order, *key) % stride == 0).select(
-        F.xxhash64(*key).alias("_key_hash"), F.struct(*order).alias("position")
-    )
-    rank = F.row_number().over(Window.partitionBy("_key_hash").orderBy("position"))
-    cuts = (
-        sample.withColumn("rank", rank)
-        .where(F.col("rank") % (segment_rows // stride) == 0)
-        .groupBy("_key_hash")
-        .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
-        .toArrow()
+    per_segment, ticket = segment_rows // stride, F.xxhash64(*order, *key)
+    sample = rows.where(ticket % stride == 0).select(
+        F.xxhash64(*key).alias("_key_hash"), F.struct(*order).alias("place"), ticket.alias("ticket")
     )
+    try:
+        sampled = sample.persist().count()
+        if sampled <= 2 * per_segment:
+            return None
+        thinning = math.ceil(sampled / (MAX_CUTS * per_segment))
+        rank = F.row_number().over(Window.partitionBy("_key_hash").orderBy("place"))
+        cuts = (
+            sample.where(F.col("ticket") % (stride * thinning) == 0)
+            .withColumn("rank", rank)
+            .where(F.col("rank") % per_segment == 0)
+            .groupBy("_key_hash")
+            .agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
+            .toArrow()
+        )
+    finally:
+        sample.unpersist()
     return cuts if cuts.num_rows else None
