@@ -103,6 +103,13 @@ def test_segments_grow_so_that_cuts_stay_few(spark, monkeypatch):
     assert split_hot_keys(rows, ["key"], ["id"]).rows.select(SEGMENT).distinct().count() < 30
 
 
+@pytest.mark.usefixtures("tiny_segments")
+def test_a_key_with_the_greatest_number_of_cuts_can_be_planned_and_run(spark):
+    rows = spark.range(12 * segments.MAX_CUTS).withColumn("key", F.sign("id"))
+    summed = running(rows, ["key"], ["id"], sum=total("id"))
+    assert summed.where("sum * 2 = id * (id + 1)").count() == rows.count()
+
+
 def test_slices_are_even_and_keep_ties_together(spark):
     rows = spark.range(3000).select((F.col("id") / 3).cast("bigint").alias("seq"))
     sliced = sorted(rows_of(with_slices(rows, F.col("seq"), 5)))

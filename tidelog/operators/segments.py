@@ -91,7 +91,9 @@ def _count_cuts_passed(rows: DataFrame, most_cuts: int, name: str) -> DataFrame:
         further = f"{name} + {1 << bit}"
         step = f"if(get(_cuts, {further} - 1) <= _position, {further}, {name})"
         rows = rows.withColumn(name, F.expr(step))
-    return rows.drop("_cuts", "_position")
+    # To trace a later filter or join key, Catalyst would inline these steps into one expression
+    # that triples with each of them. It does not look behind a generator.
+    return rows.drop("_cuts", "_position").withColumn(name, F.explode(F.array(name)))
 
 
 def _choose_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> pa.Table | None:
