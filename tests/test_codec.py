@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.records import compact, frame, log_of
 from tidelog.operators.codec import decode, encode, rejects
+from tidelog.session import session_settings
 from tidelog.topics import CUSTOMERS, LOGIN_COUNTS, ORDERS, Field, Topic
 
 NULL, CORRUPT = ("null", None, None), ("corrupt", None, None)
@@ -99,8 +100,10 @@ def customer_payloads(draw) -> str:
 @pytest.mark.parametrize(
     ("topic", "cases"), [(CUSTOMERS, CUSTOMER_PAYLOADS), (LOGIN_COUNTS, COUNT_PAYLOADS)]
 )
-def test_hand_written_payloads(spark, topic, cases):
-    assert dict(zip(cases, decoded(spark, topic, cases), strict=True)) == cases
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_hand_written_payloads(spark, topic, cases, ansi):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert dict(zip(cases, decoded(spark, topic, cases), strict=True)) == cases
 
 
 def test_event_type_must_be_spelled_exactly(spark):

@@ -145,7 +145,8 @@ def _plain_pattern(topic: Topic) -> str:
 
 def _cut_out(plain_payload: Column, field: Field) -> Column:
     if field.is_integer:
-        return F.regexp_extract(plain_payload, rf'"{re.escape(field.json_name)}":([0-9]+)', 1)
+        digits = F.regexp_extract(plain_payload, rf'"{re.escape(field.json_name)}":([0-9]+)', 1)
+        return digits.cast(field.data_type)
     rest = F.substring_index(plain_payload, f'"{field.json_name}":"', -1)
     return F.substring_index(rest, '"', 1)
 
