@@ -61,9 +61,9 @@ class Shop:
         self.customers, self.orders = Sender(folder, CUSTOMERS), Sender(folder, ORDERS)
         self.logs = JobLogs(FailingOnce(folder / "output"), quarantine_under(folder))
 
-    def start(self, state: str = "state", on_batch=None, **options):
+    def start(self, state: str = "state", **options):
         streams = self.customers.log.stream(), self.orders.log.stream()
-        settings = StreamSettings(self.folder / state, on_batch=on_batch)
+        settings = StreamSettings(self.folder / state)
         return start_display_orders(*streams, self.logs, settings, **options)
 
     def published(self):
@@ -120,6 +120,7 @@ def test_late_order_sees_the_customer_as_processed_and_a_delete_clears_the_state
 
     assert rows_of(shop.published()) == [shown(1, "o1", "Apex")]
     assert len(query.lastProgress.sources) == 3
+    assert (shop.folder / "state/remembered/taken").size()
     state = spark.read.format("statestore").load((shop.folder / "state").path)
     assert "Apex" not in str(state.collect())
 

@@ -107,6 +107,13 @@ def test_archive_adds_to_a_day_without_repeating_records(spark, folder):
     assert days == ["log_day=2025-01-01", "log_day=2025-01-02"]
 
 
+def test_archive_ignores_what_a_crashed_run_left_uncommitted(spark, folder):
+    crashed = JsonArchive(folder / "_temporary/0/task_202501010000_0001_m_000000")
+    crashed.add(logins_at(spark, 1))
+    JsonArchive(folder).add(logins_at(spark, 1, 2))
+    assert_same_rows(JsonArchive(folder).read().drop("log_day"), logins_at(spark, 1, 2))
+
+
 def test_archive_can_be_read_as_a_stream(spark, folder):
     archive, copy = JsonArchive(folder / "archive"), FolderLog(folder / "copy")
     archive.add(logins_at(spark, 1, 90_000))

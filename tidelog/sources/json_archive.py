@@ -1,5 +1,7 @@
 """Log records as JSON lines, in one folder per topic and day."""
 
+import secrets
+
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -31,6 +33,8 @@ class JsonArchive:
             archived = self.read().where(F.col("log_day").between(first, last))
             dated = dated.join(archived, list(POSITION), "left_anti")
         writer = dated.hint("rebalance", "topic", "log_day").write.partitionBy("topic", "log_day")
+        # With the default id, Hadoop would also commit the task output that a crashed run left.
+        writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
         writer.mode("append").options(**_OPTIONS).json(self.folder.path)
 
     def read(self) -> DataFrame:

@@ -13,6 +13,7 @@ from tidelog.operators.segments import rows_at_most
 from tidelog.session import SideJobs, is_single_machine, session_settings
 from tidelog.sources.folder import Folder
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -48,12 +49,12 @@ class Batch:
     number: int
     load: str
     records: DataFrame
-    _caches: ExitStack
+    _scope: ExitStack
     _writes: SideJobs
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep `rows` at hand until the batch is done. Lost blocks are computed again."""
-        self._caches.callback(rows.unpersist)
+        self._scope.callback(rows.unpersist)
         return rows.persist()
 
     def append(self, sink: Sink, rows: DataFrame) -> None:
@@ -69,17 +70,22 @@ def start_stream(
 ) -> StreamingQuery:
     """Call `handle` with every micro-batch. From an aggregate it gets the changed rows only."""
     stream_id: Future[str] = Future()
+    # Spark turns adaptive execution off for a stateful stream. The batch jobs in `handle` have no
+    # state, and need it to size their tasks and files to the batch.
+    as_in_session = {_ADAPTIVE: records.sparkSession.conf.get(_ADAPTIVE)}
 
     def run_batch(rows: DataFrame, number: int) -> None:
         if settings.on_batch:
             settings.on_batch()
-        with ExitStack() as caches, SideJobs(rows.sparkSession) as writes:
-            batch = Batch(number, f"{stream_id.result()}-{number:012d}", rows, caches, writes)
+        session = rows.sparkSession
+        with ExitStack() as scope, SideJobs(session) as writes:
+            batch = Batch(number, f"{stream_id.result()}-{number:012d}", rows, scope, writes)
             # Computing the batch is what advances the stream's state. That has to happen exactly
             # once, whether `handle` reads the batch many times or finds it written already.
             size = batch.cache(rows).count()
-            with rows_at_most(rows.sparkSession, size):
-                handle(batch)
+            scope.enter_context(rows_at_most(session, size))
+            scope.enter_context(session_settings(session, as_in_session))
+            handle(batch)
 
     writer = (
         records.writeStream.outputMode("update")

@@ -8,13 +8,14 @@ which split hot keys, bring the two together.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tidelog.sources.folder_log import FolderLog
+from tidelog.sources.folder import Folder
 from tidelog.streaming.runner import Batch, StreamSettings, start_stream
 
 
@@ -64,7 +65,7 @@ def start_with_memory(
     requests = keys.withColumns(
         {"value": F.lit(None).cast(value_type), "batch": F.lit(None).cast("bigint")}
     )
-    handed_on = FolderLog(settings.state / "remembered", requests.schema.toNullable().toDDL())
+    handed_on = _Handover(settings.state / "remembered", requests.schema.toNullable())
     memory = (
         requests.unionByName(handed_on.stream())
         .groupBy(*key)
@@ -77,3 +78,27 @@ def start_with_memory(
             batch.append(handed_on, closing.withColumn("batch", F.lit(batch.number)))
 
     return start_with_state(records, memory, handle_and_remember, settings)
+
+
+@dataclass(frozen=True)
+class _Handover:
+    """Files that take rows from one micro-batch to the next.
+
+    A batch that is run again writes the same rows again, which leaves the latest values as they
+    are. Spark moves files from `new` to `taken` once they are in the state store, so the folder
+    that it has to list stays short however long the stream runs.
+    """
+
+    folder: Folder
+    schema: StructType
+
+    def append(self, rows: DataFrame, load: str) -> None:
+        writer = rows.select(self.schema.names).to(self.schema).write
+        writer.mode("append").parquet((self.folder / "new").path)
+
+    def stream(self) -> DataFrame:
+        return (
+            self.folder.spark.readStream.schema(self.schema)
+            .options(cleanSource="archive", sourceArchiveDir=(self.folder / "taken").path)
+            .parquet((self.folder / "new").create().path)
+        )
