@@ -18,7 +18,8 @@ from tidelog.topics import INPUT_TOPICS, LOGIN_JOB, ORDER_JOB, Field, Topic
 KEYS = ["", " ", "1", "01", "true", "null", "a", "A", "a "]
 KEYS += ["é", "e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "🌿"]
 KEYS += ['say "hi"', "back\\slash", "[1]", "{x", *(f"k{number}" for number in range(25))]
-NAMES = [None, "", "Alder", "Alder", "Apex", " Alder ", '{"name":"Alder"}', "tab\tand\nline", "Å🌿\x01"]
+NAMES = [None, "", "Alder", "Alder", "Apex", " Alder "]
+NAMES += ['{"name":"Alder"}', "tab\tand\nline", "Å🌿\x01"]
 BROKEN_PAYLOADS = ["", " ", "7", '"text"', "[]", "{", "{'a':1}", '{"a":1,}', '{"a":NaN}', "NULL"]
 BROKEN_BYTES = [b"\xff", b"a\xe9b", b"\xe2\x82", b"\xf0\x9f\x8c", b"\xc0\xaf", b"\xed\xa0\x80"]
 

@@ -77,7 +77,7 @@ def without_sound_payloads(decoded: DataFrame) -> DataFrame:
 
 
 def is_plain(payload: Column, topic: Topic) -> Column:
-    """Whether a payload has just the declared fields, in order, without nulls, spaces or escapes.
+    """Whether a payload is compact JSON of the declared fields in order, with no null or escape.
 
     Nearly all payloads do. One pattern proves them sound, so they need no JSON parser.
     """
