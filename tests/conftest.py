@@ -26,7 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/St_Johns",
         SHARED_DIR_SETTING: str(tmp_path_factory.getbasetemp() / "shared"),
     }
-    session = build_session("tidelog-tests", "local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("tidelog-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

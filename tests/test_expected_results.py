@@ -1,6 +1,7 @@
 """Whole jobs against SQL that states their results independently."""
 
 import json
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -17,6 +18,26 @@ def test_job_returns_the_expected_rows(spark, data_dir, job):
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize(
+    ("job", "setting", "in_sql"),
+    [
+        ("late_customer_recovery", {"wait": timedelta(seconds=5)}, ("3_600_000_000", "5_000_000")),
+        ("race_prone_orders", {"margin": timedelta(minutes=30)}, ("5_000_000", "1_800_000_000")),
+        ("login_sessions", {"gap": timedelta(seconds=5)}, ("1_800_000_000", "5_000_000")),
+        ("login_counts_coalesced", {"flush_interval": timedelta(days=1)}, ("1 HOUR", "1 DAY")),
+        (
+            "display_orders_state_loss",
+            {"lost_at": datetime(2025, 2, 1, tzinfo=UTC)},
+            ("2025-02-15", "2025-02-01"),
+        ),
+    ],
+)
+def test_job_follows_its_setting(spark, awkward_dir, job, setting, in_sql):
+    assert in_sql[0] in EXPECTED[job]
+    result = JOBS[job](spark, awkward_dir, **setting)
+    assert_matches_sql(result, awkward_dir, EXPECTED[job].replace(*in_sql))
+
+
 def test_no_shard_halts_under_the_skip_policy(spark, data_dir):
     whole_shards = "SELECT topic, shard, NULL, count(*), 0 FROM input_logs GROUP BY topic, shard"
     shards = JOBS["decode_strict"](spark, data_dir, "skip")
