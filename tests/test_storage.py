@@ -100,11 +100,12 @@ def test_replacing_days_empties_the_range_and_touches_no_other_day(spark, folder
 def test_archive_adds_to_a_day_without_repeating_records(spark, folder):
     archive = JsonArchive(folder)
     archive.add(logins_at(spark, 1, 2))
-    archive.add(logins_at(spark, 2, 3, 90_000))
+    JsonArchive(folder, "gzip").add(logins_at(spark, 2, 3, 90_000))
 
     assert_same_rows(archive.read().drop("log_day"), logins_at(spark, 1, 2, 3, 90_000))
     days = (folder / f"topic={LOGINS.name}").names()
     assert days == ["log_day=2025-01-01", "log_day=2025-01-02"]
+    assert {Path(file).suffix for file in archive.read().inputFiles()} == {".json", ".gz"}
 
 
 def test_archive_ignores_what_a_crashed_run_left_uncommitted(spark, folder):

@@ -7,8 +7,10 @@ from tidelog.sources.inputs import read_input_logs
 from tidelog.sources.json_archive import JsonArchive
 
 
-def log_archive_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def log_archive_json(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, compression: str = "none"
+) -> DataFrame:
     """Add the input logs to a JSON-lines archive by topic and day, and read the archive back."""
-    archive = JsonArchive(work_folder(spark, work_dir) / "archive")
+    archive = JsonArchive(work_folder(spark, work_dir) / "archive", compression)
     archive.add(read_input_logs(spark, data_dir))
     return archive.read()

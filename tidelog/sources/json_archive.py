@@ -20,10 +20,14 @@ _COLUMNS = ("topic", "log_day", "shard", "seq", "ts", "record_key", "payload")
 
 
 class JsonArchive:
-    """Files under `topic=<topic>/log_day=<UTC day of ts>` that give back every record exactly."""
+    """Files under `topic=<topic>/log_day=<UTC day of ts>` that give back every record exactly.
 
-    def __init__(self, folder: Folder) -> None:
+    `compression` is any codec of Spark's JSON writer, such as "gzip", and applies to new files.
+    """
+
+    def __init__(self, folder: Folder, compression: str = "none") -> None:
         self.folder = folder
+        self.compression = compression
 
     def add(self, records: DataFrame) -> None:
         """Archive those of `records` that are not archived yet, consulting only their days."""
@@ -35,7 +39,7 @@ class JsonArchive:
         writer = dated.hint("rebalance", "topic", "log_day").write.partitionBy("topic", "log_day")
         # With the default id, Hadoop would also commit the task output that a crashed run left.
         writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
-        writer.mode("append").options(**_OPTIONS).json(self.folder.path)
+        writer.options(**_OPTIONS).json(self.folder.path, "append", self.compression)
 
     def read(self) -> DataFrame:
         """Every archived record. Filters on `topic` and `log_day` skip whole folders."""
