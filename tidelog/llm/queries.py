@@ -11,13 +11,28 @@ from pyspark.sql import functions as F
 
 from tidelog.llm import byte_bpe
 from tidelog.llm.additive_model import AdditiveModel
+from tidelog.llm.embedding_dedup import embedding_groups
+from tidelog.llm.exact_dedup import exact_duplicates
+from tidelog.llm.jaccard_join import Similarity, near_duplicate_groups
 from tidelog.llm.packing import cut_pieces, pack
+from tidelog.llm.pii.candidates import GENERATORS
+from tidelog.llm.pii.model import default_span_model
+from tidelog.llm.pii.redaction import find_personal_data
 from tidelog.llm.quality import fit_quality_model, quality_score
+from tidelog.llm.url_filter import Rule, judge_urls
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 MIN_QUALITY = 0.3
+MIN_COSINE = 0.93
+URL_RULES = (
+    Rule("allow", "org"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +44,52 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label, and its group of near duplicates."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page, by the rules or else by the model that they train."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).drop("url")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words and a similarity of 0.85."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(docs, Similarity(words=4, threshold=0.85))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's findings: the certain ones counted by kind and as a digest, and all listed."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def counted(kind: str) -> Column:
+        count = F.size(F.filter(certain, lambda span: span["kind"] == kind))
+        return count.cast("bigint").alias(f"n_{kind}")
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_personal_data(docs, default_span_model(spark)).select(
+        "doc_id",
+        *(counted(generator.kind) for generator in GENERATORS if generator.decisive),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that differ in white space only, and the one that stays."""
+    verdicts = exact_duplicates(read_table(spark, data_dir, "documents"))
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
