@@ -1,9 +1,9 @@
 """An exact self-join of texts by the Jaccard similarity of their word shingles.
 
-1. Identical sets are collapsed into one node.
-2. Shingles are ordered, rarest first. Two similar sets share at least two shingles of short
-   prefixes in that order, and a shingle that no other set has cannot be one of them. Most sets are
-   left with no prefix at all.
+1. Identical sets are collapsed into one node. A set with too many shingles that no other set has
+   can link with nothing. Counting a slice of all shingles proves that for most sets.
+2. The shingles of the remaining sets are ordered, rarest first. Two similar sets share at least
+   two shingles of short prefixes in that order.
 3. Where only groups are wanted, each set is first compared with one pivot. That ties a large group
    of near copies together in linear work, and pairs within a group are never looked at again.
 4. The rest is a size-aware overlap join (Deng et al., Overlap Set Similarity Joins with Theoretical
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -34,9 +34,9 @@ from tidelog.operators.broadcast import broadcast_if_small
 from tidelog.operators.components import connected_components
 from tidelog.scratch import materialize
 
-# Shingles are counted in a slice of the hash range that fills a prefix this many times over. They
-# come first in the order and the others follow by hash. Any order gives the same result.
-_COUNTED_PREFIXES = Fraction(8, 5)
+# The slice of the hash range that is counted first holds this many times as many of a set's
+# shingles as the set may have to itself. Any slice gives the same result.
+_SLICE_MARGIN = Fraction(8, 5)
 # Pivots are tried while an entry of an inverted list has more partners than this on average.
 _FEW_PARTNERS = 4
 # A prefix longer than this is always scanned. That bounds the table of costs.
@@ -126,7 +126,7 @@ def similar_pairs(
 
 
 class _Join:
-    """The tables of one join: rows with their nodes, prefix entries, and the candidates' sets."""
+    """The tables of one join: rows with their nodes, the sets that may link, and their prefixes."""
 
     def __init__(
         self, docs: DataFrame, key: str, text: str, similarity: Similarity, store: Store
@@ -134,17 +134,15 @@ class _Join:
         self.similarity, self.store = similarity, store
         texts = docs.select(named(key), row_hash(key, text), utf8(text))
         texts = texts.toDF("id", "row_hash", "text")
-        heads = store(self._heads(texts))
+        sliced = store(self._sliced(texts))
 
-        rows = heads.drop("head", "counted")
+        rows = sliced.drop("slice")
         nodes = store(rows.where("size > 0").groupBy("digest").agg(F.min("row").alias("node")))
         self.members = store(
             rows.join(nodes, "digest", "left").withColumn("node", F.coalesce("node", "row"))
         )
-        copies = broadcast_if_small(self.members.where("row != node").select("row"))
-        distinct = heads.join(copies, "row", "left_anti").withColumnRenamed("row", "node")
-        self.entries = store(self._prefix_entries(distinct))
-        self.sets = store(self._whole_sets(texts))
+        self.sets = store(self._whole_sets(texts, self._able_to_link(sliced)))
+        self.entries = store(self._prefix_entries())
 
     def tie_to_pivots(self) -> tuple[DataFrame, DataFrame]:
         """Links from sets to pivots, and the entries that can still join two different groups."""
@@ -152,10 +150,12 @@ class _Join:
         entries = self.in_mixed_lists(self.entries.withColumn("group", F.col("node")))
         allowance, before = _FEW_PARTNERS * self.entries.count(), math.inf
         while allowance < (work := entries.select(F.sum("partners")).first()[0] or 0) < before / 2:
+            typical = F.max("pivot")["node"]
+            nearest = F.min_by("pivot.node", "position")
             tries = (
                 entries.where(F.col("outsider") & self._within_reach("", "pivot."))
                 .groupBy("node")
-                .agg(F.min_by("pivot.node", "position").alias("other"))
+                .agg(F.explode(F.array_distinct(F.array(typical, nearest))).alias("other"))
             )
             links, before = links.union(self.verified(tries)), work
             components = connected_components(links, "node", "other")
@@ -168,24 +168,32 @@ class _Join:
 
         An `outsider` is not of its list's largest group, so of two entries of different groups at
         least one is an outsider. `partners` bounds how many entries of other groups an entry meets.
-        The `pivot` is the member of the largest group that has least of its own.
+        The `pivot` is the most typical member of the largest group.
+
+        The smaller set of a linked pair could also link with a set of its own size, and the larger
+        with the smallest such set in the list. An entry that can do neither is left out.
         """
-        closeness = -F.col("private") / F.col("size")
-        central = F.max(F.struct(closeness, "node", "size", "reach")).alias("pivot")
+        size, reach = F.col("size"), F.col("reach")
+        pivot = F.max(F.struct("typicality", "node", "size", "reach")).alias("pivot")
+        smallest = F.min(F.when(self.similarity.suffices(reach, size, size), size))
         lists = self.store(
             entries.groupBy("shingle", "group")
-            .agg(F.count("*").alias("members"), central)
+            .agg(F.count("*").alias("members"), pivot, smallest.alias("smallest"))
             .groupBy("shingle")
             .agg(
                 F.sum("members").alias("length"),
+                F.min("smallest").alias("smallest"),
                 F.max(F.struct("members", "pivot", "group")).alias("largest"),
             )
-            .where("length > largest.members")
+            .where("length > largest.members AND smallest IS NOT NULL")
         )
+        can_link = self.similarity.suffices(reach, size, F.least(size, "smallest"))
         outsider = F.col("group") != F.col("largest.group")
         own_group = F.when(outsider, 1).otherwise(F.col("largest.members"))
         return self.store(
-            entries.join(lists, "shingle").select(
+            entries.join(lists, "shingle")
+            .where(can_link)
+            .select(
                 *entries.columns,
                 outsider.alias("outsider"),
                 (F.col("length") - own_group).alias("partners"),
@@ -247,60 +255,70 @@ class _Join:
             .select("node", "other", (overlap / (size + other_size - overlap)).alias("jaccard"))
         )
 
-    def _heads(self, texts: DataFrame) -> DataFrame:
-        """Each row's set as its size, its digest and the `head` that its prefix lies in."""
-        similarity, ratio = self.similarity, self.similarity.ratio
-        share = min(_COUNTED_PREFIXES * (1 - ratio), 1)
-        self._last_counted = last_counted = math.floor(share * (2**64 - 1)) - 2**63
+    def _sliced(self, texts: DataFrame) -> DataFrame:
+        """Each row's set as its size, its digest and the `slice` of it that has the least hashes."""
+        similarity = self.similarity
+        share = min(_SLICE_MARGIN * (1 - similarity.ratio), 1)
+        highest = math.floor(share * (2**64 - 1)) - 2**63
 
         def compute(content: bytes) -> list[tuple]:
             shingles = similarity.shingles(content)
-            size, counted = len(shingles), int(shingles.searchsorted(last_counted, "right"))
-            prefix = size * (ratio.denominator - ratio.numerator) // ratio.denominator + 2
-            head = shingles[: max(prefix, counted)]
-            return [(size, xxh3_128_digest(shingles.tobytes()), prefix, counted, head)]
+            digest = xxh3_128_digest(shingles.tobytes())
+            return [(len(shingles), digest, shingles[: shingles.searchsorted(highest)])]
+
+        outputs = "size bigint, digest binary, slice array<bigint>"
+        sliced = map_rows(texts, [F.col("text")], compute, outputs, drop=["text"])
+        return sliced.withColumn("row", F.monotonically_increasing_id())
 
-        outputs = "size bigint, digest binary, prefix_length int, counted int, head array<bigint>"
-        heads = map_rows(texts, [F.col("text")], compute, outputs, drop=["text"])
-        return heads.withColumn("row", F.monotonically_increasing_id())
+    def _able_to_link(self, sliced: DataFrame) -> DataFrame:
+        """One member of each node, unless its slice already has too many shingles of its own."""
+        copies = broadcast_if_small(self.members.where("row != node").select("row"))
+        own = (
+            sliced.join(copies, "row", "left_anti")
+            .select("row", F.explode("slice").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.count("*").alias("sets"), F.min("row").alias("row"))
+            .where("sets = 1")
+            .groupBy("row")
+            .agg(F.count("*").alias("own"))
+        )
+        shared = F.col("size") - F.zeroifnull("own")
+        return (
+            self.members.where("row = node AND size > 0")
+            .join(own, "row", "left")
+            .where(self.similarity.suffices(shared, F.col("size"), shared))
+        )
 
-    def _prefix_entries(self, heads: DataFrame) -> DataFrame:
-        """One row per set and shared shingle of its prefix.
+    def _prefix_entries(self) -> DataFrame:
+        """One row per set and shingle of its prefix that another set has too.
 
-        `private` counted shingles, which no other set has, come before them. `reach` is the most
-        that the set can share with another if this is one of their first two common shingles.
+        `reach` is the most that the set can share with another if this is one of their first two
+        common shingles. `typicality` is the higher, the more sets have each of its shingles.
         """
-        postings = heads.select("node", F.explode("head").alias("shingle"))
+        size = F.size("shingles").cast("bigint").alias("size")
+        postings = self.sets.select("node", size, "shingles").select(
+            "node", "size", F.explode("shingles").alias("shingle")
+        )
         shared = self.store(postings.groupBy("shingle").count().where("count > 1"))
-        is_counted = F.col("shingle") <= self._last_counted
-        place = F.struct(F.when(is_counted, F.col("count")).otherwise(2**63 - 1), "shingle")
-        ordered = (
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
+        whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        from_end, size, reach = F.row_number().over(commonest_first), F.col("size"), F.col("reach")
+        return (
             postings.join(shared, "shingle")
-            .repartition("node")
-            .groupBy("node")
-            .agg(
-                F.sort_array(F.collect_list(place))["shingle"].alias("shingles"),
-                F.count_if(is_counted).cast("int").alias("shared"),
+            .select(
+                *postings.columns,
+                (size - from_end).alias("position"),
+                (F.sum(1 - 1 / F.col("count")).over(whole) / size).alias("typicality"),
             )
-        )
-        room = F.greatest(F.col("prefix_length") - F.col("private"), F.lit(0))
-        position = F.col("private") + F.col("at")
-        return (
-            ordered.join(heads.select("node", "size", "prefix_length", "counted"), "node")
-            .withColumn("private", F.col("counted") - F.col("shared"))
-            .withColumn("shingles", F.slice("shingles", 1, room))
-            .where((F.size("shingles") >= 2) | self._links_by_one_shingle())
-            .select("node", "size", "private", F.posexplode("shingles").alias("at", "shingle"))
-            .withColumn("position", position)
-            .withColumn("reach", F.least(F.col("size") - position + 1, "size"))
-            .drop("at")
+            .withColumn("reach", F.least(size - F.col("position") + 1, size))
+            .where(self.similarity.suffices(reach, size, reach))
         )
 
-    def _whole_sets(self, texts: DataFrame) -> DataFrame:
-        """The `shingles` of each node that has a prefix. Reading again is cheaper than storing."""
+    def _whole_sets(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The `shingles` of some members. Reading these again is cheaper than storing all sets."""
         similarity = self.similarity
-        wanted = self.members.where("row = node").join(self.entries, "node", "left_semi")
-        found = texts.join(broadcast_if_small(wanted.select("row_hash", "node", "digest")), "row_hash")
+        wanted = broadcast_if_small(self.store(wanted.select("row_hash", "node", "digest")))
+        found = texts.join(wanted, "row_hash")
 
         def compute(content: bytes, digest: bytes) -> list[tuple]:
             shingles = similarity.shingles(content)
