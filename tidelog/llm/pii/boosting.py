@@ -39,7 +39,8 @@ def margins(trees: list[Tree], features: np.ndarray) -> np.ndarray:
     def leaves(tree: Tree) -> np.ndarray | float:
         if not isinstance(tree, Split):
             return tree
-        return np.where(features[:, tree.feature] <= tree.bound, leaves(tree.low), leaves(tree.high))
+        is_low = features[:, tree.feature] <= tree.bound
+        return np.where(is_low, leaves(tree.low), leaves(tree.high))
 
     return sum(map(leaves, trees), np.zeros(len(features)))
 
@@ -50,7 +51,8 @@ def margin_sql(trees: list[Tree], features: str) -> str:
     def leaf(tree: Tree) -> str:
         if not isinstance(tree, Split):
             return f"{tree}D"
-        return f"if({features}[{tree.feature}] <= {tree.bound}, {leaf(tree.low)}, {leaf(tree.high)})"
+        is_low = f"{features}[{tree.feature}] <= {tree.bound}"
+        return f"if({is_low}, {leaf(tree.low)}, {leaf(tree.high)})"
 
     return " + ".join(map(leaf, trees))
 

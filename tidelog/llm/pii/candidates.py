@@ -4,6 +4,7 @@ All patterns run in time linear in the text: their repetitions are possessive or
 start only where a run of their characters starts.
 """
 
+import functools
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidelog.llm.columns import let, scan
+from tidelog.llm.columns import let, or_empty, scan
 
 SPAN_TYPE = "struct<start: int, end: int, kind: string, certain: boolean, features: array<int>>"
 
@@ -27,7 +28,7 @@ _ANY_CANDIDATE = r"[0-9@(\[]"
 
 @dataclass(frozen=True)
 class Generator:
-    """A pattern that proposes spans of one kind, a check of their format, and words that hint at it.
+    """A pattern that proposes spans of one kind, a check of their format, and words that cue it.
 
     If the check is `decisive`, a span that passes it is personal data whatever the model says.
     """
@@ -80,6 +81,7 @@ def _is_bank_account(span: Column) -> Column:
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]++"
+_SPELLED_AT, _SPELLED_DOT = r" ?[(\[]at[)\]] ?", r" ?[(\[]dot[)\]] ?"
 _MAIL_CUES = "mail|contact|write to|reach"
 _IP_CUES = "ip|address|client|host|from"
 _PHONE_CUES = "phone|tel|call|mobile|fax|cell"
@@ -97,7 +99,7 @@ GENERATORS = (
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(10, 15), _PHONE_CUES, decisive=True),
     Generator(
         "email",
-        rf"(?<!{_MAILBOX}){_MAILBOX}++ ?[(\[]at[)\]] ?{_LABEL}(?:(?:\.| ?[(\[]dot[)\]] ?){_LABEL})*+",
+        rf"(?<!{_MAILBOX}){_MAILBOX}++{_SPELLED_AT}{_LABEL}(?:(?:\.|{_SPELLED_DOT}){_LABEL})*+",
         _is_like(r"(\.|dot[)\]] ?)[A-Za-z]{2,6}$"),
         _MAIL_CUES,
     ),
@@ -141,61 +143,74 @@ GENERATORS = (
 KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 
 
-def candidate_spans(text: Column) -> Column:
-    """The spans of all generators, as `SPAN_TYPE`, in code points with the end exclusive.
+@functools.cache
+def candidate_spans(text: str) -> Column:
+    """The spans of all generators in the column `text`, as `SPAN_TYPE`.
 
-    One generator's spans are its leftmost matches, which do not overlap; those of two may.
+    They count code points, with the end exclusive. One generator's spans are its leftmost matches,
+    which do not overlap; those of two generators may.
     """
 
-    def proposed(bound: Column) -> Column:
-        spans = F.concat(*(_proposals(bound, generator) for generator in GENERATORS))
-        return F.when(bound.rlike(_ANY_CANDIDATE), spans).otherwise(_no_spans())
-
-    return let(text, proposed)
-
-
-def _proposals(text: Column, generator: Generator) -> Column:
-    """Matches and the gaps around them give positions and contexts without indexing the text."""
-
-    def described(matches: Column, gaps: Column, ends: Column) -> Column:
+    def proposed(content: Column) -> Column:
+        cuts = F.array(*(_cut(content, generator.pattern) for generator in GENERATORS))
+        spans = F.flatten(F.transform(cuts, _spans))
+        return F.when(content.rlike(_ANY_CANDIDATE), spans).otherwise(_no_spans())
+
+    return let(or_empty(text), proposed)
+
+
+def _cut(text: Column, pattern: str) -> Column:
+    """`matches` and the `gaps` around them give positions and contexts without indexing a text."""
+
+    def with_gaps(matches: Column) -> Column:
+        gaps = F.when(F.size(matches) > 0, F.split(text, pattern))
+        return F.struct(matches.alias("matches"), gaps.alias("gaps"))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
+
+def _spans(cut: Column, generator_no: Column) -> Column:
+    """The spans of one generator."""
+    matches, gaps = cut["matches"], cut["gaps"]
+
+    def its(part: Callable[[Generator], Column]) -> Column:
+        cases = (F.when(generator_no == at, part(one)) for at, one in enumerate(GENERATORS))
+        return F.coalesce(*cases)
+
+    def described(match: Column, number: Column, end: Column, passes: Column) -> Column:
+        before = F.lower(F.right(gaps[number], F.lit(_CONTEXT_CHARS)))
+        after = F.left(gaps[number + 1], F.lit(2))
+        features = (
+            passes,
+            F.length(match),
+            F.length(_digits(match)),
+            F.regexp_count(match, F.lit("[A-Z]")),
+            F.regexp_count(match, F.lit("[^0-9A-Za-z]")),
+            its(lambda generator: before.rlike(f"(?<![a-z])(?:{generator.cues})(?![a-z])")),
+            before.rlike(f"(?<![a-z])(?:{_IMPERSONAL_CUES})(?![a-z])"),
+            before.rlike("[=:] ?[\"']?$"),
+            before.rlike("[0-9a-z][./-]?$") | after.rlike("^[./-]?[0-9A-Za-z]"),
+            *(generator_no == at for at in range(len(GENERATORS))),
+        )
+        decisive = F.lit([generator.decisive for generator in GENERATORS])[generator_no]
+        return F.struct(
+            (end - F.length(match)).alias("start"),
+            end.alias("end"),
+            F.lit([generator.kind for generator in GENERATORS])[generator_no].alias("kind"),
+            (passes & decisive).alias("certain"),
+            F.array(*(feature.cast("int") for feature in features)).alias("features"),
+        )
+
+    def placed(ends: Column) -> Column:
         def span(match: Column, number: Column) -> Column:
-            before = F.lower(F.right(gaps[number], F.lit(_CONTEXT_CHARS)))
-            after = F.left(gaps[number + 1], F.lit(2))
-            return F.struct(
-                (ends[number + 1] - F.length(match)).alias("start"),
-                ends[number + 1].alias("end"),
-                F.lit(generator.kind).alias("kind"),
-                (generator.check(match) if generator.decisive else F.lit(False)).alias("certain"),
-                let(before, lambda left: _features(generator, match, left, after)).alias("features"),
-            )
+            check = its(lambda generator: generator.check(match))
+            return let(check, lambda passes: described(match, number, ends[number + 1], passes))
 
         return F.transform(matches, span)
 
-    def placed(matches: Column, gaps: Column) -> Column:
-        steps = F.transform(matches, lambda match, number: F.length(gaps[number]) + F.length(match))
-        return let(scan(steps, operator.add), lambda ends: described(matches, gaps, ends))
-
-    def located(matches: Column) -> Column:
-        spans = let(F.split(text, generator.pattern), lambda gaps: placed(matches, gaps))
-        return F.when(F.size(matches) > 0, spans).otherwise(_no_spans())
-
-    return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), located)
-
-
-def _features(generator: Generator, span: Column, before: Column, after: Column) -> Column:
-    features = (
-        generator.check(span),
-        F.length(span),
-        F.length(_digits(span)),
-        F.regexp_count(span, F.lit("[A-Z]")),
-        F.regexp_count(span, F.lit("[^0-9A-Za-z]")),
-        before.rlike(f"(?<![a-z])(?:{generator.cues})(?![a-z])"),
-        before.rlike(f"(?<![a-z])(?:{_IMPERSONAL_CUES})(?![a-z])"),
-        before.rlike("[=:] ?[\"']?$"),
-        before.rlike("[0-9a-z][./-]?$") | after.rlike("^[./-]?[0-9A-Za-z]"),
-    )
-    which = [int(other is generator) for other in GENERATORS]
-    return F.concat(F.array(*(feature.cast("int") for feature in features)), F.lit(which))
+    steps = F.transform(matches, lambda match, number: F.length(gaps[number]) + F.length(match))
+    spans = let(scan(steps, operator.add), placed)
+    return F.when(F.size(matches) > 0, spans).otherwise(_no_spans())
 
 
 def _no_spans() -> Column:

@@ -24,6 +24,7 @@ _DATES = ("19##-0%-1#", "1#/0%/19##", "2%.0%.200#")
 _CODES = ("h" * 40, "h" * 32, "h" * 64, "*" * 23 + "#", "xx_#" + "*" * 30)
 _ACCOUNTS = ("DE## #### #### #### #### ##", "GB##BANK##############", "NL## BANK #### #### ##")
 _NUMBERS = tuple("#" * length for length in range(2, 27))
+_SLUGS = ("xxxx-xx-xxxxxx-xxxxx-20##", "hhhhhhh#-hhhh-hhhh-hhhh-hhhhhhhhhhhh")
 _NO_CUE = ("",)
 
 # The kind of a value (None if it is not personal), its formats, and what may stand before it.
@@ -52,7 +53,7 @@ _CASES = (
     (None, (*_DATES, "%.#.##"), ("", "published ", "updated: ", "release ")),
     ("secret", _CODES, ('token = "', "api_key=", "secret: ", "password ", "Bearer ", "KEY='")),
     (None, _CODES, ("", "commit ", "sha ", 'checksum = "', "md5: ", "/", 'id="')),
-    (None, ("xxxx-xx-xxxxxx-xxxxx-20##", "hhhhhhh#-hhhh-hhhh-hhhh-" + "h" * 12), ("", "/", "uuid ")),
+    (None, _SLUGS, ("", "/", "uuid ")),
 )
 
 

@@ -1,5 +1,6 @@
 """Learning which candidate spans to redact."""
 
+import functools
 import json
 from dataclasses import dataclass
 
@@ -8,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm.calibration import Calibration, fit_calibration
-from tidelog.llm.columns import or_empty
 from tidelog.llm.pii.boosting import Tree, fit_trees, margins
 from tidelog.llm.pii.candidates import KINDS, candidate_spans
 from tidelog.llm.pii.examples import annotated_sentences
@@ -43,10 +43,11 @@ def fit_span_model(
 
     sample = (
         annotated.select("spans", F.xxhash64("text").alias("ticket"), "text")
-        .select("spans", "ticket", F.inline(candidate_spans(or_empty("text"))))
+        .select("spans", "ticket", F.inline(candidate_spans("text")))
         .withColumn("label", F.coalesce(F.exists("spans", marks_it), F.lit(False)))
-        .select(F.xxhash64("ticket", "start"), F.col("ticket") % 3 == 0, "kind", "features", "label")
-        .toDF("ticket", "held_out", "kind", "features", "label")
+        .withColumn("held_out", F.col("ticket") % 3 == 0)
+        .withColumn("ticket", F.xxhash64("ticket", "start"))
+        .select("ticket", "held_out", "kind", "features", "label")
         .orderBy("ticket", "features", "label")
         .limit(max_candidates)
         .collect()
@@ -66,6 +67,7 @@ def fit_span_model(
     return SpanModel(trees, calibration, thresholds)
 
 
+@functools.cache
 def default_span_model(spark: SparkSession, sentences: int = 6000) -> SpanModel:
     """The model of the built-in examples. Fit your own where you have marked documents."""
     rows = F.lit(json.dumps(list(annotated_sentences(sentences))))

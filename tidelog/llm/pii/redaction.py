@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.llm.columns import let, named, or_empty, scan
+from tidelog.llm.columns import let, named, scan
 from tidelog.llm.pii.boosting import margin_sql
 from tidelog.llm.pii.candidates import KINDS, candidate_spans
 from tidelog.llm.pii.model import SpanModel
@@ -61,7 +61,7 @@ def _with_spans(docs: DataFrame, columns: list[str], text: str, model: SpanModel
     )
     return docs.select(
         F.struct(*map(named, columns)).alias("doc"),
-        candidate_spans(or_empty(text)).alias("candidates"),
+        candidate_spans(text).alias("candidates"),
     ).select("doc", in_order.alias("spans"))
 
 
