@@ -53,7 +53,7 @@ def encode(
 
 
 def decode(encoded: DataFrame, rank_file: str, *, ids: str = "ids") -> DataFrame:
-    """Replace `ids` by the bytes `decoded` from them. Null gives none; an unknown id is an error."""
+    """Replace `ids` by the bytes `decoded` from them. Null gives none; unknown ids fail."""
     codec = _codec(encoded, rank_file, SPLIT_PATTERN)
 
     def compute(packed: bytes | None) -> Iterator[tuple]:
@@ -163,7 +163,7 @@ class Codec:
         return b"".join(ids), _packed(entries)
 
     def _rejoin(self, piece: bytes, last: list[int], tail: list[int]) -> None:
-        """Extend `last` until it agrees with the old `tail` for a token's length, then copy that."""
+        """Extend `last` until it agrees with the old `tail` for a token's length, then copy."""
         for done in range(self._longest, len(tail), self._longest):
             self.extend(piece, last, len(last) + self._longest)
             if last[-self._longest :] == tail[done - self._longest : done]:

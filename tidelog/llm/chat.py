@@ -151,7 +151,7 @@ class Template:
 def format_conversations(
     turns: DataFrame, template: Template = Template(), *, part_chars: int = 262_144
 ) -> DataFrame:
-    """Render rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `text`, `loss_spans`.
+    """From rows of `conv_id`, `turn`, `role` and `text`, make `part`, `text` and `loss_spans`.
 
     Most conversations are one row. A longer one is cut between turns into parts of about
     `part_chars`, which different tasks render; joined in the order of `part` they are the whole.
@@ -221,7 +221,8 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
             n_turns += len(parsed.turns)
             loss_chars += len(trained)
             formatted_chars += len(text)
-        return conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+        loss = loss_chars, of_loss.hexdigest()
+        return conv_id, n_turns, of_turns.hexdigest(), *loss, formatted_chars
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (

@@ -148,13 +148,14 @@ class ExactDeduplicator:
     def _fetch(self, wanted: DataFrame) -> DataFrame:
         """Add the `content` at each locator, reading only the files that are named."""
         wanted = broadcast_if_small(wanted)
-        files = [_literally(unquote(file)) for (file,) in wanted.select("file").distinct().collect()]
+        named_files = wanted.select("file").distinct().collect()
+        files = [_literally(unquote(file)) for (file,) in named_files]
         docs = wanted.sparkSession.read.schema(self._schema).parquet(*files)
         found = docs.select(named(self._text).alias("text"), *_locator()).join(wanted, _LOCATOR)
         return found.select(*wanted.columns, self._content("text").alias("content"))
 
     def _tell_apart(self, rows: DataFrame, contents: DataFrame) -> DataFrame:
-        """Give rows that differ from the holder of their digest a `variant` and their own `first`."""
+        """Give rows that differ from their digest's holder a `variant` and their own `first`."""
         contents = materialize(contents.drop("digest"))
         held = contents.toDF("held_file", "held_row", "held_content")
         is_held = F.expr("first.file = held_file AND first.row = held_row")
@@ -201,7 +202,7 @@ def drop_exact_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "
 
 
 def _stored_at(docs: DataFrame, columns: list[str]) -> str | None:
-    """The Parquet file or flat folder that holds `columns` of exactly these rows, if there is one."""
+    """The Parquet file or flat folder that holds `columns` of exactly these rows, if any."""
     files = docs.inputFiles()
     folders = {posixpath.dirname(file) for file in files}
     is_scan = docs._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"

@@ -131,7 +131,7 @@ class Graph:
             links[nodes[part]] = self._diverse(nodes[part], pooled[part], 2 * degree)
 
     def _diverse(self, nodes: np.ndarray, pool: np.ndarray, count: int) -> np.ndarray:
-        """Up to `count` of each node's pool, nearest first, but none nearer to one already taken."""
+        """Up to `count` of each node's pool, nearest first, but none nearer to one taken."""
         cosines = self._cosines(self.vectors[nodes], pool)
         order = np.argsort(-cosines, axis=1)
         pool, cosines = (np.take_along_axis(part, order, axis=1) for part in (pool, cosines))
@@ -155,4 +155,5 @@ def pair_products(
     """The dot products of `left[rows]` with `right[columns]`, a bounded number at a time."""
     parts = 1 + len(rows) * left.shape[1] // _GATHERED_COMPONENTS
     pairs = zip(np.array_split(rows, parts), np.array_split(columns, parts))
-    return np.concatenate([np.einsum("ij,ij->i", left[row], right[column]) for row, column in pairs])
+    products = [np.einsum("ij,ij->i", left[row], right[column]) for row, column in pairs]
+    return np.concatenate(products)

@@ -63,7 +63,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's findings: the certain ones counted by kind and as a digest, and all listed."""
+    """Each document's findings: the certain ones by count and digest, and all as a list."""
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

@@ -82,7 +82,7 @@ def resolve_revisits(records: DataFrame, *, revisits_per_task: int = 1024) -> Da
         materialize(described.drop("payload")),
         ["canonical_url"],
         ["warc_date", "is_response", "record_id", "version"],
-        original=latest(F.when(F.col("is_response") & F.col("canonical_url").isNotNull(), response)),
+        original=latest(F.when(F.col("is_response") & F.isnotnull("canonical_url"), response)),
         number=total(F.lit(1)),
     )
     block = F.floor(F.col("number") / revisits_per_task)
@@ -175,10 +175,13 @@ def _name(field: Column) -> Column:
 def _merged(stored: Column, fresh: Column) -> Column:
     """The stored fields that the revisit does not replace, then its permitted fields."""
     options = F.filter(fresh, lambda field: _name(field) == "connection")["value"]
-    barred = F.concat(F.lit(_FIXED_HEADERS), F.split(F.lower(F.array_join(options, ",")), r"[\s,]+"))
+    for_one_hop = F.split(F.lower(F.array_join(options, ",")), r"[\s,]+")
+    barred = F.concat(F.lit(_FIXED_HEADERS), for_one_hop)
 
     def without(fields: Column, names: Column) -> Column:
-        return let(names, lambda gone: F.filter(fields, lambda f: ~F.array_contains(gone, _name(f))))
+        return let(
+            names, lambda out: F.filter(fields, lambda field: ~F.array_contains(out, _name(field)))
+        )
 
     return let(
         without(fresh, barred),

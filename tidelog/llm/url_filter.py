@@ -63,10 +63,12 @@ def judge_urls(
     outputs = ["host", "path", "rule", "verdict", "score", "p_rejected"]
     own = F.struct(*map(named, pages.drop(*outputs).columns))
     ruled = _with_rule(pages.select(own.alias("page"), or_empty(url).alias("url")), rules)
-    urls = materialize(ruled.select("url", (F.col("verdict") == "block").alias("rejected")).distinct())
+    rejected = (F.col("verdict") == "block").alias("rejected")
+    urls = materialize(ruled.select("url", rejected).distinct())
     model = fit_url_model(urls)
     can_tell = urls.select(F.count_distinct("rejected")).first()[0] == 2
-    guess = F.when((F.col("p_rejected") > block_above) & F.lit(can_tell), "block").otherwise("allow")
+    is_suspect = (F.col("p_rejected") > block_above) & F.lit(can_tell)
+    guess = F.when(is_suspect, "block").otherwise("allow")
     return (
         ruled.join(materialize(score_urls(urls, model)), "url")
         .withColumn("verdict", F.coalesce("verdict", guess))
@@ -139,7 +141,7 @@ def _with_contexts(grams: DataFrame, order: int) -> DataFrame:
 
 
 def _count_contexts(examples: DataFrame, order: int, min_count: int) -> DataFrame:
-    """Per context and class: how often each symbol followed, how often any did, and how many did."""
+    """Per context and class: each following symbol's count, their total and their number."""
     rejected = F.col("rejected")
     grams = (
         _with_grams(examples, order)
