@@ -33,7 +33,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep one row with the least id. Texts without words all stay."""
+    """Of each group of near copies, keep one row with the least id. Blank texts all stay."""
     return drop_near_duplicates(docs, Similarity(words=5, threshold=0.8))
 
 
@@ -71,7 +71,7 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's output is stored in the shared folder."""
+    """Apply the stages to the folder's documents. Their outputs go to the shared folder."""
     folder = work_folder(spark, None)
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
