@@ -11,6 +11,7 @@ from tests.awkward import write_table
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.records import at, compact, frame
 from tidelog.plans.logins.anomalies import login_anomalies, unusual_hours
+from tidelog.plans.logins.counts import read_logins
 from tidelog.plans.logins.habits import login_habit_clusters
 from tidelog.plans.orders.raise_model import order_raise_model
 
@@ -128,11 +129,26 @@ def test_planted_anomaly_is_the_only_finding(spark, hour, logins, finding):
 
     planted_at = at(40 * DAY + hour * HOUR)
     events = daily("clerk", range(9, 11), 2) + daily("robot", range(24), 12)
-    events += [("newcomer", at(0))] * 50 + [("clerk", planted_at)] * logins
+    events += [("newcomer", at(0))] * 3 + [("clerk", planted_at)] * logins
     found = unusual_hours(frame(spark, events, "user_id string, ts timestamp"))
 
-    expected = [("clerk", planted_at, logins, 2.0, finding)] if finding else []
-    assert rows_of(found.drop("burst_score", "hour_share")) == expected
+    expected = [("clerk", planted_at, logins, finding)] if finding else []
+    assert rows_of(found.select("user_id", "hour_start", "logins", "finding")) == expected
+    assert all(2 <= row.usual_logins < 2.5 for row in found.collect())
+
+
+def test_burst_on_a_quiet_or_new_account_is_flagged(spark, sample_dir):
+    planted = [("quiet", at(day * DAY)) for day in range(3)]
+    planted += [("quiet", at(9 * DAY))] * 50 + [("new", at(0))] * 50
+    events = read_logins(spark, sample_dir).select("user_id", "ts")
+    events = events.union(frame(spark, planted, "user_id string, ts timestamp"))
+
+    def flagged(**thresholds) -> set[tuple]:
+        found = unusual_hours(events, **thresholds).where("user_id IN ('quiet', 'new')")
+        return set(rows_of(found.select("user_id", "logins", "finding")))
+
+    assert flagged() == {("quiet", 50, "burst"), ("new", 50, "burst")}
+    assert flagged(min_burst_logins=51) == set()
 
 
 def test_anomalies_are_rare_and_real_hours(spark, data_dir):

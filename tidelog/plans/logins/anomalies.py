@@ -1,29 +1,51 @@
 """Hours in which a user behaves unlike themselves, as a stolen account would."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions import utc
 from tidelog.plans.logins.counts import read_logins
+from tidelog.scratch import materialize
 
-# A user needs this many other active hours before anything counts as usual for them.
-MIN_HISTORY_HOURS = 20
-
-# A burst has at least this many logins, and lies this many deviations above the user's mean.
 MIN_BURST_LOGINS = 10
 MIN_BURST_SCORE = 6.0
-
-# An off hour has at most this share of the user's other active hours at or beside its time of day.
 MAX_OFF_HOUR_SHARE = 0.005
+PRIOR_HOURS = 2.0
+
+# How many deviations above its median the 99th percentile of a normal distribution lies.
+_DEVIATIONS_TO_P99 = 2.326
+
+
+class _Population(NamedTuple):
+    """What an active hour of any user is like."""
+
+    logins: float
+    variance: float
+    hour_shares: list[float]
 
 
-def unusual_hours(events: DataFrame) -> DataFrame:
+def unusual_hours(
+    events: DataFrame,
+    min_burst_logins: int = MIN_BURST_LOGINS,
+    min_burst_score: float = MIN_BURST_SCORE,
+    max_off_hour_share: float = MAX_OFF_HOUR_SHARE,
+    prior_hours: float = PRIOR_HOURS,
+) -> DataFrame:
     """Each user's active hours that are a 'burst', 'off_hours' or an 'off_hours_burst'.
 
+    A burst has `min_burst_logins` and lies `min_burst_score` deviations above the user's mean. An
+    off hour has at most `max_off_hour_share` of their active hours at or beside its time of day.
+
     Every hour is judged against the user's other active hours, so it cannot hide itself by raising
-    the norm. Logins are merged per hour first, so the calendar bounds each user's window.
+    the norm. These are joined by `prior_hours` hours like those of the whole population, which
+    decide for a user with little history and hardly matter for one with much. Logins are merged
+    per hour first, so the calendar bounds each user's window.
     """
-    hours = (
+    if prior_hours <= 0:
+        raise ValueError("prior_hours must be above 0, or a user's first hour has no norm")
+    hours = materialize(
         events.groupBy("user_id", utc.interval_start("ts", utc.HOUR).alias("hour_start"))
         .agg(F.count("*").alias("logins"))
         .withColumn("hour", utc.hour_of_day("hour_start"))
@@ -39,15 +61,20 @@ def unusual_hours(events: DataFrame) -> DataFrame:
             "other_squares": F.sum(logins * logins).over(user) - logins * logins,
             "by_time_of_day": F.expr(f"array({by_time_of_day})"),
         }
-    ).where(F.col("other_hours") >= MIN_HISTORY_HOURS)
+    )
+
+    def shrunk(own_sum: Column, of_population: Column | float) -> Column:
+        return (own_sum + of_population * prior_hours) / (F.col("other_hours") + prior_hours)
 
-    others = F.col("other_hours")
-    mean = F.col("other_logins") / others
+    def nearby(by_hour: Column) -> Column:
+        return sum(F.get(by_hour, (F.col("hour") + step) % 24) for step in (23, 0, 1))
+
+    population, others = _population(hours), F.col("other_logins")
+    mean = shrunk(others, population.logins)
+    scatter = F.col("other_squares") - others * others / F.greatest("other_hours", F.lit(1))
     # Counts vary at least as much as a Poisson process does, however regular the past was.
-    deviation = F.sqrt(F.greatest(F.col("other_squares") / others - mean * mean, mean))
-    nearby = sum(F.get("by_time_of_day", (F.col("hour") + step) % 24) for step in (23, 0, 1)) - 1
-    # One more hour, spread evenly over the day, keeps a short history from ruling any time out.
-    hour_share = (nearby + 3 / 24) / (others + 1)
+    deviation = F.sqrt(F.greatest(shrunk(scatter, population.variance), mean))
+    hour_share = shrunk(nearby(F.col("by_time_of_day")) - 1, nearby(F.lit(population.hour_shares)))
     scored = with_history.select(
         "user_id",
         "hour_start",
@@ -57,8 +84,8 @@ def unusual_hours(events: DataFrame) -> DataFrame:
         hour_share.alias("hour_share"),
     )
 
-    is_burst = (logins >= MIN_BURST_LOGINS) & (F.col("burst_score") >= MIN_BURST_SCORE)
-    is_off_hour = F.col("hour_share") <= MAX_OFF_HOUR_SHARE
+    is_burst = (logins >= min_burst_logins) & (F.col("burst_score") >= min_burst_score)
+    is_off_hour = F.col("hour_share") <= max_off_hour_share
     finding = (
         F.when(is_burst & is_off_hour, "off_hours_burst")
         .when(is_burst, "burst")
@@ -67,6 +94,24 @@ def unusual_hours(events: DataFrame) -> DataFrame:
     return scored.withColumn("finding", finding).dropna(subset="finding")
 
 
-def login_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    min_burst_logins: int = MIN_BURST_LOGINS,
+    min_burst_score: float = MIN_BURST_SCORE,
+    max_off_hour_share: float = MAX_OFF_HOUR_SHARE,
+    prior_hours: float = PRIOR_HOURS,
+) -> DataFrame:
     """Flag the hours in which a user logs in far more than usual, or at an unusual time of day."""
-    return unusual_hours(read_logins(spark, data_dir))
+    thresholds = min_burst_logins, min_burst_score, max_off_hour_share
+    return unusual_hours(read_logins(spark, data_dir), *thresholds, prior_hours)
+
+
+def _population(hours: DataFrame) -> _Population:
+    """Quantiles stand in for mean and variance, which one very busy account would dominate."""
+    (median, high), by_hour = hours.select(
+        F.coalesce(F.percentile("logins", [0.5, 0.99]), F.lit([1.0, 1.0])),
+        F.array(*(F.count_if(F.col("hour") == hour) for hour in range(24))),
+    ).first()
+    shares = [(count + 1) / (sum(by_hour) + 24) for count in by_hour]
+    return _Population(median, ((high - median) / _DEVIATIONS_TO_P99) ** 2, shares)
