@@ -1,10 +1,12 @@
 """A stand-in for Spark's Kafka connector, which keeps each topic as a folder of JSON files.
 
-It has the connector's options and columns. The "bootstrap servers" are a local folder.
+It has the connector's options and columns. The "bootstrap servers" are a local folder. Records
+stay in the order in which they were sent.
 """
 
 import json
 import sys
+import time
 import uuid
 from datetime import UTC, datetime
 from pathlib import Path
@@ -77,5 +79,5 @@ class _Producer(DataSourceWriter):
         for row in iterator:
             origin = int(dict(row.headers)["origin-seq"])
             record = (origin, row.key.decode(), row.value.decode())
-            produce(self.broker, row.topic, [record], uuid.uuid4().hex)
+            produce(self.broker, row.topic, [record], f"{time.time_ns()}-{uuid.uuid4().hex}")
         return WriterCommitMessage()

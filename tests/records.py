@@ -54,9 +54,9 @@ class FailingOnce(FolderLog):
 
     fail: str | None = None
 
-    def append(self, rows: DataFrame, load: str) -> None:
+    def append(self, rows: DataFrame, load: str, once_written=None) -> None:
         fail, self.fail = self.fail, None
         if fail != "before":
-            super().append(rows, load)
+            super().append(rows, load, once_written)
         if fail:
             raise OSError("simulated crash")

@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tidelog.plans.catalog import JOBS
 from tidelog.plans.expected import expected_sql
+from tidelog.session import session_settings
 
 EXPECTED = expected_sql()
 
@@ -82,23 +83,17 @@ def test_published_snapshot_decodes_to_the_snapshot(spark, data_dir):
     assert {shard for _, _, shard in published} <= set(range(16))
 
 
-def test_coalesced_stream_ends_on_every_total_with_one_count_per_batch(spark, data_dir):
+def test_coalesced_stream_ends_on_every_total(spark, data_dir):
     published = rows_of(JOBS["login_counts_coalesced_stream"](spark, data_dir))
     every_count = "SELECT shard, seq, ts, user_id, login_count, payload FROM logins"
     totals = sql_rows(
         data_dir, f"{every_count} QUALIFY login_count = count(*) OVER (PARTITION BY user_id)"
     )
     assert set(totals) <= set(published) <= set(sql_rows(data_dir, every_count))
-    assert len(set(published)) == len(published) <= 3 * len(totals)
 
 
-def test_live_orders_are_published_once_with_a_name_their_customer_had(spark, data_dir):
-    published = rows_of(JOBS["display_orders_live"](spark, data_dir).drop("payload"))
-    candidates = """
-        SELECT o.shard, o.seq, o.ts, order_id, customer_name
-        FROM raised_orders o JOIN changes USING (customer_id) WHERE live
-    """
-    possible = set(sql_rows(data_dir, candidates))
-    assert set(published) <= possible
-    assert len({row[:2] for row in published}) == len(published)
-    assert bool(published) == bool(possible)
+@pytest.mark.parametrize("job", ["login_counts_coalesced_stream", "display_orders_live"])
+def test_commit_points_follow_neither_input_size_nor_cluster(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr("tidelog.streaming.replay.SLICE_ROWS_PER_CORE", 10)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        assert_matches_sql(JOBS[job](spark, awkward_dir), awkward_dir, EXPECTED[job])

@@ -1,12 +1,19 @@
 """Kafka topics as logs, checked against the connector's columns without any broker."""
 
+from collections import defaultdict
+
+import pytest
+
 from tests.awkward import BROKEN_BYTES
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.fake_kafka import CONNECTOR_SCHEMA, FakeKafka, consume, produce
 from tests.records import at, compact, frame, log_of
 from tidelog.config import AppConfig
 from tidelog.plans.application import Application
 from tidelog.plans.customers.publish import publish_customer_snapshot
+from tidelog.plans.deployments import broker_publish
+from tidelog.plans.expected import expected_sql
+from tidelog.plans.logins.totals import last_published_counts, login_totals
 from tidelog.sources.kafka import KafkaLog, as_text, from_connector, to_connector
 from tidelog.topics import CUSTOMERS, DISPLAY_ORDERS, INPUT_TOPICS, LOGIN_COUNTS, LOGINS, ORDERS
 
@@ -49,13 +56,14 @@ def test_published_snapshot_is_also_given_in_bytes(spark, awkward_dir, tmp_path)
     assert {shard for *_, shard in published} == {0, 1, 2}
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_application_runs_between_topics(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tidelog.sources.kafka.CONNECTOR", FakeKafka.name())
     spark.dataSource.register(FakeKafka)
     order = compact(orderId="o1", eventType="RAISED", customerId="c1")
     produce(tmp_path, CUSTOMERS.name, [(1, "c1", compact(customerName="Äpfel")), (3, "c1", None)])
     produce(tmp_path, ORDERS.name, [(2, None, order), (4, None, order)])
-    produce(tmp_path, LOGINS.name, [(1, "u1", "{}"), (2, "u1", "{}")])
+    produce(tmp_path, LOGINS.name, [(seconds, "u1", "{}") for seconds in range(60)])
     config = AppConfig(
         application_id="shop",
         inputs={topic.name: f"kafka://{tmp_path}" for topic in INPUT_TOPICS},
@@ -70,5 +78,24 @@ def test_application_runs_between_topics(spark, tmp_path, monkeypatch):
 
     shown = compact(orderId="o1", customerName="Äpfel")
     assert consume(tmp_path, DISPLAY_ORDERS.name) == [(0, "o1", shown)]
-    counts = [(offset, "u1", compact(userId="u1", count=offset + 1)) for offset in (0, 1)]
-    assert sorted(consume(tmp_path, LOGIN_COUNTS.name)) == counts
+    counts = [(offset, "u1", compact(userId="u1", count=offset + 1)) for offset in range(60)]
+    assert consume(tmp_path, LOGIN_COUNTS.name) == counts
+
+
+def test_each_key_is_sent_to_one_shard_in_log_order(spark, data_dir):
+    sent = broker_publish(spark, data_dir)
+    both_outputs = expected_sql()["start_all_jobs"]
+    assert_matches_sql(sent.drop("out_shard", "out_seq"), data_dir, both_outputs)
+
+    by_key = defaultdict(list)
+    for record in sent.orderBy("out_seq").collect():
+        by_key[record.topic, record.record_key].append(record)
+    for records in by_key.values():
+        assert len({record.out_shard for record in records} & set(range(16))) == 1
+        assert records == sorted(records, key=lambda record: (record.seq, record.shard))
+    assert sent.select("topic", "out_shard", "out_seq").distinct().count() == sent.count()
+
+    as_consumed = sent.where(sent.topic == LOGIN_COUNTS.name).selectExpr(
+        "topic", "out_shard AS shard", "out_seq AS seq", "ts", "record_key", "payload"
+    )
+    assert_same_rows(last_published_counts(as_consumed), login_totals(spark, data_dir))

@@ -7,7 +7,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.records import FailingOnce, Sender, compact, log_of
 from tidelog.plans.job_logs import JobLogs, quarantine_under
 from tidelog.plans.orders.display import publish_display_orders
-from tidelog.plans.orders.streams import start_display_orders
+from tidelog.plans.orders.streams import remembered_customers, start_display_orders
 from tidelog.streaming.runner import StreamSettings, finish, finishing
 from tidelog.topics import CUSTOMERS, DISPLAY_ORDERS, ORDERS
 
@@ -114,15 +114,15 @@ def test_late_order_sees_the_customer_as_processed_and_a_delete_clears_the_state
     with finishing(query):
         shop.customers.send((10, "c1", named("Alder")), (50, "c1", named("Apex")))
         query.processAllAvailable()
-        shop.orders.send((1, "o1", raised("o1")))
+        shop.orders.send((1, "o1", raised("o1")), (2, "o2", raised("o2", "unknown")))
         query.processAllAvailable()
         shop.customers.send((60, "c1", None))
 
     assert rows_of(shop.published()) == [shown(1, "o1", "Apex")]
-    assert len(query.lastProgress.sources) == 3
-    assert (shop.folder / "state/remembered/taken").size()
-    state = spark.read.format("statestore").load((shop.folder / "state").path)
-    assert "Apex" not in str(state.collect())
+    state = remembered_customers(shop.folder / "state")
+    assert state.read().isEmpty()
+    state.compact()
+    assert spark.read.parquet((state.folder / state.folder.names()[-1]).path).isEmpty()
 
 
 @pytest.mark.parametrize("moment", ["before", "after"])

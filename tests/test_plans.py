@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidelog.operators.broadcast import broadcast_if_small
+from tidelog.operators.stepping import step_by_key
 from tidelog.operators.tables import running_count
 from tidelog.plans.catalog import JOBS
 from tidelog.plans.logins.counts import USER, read_logins
+from tidelog.plans.logins.stateful import COUNT_STEP
 from tidelog.plans.orders.display import match_customers, read_lookup_inputs, read_raised_orders
 from tidelog.scratch import materialize
 from tidelog.session import session_settings
+from tidelog.sources.keyed_table import KeyedTable
 
 
 @pytest.fixture
@@ -65,6 +68,30 @@ def test_hot_keys_are_shuffled_by_segment_and_only_once(spark, awkward_dir, plan
     assert all("*(" in line for line in with_cuts)
 
 
+@pytest.mark.usefixtures("tiny_segments")
+def test_counting_step_is_shuffled_by_key_and_segment(spark, awkward_dir, plan_of):
+    stepped = step_by_key(materialize(read_logins(spark, awkward_dir)), USER, COUNT_STEP)
+    into_step = plan_of(stepped.emitted).partition("MapInArrow")[2].partition("Exchange ")[2]
+    assert re.match(r"hashpartitioning\(user_id#\d+, _segment", into_step)
+
+
+def test_lifecycle_fold_is_one_shuffle(spark, sample_dir, plan_of):
+    assert plan_of(JOBS["order_lifecycle_fold"](spark, sample_dir)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("wanted", [3, 300])
+def test_table_rows_of_other_keys_are_dropped_before_the_shuffle(spark, folder, plan_of, wanted):
+    table = KeyedTable(folder, "id bigint, n bigint", ["id"])
+    for n in range(2):
+        table.upsert(spark.range(1000).withColumn("n", F.lit(n)), f"load-{n}")
+    found = table.read(spark.range(wanted))
+
+    before_shuffle = plan_of(found).partition("Exchange hashpartitioning")[2]
+    assert "BroadcastHashJoin" in before_shuffle
+    assert ("In(id" in before_shuffle) == (wanted == 3)
+    assert sorted(found.collect()) == [(key, 1) for key in range(wanted)]
+
+
 def test_committed_positions_reach_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["log_scan_from_positions"](spark, sample_dir))
     assert "Exchange" not in plan
@@ -86,6 +113,7 @@ def test_broadcast_depends_on_the_measured_size(spark, plan_of, max_bytes, join)
         "login_anomalies",
         "login_counts_coalesced",
         "login_sessions",
+        "order_lifecycle_fold",
         "race_prone_orders",
         "shard_profile",
         "stale_display_orders",

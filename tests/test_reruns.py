@@ -7,17 +7,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.awkward import write_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.records import at, compact, frame
 from tidelog.plans.catalog import JOBS
 from tidelog.plans.customers.table import start_customer_table, stored_customers
 from tidelog.plans.expected import expected_sql
 from tidelog.plans.logs.ingest import Landing
 from tidelog.plans.logs.routing import Routes, start_routing
+from tidelog.plans.orders.recovery import DAILY_SCHEMA, daily_display_orders
+from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.inputs import FETCH_SCHEMA, read_fetch, read_log
 from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import StreamSettings, finish, start_stream
-from tidelog.topics import CUSTOMERS, ORDERS
+from tidelog.topics import CUSTOMERS, DISPLAY_ORDERS, ORDERS
 
 EXPECTED = expected_sql()
 
@@ -43,6 +47,44 @@ def test_second_run_changes_nothing(spark, awkward_dir, folder, job):
     assert_matches_sql(JOBS[job](spark, awkward_dir, folder.path), awkward_dir, EXPECTED[job])
 
 
+def test_used_work_folder_refuses_other_input_settings_or_jobs(
+    spark, awkward_dir, sample_dir, folder
+):
+    JOBS["display_orders"](spark, awkward_dir, folder.path)
+    for job, tables, settings in (
+        ("display_orders", sample_dir, {}),
+        ("display_orders", awkward_dir, {"on_malformed": "fail"}),
+        ("order_flow_metrics", awkward_dir, {}),
+    ):
+        with pytest.raises(ValueError, match="take a new work_dir"):
+            JOBS[job](spark, tables, folder.path, **settings)
+
+
+@pytest.mark.parametrize("log", ["metrics", DISPLAY_ORDERS.name])
+def test_counts_survive_a_crash_at_either_write(spark, awkward_dir, folder, monkeypatch, log):
+    job, publish_as = "order_flow_metrics", Folder.publish_as
+
+    def publish_or_crash(staged: Folder, target: Folder) -> None:
+        if target.path.startswith((folder / log).path):
+            raise OSError("simulated crash")
+        publish_as(staged, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(Folder, "publish_as", publish_or_crash)
+        JOBS[job](spark, awkward_dir, folder.path)
+    assert_matches_sql(JOBS[job](spark, awkward_dir, folder.path), awkward_dir, EXPECTED[job])
+
+
+def test_merging_a_grown_log_keeps_inserted_customers_inserted(spark, tmp_path):
+    write_table(tmp_path, "customer_snapshot", [("old", "Alder")])
+    renamed = compact(customerName="Birch")
+    log = [("new", renamed, 0, 1, at(1)), ("old", renamed, 0, 2, at(2))]
+    for length in (1, 2):
+        write_table(tmp_path, "customer_log", log[:length])
+        merged = JOBS["customer_table_merge"](spark, str(tmp_path), str(tmp_path / "work"))
+    assert_same_rows(merged, [("new", "Birch", "inserted"), ("old", "Birch", "updated")])
+
+
 def test_incremental_run_merges_its_changes_once(spark, awkward_dir, folder):
     job = "display_orders_incremental"
     merged = """
@@ -68,6 +110,19 @@ def test_backfills_of_two_ranges_add_up(spark, awkward_dir, folder):
     assert_same_rows(stored, sql_rows(awkward_dir, february))
 
 
+def test_backfill_replaces_the_stored_rows_of_its_days_only(spark, awkward_dir, folder):
+    days = [date(2025, 1, 31), date(2025, 2, 1), date(2025, 2, 28), date(2025, 3, 1)]
+    faulty = [(0, n, at(n), "o", "wrong name", day, False) for n, day in enumerate(days)]
+    daily_display_orders(folder).replace_days(frame(spark, faulty, DAILY_SCHEMA))
+
+    stored = JOBS["backfill_display_orders"](spark, awkward_dir, folder.path, days[1], days[2])
+    february = """
+        SELECT shard, seq, ts, order_id, customer_name, utc_day, true
+        FROM matched_orders WHERE date_trunc('month', utc_day) = DATE '2025-02-01'
+    """
+    assert_same_rows(stored, [faulty[0], faulty[3], *sql_rows(awkward_dir, february)])
+
+
 def test_compacted_log_gives_the_same_table_and_compacts_no_further(spark, awkward_dir, folder):
     source = Path(awkward_dir, "customer_log.parquet").read_bytes()
     compacted = JOBS["customer_log_compaction"](spark, awkward_dir, folder.path)
@@ -132,3 +187,9 @@ def test_replay_delivers_one_slice_per_batch_in_order(
     finish(start_stream(replay.stream("orders"), note, replay.settings))
     assert len(seen) == batches
     assert [row for batch in seen for row in batch] == rows_of(log.orderBy("seq", "shard"))
+
+
+def test_replay_files_follow_bytes_and_not_tasks_times_slices(spark, awkward_dir, folder):
+    scattered = read_log(spark, awkward_dir, ORDERS).repartition(20)
+    Replay(folder).queue(min_slices=10, orders=scattered)
+    assert len(list(Path(folder.path).rglob("*.parquet"))) == 10

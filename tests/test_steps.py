@@ -3,17 +3,22 @@
 import functools
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, sql_rows
-from tests.records import at, frame
+from tests.records import Sender, at, frame
+from tidelog.operators.column_fold import ColumnFold
 from tidelog.operators.fold import Fold, fold_by_key, fold_steps
+from tidelog.operators.running import total
 from tidelog.operators.stepping import KeyedStep, step_by_key
+from tidelog.plans.job_logs import JobLogs
 from tidelog.plans.logins.counts import USER, read_logins
-from tidelog.plans.logins.stateful import COUNT_STEP
+from tidelog.plans.logins.stateful import COUNT_STEP, start_stepped_login_counts
 from tidelog.session import session_settings
 from tidelog.sources.folder_log import FolderLog
 from tidelog.streaming.runner import StreamSettings, finish
 from tidelog.streaming.steps import start_stepping
+from tidelog.topics import LOGIN_COUNTS, LOGINS
 
 SCHEMA = "key string, seq bigint, shard int, ts timestamp, digit int"
 ROWS = [("hot" if n % 3 else f"k{n % 5}", n // 2, n % 2, at(n), n * n % 10) for n in range(150)]
@@ -43,9 +48,9 @@ def expected_baskets() -> list[tuple]:
     return emitted
 
 
-def remainder_fold(**options) -> Fold:
+def remainder_fold(kind: type, domain) -> Fold | ColumnFold:
     """The number that a key's digits spell, modulo 7. It depends on every digit's place."""
-    return Fold(0, lambda value, row: (value * 10 + row.digit) % 7, "int", ["digit"], **options)
+    return kind(0, lambda value, row: (value * 10 + row.digit) % 7, "int", ["digit"], domain)
 
 
 def test_step_carries_state_across_arrow_batches(spark):
@@ -75,17 +80,45 @@ def test_counting_step_over_a_stored_log_equals_the_login_job(spark, sample_dir)
     assert_same_rows(counted, expected)
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_step_that_declares_its_advance_may_be_split_and_emit_several_records(spark):
+    def count_out(so_far, record):
+        return (so_far or 0) + record.digit, [((so_far or 0) + n,) for n in range(record.digit)]
+
+    step = KeyedStep(count_out, "bigint", "unit bigint", ["digit"], lambda: total("digit"))
+    sums, expected = {"hot": 1000, "k1": 50}, []
+    opening = frame(spark, [*sums.items(), ("absent", 7)], "key string, value bigint")
+    for row in ROWS:
+        expected += [(*row, sums.get(row[0], 0) + n) for n in range(row[4])]
+        sums[row[0]] = sums.get(row[0], 0) + row[4]
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        stepped = step_by_key(frame(spark, ROWS[::-1], SCHEMA), ["key"], step, opening=opening)
+        assert_same_rows(stepped.emitted, expected)
+        assert_same_rows(stepped.closing, list(sums.items()))
+
+
+def test_stepped_login_stream_follows_the_malformed_record_policy(folder):
+    sender, logs = Sender(folder, LOGINS), JobLogs.under(folder, LOGIN_COUNTS)
+    # The payload is broken for the test.
+    sender.send((1, "u1", "{"))
+    stream, settings = sender.log.stream(), StreamSettings(folder / "state")
+    with pytest.raises(StreamingQueryException, match="shard 0, seq 1"):
+        finish(start_stepped_login_counts(stream, logs, settings, on_malformed="fail"))
+
+
 @pytest.mark.usefixtures("tiny_segments")
-@pytest.mark.parametrize("domain", [(), range(7)], ids=["any value", "few values"])
-def test_fold_follows_log_order(spark, domain):
+@pytest.mark.parametrize(("kind", "domain"), [(Fold, ()), (Fold, range(7)), (ColumnFold, range(7))])
+def test_fold_follows_log_order(spark, kind, domain):
     keys = {row[0] for row in ROWS}
     spelled = {key: "".join(str(row[4]) for row in ROWS if row[0] == key) for key in keys}
-    folded = fold_by_key(frame(spark, ROWS[::-1], SCHEMA), ["key"], remainder_fold(domain=domain))
+    folded = fold_by_key(frame(spark, ROWS[::-1], SCHEMA), ["key"], remainder_fold(kind, domain))
     assert_same_rows(folded, [(key, int(digits) % 7) for key, digits in spelled.items()])
 
 
 @pytest.mark.usefixtures("either_plan")
-def test_fold_resumes_from_opening_values(spark):
+@pytest.mark.parametrize("kind", [Fold, ColumnFold])
+def test_fold_resumes_from_opening_values(spark, kind):
     opening = {"hot": 3, "k1": 5, "absent": 2}
 
     def value_after(key: str, rows: list[tuple]) -> int:
@@ -95,11 +128,13 @@ def test_fold_resumes_from_opening_values(spark):
     steps = fold_steps(
         frame(spark, ROWS, SCHEMA),
         ["key"],
-        remainder_fold(domain=range(7)),
+        remainder_fold(kind, range(7)),
         opening=frame(spark, opening.items(), "key string, value int"),
     )
     expected = [
         (*row, value_after(row[0], ROWS[:number]), value_after(row[0], ROWS[: number + 1]))
         for number, row in enumerate(ROWS)
     ]
-    assert_same_rows(steps, expected)
+    assert_same_rows(steps.emitted, expected)
+    keys = {row[0] for row in ROWS}
+    assert_same_rows(steps.closing, [(key, value_after(key, ROWS)) for key in keys])

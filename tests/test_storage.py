@@ -176,3 +176,10 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(ValueError, match=SHARED_DIR_SETTING):
             shared_dir(session_on(master))
+
+
+def test_archive_gives_back_a_payload_of_over_twenty_million_characters(spark, folder):
+    record = log_of(spark, LOGINS, [(1, "u1", "")])
+    archive = JsonArchive(folder)
+    archive.add(record.repartition(1).withColumn("payload", F.expr("repeat('x', seq * 21e6)")))
+    assert rows_of(archive.read().select("seq", F.length("payload"))) == [(1, 21_000_000)]

@@ -4,22 +4,24 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.records import Sender, at, compact, frame
 from tidelog.operators.stepping import KeyedStep
 from tidelog.plans.logins.activity import HOURLY_SCHEMA, start_hourly_logins
 from tidelog.plans.logins.counts import USER, login_records, logins
 from tidelog.plans.orders.current import (
     OPEN_ORDERS_SCHEMA,
+    open_orders_stream,
     start_open_order_counts,
     start_open_order_moves,
 )
 from tidelog.plans.orders.resends import start_dropping_resends
+from tidelog.plans.orders.streams import display_orders_stream, remembered_customers
 from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.keyed_table import KeyedTable
 from tidelog.streaming.counts import count_batch, totals_so_far
 from tidelog.streaming.runner import StreamSettings, finish
-from tidelog.streaming.state import start_with_state
+from tidelog.streaming.state import memory_of, start_with_state
 from tidelog.streaming.steps import start_stepping
 from tidelog.topics import LOG_SCHEMA, LOGINS, ORDERS
 
@@ -58,6 +60,23 @@ def test_open_orders_are_taken_back_when_moved_raised_or_deleted(folder, setting
     assert open_after((4, "o1", for_b), (5, "o2", raised), (6, "o3", None)) == {"b": 1}
 
 
+def test_order_stream_remembers_exactly_the_live_customers(spark, awkward_dir, folder):
+    display_orders_stream(spark, awkward_dir, folder.path)
+    remembered = remembered_customers(folder / "state").read().select("customer_id", "value.*")
+    live = "SELECT customer_id, customer_name FROM last_changes WHERE live"
+    assert_same_rows(remembered, sql_rows(awkward_dir, live))
+
+
+def test_open_order_stream_remembers_exactly_the_open_orders(spark, awkward_dir, folder):
+    open_orders_stream(spark, awkward_dir, folder.path)
+    remembered = memory_of(folder / "move/state", {"order_key": "string"}, "string").read()
+    still_open = """
+        SELECT record_key, customer_id FROM last_order_changes
+        WHERE event_type = 'UPDATED' AND customer_id IS NOT NULL
+    """
+    assert_same_rows(remembered, sql_rows(awkward_dir, still_open))
+
+
 def test_late_logins_correct_their_own_hour(spark, folder, settings):
     inbox = FolderLog(folder / "inbox")
     table = KeyedTable(folder / "hours", HOURLY_SCHEMA, ["hour_start"])

@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 import signal
-import threading
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from typing import Any
@@ -31,6 +30,7 @@ def seconds(text: str) -> timedelta:
 _OPTION_FORMS: dict[type, dict[str, Any]] = {
     bool: {"action": "store_true"},
     int: {"type": int, "metavar": "N"},
+    float: {"type": float, "metavar": "NUMBER"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": instant, "metavar": "ISO-TIME"},
     timedelta: {"type": seconds, "metavar": "SECONDS"},
@@ -64,11 +64,11 @@ def _run(options: argparse.Namespace) -> int:
 
 def _stream(config: AppConfig, master: str | None) -> int:
     spark = build_session(config.application_id, master)
-    asked_to_stop = threading.Event()
+    application = Application(spark, config)
     for stop_signal in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(stop_signal, lambda *_: asked_to_stop.set())
-    with Application(spark, config) as application:
-        while application.is_running() and not asked_to_stop.wait(timeout=1):
+        signal.signal(stop_signal, lambda *_: application.stop_requested.set())
+    with application:
+        while application.is_running() and not application.stop_requested.wait(timeout=1):
             pass
     failures = application.failures()
     for name, error in failures.items():

@@ -19,7 +19,15 @@ class AppConfig:
 
     `inputs` and `outputs` give a location for each topic name: a folder, or `kafka://host:port`.
     `kafka_options` go to the Kafka connector as they are. With `coalesce_counts`, only each user's
-    last count per commit interval is published.
+    last count per commit interval is published. With `in_processing_order`, an order sees its
+    customer as far as that topic has been read, whatever their times.
+
+    `rates` limit a micro-batch per input topic: to so many records of a broker, or loads of a
+    folder. A folder's backlog is also taken at most `batch_bytes` at a time. With `output_shards`,
+    records for a broker are placed in that many shards by their key.
+
+    To take over from a stopped deployment, name the Parquet tables `customer_snapshot` and
+    `read_positions`, and the table or broker that has its `earlier_count_log`.
     """
 
     application_id: str
@@ -30,6 +38,13 @@ class AppConfig:
     on_malformed: str
     coalesce_counts: bool = False
     kafka_options: Mapping[str, str] = field(default_factory=dict)
+    in_processing_order: bool = False
+    rates: Mapping[str, int] = field(default_factory=dict)
+    batch_bytes: int = 16 * 2**30
+    output_shards: int | None = None
+    customer_snapshot: str | None = None
+    earlier_count_log: str | None = None
+    read_positions: str | None = None
 
     def __post_init__(self) -> None:
         missing = [name for name in ("application_id", "state_dir") if not getattr(self, name)]
@@ -41,6 +56,12 @@ class AppConfig:
             raise ConfigError("commit_interval_ms must be a whole number, 0 or more")
         if self.on_malformed not in list(OnMalformed):
             raise ConfigError(f"on_malformed must be {' or '.join(OnMalformed)}")
+        _refuse("unknown", [f"rates.{topic}" for topic in self.rates if topic not in self.inputs])
+        limits = {f"rates.{topic}": rate for topic, rate in self.rates.items()}
+        limits |= {"batch_bytes": self.batch_bytes, "output_shards": self.output_shards}
+        for name, limit in limits.items():
+            if limit is not None and (not isinstance(limit, int) or limit < 1):
+                raise ConfigError(f"{name} must be a whole number, 1 or more")
 
     @classmethod
     def from_mapping(cls, settings: Mapping[str, Any]) -> "AppConfig":

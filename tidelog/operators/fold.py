@@ -1,4 +1,7 @@
-"""Folding each key's records in order, from an initial value, with a step that cannot merge."""
+"""Folding each key's records in order, from an initial value, with a step that cannot merge.
+
+A `ColumnFold` stays in the JVM. A `Fold` takes any Python function.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,8 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.operators.column_fold import ColumnFold, Tally, every_value, final_values
 from tidelog.operators.segments import SEGMENT, split_hot_keys
-from tidelog.operators.stepping import KeyedStep, step_by_key
+from tidelog.operators.stepping import KeyedStep, Stepped, step_by_key
 from tidelog.topics import LOG_ORDER
 
 
@@ -32,60 +36,75 @@ class Fold:
 
 
 def fold_by_key(
-    rows: DataFrame, key: Sequence[str], fold: Fold, order: Sequence[str] = LOG_ORDER
+    rows: DataFrame,
+    key: Sequence[str],
+    fold: Fold | ColumnFold,
+    order: Sequence[str] = LOG_ORDER,
+    **tallies: Tally,
 ) -> DataFrame:
-    """One row per key, with the `value` after its last record."""
-    return closing_values(fold_steps(_needed(rows, key, fold, order), key, fold, order), key, order)
+    """One row per key, with the `value` after its last record.
+
+    A `ColumnFold` can also have `tallies`: each counts the records for which a condition on the
+    values before and after holds. Unlike counters inside the value, they keep the domain small.
+    """
+    needed = _needed(rows, key, fold, order)
+    if isinstance(fold, ColumnFold):
+        return final_values(needed, key, fold, order, tallies)
+    if tallies:
+        raise TypeError("only a ColumnFold can have tallies")
+    return _in_python(needed, key, fold, order, None, emits=False).closing
 
 
 def fold_steps(
     rows: DataFrame,
     key: Sequence[str],
-    fold: Fold,
+    fold: Fold | ColumnFold,
     order: Sequence[str] = LOG_ORDER,
     opening: DataFrame | None = None,
-) -> DataFrame:
-    """Every row with its key's value `before` and `after` it.
+) -> Stepped:
+    """Emit every row with its key's value `before` and `after` it.
 
     `opening` resumes an earlier fold: it gives the `value` that a key starts from in place of the
     initial one. With a `domain`, `rows` are read up to three times, so materialize costly ones.
     """
-    segments = split_hot_keys(rows, key, order) if fold.domain else None
-    if segments is None or segments.hot_rows is None:
-        return step_by_key(rows, key, _as_step(fold), order, opening).emitted
-
-    starts = _starts_of_later_segments(segments.hot_rows, key, fold, order, opening)
-    if opening is not None:
-        starts = starts.unionByName(opening.withColumn(SEGMENT, F.lit(0)))
-    stepped = step_by_key(segments.rows, [*key, SEGMENT], _as_step(fold), order, starts)
-    return stepped.emitted.drop(SEGMENT)
-
-
-def closing_values(
-    steps: DataFrame, key: Sequence[str], order: Sequence[str] = LOG_ORDER
-) -> DataFrame:
-    """Each key's `value` at the end of `fold_steps`, fit to be the `opening` of the next fold."""
-    return steps.groupBy(*key).agg(F.max_by("after", F.struct(*order)).alias("value"))
+    if isinstance(fold, ColumnFold):
+        return every_value(rows, key, fold, order, opening)
+    return _in_python(rows, key, fold, order, opening, emits=True)
 
 
-def _as_step(fold: Fold) -> KeyedStep:
-    def apply(state: Any, record: Any) -> tuple[Any, tuple]:
+def _in_python(
+    rows: DataFrame,
+    key: Sequence[str],
+    fold: Fold,
+    order: Sequence[str],
+    opening: DataFrame | None,
+    emits: bool,
+) -> Stepped:
+    def apply(state: Any, record: Any) -> tuple[Any, tuple | None]:
         before = fold.initial if state is None else state
         after = fold.step(before, record)
-        return after, (before, after)
+        return after, (before, after) if emits else None
 
     output_schema = f"before {fold.value_type}, after {fold.value_type}"
-    return KeyedStep(apply, fold.value_type, output_schema, fold.reads)
+    step = KeyedStep(apply, fold.value_type, output_schema, fold.reads)
+    segments = split_hot_keys(rows, key, order) if fold.domain else None
+    if segments is None or segments.hot_rows is None:
+        return step_by_key(rows, key, step, order, opening)
 
+    starts = _starts_of_segments(segments.hot_rows, key, fold, order, opening)
+    if opening is not None:
+        starts = starts.unionByName(opening.withColumn(SEGMENT, F.lit(0)))
+    return Stepped(step_by_key(segments.rows, [*key, SEGMENT], step, order, starts).rows, key, True)
 
-def _starts_of_later_segments(
+
+def _starts_of_segments(
     hot_rows: DataFrame,
     key: Sequence[str],
     fold: Fold,
     order: Sequence[str],
     opening: DataFrame | None,
 ) -> DataFrame:
-    """The `value` from which each segment of a hot key starts, its first segment aside."""
+    """The `value` from which each segment of a hot key starts."""
     domain, segment = list(fold.domain), [*key, SEGMENT]
 
     def from_every_value(values: list | None, record: Any) -> tuple[list, None]:
@@ -99,12 +118,11 @@ def _starts_of_later_segments(
         value_type=fold.value_type,
         reads=["value"],
     )
-    return (
-        fold_steps(outcomes, key, pick, [SEGMENT], opening)
-        .where(F.col(SEGMENT) > 0)
-        .select(*segment, F.col("before").alias("value"))
-    )
+    chained = fold_steps(outcomes, key, pick, [SEGMENT], opening).emitted
+    return chained.select(*segment, F.col("before").alias("value"))
 
 
-def _needed(rows: DataFrame, key: Sequence[str], fold: Fold, order: Sequence[str]) -> DataFrame:
+def _needed(
+    rows: DataFrame, key: Sequence[str], fold: Fold | ColumnFold, order: Sequence[str]
+) -> DataFrame:
     return rows.select(*dict.fromkeys([*key, *order, *fold.reads]))

@@ -37,15 +37,21 @@ _ROW_BOUND_SETTING = "spark.tidelog.rowBound"
 class Segments:
     """Rows with a `SEGMENT` column that never falls as a key's order advances.
 
-    `hot_rows` holds those of `rows` whose key was split. It is None if no key was.
+    It is 0 for a key that is left whole, and counts from 1 for one that is split. `hot_rows` holds
+    the rows of the latter. It is None if there are none.
     """
 
     rows: DataFrame
     hot_rows: DataFrame | None
 
 
+def is_split() -> Column:
+    """Whether a row of `Segments` belongs to a key that was split."""
+    return F.col(SEGMENT) > 0
+
+
 def split_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Segments:
-    """Number the segments of each key from 0. `order` must tell a key's rows apart.
+    """Number the segments of each key. `order` must tell a key's rows apart.
 
     This samples `rows` at once, so materialize them first if they are costly.
     """
@@ -59,7 +65,7 @@ def split_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     def numbered(join_type: str) -> DataFrame:
         joined = rows.join(cuts_by_key, F.xxhash64(*key) == F.col("_key_hash"), join_type)
         placed = joined.withColumn("_position", F.struct(*order)).drop("_key_hash")
-        return _count_cuts_passed(placed, most_cuts, SEGMENT)
+        return _count_cuts_passed(placed, most_cuts, SEGMENT, F.isnotnull("_cuts").cast("int"))
 
     return Segments(numbered("left"), numbered("inner"))
 
@@ -77,11 +83,11 @@ def with_slices(rows: DataFrame, by: Column, slices: int) -> DataFrame:
         cuts = rows.select(F.percentile_approx(by, shares, 20 * slices)).first()[0]
     bounds = np.array(cuts or [], dtype=np.int64)
     placed = rows.withColumns({"_position": by, "_cuts": F.lit(bounds)})
-    return _count_cuts_passed(placed, len(bounds), "slice")
+    return _count_cuts_passed(placed, len(bounds), "slice", F.lit(0))
 
 
-def _count_cuts_passed(rows: DataFrame, most_cuts: int, name: str) -> DataFrame:
-    """Replace the sorted array `_cuts` and `_position` by how many cuts are at or before it.
+def _count_cuts_passed(rows: DataFrame, most_cuts: int, name: str, first: Column) -> DataFrame:
+    """Replace the sorted array `_cuts` and `_position` by `first` plus the cuts at or before it.
 
     The binary search is spelled out as one projection per halving. Unlike a higher-order function
     these stay in generated code, which reads the array in place instead of copying it per row.
@@ -93,7 +99,8 @@ def _count_cuts_passed(rows: DataFrame, most_cuts: int, name: str) -> DataFrame:
         rows = rows.withColumn(name, F.expr(step))
     # To trace a later filter or join key, Catalyst would inline these steps into one expression
     # that triples with each of them. It does not look behind a generator.
-    return rows.drop("_cuts", "_position").withColumn(name, F.explode(F.array(name)))
+    numbered = rows.withColumn(name, first + F.col(name)).drop("_cuts", "_position")
+    return numbered.withColumn(name, F.explode(F.array(name)))
 
 
 def _choose_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> pa.Table | None:

@@ -1,21 +1,26 @@
 """Placing records in the shards of an output log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SHARDS = 16
 
 
+def shard_of_key(shards: int) -> Column:
+    """A shard from 0 to `shards` - 1 that depends on `record_key` alone."""
+    if shards < 1:
+        raise ValueError(f"a log needs at least one shard, not {shards}")
+    return F.pmod(F.xxhash64("record_key"), F.lit(shards)).cast("int")
+
+
 def shard_by_key(records: DataFrame, shards: int, name: str) -> DataFrame:
     """Add column `name`, a shard that depends on `record_key` alone, and gather each shard's rows.
 
     Records without a key belong to no shard and are dropped. A shard is a folder of the output,
     not a task: Spark divides a large one among several writers and merges small ones.
     """
-    if shards < 1:
-        raise ValueError(f"a log needs at least one shard, not {shards}")
     return (
         records.where(F.col("record_key").isNotNull())
-        .withColumn(name, F.pmod(F.xxhash64("record_key"), F.lit(shards)).cast("int"))
+        .withColumn(name, shard_of_key(shards))
         .hint("rebalance", name)
     )

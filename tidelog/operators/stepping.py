@@ -7,14 +7,17 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from tidelog.operators.running import Aggregate
+from tidelog.operators.segments import SEGMENT, is_split, split_hot_keys
 from tidelog.topics import LOG_ORDER
 
 # Steps travel to executors by value, so that these need no installed copy of this package.
@@ -27,37 +30,86 @@ class KeyedStep:
 
     `state` is a value of the Spark type `state_type`, with a dict standing for a struct. It is
     None for a key without state, and returning None forgets the key. `record` is a named tuple of
-    the columns in `reads`. `output` is a tuple that fits `output_schema`, or None to emit nothing.
-    The function may be run again after a failure, so it must depend on its arguments alone.
+    the columns in `reads`. `output` is a tuple that fits `output_schema`, a list of such tuples,
+    or None to emit nothing. The function may be run again after a failure, so it must depend on
+    its arguments alone.
+
+    If the state is the `total`, `greatest` or `least` of something in the records, let `advance`
+    return that aggregate. Hot keys are then split, as each segment's opening state is known
+    without running the step. What the step emits stays up to it.
     """
 
-    apply: Callable[[Any, Any], tuple[Any, tuple | None]]
+    apply: Callable[..., tuple[Any, Any]]
     state_type: str
     output_schema: str
     reads: Sequence[str] = ()
+    advance: Callable[[], Aggregate] | None = None
+
+    def over_runs(
+        self, states: pa.Array, lengths: np.ndarray, records: pa.RecordBatch, output: pa.ListType
+    ) -> tuple[pa.Array, pa.ListArray]:
+        """The state after each run of one key's records, and each record's outputs."""
+        columns = [column.to_pylist() for column in records.columns]
+        values = zip(*columns, strict=True) if columns else itertools.repeat(())
+        waiting = map(namedtuple("Record", self.reads)._make, values)
+        closing, outputs = [], []
+        for state, length in zip(states.to_pylist(), lengths.tolist(), strict=True):
+            for record in itertools.islice(waiting, length):
+                state, emitted = self.apply(state, record)
+                outputs.append([emitted] if isinstance(emitted, tuple) else emitted or None)
+            closing.append(state)
+        return pa.array(closing, states.type), pa.array(outputs, output)
+
+
+@dataclass(frozen=True)
+class ArrowStep(KeyedStep):
+    """A step over many records at once: `apply(states, lengths, records) -> (states, columns)`.
+
+    The Arrow batch `records` is made of runs, each of one key and in order. `lengths` has the
+    length of each run, and the Arrow array `states` the state before it. The function returns the
+    state after each run, and the columns of `output_schema` with one value per record.
+    """
+
+    def over_runs(
+        self, states: pa.Array, lengths: np.ndarray, records: pa.RecordBatch, output: pa.ListType
+    ) -> tuple[pa.Array, pa.ListArray]:
+        closing, columns = self.apply(states, lengths, records)
+        fields = list(output.value_type)
+        typed = [pa.array(part, field.type) for part, field in zip(columns, fields, strict=True)]
+        emitted = pa.StructArray.from_arrays(typed, fields=fields)
+        one_each = pa.ListArray.from_arrays(np.arange(len(emitted) + 1), emitted, output)
+        return pa.array(closing, states.type), one_each
 
 
 @dataclass(frozen=True)
 class Stepped:
-    """The two results of one pass of a step. Use `kept_by` before reading both."""
+    """The two results of one pass of a step. Use `kept_by` before reading both.
+
+    `rows` have an array `_output`, and a struct `_closing` where a key or one of its segments ends.
+    """
 
-    _rows: DataFrame
-    _key: Sequence[str]
+    rows: DataFrame
+    key: Sequence[str]
+    is_segmented: bool = False
 
     @property
     def emitted(self) -> DataFrame:
-        """The rows for which the step gave an output, with that output's columns added."""
-        emitting = self._rows.where(F.isnotnull("_output"))
-        return emitting.select("*", "_output.*").drop("_output", "_closing")
+        """One row per output: the record that caused it, with that output's columns added."""
+        emitting = self.rows.select("*", F.inline("_output")).drop("_output", "_closing")
+        return emitting.drop(SEGMENT) if self.is_segmented else emitting
 
     @property
     def closing(self) -> DataFrame:
         """One row per key that had records, with its last state as `value`."""
-        return self._rows.where(F.isnotnull("_closing")).select(*self._key, "_closing.value")
+        ends, value = self.rows.where(F.isnotnull("_closing")), F.col("_closing.value")
+        if not self.is_segmented:
+            return ends.select(*self.key, value)
+        of_split_keys = ends.where(is_split()).groupBy(*self.key).agg(F.max_by(value, SEGMENT))
+        return ends.where(~is_split()).select(*self.key, value).union(of_split_keys)
 
     def kept_by(self, keep: Callable[[DataFrame], DataFrame]) -> "Stepped":
         """The same results, computed once by a function that caches or materializes."""
-        return replace(self, _rows=keep(self._rows))
+        return replace(self, rows=keep(self.rows))
 
 
 def step_by_key(
@@ -70,61 +122,101 @@ def step_by_key(
     """Apply `step` to each key's rows in `order`, from its `value` in `opening` or without state.
 
     Spark sorts each partition and streams it through the step, so memory use does not depend on
-    the size of a key. An arbitrary step is sequential, though, so each key is walked by one task.
-    `operators.running` and `operators.fold` split hot keys for the steps that allow it.
+    the size of a key. A step with `advance` has its hot keys split over many tasks; `rows` are then
+    read up to three times. Any other step is sequential, so one task walks each key.
     """
-    output_type = StructType.fromDDL(step.output_schema)
-    state_type = StructType.fromDDL(f"value {step.state_type}")
-    arrow_types = to_arrow_type(output_type), to_arrow_type(state_type)
+    segments = split_hot_keys(rows, key, order) if step.advance else None
+    if segments is None or segments.hot_rows is None:
+        return Stepped(_walked(rows, key, step, order, opening), key)
+    starts = _segment_openings(segments.hot_rows, key, step, opening)
+    return Stepped(_walked(segments.rows, [*key, SEGMENT], step, order, starts), key, True)
+
+
+def _segment_openings(
+    hot_rows: DataFrame, key: Sequence[str], step: KeyedStep, opening: DataFrame | None
+) -> DataFrame:
+    """The `value` before each segment: the key's opening value, advanced by the earlier ones."""
+    advance = step.advance()
+    moves = hot_rows.groupBy(*key, SEGMENT).agg(advance.reduce(advance.value).alias("value"))
+    if opening is not None:
+        moves = moves.unionByName(opening.withColumn(SEGMENT, F.lit(0)))
+    earlier = Window.partitionBy(*key).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    value = F.col("value")
+    before = F.when(is_split(), advance.reduce(value).over(earlier)).otherwise(value)
+    return moves.withColumn("value", before.cast(step.state_type))
+
+
+def _walked(
+    rows: DataFrame,
+    key: Sequence[str],
+    step: KeyedStep,
+    order: Sequence[str],
+    opening: DataFrame | None,
+) -> DataFrame:
+    output_type = ArrayType(StructType.fromDDL(step.output_schema))
+    closing_type = StructType.fromDDL(f"value {step.state_type}")
+    arrow_types = to_arrow_type(output_type), to_arrow_type(closing_type)
     schema = StructType([*rows.schema.toNullable()]).add("_output", output_type)
+    in_task = replace(step, advance=None)
 
     timeline = rows.withColumn("_opening", F.lit(None).cast(step.state_type))
     if opening is not None:
-        states = opening.select(*key, F.col("value").alias("_opening")).dropna(subset="_opening")
-        timeline = timeline.unionByName(states, allowMissingColumns=True)
+        states = opening.select(*key, F.col("value").alias("_opening"))
+        timeline = timeline.unionByName(states.where(F.isnotnull("_opening")), True)
     # A fixed number, because Spark would merge partitions by their bytes and not by their work.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    walked = (
+    return (
         timeline.repartition(partitions, *key)
         .sortWithinPartitions(*key, F.isnull("_opening"), *order)
         .mapInArrow(
-            lambda batches: _walk(batches, key, step, *arrow_types),
-            schema.add("_closing", state_type),
+            lambda batches: _walk(batches, list(key), in_task, *arrow_types),
+            schema.add("_closing", closing_type),
         )
     )
-    return Stepped(walked, key)
 
 
 def _walk(
     batches: Iterator[pa.RecordBatch],
-    key: Sequence[str],
+    key: list[str],
     step: KeyedStep,
-    output_type: pa.DataType,
-    state_type: pa.DataType,
+    output_type: pa.ListType,
+    closing_type: pa.StructType,
 ) -> Iterator[pa.RecordBatch]:
     """Step through one sorted partition, keeping the rows that emit or are the last of a key."""
-    as_record = namedtuple("Record", step.reads)._make
-    state = None
+    carried = None
     for batch, following in itertools.pairwise(itertools.chain(batches, [None])):
-        keys = _tuples(batch, key)
-        next_keys = keys[1:] + ([None] if following is None else _tuples(following[:1], key))
-        records = map(as_record, _tuples(batch, step.reads))
-        outputs, closings = [], []
-        for row_key, next_key, opening, record in zip(
-            keys, next_keys, batch["_opening"].to_pylist(), records, strict=True
-        ):
-            state, output = step.apply(state, record) if opening is None else (opening, None)
-            outputs.append(output)
-            closings.append((state,) if row_key != next_key and opening is None else None)
-            if row_key != next_key:
-                state = None
-        output, closing = pa.array(outputs, output_type), pa.array(closings, state_type)
-        walked = batch.drop_columns("_opening").append_column("_output", output)
-        wanted = pc.or_(output.is_valid(), closing.is_valid())
-        yield walked.append_column("_closing", closing).filter(wanted)
-
-
-def _tuples(batch: pa.RecordBatch, columns: Sequence[str]) -> list[tuple]:
-    if not columns:
-        return [()] * batch.num_rows
-    return list(zip(*(batch[column].to_pylist() for column in columns), strict=True))
+        ends_key = _ends_of_keys(batch, following, key)
+        starts = np.flatnonzero(np.append(True, ends_key[:-1]))
+        states = batch["_opening"].take(starts).cast(closing_type["value"].type)
+        if carried is not None:
+            states = pa.concat_arrays([carried, states[1:]])
+        is_record = batch["_opening"].is_null().to_numpy(zero_copy_only=False)
+        records = batch.filter(is_record).drop_columns("_opening")
+        lengths = np.add.reduceat(is_record, starts, dtype=np.int64)
+        busy = lengths > 0
+
+        after, outputs = step.over_runs(
+            states.filter(busy), lengths[busy], records.select(list(step.reads)), output_type
+        )
+        carried = None if ends_key[-1] else (after if busy[-1] else states)[-1:]
+        goes_on = ~ends_key[is_record]
+        runs = pa.array(np.repeat(np.arange(len(after)), lengths[busy]), mask=goes_on)
+        closing = pa.StructArray.from_arrays(
+            [after.take(runs)], fields=list(closing_type), mask=pa.array(goes_on)
+        )
+        walked = records.append_column("_output", outputs).append_column("_closing", closing)
+        yield walked.filter(pc.or_(outputs.is_valid(), closing.is_valid()))
+
+
+def _ends_of_keys(
+    batch: pa.RecordBatch, following: pa.RecordBatch | None, key: list[str]
+) -> np.ndarray:
+    """For each row, whether the next one has another key or there is none."""
+    after = batch[-1:] if following is None else following[:1]
+    ends = np.zeros(len(batch), bool)
+    for column in pa.Table.from_batches([batch, after]).select(key).flatten().columns:
+        own, next_one = column[:-1], column[1:]
+        one_is_null = pc.xor(own.is_null(), next_one.is_null())
+        ends |= pc.coalesce(pc.not_equal(own, next_one), one_is_null).to_numpy()
+    ends[-1] |= following is None
+    return ends

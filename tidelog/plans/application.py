@@ -1,30 +1,32 @@
 """The streaming application: the order stream and the login stream, side by side."""
 
-import functools
 import logging
+import threading
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 from typing import Self
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.config import AppConfig
-from tidelog.operators.codec import OnMalformed
+from tidelog.operators.meter import BATCH_METRICS_SCHEMA
 from tidelog.plans.job_logs import JobLogs, quarantine_under
 from tidelog.plans.logins.streams import start_login_counts
-from tidelog.plans.orders.streams import on_one_clock, start_display_orders
-from tidelog.scratch import work_folder
+from tidelog.plans.orders.streams import start_display_orders
+from tidelog.plans.takeover import JobFolder
 from tidelog.session import SideJobs, session_settings
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog
-from tidelog.sources.inputs import read_log
+from tidelog.sources.inputs import STORED_LOG_SCHEMA
 from tidelog.sources.kafka import KafkaLog
+from tidelog.streaming.backlog import Intake, backlog_steps
 from tidelog.streaming.monitor import StateLogger
-from tidelog.streaming.replay import Replay
-from tidelog.streaming.runner import StreamSettings
+from tidelog.streaming.runner import StreamSettings, finish
 from tidelog.topics import (
     CUSTOMERS,
     DISPLAY_ORDERS,
@@ -40,14 +42,19 @@ logger = logging.getLogger(__name__)
 
 STOP_WAIT_SECONDS = 60
 _KAFKA_SCHEME = "kafka://"
+_INPUTS = {ORDER_JOB: (CUSTOMERS, ORDERS), LOGIN_JOB: (LOGINS,)}
+
+# The loads that a job may read for now, by topic. A topic that is not named is read whole.
+Admitted = Mapping[str, Sequence[str]]
 
 
 class Application:
-    """Both jobs, running for the length of a `with` block.
+    """Both jobs, or those in `jobs`, running for the length of a `with` block.
 
-    Each job has its own folder under the state folder, with its checkpoint and its quarantine, and
-    neither depends on the other. `on_batch` may give, by job, a function to call as each of its
-    micro-batches begins.
+    Each job has its own folder under the state folder, with its checkpoint, its quarantine and its
+    `metrics`, and neither depends on the other. The block begins once they have worked off any
+    backlog of folder loads, or `stop_requested` is set. `on_batch` may give, by job, a function to
+    call as each of its micro-batches begins.
     """
 
     def __init__(
@@ -55,22 +62,29 @@ class Application:
         spark: SparkSession,
         config: AppConfig,
         on_batch: Mapping[str, Callable[[], None]] | None = None,
+        jobs: Sequence[str] = (ORDER_JOB, LOGIN_JOB),
     ) -> None:
         self.spark = spark
         self.config = config
         self.on_batch = on_batch or {}
+        self.jobs = jobs
         self.queries: dict[str, StreamingQuery] = {}
+        self.stop_requested = threading.Event()
         self._running = ExitStack()
 
     def __enter__(self) -> Self:
-        monitor = StateLogger({self.job_name(ORDER_JOB), self.job_name(LOGIN_JOB)})
+        monitor = StateLogger(set(map(self.job_name, self.jobs)))
         with ExitStack() as started:
             self.spark.streams.addListener(monitor)
             started.callback(self.spark.streams.removeListener, monitor)
-            for job, start in ((ORDER_JOB, self._start_orders), (LOGIN_JOB, self._start_logins)):
-                logger.info("%s: starting", self.job_name(job))
-                self.queries[job] = start()
+
+            def launch(job: str) -> None:
+                self.queries[job] = self._launch(job)
                 started.callback(self._stop, self.queries[job])
+
+            with SideJobs(self.spark) as launches:
+                for job in self.jobs:
+                    launches.start(launch, job)
             self._running = started.pop_all()
         return self
 
@@ -89,22 +103,71 @@ class Application:
         errors = {query.name: query.exception() for query in self.queries.values()}
         return {name: error for name, error in errors.items() if error}
 
-    def _start_orders(self) -> StreamingQuery:
+    def process_all_available(self) -> None:
+        """Wait until every job has processed the input that is there."""
+        for query in self.queries.values():
+            query.processAllAvailable()
+
+    def metrics(self, job: str) -> FolderLog:
+        """How many records passed each stage of a job, batch by batch."""
+        return FolderLog(self._home(job).folder / "metrics", BATCH_METRICS_SCHEMA)
+
+    def _launch(self, job: str) -> StreamingQuery:
+        """The job's running stream, or its last one if it failed or was stopped on the way."""
+        logger.info("%s: starting", self.job_name(job))
+        home, config = self._home(job), self.config
+        if not home.has_run():
+            self._inherit(job, home)
+        start = self._start_orders if job == ORDER_JOB else self._start_logins
+        intakes = {
+            topic.name: Intake(log, config.batch_bytes, config.rates.get(topic.name))
+            for topic in _INPUTS[job]
+            if isinstance(log := self._open(config.inputs[topic.name], topic), FolderLog)
+        }
+        for admitted in backlog_steps(intakes, home.checkpoint):
+            query = start(admitted)
+            try:
+                finish(query)
+            except StreamingQueryException:
+                return query
+            if self.stop_requested.is_set():
+                return query
+        return start({})
+
+    def _inherit(self, job: str, home: JobFolder) -> None:
+        config = self.config
+        if config.read_positions:
+            home.inherit_positions(config.read_positions, job, _INPUTS[job][-1])
+        if job == LOGIN_JOB:
+            logins = self._open(config.inputs[LOGINS.name], LOGINS)
+            home.inherit_counts(
+                self._read_counts(config.earlier_count_log) if config.earlier_count_log else None,
+                logins.read() if config.read_positions else None,
+            )
+        elif config.customer_snapshot:
+            home.inherit_customers(config.customer_snapshot)
+
+    def _start_orders(self, admitted: Admitted) -> StreamingQuery:
         return start_display_orders(
-            self._input(CUSTOMERS),
-            self._input(ORDERS),
+            self._input(CUSTOMERS, admitted),
+            self._home(ORDER_JOB).pending(self._input(ORDERS, admitted)),
             self._logs(ORDER_JOB, DISPLAY_ORDERS),
             self._settings(ORDER_JOB),
             self.config.on_malformed,
+            in_processing_order=self.config.in_processing_order,
+            metrics=self.metrics(ORDER_JOB),
         )
 
-    def _start_logins(self) -> StreamingQuery:
+    def _start_logins(self, admitted: Admitted) -> StreamingQuery:
+        home = self._home(LOGIN_JOB)
         return start_login_counts(
-            self._input(LOGINS),
+            home.pending(self._input(LOGINS, admitted)),
             self._logs(LOGIN_JOB, LOGIN_COUNTS),
             self._settings(LOGIN_JOB),
             self.config.on_malformed,
             coalesce=self.config.coalesce_counts,
+            opening=home.opening_counts(),
+            metrics=self.metrics(LOGIN_JOB),
         )
 
     def _stop(self, query: StreamingQuery) -> None:
@@ -127,61 +190,43 @@ class Application:
             query.stop()
         logger.info("%s: stopped", query.name)
 
-    def _input(self, topic: Topic) -> DataFrame:
-        records = self._open(self.config.inputs[topic.name], topic).stream()
+    def _input(self, topic: Topic, admitted: Admitted) -> DataFrame:
+        log = self._open(self.config.inputs[topic.name], topic)
+        if isinstance(log, FolderLog):
+            records = log.stream(admitted.get(topic.name))
+        elif rate := self.config.rates.get(topic.name):
+            records = replace(log, options={**log.options, "maxOffsetsPerTrigger": rate}).stream()
+        else:
+            records = log.stream()
         return records.withColumn("topic", F.lit(topic.name))
 
+    def _read_counts(self, location: str) -> DataFrame:
+        if location.startswith(_KAFKA_SCHEME):
+            return self._open(location, LOGIN_COUNTS).read()
+        return self.spark.read.schema(STORED_LOG_SCHEMA).parquet(location)
+
     def _logs(self, job: str, topic: Topic) -> JobLogs:
         output = self._open(self.config.outputs[topic.name], topic)
-        return JobLogs(output, quarantine_under(self._folder(job)))
+        return JobLogs(output, quarantine_under(self._home(job).folder))
 
     def _settings(self, job: str) -> StreamSettings:
         return StreamSettings(
-            self._folder(job) / "checkpoint",
+            self._home(job).checkpoint,
             self.config.commit_interval_ms,
             self.job_name(job),
             self.on_batch.get(job),
         )
 
-    def _folder(self, job: str) -> Folder:
-        return Folder(self.spark, self.config.state_dir) / self.job_name(job)
+    def _home(self, job: str) -> JobFolder:
+        return JobFolder(Folder(self.spark, self.config.state_dir) / self.job_name(job))
 
     def _open(self, location: str, topic: Topic) -> FolderLog | KafkaLog:
         if location.startswith(_KAFKA_SCHEME):
-            servers = location.removeprefix(_KAFKA_SCHEME)
-            return KafkaLog(self.spark, servers, topic.name, self.config.kafka_options)
+            servers, options = location.removeprefix(_KAFKA_SCHEME), self.config.kafka_options
+            return KafkaLog(self.spark, servers, topic.name, options, self.config.output_shards)
         return FolderLog(Folder(self.spark, location))
 
 
 def _last_batch(query: StreamingQuery) -> int | None:
     progress = query.lastProgress
     return progress["batchId"] if progress else None
-
-
-def start_all_jobs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Start the whole application, replay the input logs through it, and read both outputs."""
-    work = work_folder(spark, work_dir)
-    orders, logins = Replay(work / "order-input"), Replay(work / "login-input")
-    with SideJobs(spark) as jobs:
-        jobs.start(lambda: logins.queue(logins=read_log(spark, data_dir, LOGINS)))
-        orders.queue(by=F.unix_micros("due"), **on_one_clock(spark, data_dir))
-
-    outputs = {topic.name: work / topic.name for topic in (DISPLAY_ORDERS, LOGIN_COUNTS)}
-    config = AppConfig(
-        application_id="tidelog-replay",
-        inputs={
-            CUSTOMERS.name: orders.inbox("customers").folder.path,
-            ORDERS.name: orders.inbox("orders").folder.path,
-            LOGINS.name: logins.inbox("logins").folder.path,
-        },
-        outputs={name: folder.path for name, folder in outputs.items()},
-        state_dir=(work / "state").path,
-        commit_interval_ms=0,
-        on_malformed=OnMalformed.SKIP,
-    )
-    pacing = {ORDER_JOB: orders.deliver_next, LOGIN_JOB: logins.deliver_next}
-    with Application(spark, config, pacing) as application:
-        for query in application.queries.values():
-            query.processAllAvailable()
-    published = (FolderLog(folder).read() for folder in outputs.values())
-    return functools.reduce(DataFrame.unionByName, published)

@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tidelog.plans.application import start_all_jobs
 from tidelog.plans.customers.history import (
     customer_change_feed,
     customer_history,
@@ -17,6 +16,12 @@ from tidelog.plans.customers.table import (
     customer_table_merge,
     customer_table_stream,
 )
+from tidelog.plans.deployments import (
+    broker_publish,
+    display_orders_live,
+    start_all_jobs,
+    take_over_deployment,
+)
 from tidelog.plans.logins.activity import approx_active_users, hourly_logins_stream, login_sessions
 from tidelog.plans.logins.anomalies import login_anomalies
 from tidelog.plans.logins.counts import count_log_audit, login_counts, login_counts_coalesced
@@ -71,7 +76,6 @@ from tidelog.plans.orders.recovery import (
 from tidelog.plans.orders.resends import drop_resent_orders_stream
 from tidelog.plans.orders.streams import (
     customer_order_counts_stream,
-    display_orders_live,
     display_orders_restart,
     display_orders_stream,
 )
@@ -85,6 +89,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         start_all_jobs,
+        take_over_deployment,
+        broker_publish,
         customer_change_feed,
         customer_history,
         customer_month_end_tables,

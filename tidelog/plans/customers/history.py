@@ -7,7 +7,7 @@ from tidelog.functions import utc
 from tidelog.operators.running import latest, running
 from tidelog.operators.tables import latest_by_key
 from tidelog.plans.customers.changes import read_changes, with_effect_time
-from tidelog.scratch import materialize, work_folder
+from tidelog.scratch import for_one_input, materialize, work_folder
 from tidelog.sources.folder_log import FULL_LOAD
 from tidelog.sources.keyed_table import KeyedTable
 from tidelog.topics import LOG_ORDER, ORIGIN
@@ -56,6 +56,7 @@ def name_periods(timed_changes: DataFrame) -> DataFrame:
     )
 
 
+@for_one_input("customer_log")
 def customer_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the periods in which each customer name was valid, for point-in-time lookups."""
     folder = work_folder(spark, work_dir) / "customer-history"

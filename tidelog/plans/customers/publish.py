@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidelog.operators.codec import decode, encode, is_change
 from tidelog.operators.sharding import DEFAULT_SHARDS, shard_by_key
 from tidelog.operators.tables import latest_by_key
-from tidelog.scratch import work_folder
+from tidelog.scratch import for_one_input, work_folder
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog
 from tidelog.sources.inputs import STORED_LOG_SCHEMA, read_customer_snapshot, read_log
 from tidelog.sources.kafka import as_bytes
@@ -16,6 +16,7 @@ SEED_SCHEMA = "record_key string, payload string, shard int"
 OUTBOX_SCHEMA = "topic string, shard int, key_bytes binary, payload_bytes binary"
 
 
+@for_one_input("customer_log")
 def customer_log_compaction(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -31,6 +32,7 @@ def customer_log_compaction(
     return compacted.read()
 
 
+@for_one_input("customer_snapshot")
 def publish_customer_snapshot(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, shards: int = DEFAULT_SHARDS
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelog.operators.codec import decode
 from tidelog.operators.tables import latest_by_key
 from tidelog.plans.customers.changes import customer_changes, read_changes
-from tidelog.scratch import work_folder
+from tidelog.scratch import for_one_input, work_folder
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import load_name_of
 from tidelog.sources.inputs import SNAPSHOT_SCHEMA, read_customer_snapshot, read_log
@@ -44,6 +44,7 @@ def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_by_key(read_changes(spark, data_dir), ["customer_id"]).where("live").drop("live")
 
 
+@for_one_input("customer_log")
 def customer_table_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -60,14 +61,15 @@ def customer_table_merge(
 ) -> DataFrame:
     """Store the customer snapshot as a table and merge the customer log into it.
 
-    `outcome` tells whether the merge 'kept', 'updated' or 'inserted' each remaining customer.
+    `outcome` tells whether each remaining customer was 'kept', 'updated' or 'inserted' compared
+    with the snapshot, however often the log has been merged.
     """
     schema = f"{SNAPSHOT_SCHEMA}, outcome string"
     table = KeyedTable(work_folder(spark, work_dir) / "customers", schema, ["customer_id"])
     snapshot = read_customer_snapshot(spark, data_dir)
     table.upsert(snapshot.withColumn("outcome", F.lit("kept")), "snapshot")
 
-    known = table.read().select("customer_id", F.lit("updated").alias("outcome"))
+    known = snapshot.select("customer_id", F.lit("updated").alias("outcome"))
     merged = (
         latest_by_key(read_changes(spark, data_dir), ["customer_id"])
         .join(known, "customer_id", "left")

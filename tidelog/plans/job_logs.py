@@ -1,5 +1,6 @@
 """The logs that a publishing job writes."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tidelog.operators.codec import REJECT_SCHEMA
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog
-from tidelog.sources.kafka import KafkaLog
+from tidelog.sources.kafka import KafkaLog, RecordingLog
 from tidelog.topics import LOG_SCHEMA, Topic
 
 
@@ -16,7 +17,7 @@ from tidelog.topics import LOG_SCHEMA, Topic
 class JobLogs:
     """A job's `output`, and the `quarantine` in which it sets corrupt input aside."""
 
-    output: FolderLog | KafkaLog
+    output: FolderLog | KafkaLog | RecordingLog
     quarantine: FolderLog
 
     @classmethod
@@ -37,5 +38,7 @@ class RunLog(FolderLog):
         super().__init__(folder, f"{LOG_SCHEMA}, run_no int")
         self.run_no = run_no
 
-    def append(self, rows: DataFrame, load: str) -> None:
-        super().append(rows.withColumn("run_no", F.lit(self.run_no)), load)
+    def append(
+        self, rows: DataFrame, load: str, once_written: Callable[[], None] | None = None
+    ) -> None:
+        super().append(rows.withColumn("run_no", F.lit(self.run_no)), load, once_written)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions import utc
 from tidelog.plans.logins.counts import login_records, logins, read_logins
-from tidelog.scratch import work_folder
+from tidelog.scratch import for_one_input, work_folder
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog
 from tidelog.sources.inputs import read_log
 from tidelog.sources.keyed_table import KeyedTable
@@ -42,6 +42,7 @@ def start_hourly_logins(
     return start_with_repeats_merged(visits, ["hour_start", "user_id"], add_to_hours, settings)
 
 
+@for_one_input("login_log")
 def hourly_logins_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -98,6 +99,7 @@ def active_users_between(sketches: DataFrame, first: date, last: date) -> int:
     return in_range.select(F.theta_sketch_estimate(F.theta_union_agg("users"))).first()[0]
 
 
+@for_one_input("login_log")
 def approx_active_users(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -19,14 +19,13 @@ from tidelog.operators.codec import (
     decode,
     encode,
     has_status,
-    rejects,
     without_sound_payloads,
 )
 from tidelog.operators.meter import FlowMeter
 from tidelog.operators.running import latest, running
 from tidelog.operators.tables import coalesced_counts, running_count
 from tidelog.plans.job_logs import JobLogs
-from tidelog.scratch import materialize, work_folder
+from tidelog.scratch import for_one_input, materialize, work_folder
 from tidelog.sources.folder_log import FULL_LOAD
 from tidelog.sources.inputs import read_log
 from tidelog.topics import LOG_ORDER, LOGIN_COUNTS, LOGIN_JOB, LOGINS, ORIGIN
@@ -44,8 +43,11 @@ def login_records(login_log: DataFrame, on_malformed: str = OnMalformed.SKIP) ->
 
 def logins(records: DataFrame) -> DataFrame:
     """The logins among `login_records`."""
-    is_login = F.isnotnull("record_key") & has_status(OK)
-    return records.where(is_login).select(*ORIGIN, F.col("record_key").alias("user_id"))
+    return records.where(_is_login()).select(*ORIGIN, F.col("record_key").alias("user_id"))
+
+
+def _is_login() -> Column:
+    return F.isnotnull("record_key") & has_status(OK)
 
 
 def read_logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +77,14 @@ def publish_login_counts(
         return {}
 
     meter = FlowMeter()
-    records = materialize(meter.tap(login_records(login_log, on_malformed), **intake_stages()))
-    logs.quarantine.append(rejects(records), load)
-    counted = meter.tap(running_count(logins(records), USER, "login_count"), published=F.lit(True))
+    records = meter.tap(login_records(login_log, on_malformed), **intake_stages())
+    reject = F.when(has_status(CORRUPT), F.struct("topic", "payload", "reason")).alias("reject")
+    needed = materialize(
+        records.where(_is_login() | has_status(CORRUPT)).select(*ORIGIN, "record_key", reject)
+    )
+    logs.quarantine.append(needed.where(F.isnotnull("reject")).select("*", "reject.*"), load)
+    events = needed.where(F.isnull("reject")).select(*ORIGIN, F.col("record_key").alias("user_id"))
+    counted = meter.tap(running_count(events, USER, "login_count"), published=F.lit(True))
     logs.output.append(encode(counted, LOGIN_COUNTS, "user_id"), load)
 
     counts = meter.counts()
@@ -85,6 +92,7 @@ def publish_login_counts(
     return counts
 
 
+@for_one_input("login_log")
 def login_counts(
     spark: SparkSession,
     data_dir: str,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions import utc
 from tidelog.plans.logins.counts import read_logins
-from tidelog.scratch import materialize, work_folder
+from tidelog.scratch import for_one_input, materialize, work_folder
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog
 
 HOURS = 24
@@ -22,7 +22,6 @@ CLUSTERS = 4
 MIN_LOGINS = 10
 MEAN_PROFILE_SCHEMA = "cluster_no int, profile array<double>"
 
-_MAX_ITERATIONS = 100
 _SETTLED_SHARE = 0.005
 
 
@@ -46,10 +45,13 @@ def hourly_profiles(events: DataFrame, min_logins: int = MIN_LOGINS) -> DataFram
 
 
 def cluster_profiles(profiles: DataFrame) -> Clustering:
-    """Move users to their nearest mean until hardly any would move. Each pass is one aggregate."""
+    """Move users to their nearest mean until hardly any would move. Each pass is one aggregate.
+
+    Every pass that moves users lowers their total squared distance, so this comes to an end.
+    """
     start = _busiest_block()
     current, _ = _regroup(profiles, start, start)
-    for _ in range(_MAX_ITERATIONS if current.means else 0):
+    while current.means:
         centres = _with_empty_clusters_seeded(profiles, current.means)
         better, moved = _regroup(profiles, _nearest(centres)["cluster_no"], current.cluster_no)
         if moved <= _SETTLED_SHARE and len(better.means) <= len(current.means):
@@ -58,6 +60,7 @@ def cluster_profiles(profiles: DataFrame) -> Clustering:
     return current
 
 
+@for_one_input("login_log")
 def login_habit_clusters(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

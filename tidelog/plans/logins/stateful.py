@@ -1,20 +1,21 @@
 """Login streams with other kinds of per-user state, and moving from one kind to another."""
 
 from datetime import UTC, datetime
-from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelog.operators.codec import decode, encode, rejects
-from tidelog.operators.running import greatest, running
-from tidelog.operators.stepping import KeyedStep
+from tidelog.operators.codec import OnMalformed, decode, encode, rejects
+from tidelog.operators.running import greatest, running, total
+from tidelog.operators.stepping import ArrowStep, KeyedStep
 from tidelog.plans.job_logs import JobLogs
 from tidelog.plans.logins.counts import COUNT_COLUMNS, USER, login_records, logins
 from tidelog.plans.logins.streams import start_login_counts
 from tidelog.plans.logins.totals import TOTALS_SCHEMA
-from tidelog.scratch import work_folder
+from tidelog.scratch import for_one_input, work_folder
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog
 from tidelog.sources.inputs import read_log
@@ -33,21 +34,30 @@ GAPS_SCHEMA = (
 )
 USER_STATE_SCHEMA = "user_id string, carried_count bigint, login_count bigint, last_ts timestamp"
 
-# A custom step walks a user's share of a micro-batch in one task, which this size keeps short.
-CUSTOM_STEP_BATCH_ROWS = 50_000_000
 
+def count_logins(
+    stored: pa.Array, lengths: np.ndarray, _logins: pa.RecordBatch
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each login, add 1 to its user's stored count, 0 if there is none, and emit the sum."""
+    before, ends = stored.fill_null(0).to_numpy(), lengths.cumsum()
+    counts = np.repeat(before - (ends - lengths), lengths) + np.arange(1, lengths.sum() + 1)
+    return counts[ends - 1], [counts]
 
-def count_login(count: int | None, _login: Any) -> tuple[int, tuple[int]]:
-    """Add 1 to the user's stored count, and emit the sum."""
-    count = (count or 0) + 1
-    return count, (count,)
 
-
-COUNT_STEP = KeyedStep(count_login, state_type="bigint", output_schema="login_count bigint")
+COUNT_STEP = ArrowStep(
+    count_logins,
+    state_type="bigint",
+    output_schema="login_count bigint",
+    advance=lambda: total(F.lit(1)),
+)
 
 
 def start_stepped_login_counts(
-    login_stream: DataFrame, logs: JobLogs, settings: StreamSettings, step: KeyedStep = COUNT_STEP
+    login_stream: DataFrame,
+    logs: JobLogs,
+    settings: StreamSettings,
+    step: KeyedStep = COUNT_STEP,
+    on_malformed: str = OnMalformed.SKIP,
 ) -> StreamingQuery:
     """Run the login job with a caller's `step`, which emits each login's `login_count`."""
 
@@ -55,17 +65,18 @@ def start_stepped_login_counts(
         batch.append(logs.quarantine, rejects(batch.records))
         batch.append(logs.output, encode(counted, LOGIN_COUNTS, "user_id"))
 
-    records = login_records(login_stream)
+    records = login_records(login_stream, on_malformed)
     return start_stepping(records, USER, step, publish, settings, events_of=logins)
 
 
+@for_one_input("login_log")
 def login_counts_custom_state(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The login stream built on the general state operator, with counting as a Python step."""
+    """The login stream built on the general state operator, with counting as a caller's step."""
     work = work_folder(spark, work_dir)
     logs, replay = JobLogs.under(work, LOGIN_COUNTS), Replay(work)
-    replay.queue(slice_rows=CUSTOM_STEP_BATCH_ROWS, logins=read_log(spark, data_dir, LOGINS))
+    replay.queue(logins=read_log(spark, data_dir, LOGINS))
     finish(start_stepped_login_counts(replay.stream("logins"), logs, replay.settings))
     return decode(logs.output.read(), LOGIN_COUNTS).select(*COUNT_COLUMNS, "payload")
 
@@ -90,9 +101,12 @@ def start_login_gaps(
             .where("logged_in")
         )
 
-    return start_with_memory(events, events.select(*USER), "timestamp", publish, settings)
+    return start_with_memory(
+        events, lambda rows: rows.select(*USER), "timestamp", publish, settings
+    )
 
 
+@for_one_input("login_log")
 def login_gaps_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the login log, tagging each login with the time since its user was last seen.
 
@@ -148,6 +162,7 @@ def start_login_profiles(
     return start_with_state(records, profiles, publish, settings)
 
 
+@for_one_input("login_log")
 def login_state_upgrade(
     spark: SparkSession,
     data_dir: str,

@@ -1,18 +1,20 @@
 """The login job as a stream, which keeps each user's count as its state."""
 
-import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelog.operators.codec import OnMalformed, decode, encode, rejects
-from tidelog.operators.meter import STAGE_COUNT_SCHEMA, stage_counts
+from tidelog.functions import utc
+from tidelog.operators.codec import OK, OnMalformed, decode, encode, has_status, rejects
+from tidelog.operators.meter import BATCH_METRICS_SCHEMA, stage_counts
+from tidelog.operators.running import greatest, running
 from tidelog.operators.tables import latest_by_key
 from tidelog.plans.job_logs import JobLogs, RunLog, quarantine_under
 from tidelog.plans.logins.counts import COUNT_COLUMNS, USER, intake_stages, login_records, logins
 from tidelog.plans.logins.totals import TOTALS_SCHEMA, last_published_counts
-from tidelog.scratch import work_folder
+from tidelog.scratch import for_one_input, materialize, work_folder
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog
 from tidelog.sources.inputs import read_commits, read_log
 from tidelog.sources.positions import positions_of, split_at
@@ -20,11 +22,7 @@ from tidelog.streaming.counts import count_batch, totals_so_far
 from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import Batch, StreamSettings, finish
 from tidelog.streaming.state import start_with_state
-from tidelog.topics import LOGIN_COUNTS, LOGIN_JOB, LOGINS
-
-logger = logging.getLogger(__name__)
-
-BATCH_METRICS_SCHEMA = f"batch bigint, {STAGE_COUNT_SCHEMA}"
+from tidelog.topics import LOG_COLUMNS, LOG_ORDER, LOGIN_COUNTS, LOGIN_JOB, LOGINS
 
 
 def start_login_counts(
@@ -51,41 +49,51 @@ def start_login_counts(
             counted = latest_by_key(logins(batch.records), USER).join(totals, "user_id")
         else:
             counted = count_batch(logins(batch.records), totals, USER, "login_count")
-        batch.append(logs.output, encode(counted, LOGIN_COUNTS, "user_id"))
-        if metrics is not None:
-            _record_metrics(metrics, batch, counted)
+        batch.publish(logs.output, encode(counted, LOGIN_COUNTS, "user_id"), "published", metrics)
 
     opening_counts = None if opening is None else opening.stream()
     totals = totals_so_far(logins(records), USER, "login_count", opening_counts)
-    return start_with_state(records, totals, publish, settings)
-
-
-def _record_metrics(metrics: FolderLog, batch: Batch, published: DataFrame) -> None:
-    intake = (F.count_if(condition).alias(stage) for stage, condition in intake_stages().items())
-    counts = batch.records.select(*intake).first().asDict() | {"published": published.count()}
-    logger.info("%s: batch %d: %s", LOGIN_JOB, batch.number, counts)
-    rows = stage_counts(batch.records.sparkSession, counts)
-    batch.append(metrics, rows.withColumn("batch", F.lit(batch.number)))
+    return start_with_state(records, totals, publish, settings, intake_stages())
 
 
+@for_one_input("login_log")
 def login_counts_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, coalesce: bool = False
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Replay the login log through the login stream, and read its output log back."""
-    work = work_folder(spark, work_dir)
-    logs, replay = JobLogs.under(work, LOGIN_COUNTS), Replay(work)
+    replay = Replay(work_folder(spark, work_dir))
     replay.queue(logins=read_log(spark, data_dir, LOGINS))
-    finish(start_login_counts(replay.stream("logins"), logs, replay.settings, coalesce=coalesce))
-    return decode(logs.output.read(), LOGIN_COUNTS).select(*COUNT_COLUMNS, "payload")
+    return _play(replay, coalesce=False)
 
 
+@for_one_input("login_log")
 def login_counts_coalesced_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    commit_interval: timedelta = timedelta(days=30),
 ) -> DataFrame:
-    """The login stream as with a write cache: it publishes each user's last count per commit."""
-    return login_counts_stream(spark, data_dir, work_dir, coalesce=True)
+    """The login stream as with a write cache: it publishes each user's last count per commit.
+
+    The replay commits at every multiple of `commit_interval`, on the clock of each user's greatest
+    `ts` so far. The rows therefore depend on neither the size of the log nor the cluster.
+    """
+    login_ts = F.when(has_status(OK), F.col("ts")).alias("login_ts")
+    records = decode(read_log(spark, data_dir, LOGINS), LOGINS).select(*LOG_COLUMNS, login_ts)
+    clocked = running(materialize(records), ["record_key"], LOG_ORDER, clock=greatest("login_ts"))
+    replay = Replay(work_folder(spark, work_dir))
+    commit = utc.interval_number(F.coalesce("clock", "ts"), commit_interval)
+    replay.queue_numbered(commit, logins=clocked)
+    return _play(replay, coalesce=True)
+
+
+def _play(replay: Replay, coalesce: bool) -> DataFrame:
+    logs = JobLogs.under(replay.folder, LOGIN_COUNTS)
+    finish(start_login_counts(replay.stream("logins"), logs, replay.settings, coalesce=coalesce))
+    return decode(logs.output.read(), LOGIN_COUNTS).select(*COUNT_COLUMNS, "payload")
 
 
+@for_one_input("login_log", "read_positions")
 def login_counts_restart(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -104,6 +112,7 @@ def login_counts_restart(
     return decode(logs.output.read(), LOGIN_COUNTS).select(*COUNT_COLUMNS, "run_no")
 
 
+@for_one_input("login_count_archive", "login_log")
 def login_counts_carried_over(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -118,6 +127,7 @@ def login_counts_carried_over(
     return decode(logs.output.read(), LOGIN_COUNTS).select(*COUNT_COLUMNS)
 
 
+@for_one_input("login_log")
 def login_flow_metrics_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelog.operators.codec import decode, is_change
 from tidelog.operators.tables import count_by_key, latest_by_key
 from tidelog.plans.logins.counts import USER, login_records, logins, read_logins
-from tidelog.scratch import work_folder
+from tidelog.scratch import for_one_input, work_folder
 from tidelog.sources.folder_log import FolderLog, load_name_of
 from tidelog.sources.inputs import COMMIT_SCHEMA, read_log
 from tidelog.sources.keyed_table import KeyedTable
@@ -51,6 +51,7 @@ def start_login_totals(
     return start_stream(totals, store, settings)
 
 
+@for_one_input("login_log")
 def login_totals_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, commit_interval_ms: int = 0
 ) -> DataFrame:

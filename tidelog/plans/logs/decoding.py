@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidelog.operators.codec import CORRUPT, REJECT_SCHEMA, OnMalformed, decode, has_status
 from tidelog.operators.tables import count_by_key
-from tidelog.scratch import materialize, work_folder
+from tidelog.scratch import for_one_input, materialize, work_folder
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog
 from tidelog.sources.inputs import read_input_logs, read_log
 from tidelog.sources.positions import split_at
@@ -35,6 +35,7 @@ def decode_login_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decoded_view(spark, data_dir, LOGIN_COUNTS)
 
 
+@for_one_input("customer_log", "order_log", "login_log")
 def malformed_quarantine(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

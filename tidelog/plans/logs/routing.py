@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelog.operators.codec import CORRUPT, decode, has_status
 from tidelog.operators.tables import count_by_key
 from tidelog.plans.logs.ingest import RAW_SCHEMA
-from tidelog.scratch import work_folder
+from tidelog.scratch import for_one_input, work_folder
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.inputs import FETCH_SCHEMA, read_fetch
@@ -65,6 +65,7 @@ def start_routing(fetches: DataFrame, routes: Routes, settings: StreamSettings)
     return start_with_repeats_merged(fetches.drop("headers"), POSITION, route, settings)
 
 
+@for_one_input("broker_fetch")
 def broker_route_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

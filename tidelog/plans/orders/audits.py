@@ -9,7 +9,7 @@ from tidelog.functions import utc
 from tidelog.operators.lookup import lookup, versions
 from tidelog.operators.tables import latest_by_key
 from tidelog.plans.orders.display import customer_versions, read_lookup_inputs
-from tidelog.scratch import work_folder
+from tidelog.scratch import for_one_input, work_folder
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog
 from tidelog.topics import ORIGIN
 
@@ -19,6 +19,7 @@ UNMATCHED_SCHEMA = (
 RACE_MARGIN = timedelta(seconds=5)
 
 
+@for_one_input("customer_log", "order_log")
 def unmatched_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the submitted orders that the order job drops to a side log, each with its reason."""
     submissions, changes = read_lookup_inputs(spark, data_dir, wanted=F.lit(True))

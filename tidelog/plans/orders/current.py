@@ -10,7 +10,7 @@ from tidelog.operators.segments import with_slices
 from tidelog.operators.tables import latest_by_key
 from tidelog.plans.customers.table import customer_table
 from tidelog.plans.orders.display import DISPLAY_COLUMNS, match_customers, read_lookup_inputs
-from tidelog.scratch import materialize, materialize_all, work_folder
+from tidelog.scratch import for_one_input, materialize, materialize_all, work_folder
 from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.inputs import read_log
 from tidelog.sources.keyed_table import KeyedTable
@@ -65,6 +65,7 @@ def upsert_display_orders(table: KeyedTable, published: DataFrame, load: str) ->
     table.accumulate(per_order, load, counters=["times_published"])
 
 
+@for_one_input("customer_log", "order_log")
 def display_order_table(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
@@ -105,7 +106,9 @@ def start_open_order_moves(
         batch.append(moves, per_customer.where(F.col("open_orders") != 0))
         return moved.select("order_key", F.col("open_for").alias("value"))
 
-    return start_with_memory(changes, changes.select("order_key"), "string", log_moves, settings)
+    return start_with_memory(
+        changes, lambda rows: rows.select("order_key"), "string", log_moves, settings
+    )
 
 
 def start_open_order_counts(
@@ -120,6 +123,7 @@ def start_open_order_counts(
     return start_stream(counts, store, settings)
 
 
+@for_one_input("order_log")
 def open_orders_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -25,10 +25,11 @@ from tidelog.operators.meter import STAGE_COUNT_SCHEMA, FlowMeter, stage_counts
 from tidelog.operators.sharding import DEFAULT_SHARDS, shard_by_key
 from tidelog.plans.customers.changes import customer_changes, read_timed_changes, with_effect_time
 from tidelog.plans.job_logs import JobLogs
-from tidelog.scratch import materialize, materialize_all, work_folder
+from tidelog.scratch import for_one_input, materialize, materialize_all, work_folder
 from tidelog.session import SideJobs
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog
 from tidelog.sources.inputs import read_log
+from tidelog.sources.keyed_table import KeyedTable
 from tidelog.topics import CUSTOMERS, DISPLAY_ORDERS, ORDER_JOB, ORDERS, ORIGIN, RAISED
 
 logger = logging.getLogger(__name__)
@@ -120,13 +121,15 @@ def publish_display_orders(
     order_log: DataFrame,
     logs: JobLogs,
     load: str = FULL_LOAD,
-    known: DataFrame | None = None,
+    known: KeyedTable | None = None,
     on_malformed: str = OnMalformed.SKIP,
+    metrics: FolderLog | None = None,
 ) -> dict[str, int]:
     """Run the order job over stored logs, and return how many records passed each stage.
 
-    `known` is the customer table from before `customer_log`, if there is one. Each log is decoded
-    once. If the output has `load` already, nothing is done and no counts are returned.
+    `known` is the customer table from before `customer_log`, if there is one; only the customers
+    that orders name are read from it. Each log is decoded once. The counts are stored in `metrics`
+    before the output appears. If it has `load` already, nothing is done and none are returned.
     """
     if logs.output.has(load):
         logger.info("%s: load %s is published already", ORDER_JOB, load)
@@ -154,18 +157,26 @@ def publish_display_orders(
         jobs.start(logs.quarantine.append, rejects(customers).unionByName(rejects(orders)), load)
         timed_changes = materialize(with_effect_time(customer_changes(customers)))
 
+    keyed = submissions(orders).dropna(subset="customer_id")
     matched = meter.tap(
-        match_customers(submissions(orders).dropna(subset="customer_id"), timed_changes, known),
+        match_customers(keyed, timed_changes, known and known.read(keyed)),
         orders_matched=F.lit(True),
         orders_published=F.isnotnull("order_id"),
     )
-    logs.output.append(encode(matched.dropna(subset="order_id"), DISPLAY_ORDERS, "order_id"), load)
+
+    def store_counts() -> None:
+        if metrics is not None:
+            metrics.append(stage_counts(order_log.sparkSession, meter.counts()), load)
+
+    published = encode(matched.dropna(subset="order_id"), DISPLAY_ORDERS, "order_id")
+    logs.output.append(published, load, store_counts)
 
     counts = meter.counts()
     logger.info("%s: load %s: %s", ORDER_JOB, load, counts)
     return counts
 
 
+@for_one_input("customer_log", "order_log")
 def display_orders(
     spark: SparkSession,
     data_dir: str,
@@ -179,18 +190,19 @@ def display_orders(
     return decode(logs.output.read(), DISPLAY_ORDERS).select(*DISPLAY_COLUMNS, "payload")
 
 
+@for_one_input("customer_log", "order_log")
 def order_flow_metrics(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Run the order job, and store and return the number of records that passed each stage."""
     work = work_folder(spark, work_dir)
-    customer_log, order_log = read_order_job_inputs(spark, data_dir)
-    counts = publish_display_orders(customer_log, order_log, JobLogs.under(work, DISPLAY_ORDERS))
+    logs = JobLogs.under(work, DISPLAY_ORDERS)
     metrics = FolderLog(work / "metrics", STAGE_COUNT_SCHEMA)
-    metrics.append(stage_counts(spark, counts), FULL_LOAD)
+    publish_display_orders(*read_order_job_inputs(spark, data_dir), logs, metrics=metrics)
     return metrics.read()
 
 
+@for_one_input("order_log")
 def orders_rekeyed_by_customer(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, shards: int = DEFAULT_SHARDS
 ) -> DataFrame:

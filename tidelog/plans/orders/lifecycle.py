@@ -1,21 +1,20 @@
 """Following each order through its phases: none, draft, raised and amended."""
 
-from typing import Any
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.operators.codec import decode, encode
-from tidelog.operators.fold import Fold, fold_steps
+from tidelog.operators.column_fold import ColumnFold
+from tidelog.operators.fold import fold_by_key
 from tidelog.plans.orders.current import order_changes
-from tidelog.scratch import materialize, work_folder
+from tidelog.scratch import for_one_input, materialize, work_folder
 from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.inputs import read_log
 from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import Batch, StreamSettings, finish
 from tidelog.streaming.steps import start_fold
-from tidelog.topics import LOG_ORDER, ORDERS, ORIGIN, RAISED, UPDATED, Field, Topic
+from tidelog.topics import ORDERS, ORIGIN, RAISED, UPDATED, Field, Topic
 
 ORDER_PHASES = Topic(
     "order-phase-events-v1",
@@ -26,21 +25,20 @@ ORDER_PHASES = Topic(
     ),
 )
 
-_PHASE_AFTER_EDIT = {"none": "draft", "raised": "amended"}
-
 
-def next_phase(phase: str, change: Any) -> str:
+def next_phase(phase: Column, change: Column) -> Column:
     """The phase that a change puts an order in."""
-    if not change.live:
-        return "none"
-    if change.event_type == RAISED:
-        return "raised"
-    if change.event_type == UPDATED:
-        return _PHASE_AFTER_EDIT.get(phase, phase)
-    return phase
+    is_edit = change["event_type"] == UPDATED
+    return (
+        F.when(~change["live"], "none")
+        .when(change["event_type"] == RAISED, "raised")
+        .when(is_edit & (phase == "none"), "draft")
+        .when(is_edit & (phase == "raised"), "amended")
+        .otherwise(phase)
+    )
 
 
-LIFECYCLE = Fold(
+LIFECYCLE = ColumnFold(
     initial="none",
     step=next_phase,
     value_type="string",
@@ -52,13 +50,13 @@ LIFECYCLE = Fold(
 def order_lifecycle_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's final phase, how often it entered the raised phase, and its record count."""
     changes = order_changes(read_log(spark, data_dir, ORDERS)).drop("customer_id", "ts")
-    steps = fold_steps(materialize(changes), ["order_key"], LIFECYCLE)
-    is_submission = (F.col("before") != "raised") & (F.col("after") == "raised")
-    return steps.groupBy("order_key").agg(
-        F.max_by("after", F.struct(*LOG_ORDER)).alias("phase"),
-        F.count_if(is_submission).alias("submissions"),
-        F.count("*").alias("records"),
-    )
+    return fold_by_key(
+        materialize(changes),
+        ["order_key"],
+        LIFECYCLE,
+        submissions=lambda before, after: (before != "raised") & (after == "raised"),
+        records=lambda before, after: F.lit(True),
+    ).withColumnRenamed("value", "phase")
 
 
 def start_order_phases(
@@ -76,6 +74,7 @@ def start_order_phases(
     return start_fold(changes, ["order_key"], LIFECYCLE, publish, settings)
 
 
+@for_one_input("order_log")
 def order_lifecycle_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

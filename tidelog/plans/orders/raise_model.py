@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidelog.operators.lookup import lookup, versions
 from tidelog.operators.running import running, total
 from tidelog.plans.orders.current import order_changes
-from tidelog.scratch import materialize, work_folder
+from tidelog.scratch import for_one_input, materialize, work_folder
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog
 from tidelog.sources.inputs import read_log
@@ -99,6 +99,7 @@ def quality(scored: DataFrame) -> DataFrame:
     )
 
 
+@for_one_input("order_log")
 def order_raise_model(
     spark: SparkSession,
     data_dir: str,

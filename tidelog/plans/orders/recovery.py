@@ -17,7 +17,7 @@ from tidelog.plans.orders.display import (
     raised_orders,
     read_lookup_inputs,
 )
-from tidelog.scratch import materialize, work_folder
+from tidelog.scratch import for_one_input, materialize, work_folder
 from tidelog.sources.daily_table import DailyTable
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FULL_LOAD, FolderLog, load_name_of
@@ -33,6 +33,7 @@ DAILY_SCHEMA = (
 )
 
 
+@for_one_input("customer_log", "order_log")
 def display_orders_state_loss(
     spark: SparkSession,
     data_dir: str,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelog.scratch import work_folder
+from tidelog.scratch import for_one_input, work_folder
 from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.inputs import read_log
 from tidelog.streaming.repeats import start_with_repeats_merged
@@ -37,6 +37,7 @@ def start_dropping_resends(
     return start_with_repeats_merged(digested, ["digest"], keep_new, settings)
 
 
+@for_one_input("order_log")
 def drop_resent_orders_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -6,29 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelog.operators.codec import OnMalformed, decode, encode, is_change, rejects
+from tidelog.operators.codec import (
+    CORRUPT,
+    OnMalformed,
+    decode,
+    encode,
+    has_status,
+    is_change,
+    rejects,
+)
 from tidelog.operators.running import greatest, running
 from tidelog.operators.tables import latest_by_key
 from tidelog.plans.customers.changes import customer_changes, with_effect_time
 from tidelog.plans.job_logs import JobLogs, RunLog, quarantine_under
 from tidelog.plans.orders.display import (
     DISPLAY_COLUMNS,
+    is_raised,
     match_customers,
     needed_customer_records,
     needed_order_records,
     raised_orders,
     read_order_job_inputs,
 )
-from tidelog.scratch import materialize, work_folder
+from tidelog.scratch import for_one_input, materialize, work_folder
+from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog
+from tidelog.sources.keyed_table import KeyedTable
 from tidelog.streaming.counts import count_batch, totals_so_far
 from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import Batch, StreamSettings, finish, finishing
-from tidelog.streaming.state import start_with_memory, start_with_state
+from tidelog.streaming.state import memory_of, start_with_memory, start_with_state
 from tidelog.topics import CUSTOMERS, DISPLAY_ORDERS, LOG_COLUMNS, LOG_ORDER, ORDERS, Field, Topic
 
 RESTART_AT = datetime(2025, 2, 15, tzinfo=UTC)
 
+_CUSTOMER_TYPE = "struct<customer_name: string>"
+
 CUSTOMER_ORDER_COUNTS = Topic(
     "customer-order-count-events-v1",
     (
@@ -46,12 +59,17 @@ def start_display_orders(
     settings: StreamSettings,
     on_malformed: str = OnMalformed.SKIP,
     key: str = "order_id",
+    *,
+    in_processing_order: bool = False,
+    metrics: FolderLog | None = None,
 ) -> StreamingQuery:
     """Run the order job on streams of the customer log and the order log.
 
-    Within a micro-batch, records count in the order of their time, as in the batch job. Across
-    micro-batches they count in the order of arrival, and nothing is dropped as late. The output
-    is keyed by the column `key`.
+    Across micro-batches, records count in the order of arrival, and nothing is dropped as late.
+    Within one they count in the order of their time, as in the batch job. `in_processing_order`
+    ignores time instead: a batch's customer changes are applied first, and then its orders.
+
+    The output is keyed by the column `key`. `metrics` gets each micro-batch's counts by stage.
     """
     customers = needed_customer_records(decode(customer_stream, CUSTOMERS, on_malformed))
     orders = needed_order_records(decode(order_stream, ORDERS, on_malformed))
@@ -62,17 +80,36 @@ def start_display_orders(
     def publish(batch: Batch, opening: DataFrame) -> DataFrame:
         batch.append(logs.quarantine, rejects(batch.records))
         changes = customer_changes(batch.records.where("is_customer"))
+        last_changes = latest_by_key(changes, ["customer_id"])
+        if in_processing_order:
+            timed = last_changes.withColumn("effect_ts", F.lit(None).cast("timestamp"))
+            known = opening.join(last_changes, "customer_id", "left_anti")
+        else:
+            timed, known = batch.cache(with_effect_time(changes)), opening
         matched = match_customers(
-            raised_orders(batch.records),
-            batch.cache(with_effect_time(changes)),
-            known=opening.select("customer_id", "value.customer_name"),
+            raised_orders(batch.records), timed, known.select("customer_id", "value.customer_name")
         )
-        batch.append(logs.output, encode(matched, DISPLAY_ORDERS, key))
+        shown = encode(matched, DISPLAY_ORDERS, key)
+        batch.publish(logs.output, shown, "orders_published", metrics)
         name_unless_deleted = F.when(F.col("live"), F.struct("customer_name")).alias("value")
-        return latest_by_key(changes, ["customer_id"]).select("customer_id", name_unless_deleted)
+        return last_changes.select("customer_id", name_unless_deleted)
+
+    def wanted(records: DataFrame) -> DataFrame:
+        return raised_orders(records).select("customer_id")
+
+    is_customer, is_corrupt = F.isnotnull("is_customer"), has_status(CORRUPT)
+    stages = {
+        "customers_corrupt": is_customer & is_corrupt,
+        "customer_changes": is_customer & is_change(),
+        "orders_corrupt": ~is_customer & is_corrupt,
+        "orders_raised": is_raised(),
+    }
+    return start_with_memory(needed, wanted, _CUSTOMER_TYPE, publish, settings, stages)
+
 
-    wanted = raised_orders(orders).select("customer_id")
-    return start_with_memory(needed, wanted, "struct<customer_name: string>", publish, settings)
+def remembered_customers(state: Folder) -> KeyedTable:
+    """The live customers of the order stream with the state folder `state`."""
+    return memory_of(state, {"customer_id": "string"}, _CUSTOMER_TYPE)
 
 
 def start_order_counts(
@@ -106,30 +143,20 @@ def on_one_clock(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+@for_one_input("customer_log", "order_log")
 def display_orders_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Replay both logs through the order stream, and read its output log back."""
     replay = Replay(work_folder(spark, work_dir))
     replay.queue(by=F.unix_micros("due"), **on_one_clock(spark, data_dir))
-    return _play(replay)
-
-
-def display_orders_live(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Run the order stream on two topics that each arrive at their own pace, in log order.
-
-    Nothing aligns the topics in time, so an order sees its customer only as far as the customer
-    topic has been processed, which may be earlier or later than the order's own time. This is how
-    the job behaves between broker topics. Here folder logs stand in for them.
-    """
-    customers, orders = map(_with_progress, read_order_job_inputs(spark, data_dir))
-    replay = Replay(work_folder(spark, work_dir))
-    replay.queue(by=F.col("progress"), customers=customers, orders=orders)
-    return _play(replay)
+    logs = JobLogs.under(replay.folder, DISPLAY_ORDERS)
+    customers, orders = replay.stream("customers"), replay.stream("orders")
+    finish(start_display_orders(customers, orders, logs, replay.settings))
+    return decode(logs.output.read(), DISPLAY_ORDERS).select(*DISPLAY_COLUMNS, "payload")
 
 
+@for_one_input("customer_log", "order_log")
 def display_orders_restart(
     spark: SparkSession,
     data_dir: str,
@@ -155,6 +182,7 @@ def display_orders_restart(
     return decode(logs.output.read(), DISPLAY_ORDERS).select(*DISPLAY_COLUMNS, "run_no")
 
 
+@for_one_input("customer_log", "order_log")
 def customer_order_counts_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -173,20 +201,6 @@ def customer_order_counts_stream(
     return counted.select(*DISPLAY_COLUMNS, "customer_id", "order_count")
 
 
-def _play(replay: Replay) -> DataFrame:
-    logs = JobLogs.under(replay.folder, DISPLAY_ORDERS)
-    customers, orders = replay.stream("customers"), replay.stream("orders")
-    finish(start_display_orders(customers, orders, logs, replay.settings))
-    return decode(logs.output.read(), DISPLAY_ORDERS).select(*DISPLAY_COLUMNS, "payload")
-
-
-def _with_progress(log: DataFrame) -> DataFrame:
-    """Add how far through its own log each record lies, in billionths."""
-    first, last = (float(seq or 0) for seq in log.select(F.min("seq"), F.max("seq")).first())
-    share = (F.col("seq") - first) / max(last - first, 1.0)
-    return log.withColumn("progress", (share * 1e9).cast("bigint"))
-
-
 def _with_positions_checked(records: DataFrame) -> DataFrame:
     """Pass every record on, but fail on one that has no place in its log."""
     has_position = F.isnotnull("shard") & F.isnotnull("seq")

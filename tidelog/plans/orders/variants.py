@@ -71,7 +71,7 @@ def run_on_fetch(fetch: DataFrame, landing: Landing, customers: KeyedTable, logs
     load = landing.land(fetch)
     customer_log = landing.log(CUSTOMERS).read([load])
     order_log = landing.log(ORDERS).read([load])
-    publish_display_orders(customer_log, order_log, logs, load, known=customers.read())
+    publish_display_orders(customer_log, order_log, logs, load, known=customers)
     apply_changes(customers, customer_changes(decode(customer_log, CUSTOMERS)), load)
 
 

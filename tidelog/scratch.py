@@ -1,15 +1,21 @@
 """Intermediate data, kept in the cluster's shared folder so that it outlives any executor."""
 
 import functools
+import hashlib
+import inspect
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.session import SideJobs, is_single_machine
 from tidelog.sources.folder import Folder
 
+Job = Callable[..., DataFrame]
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 _CHOOSING_CHECKPOINT_DIR = threading.Lock()
@@ -41,6 +47,38 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> Folder:
     return Folder(spark, shared_dir(spark)) / f"work-{uuid.uuid4().hex}"
 
 
+def for_one_input(*tables: str) -> Callable[[Job], Job]:
+    """Make a job refuse a `work_dir` that was used with other `tables`, settings or another job.
+
+    Such a job only finishes what is missing in its folder, so it would pass old results off as new.
+    """
+
+    def guarded(job: Job) -> Job:
+        @functools.wraps(job)
+        def run(*arguments: Any, **options: Any) -> DataFrame:
+            call = inspect.signature(job).bind(*arguments, **options)
+            call.apply_defaults()
+            settings = dict(call.arguments)
+            spark, data_dir, work_dir = map(settings.pop, ("spark", "data_dir", "work_dir"))
+            if work_dir:
+                stored = [Folder(spark, data_dir) / f"{table}.parquet" for table in tables]
+                inputs = [(table.size(), table.modified_at()) for table in stored]
+                description = [job.__name__, inputs, *map(str, settings.values())]
+                _claim(Folder(spark, work_dir), description)
+            return job(*arguments, **options)
+
+        return run
+
+    return guarded
+
+
+def _claim(work: Folder, description: list) -> None:
+    claims, own = work / "_used-for", hashlib.sha256(repr(description).encode()).hexdigest()
+    if set(claims.names()) - {own}:
+        raise ValueError(f"{work.path} was used with other input or settings; take a new work_dir")
+    (claims / own).create()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a reliable checkpoint, for steps that read them repeatedly."""
     context = rows.sparkSession.sparkContext

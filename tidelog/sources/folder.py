@@ -1,10 +1,14 @@
 """A folder on any file system that Spark can reach."""
 
+import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+# By default a stream silently skips files that are a week older than the newest that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -38,6 +42,17 @@ class Folder:
         """The bytes in all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def modified_at(self) -> int:
+        """When this folder last changed, in milliseconds since the epoch."""
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
+    def touch(self) -> None:
+        self._file_system.setTimes(self._hadoop_path, time.time_ns() // 1_000_000, -1)
+
+    def uri_path(self) -> str:
+        """The absolute path, escaped as in a URI."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().getRawPath()
+
     def stage(self, writer: DataFrameWriter) -> "Folder":
         """Write Parquet to a new subfolder that readers of this folder do not see."""
         staged = self / f"_staged-{uuid.uuid4().hex}"

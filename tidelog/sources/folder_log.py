@@ -1,13 +1,13 @@
 """An append-only log kept as Parquet, one subfolder per load."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidelog.sources.folder import Folder
+from tidelog.sources.folder import ANY_FILE_AGE, Folder
 from tidelog.topics import LOG_SCHEMA, POSITION
 
 # The load of a job that processes its whole input in one go.
@@ -28,11 +28,18 @@ class FolderLog:
         self.schema = StructType.fromDDL(schema)
         self.divide_by = list(divide_by)
 
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Store the log's columns of `rows` as `load`, unless that load is stored already."""
+    def append(
+        self, rows: DataFrame, load: str, once_written: Callable[[], None] | None = None
+    ) -> None:
+        """Store the log's columns of `rows` as `load`, unless that load is stored already.
+
+        `once_written` is called before the load appears, so no crash leaves the load without it.
+        """
         if not self.has(load):
             writer = rows.select(self.schema.names).to(self.schema).write
             staged = self.folder.stage(writer.partitionBy(self.divide_by))
+            if once_written:
+                once_written()
             staged.publish_as(self.load_folder(load))
 
     def append_unseen(self, records: DataFrame, load: str) -> None:
@@ -52,12 +59,15 @@ class FolderLog:
         reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(self.schema.names)
 
-    def stream(self) -> DataFrame:
-        """The log as a stream, whose every micro-batch is made of whole loads."""
+    def stream(self, loads: Sequence[str] | None = None) -> DataFrame:
+        """The log or the given loads as a stream. Every micro-batch is made of whole loads."""
         if self.divide_by:
             raise ValueError("a log that is divided into subfolders cannot be read as a stream")
+        source = self.folder.create()
+        if loads is not None:
+            source /= f"load={{{','.join(map(checked_load_name, loads))}}}"
         reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.folder.create().path)
+        return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE).parquet(source.path)
 
     def loads(self) -> list[str]:
         return [name.removeprefix("load=") for name in self.folder.names()]

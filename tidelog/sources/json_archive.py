@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tidelog.functions import utc
-from tidelog.sources.folder import Folder
+from tidelog.sources.folder import ANY_FILE_AGE, Folder
 from tidelog.topics import LOG_COLUMNS, LOG_SCHEMA, POSITION
 
-# Spark's default format would cut timestamps off at milliseconds.
+# Spark's defaults would cut timestamps off at milliseconds, and read a very long or damaged line
+# as a row of nulls.
 _OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
     "ignoreNullFields": "false",
+    "maxStringLen": str(2**31 - 1),
+    "mode": "FAILFAST",
 }
 _COLUMNS = ("topic", "log_day", "shard", "seq", "ts", "record_key", "payload")
 
@@ -47,7 +50,7 @@ class JsonArchive:
 
     def stream(self) -> DataFrame:
         """The archived records as a stream, and then those that are added."""
-        return self._load(self.folder.spark.readStream)
+        return self._load(self.folder.spark.readStream.options(**ANY_FILE_AGE))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         declared = reader.schema(f"{LOG_SCHEMA}, log_day date").options(**_OPTIONS)

@@ -1,27 +1,37 @@
 """Kafka topics as logs. Reading and writing need Spark's Kafka connector on the class path."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.topics import ORIGIN
+from tidelog.operators.sharding import shard_of_key
+from tidelog.sources.folder import Folder
+from tidelog.sources.folder_log import FolderLog
+from tidelog.topics import LOG_ORDER, ORIGIN
 
 CONNECTOR = "kafka"
 
+_RECORDED_SCHEMA = (
+    "topic string, partition int, offset bigint, key binary, value binary, "
+    "headers array<struct<key: string, value: binary>>"
+)
+
 
 @dataclass(frozen=True)
 class KafkaLog:
     """A topic of a broker, with the `read`, `stream` and `append` of a folder log.
 
-    `options` go to the connector as they are, such as `maxOffsetsPerTrigger` or `kafka.*`.
+    `options` go to the connector as they are, such as `maxOffsetsPerTrigger` or `kafka.*`. Records
+    are sent to one of `shards` by their key, or without that where the broker's client puts them.
     """
 
     spark: SparkSession
     bootstrap_servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
+    shards: int | None = None
 
     def read(self) -> DataFrame:
         """Every record that the topic holds now."""
@@ -33,10 +43,14 @@ class KafkaLog:
         rows = self.spark.readStream.format(CONNECTOR).options(**self.source_options()).load()
         return as_text(from_connector(rows))
 
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Send records to their topics, at least once: a load that is run again is sent again."""
-        writer = to_connector(rows, load).write.format(CONNECTOR)
+    def append(
+        self, rows: DataFrame, load: str, once_written: Callable[[], None] | None = None
+    ) -> None:
+        """Send each key's records in log order, at least once: a repeated load is sent again."""
+        writer = to_connector(rows, load, self.shards).write.format(CONNECTOR)
         writer.options(**self.sink_options()).mode("append").save()
+        if once_written:
+            once_written()
 
     def has(self, load: str) -> bool:
         """A broker keeps no record of loads, so none counts as sent."""
@@ -54,6 +68,39 @@ class KafkaLog:
         }
 
 
+class RecordingLog:
+    """A broker output for dry runs, which stores what would be sent and in which order."""
+
+    def __init__(self, folder: Folder, shards: int) -> None:
+        self._sent = FolderLog(folder, _RECORDED_SCHEMA)
+        self._shards = shards
+
+    def append(
+        self, rows: DataFrame, load: str, once_written: Callable[[], None] | None = None
+    ) -> None:
+        last = self._sent.read().select(F.max("offset")).first()[0]
+        offset = F.monotonically_increasing_id() + (0 if last is None else last + 1)
+        received = to_connector(rows, load, self._shards).withColumn("offset", offset)
+        self._sent.append(received, load, once_written)
+
+    def has(self, load: str) -> bool:
+        return self._sent.has(load)
+
+    def read(self) -> DataFrame:
+        """The log records that were sent, each with its `out_shard` and its place `out_seq`."""
+        headers = F.map_from_entries("headers").cast("map<string, string>")
+        return self._sent.read().select(
+            "topic",
+            headers["origin-shard"].cast("int").alias("shard"),
+            headers["origin-seq"].cast("bigint").alias("seq"),
+            F.timestamp_micros(headers["origin-micros"].cast("bigint")).alias("ts"),
+            F.col("key").cast("string").alias("record_key"),
+            F.col("value").cast("string").alias("payload"),
+            F.col("partition").alias("out_shard"),
+            F.col("offset").alias("out_seq"),
+        )
+
+
 def from_connector(rows: DataFrame) -> DataFrame:
     """The connector's rows under the column names of a broker fetch."""
     return rows.select(
@@ -67,21 +114,23 @@ def from_connector(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_connector(records: DataFrame, load: str) -> DataFrame:
-    """Log records as the connector sends them.
+def to_connector(records: DataFrame, load: str, shards: int | None = None) -> DataFrame:
+    """Log records as the connector sends them: each key's from one task, in log order.
 
-    The broker assigns its own positions, and the tasks that share a hot key send in parallel. The
-    headers name the input record behind each output, so readers can order and deduplicate them.
+    A broker takes a key's records one by one anyway, so splitting a hot key would gain nothing.
+    The headers name the input record behind each output, so that readers can drop repeats.
     """
 
     def header(name: str, value: Column) -> Column:
         text = value.cast("string").cast("binary")
         return F.struct(F.lit(name).alias("key"), text.alias("value"))
 
-    return as_bytes(records).select(
+    in_order = records.repartition("record_key").sortWithinPartitions("record_key", *LOG_ORDER)
+    return in_order.select(
         "topic",
-        F.col("key_bytes").alias("key"),
-        F.col("payload_bytes").alias("value"),
+        *([] if shards is None else [shard_of_key(shards).alias("partition")]),
+        F.col("record_key").cast("binary").alias("key"),
+        F.col("payload").cast("binary").alias("value"),
         F.array(
             header("origin-shard", F.col("shard")),
             header("origin-seq", F.col("seq")),

@@ -1,17 +1,25 @@
 """A stored table with upserts and deletes, on plain Parquet."""
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidelog.operators.tables import latest_by_key
+from tidelog.scratch import materialize
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import checked_load_name
 
 _COMPACTED = "whole.table"
 _COMPACTION_CHECK_EVERY = 16
+_MAX_PARTS = 128
+
+# Up to this many keys are spelled out as a filter, which lets the scan skip the pages of others.
+_MAX_KEYS_IN_FILTER = 128
+# Up to this many are broadcast, as hashes of eight bytes each.
+_MAX_BROADCAST_KEYS = 2_000_000
 
 
 class KeyedTable:
@@ -37,16 +45,24 @@ class KeyedTable:
 
     def accumulate(self, rows: DataFrame, load: str, counters: Sequence[str]) -> None:
         """Like `upsert`, but add the `counters` of `rows` to those that are stored."""
-        stored = self.read().select(*self.key, F.struct(*counters).alias("_stored"))
-        sums = {name: F.col(name) + F.zeroifnull(F.col("_stored")[name]) for name in counters}
-        self.upsert(rows.join(stored, self.key, "left").withColumns(sums), load)
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later loads do not alter the DataFrame returned."""
-        spark, parts = self.folder.spark, self._current_parts()
+        if load not in self.loads():
+            rows = materialize(rows)
+            stored = self.read(rows).select(*self.key, F.struct(*counters).alias("_stored"))
+            sums = {name: F.col(name) + F.zeroifnull(F.col("_stored")[name]) for name in counters}
+            self.upsert(rows.join(stored, self.key, "left").withColumns(sums), load)
+
+    def read(self, keys: DataFrame | None = None, before: str | None = None) -> DataFrame:
+        """The table as it is now, or as it was `before` a load. Later loads do not alter that.
+
+        With `keys`, the rows of other keys are left out at the scan, and never shuffled. One whose
+        key shares a hash with a wanted one may remain. `keys` are read twice.
+        """
+        spark, parts = self.folder.spark, self._current_parts(before)
         if not parts:
             return spark.createDataFrame([], self._stored_schema).limit(0).select(self.columns)
         stored = spark.read.schema(self._stored_schema).parquet(*(part.path for part in parts))
+        if keys is not None:
+            stored = self._narrowed(stored, keys)
         if len(parts) > 1:
             stored = latest_by_key(stored, self.key, ["_version"])
         return stored.where(~F.col("_deleted")).select(self.columns)
@@ -60,22 +76,33 @@ class KeyedTable:
         """Write the table out whole. The files of earlier loads stay, but are no longer read."""
         self._write(self.read().withColumn("_deleted", F.lit(False)), _COMPACTED)
 
+    def _narrowed(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        keys = keys.select(self.key).to(stored.select(self.key).schema)
+        count, leading = keys.count(), F.col(self.key[0])
+        if count <= _MAX_KEYS_IN_FILTER and keys.dtypes[0][1] in ("string", "int", "bigint"):
+            wanted = [value for (value,) in keys.select(leading).dropna().collect()]
+            stored = stored.where(leading.isin(wanted) | leading.isNull())
+        hashes = keys.select(F.xxhash64(*self.key).alias("_wanted"))
+        hashes = F.broadcast(hashes) if count <= _MAX_BROADCAST_KEYS else hashes.distinct()
+        return stored.join(hashes, F.xxhash64(*self.key) == F.col("_wanted"), "left_semi")
+
     def _write(self, rows: DataFrame, label: str) -> None:
         names = self.folder.names()
         version = int(names[-1].partition("-")[0]) + 1 if names else 0
         stored = rows.withColumn("_version", F.lit(version)).select(self._stored_schema.names)
-        staged = self.folder.stage(stored.to(self._stored_schema).write)
+        in_order = stored.to(self._stored_schema).sortWithinPartitions(self.key)
+        staged = self.folder.stage(in_order.write)
         staged.publish_as(self.folder / f"{version:012d}-{label}")
 
-    def _current_parts(self) -> list[Folder]:
-        """The last compaction and the loads after it."""
-        names = self.folder.names()
+    def _current_parts(self, before: str | None = None) -> list[Folder]:
+        """The last compaction and the loads after it, up to the load `before` if that is there."""
+        names = list(takewhile(lambda name: name.partition("-")[2] != before, self.folder.names()))
         first = max((i for i, name in enumerate(names) if name.endswith(_COMPACTED)), default=0)
         return [self.folder / name for name in names[first:]]
 
     def _compact_if_worthwhile(self) -> None:
-        """Compact once the changes outweigh the table, so rewriting stays in step with loading."""
+        """Compact once the changes outweigh the table, or are too many to list for every read."""
         base, *changes = self._current_parts()
         due = changes and len(changes) % _COMPACTION_CHECK_EVERY == 0
-        if due and sum(part.size() for part in changes) >= base.size():
+        if len(changes) >= _MAX_PARTS or due and sum(map(Folder.size, changes)) >= base.size():
             self.compact()

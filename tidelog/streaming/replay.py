@@ -8,9 +8,11 @@ interrupted goes on where it stopped when it is set up again on the same folder.
 import functools
 import math
 from collections import deque
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidelog.operators.segments import with_slices
 from tidelog.sources.folder import Folder
@@ -21,10 +23,8 @@ from tidelog.topics import LOG_SCHEMA
 MIN_SLICES = 3
 SLICE_ROWS_PER_CORE = 2_000_000
 
-# A small log may lie in a single file, which would leave every micro-batch to a single task. Its
-# slices are therefore spread over several files. A large log has enough files as it is.
-_SMALL_LOG_ROWS_PER_CORE = 64_000
-_MIN_FILE_ROWS = 15_000
+# Lets several tasks share a file, so that a micro-batch of few files still uses many cores.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "32768"}
 
 
 class Replay:
@@ -61,14 +61,27 @@ class Replay:
         takes to keep them within `slice_rows`, which by default grows with the cluster. Input for
         a later run of the job is queued as another `part`.
         """
-        cut = self.folder / "slices" / part
-        if not cut.exists():
-            sliced = self._sliced(logs, F.col("seq") if by is None else by, min_slices, slice_rows)
-            writer = sliced.write.partitionBy("slice", "inbox")
-            (self.folder / "slices").stage(writer).publish_as(cut)
-        numbers = sorted(int(name.removeprefix("slice=")) for name in cut.names())
-        self._waiting.extend((f"{part}-{number}", cut / f"slice={number}") for number in numbers)
-        self.deliver_next()
+
+        def sliced(records: DataFrame) -> DataFrame:
+            rows = slice_rows or SLICE_ROWS_PER_CORE * cores
+            slices = max(min_slices, math.ceil(records.count() / rows))
+            return with_slices(records, F.col("_by"), slices)
+
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        self._queue(part, logs, F.col("seq") if by is None else by, sliced)
+
+    def queue_numbered(self, number: Column, **logs: DataFrame) -> None:
+        """Like `queue`, with one slice for each value of the integer `number`.
+
+        This is for jobs whose result depends on the cuts, which must then follow neither the size
+        of the input nor that of the cluster.
+        """
+        self._queue("all", logs, number, lambda records: records.withColumn("slice", F.col("_by")))
+
+    def deliver_all(self) -> None:
+        """Move all slices into the inboxes, as a backlog of one load each."""
+        while self._waiting:
+            self.deliver_next()
 
     def deliver_next(self) -> None:
         """Move the next slice into the inboxes.
@@ -83,20 +96,27 @@ class Replay:
             for share in shares:
                 inbox = self.inbox(share.removeprefix("inbox="))
                 inbox.folder.create()
+                (folder / share).touch()
                 (folder / share).publish_as(inbox.load_folder(load))
 
-    def _sliced(
-        self, logs: dict[str, DataFrame], by: Column, min_slices: int, slice_rows: int | None
-    ) -> DataFrame:
-        addressed = (
-            log.select(*self.inbox(name).schema.names, by.alias("_by"), F.lit(name).alias("inbox"))
-            for name, log in logs.items()
-        )
-        records = functools.reduce(DataFrame.unionByName, addressed)
-        rows, cores = records.count(), self.folder.spark.sparkContext.defaultParallelism
-        slices = max(min_slices, math.ceil(rows / (slice_rows or SLICE_ROWS_PER_CORE * cores)))
-        sliced = with_slices(records, F.col("_by"), slices).drop("_by")
-        files = min(cores, rows // (slices * _MIN_FILE_ROWS))
-        if files > 1 and rows < _SMALL_LOG_ROWS_PER_CORE * cores:
-            return sliced.repartition(files)
-        return sliced
+    def _queue(
+        self,
+        part: str,
+        logs: dict[str, DataFrame],
+        by: Column,
+        sliced: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        cut, columns = self.folder / "slices" / part, StructType.fromDDL(self.schema).names
+        if not cut.exists():
+            addressed = (
+                log.select(*columns, by.alias("_by"), F.lit(name).alias("inbox"))
+                for name, log in logs.items()
+            )
+            records = sliced(functools.reduce(DataFrame.unionByName, addressed)).drop("_by")
+            # Gathered by slice, the files follow the bytes and not the tasks times the slices.
+            writer = records.hint("rebalance", "slice", "inbox").write.partitionBy("slice", "inbox")
+            staged = (self.folder / "slices").stage(writer.options(**_SMALL_ROW_GROUPS))
+            staged.publish_as(cut)
+        numbers = sorted(int(name.removeprefix("slice=")) for name in cut.names())
+        self._waiting.extend((f"{part}-{number}", cut / f"slice={number}") for number in numbers)
+        self.deliver_next()

@@ -1,18 +1,26 @@
 """Starting a stream that hands each micro-batch to a function, and stopping it again."""
 
-from collections.abc import Callable, Iterator
+import logging
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidelog.operators.meter import FlowMeter, stage_counts
 from tidelog.operators.segments import rows_at_most
 from tidelog.session import SideJobs, is_single_machine, session_settings
 from tidelog.sources.folder import Folder
 
+logger = logging.getLogger(__name__)
+
+# A stream takes its settings from the session as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -20,7 +28,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class Sink(Protocol):
     """Anything that rows can be appended to in named loads."""
 
-    def append(self, rows: DataFrame, load: str) -> None: ...
+    def append(
+        self, rows: DataFrame, load: str, once_written: Callable[[], None] | None = None
+    ) -> None: ...
 
 
 @dataclass(frozen=True)
@@ -43,12 +53,14 @@ class Batch:
     """One micro-batch, whose `records` are cached.
 
     `load` is the same whenever this batch of this stream is run, and differs from that of every
-    other batch and stream. Writing under it makes a retried batch harmless.
+    other batch and stream. Writing under it makes a retried batch harmless. `counts` says how many
+    records met each of the stream's stages.
     """
 
     number: int
     load: str
     records: DataFrame
+    counts: Mapping[str, int]
     _scope: ExitStack
     _writes: SideJobs
 
@@ -57,18 +69,43 @@ class Batch:
         self._scope.callback(rows.unpersist)
         return rows.persist()
 
+    def start(self, write: Callable[..., None], *arguments: Any) -> None:
+        """Run a write side by side with the others. The batch commits once all have succeeded."""
+        self._writes.start(write, *arguments)
+
     def append(self, sink: Sink, rows: DataFrame) -> None:
-        """Write `rows` as this batch's load, side by side with its other writes.
+        """Start writing `rows` as this batch's load."""
+        self.start(sink.append, rows, self.load)
 
-        The batch commits only after all of them have succeeded.
+    def publish(self, sink: Sink, rows: DataFrame, stage: str, metrics: Sink | None) -> None:
+        """Like `append`, but store in `metrics` the batch's `counts`, and those written as `stage`.
+
+        The rows are counted as they are written, and appear only after the counts are stored.
         """
-        self._writes.start(sink.append, rows, self.load)
+        if metrics is None:
+            return self.append(sink, rows)
+        meter = FlowMeter()
+
+        def record() -> None:
+            counts = {**self.counts, stage: 0, **meter.counts()}
+            logger.info("batch %s: %s", self.load, counts)
+            stages = stage_counts(rows.sparkSession, counts)
+            metrics.append(stages.withColumn("batch", F.lit(self.number)), self.load)
+
+        self.start(sink.append, meter.tap(rows, **{stage: F.lit(True)}), self.load, record)
 
 
 def start_stream(
-    records: DataFrame, handle: Callable[[Batch], None], settings: StreamSettings
+    records: DataFrame,
+    handle: Callable[[Batch], None],
+    settings: StreamSettings,
+    stages: Mapping[str, Column] | None = None,
 ) -> StreamingQuery:
-    """Call `handle` with every micro-batch. From an aggregate it gets the changed rows only."""
+    """Call `handle` with every micro-batch. From an aggregate it gets the changed rows only.
+
+    The records that meet each condition in `stages` are counted while the batch is being read.
+    """
+    stages = stages or {}
     stream_id: Future[str] = Future()
     # Spark turns adaptive execution off for a stateful stream. The batch jobs in `handle` have no
     # state, and need it to size their tasks and files to the batch.
@@ -79,13 +116,15 @@ def start_stream(
             settings.on_batch()
         session = rows.sparkSession
         with ExitStack() as scope, SideJobs(session) as writes:
-            batch = Batch(number, f"{stream_id.result()}-{number:012d}", rows, scope, writes)
+            scope.callback(rows.unpersist)
             # Computing the batch is what advances the stream's state. That has to happen exactly
             # once, whether `handle` reads the batch many times or finds it written already.
-            size = batch.cache(rows).count()
+            tallies = map(F.count_if, stages.values())
+            ((size, *counts),) = rows.persist().select(F.count("*"), *tallies).collect()
             scope.enter_context(rows_at_most(session, size))
             scope.enter_context(session_settings(session, as_in_session))
-            handle(batch)
+            load = f"{stream_id.result()}-{number:012d}"
+            handle(Batch(number, load, rows, dict(zip(stages, counts, strict=True)), scope, writes))
 
     writer = (
         records.writeStream.outputMode("update")
@@ -93,7 +132,7 @@ def start_stream(
         .option("checkpointLocation", settings.state.path)
         .trigger(processingTime=f"{settings.commit_interval_ms} milliseconds")
     )
-    with session_settings(records.sparkSession, _stream_defaults(records.sparkSession)):
+    with _STARTING, session_settings(records.sparkSession, _stream_defaults(records.sparkSession)):
         query = writer.start(queryName=settings.name)
     stream_id.set_result(query.id)
     return query

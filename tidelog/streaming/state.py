@@ -1,21 +1,22 @@
-"""Streams that see their records next to per-key state from Spark's state store.
+"""Streams that see their records next to per-key state.
 
 A state function such as `applyInPandasWithState` gets all of a key's records in one task, so a
-hot key sets the pace of the whole stream. Here the state is a streaming aggregate instead. Spark
-combines its input before the shuffle, so a hot key costs one row per task, and only the keys in a
-batch are read or written. The records themselves bypass the aggregate, and the batch operators,
-which split hot keys, bring the two together.
+hot key sets the pace of the whole stream. Here the records bypass the state instead, and the batch
+operators, which split hot keys, bring the two together.
+
+State that only accumulates is a streaming aggregate in Spark's state store. An aggregate cannot
+drop a row, so state that must forget keys is a table beside the checkpoint.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tidelog.sources.folder import Folder
+from tidelog.sources.keyed_table import KeyedTable
 from tidelog.streaming.runner import Batch, StreamSettings, start_stream
 
 
@@ -24,81 +25,55 @@ def start_with_state(
     stateful: DataFrame,
     handle: Callable[[Batch, DataFrame], None],
     settings: StreamSettings,
+    stages: Mapping[str, Column] | None = None,
 ) -> StreamingQuery:
     """Call `handle(batch, updated)` with each micro-batch of `records` and of `stateful`.
 
     Both streams must be derived from the same source DataFrame, so that they advance together. If
     `stateful` is an aggregate, `updated` holds the rows that the batch touched, as they stand
-    after it.
+    after it. Spark combines its input before the shuffle, so a hot key costs one row per task.
     """
     both = records.unionByName(
         stateful.select(F.struct("*").alias("_updated")), allowMissingColumns=True
     )
+    is_record = F.isnull("_updated")
 
     def take_apart(batch: Batch) -> None:
-        is_record = F.isnull("_updated")
         own = batch.records.where(is_record).drop("_updated")
         handle(replace(batch, records=own), batch.records.where(~is_record).select("_updated.*"))
 
-    return start_stream(both, take_apart, settings)
+    of_records = {stage: is_record & condition for stage, condition in (stages or {}).items()}
+    return start_stream(both, take_apart, settings, of_records)
 
 
 def start_with_memory(
     records: DataFrame,
-    keys: DataFrame,
+    keys_of: Callable[[DataFrame], DataFrame],
     value_type: str,
     handle: Callable[[Batch, DataFrame], DataFrame],
     settings: StreamSettings,
+    stages: Mapping[str, Column] | None = None,
 ) -> StreamingQuery:
     """Call `handle(batch, opening)` for every micro-batch, and remember the values it returns.
 
-    `keys` is a stream derived from `records` with the key columns that they need looked up.
-    `opening` has those columns and the `value` remembered before the batch, for these keys and
-    perhaps for others. `handle` returns the same columns, one row per key to change, with a null
-    `value` to forget it. Nothing expires.
+    `keys_of` gives the key columns that some records need looked up. `opening` has those columns
+    and the `value` remembered before the batch, for these keys and perhaps for others. `handle`
+    returns the same columns, one row per key to change. A null `value` removes the key, and a
+    lookup stores nothing. Nothing expires.
 
-    Returned values are written beside the checkpoint and enter the state store as input of the
-    next micro-batch, which Spark plans only after this one has finished. A batch that is run again
-    has the same input as before, and so the same `opening`.
+    A batch that is run again reads the table as it was before its own load, and so has the same
+    `opening`.
     """
-    key = keys.columns
-    requests = keys.withColumns(
-        {"value": F.lit(None).cast(value_type), "batch": F.lit(None).cast("bigint")}
-    )
-    handed_on = _Handover(settings.state / "remembered", requests.schema.toNullable())
-    memory = (
-        requests.unionByName(handed_on.stream())
-        .groupBy(*key)
-        .agg(F.max_by("value", "batch").alias("value"))
-    )
-
-    def handle_and_remember(batch: Batch, remembered: DataFrame) -> None:
-        if not batch.records.isEmpty():
-            closing = handle(batch, remembered.where(F.col("value").isNotNull()))
-            batch.append(handed_on, closing.withColumn("batch", F.lit(batch.number)))
+    memory = memory_of(settings.state, dict(keys_of(records).dtypes), value_type)
 
-    return start_with_state(records, memory, handle_and_remember, settings)
-
-
-@dataclass(frozen=True)
-class _Handover:
-    """Files that take rows from one micro-batch to the next.
-
-    A batch that is run again writes the same rows again, which leaves the latest values as they
-    are. Spark moves files from `new` to `taken` once they are in the state store, so the folder
-    that it has to list stays short however long the stream runs.
-    """
+    def handle_and_remember(batch: Batch) -> None:
+        opening = memory.read(keys_of(batch.records), before=batch.load)
+        batch.start(memory.upsert, handle(batch, opening), batch.load, F.isnull("value"))
 
-    folder: Folder
-    schema: StructType
+    return start_stream(records, handle_and_remember, settings, stages)
 
-    def append(self, rows: DataFrame, load: str) -> None:
-        writer = rows.select(self.schema.names).to(self.schema).write
-        writer.mode("append").parquet((self.folder / "new").path)
 
-    def stream(self) -> DataFrame:
-        return (
-            self.folder.spark.readStream.schema(self.schema)
-            .options(cleanSource="archive", sourceArchiveDir=(self.folder / "taken").path)
-            .parquet((self.folder / "new").create().path)
-        )
+def memory_of(state: Folder, key_types: Mapping[str, str], value_type: str) -> KeyedTable:
+    """What the stream with the state folder `state` remembers."""
+    key_schema = ", ".join(f"{name} {kind}" for name, kind in key_types.items())
+    return KeyedTable(state / "remembered", f"{key_schema}, value {value_type}", list(key_types))

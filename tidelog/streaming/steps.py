@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelog.operators.fold import Fold, closing_values, fold_steps
+from tidelog.operators.column_fold import ColumnFold
+from tidelog.operators.fold import Fold, fold_steps
 from tidelog.operators.stepping import KeyedStep, step_by_key
 from tidelog.streaming.runner import Batch, StreamSettings
 from tidelog.streaming.state import start_with_memory
@@ -31,14 +32,15 @@ def start_stepping(
         handle(batch, stepped.emitted)
         return stepped.closing
 
-    keys = events_of(records).select(*key)
-    return start_with_memory(records, keys, step.state_type, step_batch, settings)
+    return start_with_memory(
+        records, lambda rows: events_of(rows).select(*key), step.state_type, step_batch, settings
+    )
 
 
 def start_fold(
     records: DataFrame,
     key: Sequence[str],
-    fold: Fold,
+    fold: Fold | ColumnFold,
     handle: Callable[[Batch, DataFrame], None],
     settings: StreamSettings,
 ) -> StreamingQuery:
@@ -48,8 +50,10 @@ def start_fold(
     """
 
     def fold_batch(batch: Batch, opening: DataFrame) -> DataFrame:
-        steps = batch.cache(fold_steps(batch.records, key, fold, opening=opening))
-        handle(batch, steps)
-        return closing_values(steps, key)
+        stepped = fold_steps(batch.records, key, fold, opening=opening).kept_by(batch.cache)
+        handle(batch, stepped.emitted)
+        return stepped.closing
 
-    return start_with_memory(records, records.select(*key), fold.value_type, fold_batch, settings)
+    return start_with_memory(
+        records, lambda rows: rows.select(*key), fold.value_type, fold_batch, settings
+    )
