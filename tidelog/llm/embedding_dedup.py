@@ -19,7 +19,6 @@ from tidelog.llm.columns import named
 from tidelog.llm.groups import name_groups
 from tidelog.llm.hnsw import BLOCK, Graph, pair_products
 from tidelog.operators.broadcast import broadcast_if_small
-from tidelog.operators.components import connected_components
 from tidelog.scratch import materialize
 
 # The graph is searched in single precision, so it looks this much below the threshold.
@@ -93,7 +92,7 @@ def embedding_groups(
         F.coalesce("node", "row").alias("node"),
         F.coalesce("links", F.lit(0)).alias("n_links"),
     )
-    groups = name_groups(members, connected_components(met, "node", "root"))
+    groups = name_groups(members, met.select("node", "root"))
     return groups.select(F.col("id").alias(key), "n_links", "component_id", "kept")
 
 
@@ -224,7 +223,8 @@ class _Meeting:
 
     def _find(self, block: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The verified links of some queries, and the nodes in their beams."""
-        units, least, size = self.queries.units[block], self.threshold - _ROUNDING, len(self.index.nodes)
+        units, size = self.queries.units[block], len(self.index.nodes)
+        least = self.threshold - _ROUNDING
         if beam < size:
             found, cosines = self.graph.nearest(units, beam)
             seeds, close = np.zeros((len(block), size), bool), cosines >= least

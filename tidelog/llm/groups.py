@@ -4,13 +4,21 @@ An aggregate is materialized before it is joined back to its rows, because Spark
 join only if both sides come straight from a shuffle.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.columns import named
 from tidelog.operators.broadcast import broadcast_if_small
+from tidelog.operators.components import connected_components
+from tidelog.operators.segments import rows_at_most
 from tidelog.scratch import materialize
 
+LINKS_PER_TASK = 1_000_000
+
 
 def with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add `group`: the component of each row's `node`, or the node itself if it has no link."""
@@ -18,12 +26,16 @@ def with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
     return known.withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
-def name_groups(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Add `component_id`, the least `id` in the group of each row's `node`, and `kept`.
+def name_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `component_id`, the least `id` that each row's `node` reaches by `links`, and `kept`.
 
-    `kept` marks one row with that id. The unique `row` breaks ties, and null ids come last.
+    `links` are stored pairs of nodes. `kept` marks one row with that id: the unique `row` breaks
+    ties, and null ids come last.
     """
-    grouped = materialize(with_group(members, components))
+    count = links.count()
+    stars = links.coalesce(1 + count // LINKS_PER_TASK).mapInArrow(_stars, "node long, root long")
+    with rows_at_most(links.sparkSession, 2 * count):
+        grouped = materialize(with_group(members, connected_components(stars, "node", "root")))
     first = F.min(F.struct(F.isnull("id"), "id", "row")).alias("first")
     firsts = materialize(grouped.groupBy("group").agg(first))
     return grouped.join(firsts, "group").select(
@@ -60,3 +72,18 @@ def keep_only(docs: DataFrame, verdicts: DataFrame, key: str, text: str) -> Data
         once = rows.join(repeated, same, "left_semi").dropDuplicates(["own_key", "own_hash"])
         kept = kept.unionByName(once)
     return kept.select("doc.*")
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie each node to the least that one task's links reach, which spares many shuffles."""
+    parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if not parts:
+        return
+    nodes, ends = np.unique(np.hstack(parts).ravel(), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    yield pa.record_batch([nodes, nodes[root]], ["node", "root"])

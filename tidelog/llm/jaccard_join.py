@@ -31,14 +31,11 @@ from tidelog.llm.tasks import map_rows
 from tidelog.llm.words import shingle_set, split_words, word_hashes
 from tidelog.llm.workspace import Store, scratch_tables
 from tidelog.operators.broadcast import broadcast_if_small
-from tidelog.operators.components import connected_components
 from tidelog.scratch import materialize
 
 # The slice of the hash range that is counted first holds this many times as many of a set's
 # shingles as the set may have to itself. Any slice gives the same result.
 _SLICE_MARGIN = Fraction(8, 5)
-# Pivots are tried while an entry of an inverted list has more partners than this on average.
-_FEW_PARTNERS = 4
 # A prefix longer than this is always scanned. That bounds the table of costs.
 _LONGEST_LIGHT_PREFIX = 64
 
@@ -83,12 +80,12 @@ def near_duplicate_groups(
     """
     with scratch_tables(docs.sparkSession) as store:
         join = _Join(docs, key, text, similarity, store)
-        links, entries = join.tie_to_pivots()
-        links = links.union(join.verified(join.candidates(entries, boundary)))
-        groups = name_groups(join.members, connected_components(links, "node", "other"))
-    return groups.select(
-        F.col("id").alias(key), F.col("size").alias("n_shingles"), "component_id", "kept", "row_hash"
-    )
+        to_pivots = join.verified(join.pivots())
+        grouped = with_group(join.entries, to_pivots.withColumnRenamed("other", "component"))
+        links = to_pivots.union(join.verified(join.candidates(store(grouped), boundary)))
+        groups = name_groups(join.members, links.select("node", "other"))
+    own = F.col("id").alias(key), F.col("size").alias("n_shingles")
+    return groups.select(*own, "component_id", "kept", "row_hash")
 
 
 def drop_near_duplicates(
@@ -117,8 +114,8 @@ def similar_pairs(
     """
     with scratch_tables(docs.sparkSession) as store:
         join = _Join(docs, key, text, similarity, store)
-        entries = join.in_mixed_lists(join.entries.withColumn("group", F.col("node")))
-        links = join.verified(join.candidates(entries, boundary))
+        apart = join.entries.withColumn("group", F.col("node"))
+        links = join.verified(join.candidates(apart, boundary))
         return (
             materialize(links.toDF("set_id", "other_set_id", "jaccard")),
             materialize(join.members.select("id", "node").toDF(key, "set_id")),
@@ -144,71 +141,27 @@ class _Join:
         self.sets = store(self._whole_sets(texts, self._able_to_link(sliced)))
         self.entries = store(self._prefix_entries())
 
-    def tie_to_pivots(self) -> tuple[DataFrame, DataFrame]:
-        """Links from sets to pivots, and the entries that can still join two different groups."""
-        links = self.entries.select("node", F.col("node").alias("other"), F.lit(1.0)).limit(0)
-        entries = self.in_mixed_lists(self.entries.withColumn("group", F.col("node")))
-        allowance, before = _FEW_PARTNERS * self.entries.count(), math.inf
-        while allowance < (work := entries.select(F.sum("partners")).first()[0] or 0) < before / 2:
-            typical = F.max("pivot")["node"]
-            nearest = F.min_by("pivot.node", "position")
-            tries = (
-                entries.where(F.col("outsider") & self._within_reach("", "pivot."))
-                .groupBy("node")
-                .agg(F.explode(F.array_distinct(F.array(typical, nearest))).alias("other"))
-            )
-            links, before = links.union(self.verified(tries)), work
-            components = connected_components(links, "node", "other")
-            regrouped = with_group(entries.select(self.entries.columns), components)
-            entries = self.in_mixed_lists(self.store(regrouped))
-        return links, entries
-
-    def in_mixed_lists(self, entries: DataFrame) -> DataFrame:
-        """The entries of inverted lists that hold more than one `group`.
-
-        An `outsider` is not of its list's largest group, so of two entries of different groups at
-        least one is an outsider. `partners` bounds how many entries of other groups an entry meets.
-        The `pivot` is the most typical member of the largest group.
-
-        The smaller set of a linked pair could also link with a set of its own size, and the larger
-        with the smallest such set in the list. An entry that can do neither is left out.
-        """
-        size, reach = F.col("size"), F.col("reach")
+    def pivots(self) -> DataFrame:
+        """For each node the most typical `other` that leads one of its lists, and is more so."""
         pivot = F.max(F.struct("typicality", "node", "size", "reach")).alias("pivot")
-        smallest = F.min(F.when(self.similarity.suffices(reach, size, size), size))
-        lists = self.store(
-            entries.groupBy("shingle", "group")
-            .agg(F.count("*").alias("members"), pivot, smallest.alias("smallest"))
-            .groupBy("shingle")
-            .agg(
-                F.sum("members").alias("length"),
-                F.min("smallest").alias("smallest"),
-                F.max(F.struct("members", "pivot", "group")).alias("largest"),
-            )
-            .where("length > largest.members AND smallest IS NOT NULL")
-        )
-        can_link = self.similarity.suffices(reach, size, F.least(size, "smallest"))
-        outsider = F.col("group") != F.col("largest.group")
-        own_group = F.when(outsider, 1).otherwise(F.col("largest.members"))
-        return self.store(
-            entries.join(lists, "shingle")
-            .where(can_link)
-            .select(
-                *entries.columns,
-                outsider.alias("outsider"),
-                (F.col("length") - own_group).alias("partners"),
-                "largest.pivot",
-            )
+        eligible = self.entries.where(self._can_be_smaller())
+        leaders = self.store(eligible.groupBy("shingle").agg(pivot))
+        is_ahead = F.struct("pivot.typicality", "pivot.node") > F.struct("typicality", "node")
+        return (
+            self.entries.join(leaders, "shingle")
+            .where(is_ahead & self._within_reach("", "pivot."))
+            .groupBy("node")
+            .agg(F.max("pivot")["node"].alias("other"))
         )
 
     def candidates(self, entries: DataFrame, boundary: int | None) -> DataFrame:
-        """Pairs of nodes from different groups whose prefixes share enough."""
+        """Pairs of nodes whose `group` differs and whose prefixes share enough."""
         item = F.struct("position", "shingle", "reach", "outsider")
         prefixes = self.store(
-            entries.groupBy("node", "size", "group").agg(
-                F.sort_array(F.collect_list(item)).alias("prefix"),
-                F.sum("partners").alias("scan_cost"),
-            )
+            self._in_mixed_lists(entries)
+            .groupBy("node", "size", "group")
+            .agg(F.sort_array(F.collect_list(item)).alias("prefix"))
+            .where((F.size("prefix") >= 2) | self._links_by_one_shingle())
         )
         if boundary is None:
             boundary = cheapest_boundary(prefixes)
@@ -256,7 +209,7 @@ class _Join:
         )
 
     def _sliced(self, texts: DataFrame) -> DataFrame:
-        """Each row's set as its size, its digest and the `slice` of it that has the least hashes."""
+        """Each row's set as its size, its digest and the `slice` of it with the least hashes."""
         similarity = self.similarity
         share = min(_SLICE_MARGIN * (1 - similarity.ratio), 1)
         highest = math.floor(share * (2**64 - 1)) - 2**63
@@ -328,6 +281,31 @@ class _Join:
         once = found.select("node", *given).distinct()
         return map_rows(once, list(map(F.col, given)), compute, "shingles array<bigint>", given)
 
+    def _in_mixed_lists(self, entries: DataFrame) -> DataFrame:
+        """The entries that may meet one of another `group` in their inverted list.
+
+        An `outsider` is not of its list's largest group, so of two entries of different groups at
+        least one is an outsider.
+        """
+        size, reach = F.col("size"), F.col("reach")
+        smallest = F.min(F.when(self._can_be_smaller(), size))
+        lists = self.store(
+            entries.groupBy("shingle", "group")
+            .agg(F.count("*").alias("members"), smallest.alias("smallest"))
+            .groupBy("shingle")
+            .agg(
+                F.count("*").alias("groups"),
+                F.min("smallest").alias("smallest"),
+                F.max_by("group", "members").alias("largest"),
+            )
+            .where("groups > 1 AND smallest IS NOT NULL")
+        )
+        return (
+            entries.join(lists, "shingle")
+            .where(self.similarity.suffices(reach, size, F.least(size, "smallest")))
+            .withColumn("outsider", F.col("group") != F.col("largest"))
+        )
+
     def _meetings(self, probes: DataFrame, index: DataFrame) -> DataFrame:
         """A row for each key on which nodes of different groups meet and may still be linked."""
         meet = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group"))
@@ -343,6 +321,10 @@ class _Join:
         most = F.least(f"{one}reach", f"{other}reach")
         return self.similarity.suffices(most, F.col(f"{one}size"), F.col(f"{other}size"))
 
+    def _can_be_smaller(self) -> Column:
+        """The smaller set of a linked pair has the reach to link with one of its own size too."""
+        return self.similarity.suffices(F.col("reach"), F.col("size"), F.col("size"))
+
     def _links_by_one_shingle(self) -> Column:
         return self.similarity.suffices(F.lit(1), F.col("size"), F.lit(1))
 
@@ -351,21 +333,27 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
     """The prefix length up to which enumerating subsets makes the fewest rows in all.
 
     A scanning set makes a row per partner in each of its lists. An enumerating set makes a row per
-    subset, and one for each set that it meets there, which is measured on its first subset.
+    subset, and one per partner there. Partners are measured on each set's commonest shingle and
+    commonest subset, where most of them are.
     """
     length = F.col("length")
     short = prefixes.withColumn("length", F.size("prefix")).where(length <= _LONGEST_LIGHT_PREFIX)
-    sets = F.count("*").cast("double").alias("sets")
+    keys = F.array(*(F.slice(F.reverse("prefix.shingle"), 1, width) for width in (1, 2)))
     meetings = (
-        short.groupBy(F.slice("prefix.shingle", 1, 2).alias("subset"), "group")
-        .agg(sets, F.max("length").alias("length"))
-        .groupBy("subset")
-        .agg(F.max("length"), F.pow(F.sum("sets"), 2) - F.sum(F.pow("sets", 2)), F.lit(0))
-        .drop("subset")
+        short.select("group", "length", F.posexplode(keys).alias("is_subset", "key"))
+        .groupBy("is_subset", "key", "group")
+        .agg(F.count("*").alias("sets"), F.max("length").alias("length"))
+        .groupBy("is_subset", "key")
+        .agg(
+            F.max("length").alias("length"),
+            F.sum("sets").alias("sets"),
+            (F.pow(F.sum("sets"), 2) - F.sum(F.pow("sets", 2))).alias("pairs"),
+        )
     )
-    saving = F.sum(F.col("scan_cost") - F.col("rows") * length * (length - 1) / 2)
-    costs = short.select("length", F.lit(1.0).alias("rows"), "scan_cost").union(meetings)
+    scanning = length * F.col("pairs")
+    enumerating = length * (length - 1) / 2 * (F.col("sets") + F.col("pairs"))
+    saving = F.sum(F.when(F.col("is_subset") == 0, scanning).otherwise(-enumerating))
     savings = np.zeros(_LONGEST_LIGHT_PREFIX + 1)
-    for prefix_length, saved in costs.groupBy("length").agg(saving).collect():
+    for prefix_length, saved in meetings.groupBy("length").agg(saving).collect():
         savings[prefix_length] = saved
     return int(savings.cumsum().argmax())
