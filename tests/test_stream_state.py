@@ -15,6 +15,7 @@ from tidelog.plans.orders.current import (
     start_open_order_counts,
     start_open_order_moves,
 )
+from tidelog.plans.orders.held import held_orders, held_orders_stream
 from tidelog.plans.orders.resends import start_dropping_resends
 from tidelog.plans.orders.streams import display_orders_stream, remembered_customers
 from tidelog.sources.folder_log import FolderLog
@@ -77,6 +78,13 @@ def test_open_order_stream_remembers_exactly_the_open_orders(spark, awkward_dir,
     assert_same_rows(remembered, sql_rows(awkward_dir, still_open))
 
 
+def test_only_orders_that_still_wait_stay_on_their_shelves(spark, awkward_dir, folder):
+    published = set(rows_of(held_orders_stream(spark, awkward_dir, folder.path)["shard", "seq"]))
+    shelved = held_orders(folder / "state").read().selectExpr("inline(value)")
+    raised = set(sql_rows(awkward_dir, "SELECT shard, seq FROM raised_orders"))
+    assert_same_rows(shelved.select("shard", "seq"), list(raised - published))
+
+
 def test_late_logins_correct_their_own_hour(spark, folder, settings):
     inbox = FolderLog(folder / "inbox")
     table = KeyedTable(folder / "hours", HOURLY_SCHEMA, ["hour_start"])

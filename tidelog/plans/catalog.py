@@ -65,6 +65,7 @@ from tidelog.plans.orders.display import (
     order_flow_metrics,
     orders_rekeyed_by_customer,
 )
+from tidelog.plans.orders.held import held_orders_stream
 from tidelog.plans.orders.lifecycle import order_lifecycle_fold, order_lifecycle_stream
 from tidelog.plans.orders.raise_model import order_raise_model
 from tidelog.plans.orders.recovery import (
@@ -145,6 +146,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         display_orders,
         order_flow_metrics,
         orders_rekeyed_by_customer,
+        held_orders_stream,
         order_lifecycle_fold,
         order_lifecycle_stream,
         order_raise_model,

@@ -1,5 +1,6 @@
 """The order job as a stream, which keeps the live customers as its state."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,28 +72,46 @@ def start_display_orders(
 
     The output is keyed by the column `key`. `metrics` gets each micro-batch's counts by stage.
     """
-    customers = needed_customer_records(decode(customer_stream, CUSTOMERS, on_malformed))
-    orders = needed_order_records(decode(order_stream, ORDERS, on_malformed))
-    needed = customers.withColumn("is_customer", F.lit(True)).unionByName(
-        orders, allowMissingColumns=True
-    )
 
-    def publish(batch: Batch, opening: DataFrame) -> DataFrame:
+    def publish(batch: Batch, known: DataFrame) -> None:
         batch.append(logs.quarantine, rejects(batch.records))
         changes = customer_changes(batch.records.where("is_customer"))
-        last_changes = latest_by_key(changes, ["customer_id"])
         if in_processing_order:
+            last_changes = latest_by_key(changes, ["customer_id"])
             timed = last_changes.withColumn("effect_ts", F.lit(None).cast("timestamp"))
-            known = opening.join(last_changes, "customer_id", "left_anti")
+            known = known.join(last_changes, "customer_id", "left_anti")
         else:
-            timed, known = batch.cache(with_effect_time(changes)), opening
-        matched = match_customers(
-            raised_orders(batch.records), timed, known.select("customer_id", "value.customer_name")
-        )
+            timed = batch.cache(with_effect_time(changes))
+        matched = match_customers(raised_orders(batch.records), timed, known)
         shown = encode(matched, DISPLAY_ORDERS, key)
         batch.publish(logs.output, shown, "orders_published", metrics)
+
+    return start_with_customers(customer_stream, order_stream, publish, settings, on_malformed)
+
+
+def start_with_customers(
+    customer_stream: DataFrame,
+    order_stream: DataFrame,
+    handle: Callable[[Batch, DataFrame], None],
+    settings: StreamSettings,
+    on_malformed: str = OnMalformed.SKIP,
+) -> StreamingQuery:
+    """Keep the live customers, and call `handle(batch, known)` for every micro-batch.
+
+    The batch has the decoded changes, submissions and rejects, with `is_customer` set on those of
+    the customer log. `known` has the customers that its orders name, as they were before it.
+    """
+    customers = needed_customer_records(decode(customer_stream, CUSTOMERS, on_malformed))
+    orders = needed_order_records(decode(order_stream, ORDERS, on_malformed))
+    needed = customers.withColumn("is_customer", F.lit(True)).unionByName(
+        orders, allowMissingColumns=True
+    )
+
+    def apply_batch(batch: Batch, opening: DataFrame) -> DataFrame:
+        handle(batch, opening.select("customer_id", "value.customer_name"))
+        changes = customer_changes(batch.records.where("is_customer"))
         name_unless_deleted = F.when(F.col("live"), F.struct("customer_name")).alias("value")
-        return last_changes.select("customer_id", name_unless_deleted)
+        return latest_by_key(changes, ["customer_id"]).select("customer_id", name_unless_deleted)
 
     def wanted(records: DataFrame) -> DataFrame:
         return raised_orders(records).select("customer_id")
@@ -104,7 +123,7 @@ def start_display_orders(
         "orders_corrupt": ~is_customer & is_corrupt,
         "orders_raised": is_raised(),
     }
-    return start_with_memory(needed, wanted, _CUSTOMER_TYPE, publish, settings, stages)
+    return start_with_memory(needed, wanted, _CUSTOMER_TYPE, apply_batch, settings, stages)
 
 
 def remembered_customers(state: Folder) -> KeyedTable:

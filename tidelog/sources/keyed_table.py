@@ -54,8 +54,8 @@ class KeyedTable:
     def read(self, keys: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was `before` a load. Later loads do not alter that.
 
-        With `keys`, the rows of other keys are left out at the scan, and never shuffled. One whose
-        key shares a hash with a wanted one may remain. `keys` are read twice.
+        `keys` has some or all of the key columns, and is read twice. Rows that match none of them
+        are left out at the scan and never shuffled, though one that shares a hash may remain.
         """
         spark, parts = self.folder.spark, self._current_parts(before)
         if not parts:
@@ -77,14 +77,15 @@ class KeyedTable:
         self._write(self.read().withColumn("_deleted", F.lit(False)), _COMPACTED)
 
     def _narrowed(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        keys = keys.select(self.key).to(stored.select(self.key).schema)
-        count, leading = keys.count(), F.col(self.key[0])
+        given = [column for column in self.key if column in keys.columns]
+        keys = keys.select(given).to(stored.select(given).schema)
+        count, leading = keys.count(), F.col(given[0])
         if count <= _MAX_KEYS_IN_FILTER and keys.dtypes[0][1] in ("string", "int", "bigint"):
             wanted = [value for (value,) in keys.select(leading).dropna().collect()]
             stored = stored.where(leading.isin(wanted) | leading.isNull())
-        hashes = keys.select(F.xxhash64(*self.key).alias("_wanted"))
+        hashes = keys.select(F.xxhash64(*given).alias("_wanted"))
         hashes = F.broadcast(hashes) if count <= _MAX_BROADCAST_KEYS else hashes.distinct()
-        return stored.join(hashes, F.xxhash64(*self.key) == F.col("_wanted"), "left_semi")
+        return stored.join(hashes, F.xxhash64(*given) == F.col("_wanted"), "left_semi")
 
     def _write(self, rows: DataFrame, label: str) -> None:
         names = self.folder.names()
