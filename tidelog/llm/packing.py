@@ -27,6 +27,8 @@ from tidelog.scratch import materialize
 _ID_BYTES = 4
 _LATIN_LETTERS = "".join(filter(re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]").match, map(chr, range(256))))
 _LETTERS_THEN_REST = re.compile(f"([{_LATIN_LETTERS}]+)([!-@].*|)")
+# The pieces of one size are dealt into this many lanes, which are numbered side by side.
+_LANES = 128
 _SLOT_COLUMNS = ("slot_size", "first_rank", "windows", "first_sequence", "slot")
 
 
@@ -80,17 +82,24 @@ def pack(
     )
     hashable = [name for name, kind in pieces.dtypes if "map<" not in kind]
     ticket = F.xxhash64(*(F.col("piece")[name] for name in hashable))
-    sizes = materialize(stored.select("row", "size", "piece.length", ticket.alias("ticket")))
+    sizes = materialize(
+        stored.select("row", "size", "piece.length", ticket.alias("ticket"))
+    ).withColumn("lane", F.col("size") * _LANES + F.pmod("ticket", F.lit(_LANES)))
 
+    counted = sizes.groupBy("lane").count().toArrow().sort_by("lane")
+    lanes, counts = counted["lane"].to_numpy(), counted["count"].to_numpy()
     histogram = np.zeros(capacity + 1, np.int64)
-    for size, count in sizes.groupBy("size").count().collect():
-        histogram[size] = count
+    np.add.at(histogram, lanes // _LANES, counts)
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces do not have a length from 1 to {window}")
     slots = _slots(pieces.sparkSession, plan_windows(histogram, depth))
+    smaller = (histogram.cumsum() - histogram)[lanes // _LANES]
+    ahead = pa.table({"lane": lanes, "ahead": counts.cumsum() - counts - smaller})
 
-    ranked = running(sizes, ["size"], ["ticket", "row"], rank=total(F.lit(1)))
-    nth = F.col("rank") - F.col("first_rank")
+    ranked = running(sizes, ["lane"], ["ticket", "row"], rank=total(F.lit(1))).join(
+        F.broadcast(pieces.sparkSession.createDataFrame(ahead)), "lane"
+    )
+    nth = F.col("ahead") + F.col("rank") - F.col("first_rank")
     fits = (F.col("size") == F.col("slot_size")) & (nth >= 0) & (nth < F.col("windows"))
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("slot"))
     places = (
