@@ -8,6 +8,7 @@ a binary column.
 import math
 import re
 import struct
+import weakref
 from collections import Counter
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -172,12 +173,14 @@ def _load_tokenizer(definition: bytes) -> Callable[[bytes], bytes]:
             return whole(word)
         letters = parts[1].lower().encode()
         if letters != word:
-            return words[letters] + words[parts[2].encode()]
+            return known[letters] + known[parts[2].encode()]
         return packed([token.id for token in model.tokenize(parts[1].translate(spelling))])
 
     def by_word(text: bytes) -> bytes:
         return b"".join(map(words.__getitem__, text.split()))
 
     words = Memo(new_word)
+    # Without a cycle, the words are freed as soon as the worker turns to another job.
+    known = weakref.proxy(words)
     probe = f" One's  of,\tthe2 34\n\nWORDS!? .\r{_LATIN_LETTERS}\x0be-mail\x0cend. ".encode()
     return by_word if by_word(probe) == whole(probe) else whole

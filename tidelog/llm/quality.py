@@ -10,11 +10,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm.additive_model import AdditiveModel, fit_additive_model
 from tidelog.llm.columns import named, utf8
+from tidelog.llm.tasks import use_small_batches
 from tidelog.llm.words import shingle_set, split_words, word_hashes
 
 # The bytes whose shares of a text are features.
@@ -119,6 +120,7 @@ def text_features(text: bytes) -> list[float]:
 
 def _over_features(finish: Callable[[np.ndarray], pa.Array]) -> Callable[[pa.Array], pa.Array]:
     """A function of a batch of texts that hands their feature matrix to `finish`."""
+    use_small_batches(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
         rows = [text_features(text.as_py()) for text in texts]

@@ -15,6 +15,19 @@ Built = TypeVar("Built")
 # Arrow batches are worked off in slices, since their rows take far more room as Python objects.
 SLICE_ROWS = 256
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has made its own choice.
+
+    A batch exists several times over, in the worker and outside the JVM's heap. At Spark's default
+    size that is hundreds of megabytes per task. The setting stays, as it is read when a plan runs.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def map_rows(
     rows: DataFrame,
@@ -27,6 +40,7 @@ def map_rows(
 
     The columns of `rows` come along, less those in `drop` and those that an output replaces.
     """
+    use_small_batches(rows.sparkSession)
     added = StructType.fromDDL(outputs)
     carried = rows.drop(*drop, *added.names).schema
     names, width = carried.names + added.names, len(carried)
@@ -61,6 +75,7 @@ def per_worker(
         slot = shared.value
         if "built" not in slot:
             slot["built"] = build(slot["data"])
+            pa.system_memory_pool().release_unused()
         return slot["built"]
 
     return built
@@ -73,7 +88,7 @@ class Memo(dict):
     """
 
     def __init__(
-        self, compute: Callable[[Any], Any], entries: int = 600_000, longest_key: int = 64
+        self, compute: Callable[[Any], Any], entries: int = 340_000, longest_key: int = 64
     ) -> None:
         super().__init__()
         self._compute, self._entries, self._longest_key = compute, entries, longest_key
