@@ -13,7 +13,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets the row groups of a small file go to separate tasks.
-    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
