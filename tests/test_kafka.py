@@ -99,3 +99,7 @@ def test_each_key_is_sent_to_one_shard_in_log_order(spark, data_dir):
         "topic", "out_shard AS shard", "out_seq AS seq", "ts", "record_key", "payload"
     )
     assert_same_rows(last_published_counts(as_consumed), login_totals(spark, data_dir))
+
+
+def test_sending_nothing_counts_nothing(spark, empty_dir):
+    assert broker_publish(spark, empty_dir).isEmpty()

@@ -14,22 +14,23 @@ class FlowMeter:
     """Collects per-stage record counts from one batch run, without any extra pass over the data."""
 
     def __init__(self) -> None:
-        self._observations: list[Observation] = []
+        self._taps: list[tuple[Observation, list[str]]] = []
 
     def tap(self, rows: DataFrame, **stages: Column) -> DataFrame:
         """Return `rows` unchanged, counting for each stage the rows that meet its condition."""
         observation = Observation()
-        self._observations.append(observation)
+        self._taps.append((observation, list(stages)))
         counts = (F.count_if(condition).alias(stage) for stage, condition in stages.items())
         return rows.observe(observation, *counts)
 
     def counts(self) -> dict[str, int]:
         """The counts by stage. Call it once every tapped DataFrame has been computed."""
-        return {
-            stage: records
-            for observation in self._observations
-            for stage, records in observation.get.items()
-        }
+        counts = {}
+        for observation, stages in self._taps:
+            # Spark drops what lies below a shuffle without rows, and then reports no values for it.
+            is_dropped = observation._jo.getRow().length() == 0
+            counts |= dict.fromkeys(stages, 0) if is_dropped else observation.get
+        return counts
 
 
 def stage_counts(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:

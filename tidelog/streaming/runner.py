@@ -87,7 +87,7 @@ class Batch:
         meter = FlowMeter()
 
         def record() -> None:
-            counts = {**self.counts, stage: 0, **meter.counts()}
+            counts = {**self.counts, **meter.counts()}
             logger.info("batch %s: %s", self.load, counts)
             stages = stage_counts(rows.sparkSession, counts)
             metrics.append(stages.withColumn("batch", F.lit(self.number)), self.load)
