@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tests.llm.corpus import plan_of
 from tests.records import at, frame
 from tidelog.llm.revisits import RECORD_SCHEMA, canonical_url, resolve_revisits
+from tidelog.session import session_settings
 
 PROFILES = "http://netpreserve.org/warc/1.1/revisit/"
 URL = "http://a.example/"
@@ -81,6 +83,14 @@ def test_only_permitted_headers_are_merged(spark):
     assert (row.http_status, row.original_id, row.payload) == (200, "r", b"body of r")
 
 
+def test_payloads_are_shuffled_once(spark):
+    records = frame(spark, [record("r", "response", 1), record("v", "revisit", 2)], RECORD_SCHEMA)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(resolve_revisits(records))
+    # One for the payloads, and one that brings the revisits to them.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_odd_and_repeated_rows(spark):
     records = [
         record("tied, lesser", "response", 1),

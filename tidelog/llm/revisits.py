@@ -85,28 +85,31 @@ def resolve_revisits(records: DataFrame, *, revisits_per_task: int = 1024) -> Da
         original=latest(F.when(F.col("is_response") & F.isnotnull("canonical_url"), response)),
         number=total(F.lit(1)),
     )
-    block = F.floor(F.col("number") / revisits_per_task)
-    source = F.struct("original.version", "original.warc_date", block.alias("block"))
+    source = {
+        "original_version": F.col("original.version"),
+        "original_date": F.col("original.warc_date"),
+        "block": F.floor(F.col("number") / revisits_per_task),
+    }
     revisits = materialize(
-        timeline.where(~F.col("is_response")).withColumns({"outcome": _outcome(), "source": source})
+        timeline.where(~F.col("is_response")).withColumns({"outcome": _outcome(), **source})
     )
 
     resolved = F.col("outcome") == "resolved"
-    needed = broadcast_if_small(revisits.where(resolved).select("source.*").distinct())
+    needed = broadcast_if_small(revisits.where(resolved).select(*source).distinct())
     payloads = (
         described.where("is_response")
-        .join(needed, ["version", "warc_date"])
-        .groupBy(F.struct(*needed.columns).alias("source"))
+        .join(needed, F.expr("version = original_version AND warc_date = original_date"))
+        .groupBy(*source)
         .agg(F.max("payload").alias("payload"))
     )
     about = [
         *("record_id", "target_uri", "canonical_url", "warc_date", "outcome"),
         F.col("original.record_id").alias("original_id"),
-        F.col("original.warc_date").alias("original_date"),
+        "original_date",
     ]
     whole = (
         revisits.where(resolved)
-        .join(payloads, "source")
+        .join(payloads, list(source))
         .select(
             *about,
             F.lit(200).alias("http_status"),
