@@ -36,6 +36,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
+# A stream that ends after one pass has no use for stores that stay open on the executors.
+_CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def sha256(content: Column) -> Column:
@@ -189,7 +191,7 @@ def exact_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     Rows that are not simply a stored Parquet table are first written as one.
     """
     spark = docs.sparkSession
-    with scratch_tables(spark) as store:
+    with scratch_tables(spark) as store, session_settings(spark, _CLOSE_STORES):
         source = _stored_at(docs, [key, text])
         source = source or _stored_at(store(docs.select(named(key), named(text))), [key, text])
         stream = ExactDeduplicator(source, work_folder(spark, None), key=key, text=text)
