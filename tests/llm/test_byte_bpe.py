@@ -2,6 +2,7 @@
 
 import base64
 import functools
+import itertools
 from pathlib import Path
 
 import numpy as np
@@ -16,16 +17,19 @@ from tests.records import frame
 from tidelog.llm import byte_bpe
 from tidelog.llm.byte_bpe import SPLIT_PATTERN, Codec
 from tidelog.llm.queries import BYTE_RANKS, token_round_trip, vocabulary_file
+from tidelog.llm.splitting import Splitter, unassigned_characters
 from tidelog.llm.tasks import Memo
 
 RANKS = vocabulary_file(BYTE_RANKS)
 FRAGMENTS = ["a", "aa", "b", " ", "  ", "\n", "'", "s", "ll", "the", "é", "日", "0", "-", "=" * 40]
-TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "ab" * 200]), max_size=12).map("".join)
+# Two letters and a digit that were added in Unicode 17.
+RECENT = "\u088f\U000323b0\U00011de0"
+TEXTS = st.lists(st.sampled_from([*FRAGMENTS, *RECENT, "ab" * 200]), max_size=12).map("".join)
 
 
 @functools.cache
 def codec() -> Codec:
-    return Codec(Path(RANKS).read_bytes())
+    return Codec(Path(RANKS).read_bytes(), Splitter(SPLIT_PATTERN, unassigned_characters()))
 
 
 @functools.cache
@@ -40,7 +44,7 @@ def expected_ids(text: str | None) -> bytes:
 
 
 @settings(deadline=None, max_examples=400)
-@given(TEXTS | st.text(st.characters(exclude_categories=["Cn", "Cs"])))
+@given(TEXTS | st.text(st.characters(exclude_categories=["Cs"])))
 def test_any_text_gets_the_ids_of_the_library_and_decodes_to_itself(text):
     ids = codec().encode(text.encode())
     assert ids == expected_ids(text)
@@ -58,6 +62,12 @@ def test_any_edit_gives_the_ids_and_table_of_the_new_text(head, old, new, tail):
     assert edited[0] == expected_ids(after)
 
 
+def test_characters_of_any_unicode_version_are_split_as_by_the_library():
+    for first in itertools.chain(range(0, 0xD800, 0x800), range(0xE000, 0x40000, 0x800)):
+        text = "".join(f"{chr(point)}'s" for point in range(first, first + 0x800))
+        assert codec().encode(text.encode()) == expected_ids(text), hex(first)
+
+
 def test_edit_inside_a_long_piece_computes_few_entries(monkeypatch):
     text, computed, extend = b"wordswithoutspaces" * 1000, [], codec().extend
     _, table = codec().edit(b"", b"", 0, 0, text)
@@ -74,7 +84,7 @@ def test_edit_inside_a_long_piece_computes_few_entries(monkeypatch):
 
 
 def test_odd_and_repeated_rows_round_trip_without_a_shuffle(spark):
-    rows = [*enumerate(ODD_TEXTS), (3, "a"), (None, "no id")]
+    rows = [*enumerate(ODD_TEXTS), (3, "a"), (None, "no id"), (9, f"{RECENT}'s")]
     encoded = byte_bpe.encode(documents(spark, rows, "ids decoded c0"), RANKS)
 
     assert "Exchange" not in plan_of(encoded)
@@ -109,7 +119,7 @@ def test_vocabulary_that_merges_cannot_make_is_refused():
     tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
     lines = b"\n".join(b"%s %d" % (base64.b64encode(t), rank) for rank, t in enumerate(tokens))
     with pytest.raises(ValueError, match="token 256 is not a merge"):
-        Codec(lines)
+        Codec(lines, Splitter(SPLIT_PATTERN, ""))
 
 
 def test_memo_stays_bounded_and_keeps_its_oldest_entries():

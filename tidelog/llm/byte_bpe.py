@@ -19,10 +19,10 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from tidelog.llm.columns import named, utf8
+from tidelog.llm.splitting import Splitter, unassigned_characters
 from tidelog.llm.tasks import Memo, map_rows, per_worker
 
 # How the 50k vocabularies cut a text into pieces, each of which is encoded on its own.
@@ -101,7 +101,7 @@ def apply_edits(edits: DataFrame, rank_file: str, *, pattern: str = SPLIT_PATTER
 class Codec:
     """A vocabulary, with what it takes to fill and read tables of last tokens."""
 
-    def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, rank_lines: bytes, split: Splitter) -> None:
         lines = (line.split() for line in rank_lines.splitlines() if line)
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         if any(bytes([byte]) not in self._ranks for byte in range(256)):
@@ -117,13 +117,12 @@ class Codec:
             if len(token) > 1:
                 self._learn_merge(rank, token)
         self._endings.make_automaton()
-        self._splitter = regex.compile(pattern)
+        self._split = split
         self._fitting = Memo(lambda pair: self._stay_apart(*pair), entries=300_000)
         self._known = Memo(lambda piece: self._read(self.extend(piece.encode(), [])))
 
     def encode(self, text: bytes) -> bytes:
-        pieces = self._splitter.findall(_valid(text), concurrent=False)
-        return b"".join(map(self._known.__getitem__, pieces))
+        return b"".join(map(self._known.__getitem__, self._split(_valid(text))))
 
     def decode(self, ids: bytes) -> bytes:
         tokens = self._spellings.take(np.frombuffer(ids, "<u4"))
@@ -172,7 +171,7 @@ class Codec:
 
     def _pieces(self, text: bytes) -> Iterator[tuple[int, bytes]]:
         at = 0
-        for piece in map(str.encode, self._splitter.findall(text.decode())):
+        for piece in map(str.encode, self._split(text.decode())):
             yield at, piece
             at += len(piece)
 
@@ -213,8 +212,10 @@ class Codec:
 
 
 def _codec(rows: DataFrame, rank_file: str, pattern: str) -> Callable[[], Codec]:
-    ranks = Path(rank_file).read_bytes()
-    return per_worker(rows.sparkSession, lambda lines: Codec(lines, pattern), ranks)
+    ranks, unassigned = Path(rank_file).read_bytes(), unassigned_characters()
+    return per_worker(
+        rows.sparkSession, lambda lines: Codec(lines, Splitter(pattern, unassigned)), ranks
+    )
 
 
 def _valid(text: bytes) -> str:

@@ -116,7 +116,10 @@ def token_round_trip(
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was kept from the model."""
+    """Each document's quality score and verdict, and whether its label was kept from the model.
+
+    A row without an id is scored like any other. It can have no label, so `held_out` is null.
+    """
     score = quality_score(trained_quality_model(spark, data_dir))
     return (
         read_table(spark, data_dir, "documents")
