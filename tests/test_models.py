@@ -1,6 +1,7 @@
 """Learned models against simple baselines and planted patterns."""
 
 from collections import defaultdict
+from unittest.mock import MagicMock
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from pytest import approx
 from tests.awkward import write_table
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.records import at, compact, frame
+from tidelog.plans.logins import habits
 from tidelog.plans.logins.anomalies import login_anomalies, unusual_hours
 from tidelog.plans.logins.counts import read_logins
 from tidelog.plans.logins.habits import login_habit_clusters
@@ -112,6 +114,16 @@ def test_four_habits_within_one_block_are_told_apart(spark, tmp_path):
     assert sorted(row.profile.index(1.0) for row in saved) == [0, 1, 2, 3]
 
 
+def test_clustering_goes_on_for_as_long_as_users_move(monkeypatch):
+    shares_moved = [1.0] * 250 + [0.0]
+    passes = ((habits.Clustering(n, {0: []}), moved) for n, moved in enumerate(shares_moved))
+    monkeypatch.setattr(habits, "_regroup", lambda *_: next(passes))
+    for step in ("_busiest_block", "_nearest", "_with_empty_clusters_seeded"):
+        monkeypatch.setattr(habits, step, MagicMock())
+
+    assert habits.cluster_profiles(MagicMock()).cluster_no == 249
+
+
 @pytest.mark.parametrize(
     ("hour", "logins", "finding"),
     [
