@@ -14,12 +14,14 @@ from tidelog.config import AppConfig
 from tidelog.operators.meter import BATCH_METRICS_SCHEMA
 from tidelog.plans.application import Application
 from tidelog.plans.catalog import JOBS
+from tidelog.plans.deployments import display_orders_live
 from tidelog.plans.expected import expected_sql
 from tidelog.plans.job_logs import JobLogs
 from tidelog.plans.logins.counts import publish_login_counts
 from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.inputs import read_log
 from tidelog.streaming.backlog import Intake, backlog_steps
+from tidelog.streaming.runner import StreamSettings, finish, start_stream
 from tidelog.topics import (
     CUSTOMERS,
     DISPLAY_ORDERS,
@@ -77,6 +79,43 @@ def test_topics_at_their_own_rates_are_looked_up_in_processing_order(spark, fold
     )
 
 
+def test_live_orders_are_the_same_in_tiny_batches(spark, awkward_dir):
+    published = display_orders_live(spark, awkward_dir, batch_bytes=1)
+    assert_matches_sql(published, awkward_dir, expected_sql()["display_orders_live"])
+
+
+@pytest.mark.parametrize(("in_processing_order", "name"), [(True, "Apex"), (False, "Alder")])
+def test_batch_bytes_do_not_decide_which_customer_an_order_sees(
+    spark, folder, config, in_processing_order, name
+):
+    customers, orders = Sender(folder, CUSTOMERS), Sender(folder, ORDERS)
+    customers.send((1, "c1", compact(customerName="Alder")))
+    customers.send((50, "c1", compact(customerName="Apex")))
+    customers.send((90, "c1", None))
+    for seq in (10, 11):
+        orders.send((seq, None, compact(orderId=f"o{seq}", eventType="RAISED", customerId="c1")))
+
+    config = replace(config, rates={CUSTOMERS.name: 2, ORDERS.name: 2}, batch_bytes=1)
+    run(spark, replace(config, in_processing_order=in_processing_order), ORDER_JOB)
+    assert_same_rows(
+        FolderLog(folder / DISPLAY_ORDERS.name).read().select("payload"),
+        [(compact(orderId=order, customerName=name),) for order in ("o10", "o11")],
+    )
+
+
+def test_divided_step_is_finished_first_after_a_restart(folder):
+    customers, orders = Sender(folder, CUSTOMERS), Sender(folder, ORDERS)
+    for seq, sender in enumerate([customers] * 2 + [orders] * 3):
+        sender.send((seq, "key", "{}"))
+    intakes = {"customers": Intake(customers.log, None, 1), "orders": Intake(orders.log, 1, 2)}
+    first, rest = backlog_steps(intakes, folder / "checkpoint")
+    assert rest == {"customers": [], "orders": ["sent-1"]}
+
+    records = customers.log.stream(first["customers"]).union(orders.log.stream(first["orders"]))
+    finish(start_stream(records, lambda batch: None, StreamSettings(folder / "checkpoint")))
+    assert backlog_steps(intakes, folder / "checkpoint") == [rest]
+
+
 def test_backlog_runs_as_several_batches_of_whole_loads(spark, folder, config):
     logins = Sender(folder, LOGINS)
     for seq in range(1, 11, 2):

@@ -23,8 +23,9 @@ class AppConfig:
     customer as far as that topic has been read, whatever their times.
 
     `rates` limit a micro-batch per input topic: to so many records of a broker, or loads of a
-    folder. A folder's backlog is also taken at most `batch_bytes` at a time. With `output_shards`,
-    records for a broker are placed in that many shards by their key.
+    folder. In a folder's backlog they alone decide which customer loads an order load sees. Such a
+    step's logins, or its orders if `in_processing_order`, are taken at most `batch_bytes` at a
+    time. With `output_shards`, records for a broker are placed in that many shards by their key.
 
     To take over from a stopped deployment, name the Parquet tables `customer_snapshot` and
     `read_positions`, and the table or broker that has its `earlier_count_log`.

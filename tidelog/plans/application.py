@@ -120,7 +120,7 @@ class Application:
             self._inherit(job, home)
         start = self._start_orders if job == ORDER_JOB else self._start_logins
         intakes = {
-            topic.name: Intake(log, config.batch_bytes, config.rates.get(topic.name))
+            topic.name: Intake(log, self._max_bytes(topic), config.rates.get(topic.name))
             for topic in _INPUTS[job]
             if isinstance(log := self._open(config.inputs[topic.name], topic), FolderLog)
         }
@@ -134,6 +134,15 @@ class Application:
                 return query
         return start({})
 
+    def _max_bytes(self, topic: Topic) -> int | None:
+        """The limit for a topic, unless a cut in it would change which customer an order sees.
+
+        A step's customer changes are ranked among each other, and by time also against its orders.
+        """
+        if topic == LOGINS or (topic == ORDERS and self.config.in_processing_order):
+            return self.config.batch_bytes
+        return None
+
     def _inherit(self, job: str, home: JobFolder) -> None:
         config = self.config
         if config.read_positions:

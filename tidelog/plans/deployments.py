@@ -81,6 +81,7 @@ def display_orders_live(
     load_span: timedelta = timedelta(days=14),
     customer_rate: int = 3,
     order_rate: int = 2,
+    batch_bytes: int = AppConfig.batch_bytes,
 ) -> DataFrame:
     """Run the application's order job with each topic at its own rate, in processing order.
 
@@ -99,7 +100,7 @@ def display_orders_live(
     deployment.orders.deliver_all()
 
     rates = {CUSTOMERS.name: customer_rate, ORDERS.name: order_rate}
-    config = deployment.config(rates=rates, in_processing_order=True)
+    config = deployment.config(rates=rates, in_processing_order=True, batch_bytes=batch_bytes)
     with Application(spark, config, jobs=[ORDER_JOB]) as application:
         application.process_all_available()
     published = decode(deployment.outputs[DISPLAY_ORDERS.name].read(), DISPLAY_ORDERS)

@@ -7,7 +7,7 @@ time, on the same checkpoint, before it is started on the whole log.
 
 import itertools
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import functions as F
@@ -15,35 +15,71 @@ from pyspark.sql import functions as F
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog
 
+Loads = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Intake:
-    """A log, and how much of it one micro-batch may take. That is always at least one load."""
+    """A log, the loads of it that make a step, and the bytes of it that make a micro-batch.
+
+    A micro-batch has room for one load of any size. Without `max_bytes`, it has room for all.
+    """
 
     log: FolderLog
-    max_bytes: int
+    max_bytes: int | None
     max_loads: int | None = None
 
 
-def backlog_steps(intakes: Mapping[str, Intake], checkpoint: Folder) -> list[dict[str, list[str]]]:
-    """The loads of each input for each step. What is left after them fits one more step."""
-    portions = (_portions(intake, checkpoint) for intake in intakes.values())
-    steps = itertools.zip_longest(*portions, fillvalue=[])
-    return [dict(zip(intakes, step, strict=True)) for step in steps][:-1]
+def backlog_steps(intakes: Mapping[str, Intake], checkpoint: Folder) -> list[Loads]:
+    """The loads of each input for each micro-batch. What is left after them fits one more.
+
+    `max_loads` alone decides which loads of the inputs meet in a step. What exceeds `max_bytes` is
+    put off to further micro-batches, which all run before the next step. Those loads are noted in
+    the checkpoint folder, so that this holds across a restart too.
+    """
+    put_off, unfinished, paced = checkpoint / "put-off", {}, []
+    for name, intake in intakes.items():
+        unread, noted = _unread(intake.log, checkpoint), set((put_off / name).names())
+        unfinished[name] = list(itertools.takewhile(noted.__contains__, unread))
+        ahead = unread[len(unfinished[name]) :]
+        rate = intake.max_loads or max(len(ahead), 1)
+        paced.append([ahead[first : first + rate] for first in range(0, len(ahead), rate)])
+
+    batches = []
+    for step in (unfinished, *_side_by_side(intakes, paced)):
+        parts = _side_by_side(intakes, (_portions(intakes[name], step[name]) for name in intakes))
+        for part, name in itertools.product(parts[1:], intakes):
+            for load in part[name]:
+                (put_off / name / load).create()
+        batches += parts
+    return batches[:-1]
 
 
-def _portions(intake: Intake, checkpoint: Folder) -> Iterator[list[str]]:
-    """The unread loads in the order in which they were written, cut at the limits."""
-    read, portion, taken = _loads_read(intake.log, checkpoint), [], 0
-    unread = {load: intake.log.load_folder(load) for load in intake.log.loads() if load not in read}
-    for load in sorted(unread, key=lambda load: unread[load].modified_at()):
-        size = unread[load].size()
-        if portion and (len(portion) == intake.max_loads or taken + size > intake.max_bytes):
+def _side_by_side(names: Collection[str], portions: Iterable[Iterable[list[str]]]) -> list[Loads]:
+    """The first portion of each input, then the second of each, until all have run out."""
+    together = itertools.zip_longest(*portions, fillvalue=[])
+    return [dict(zip(names, loads, strict=True)) for loads in together]
+
+
+def _portions(intake: Intake, loads: list[str]) -> Iterator[list[str]]:
+    """`loads` in their order, cut at the limit in bytes."""
+    portion, taken = [], 0
+    for load in loads:
+        size = intake.log.load_folder(load).size()
+        if portion and intake.max_bytes and taken + size > intake.max_bytes:
             yield portion
             portion, taken = [], 0
         portion.append(load)
         taken += size
-    yield portion
+    if portion:
+        yield portion
+
+
+def _unread(log: FolderLog, checkpoint: Folder) -> list[str]:
+    """The unread loads in the order in which they were written."""
+    read = _loads_read(log, checkpoint)
+    unread = (load for load in log.loads() if load not in read)
+    return sorted(unread, key=lambda load: log.load_folder(load).modified_at())
 
 
 def _loads_read(log: FolderLog, checkpoint: Folder) -> set[str]:
