@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.awkward import write_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
@@ -75,6 +76,29 @@ def test_counts_survive_a_crash_at_either_write(spark, awkward_dir, folder, monk
     assert_matches_sql(JOBS[job](spark, awkward_dir, folder.path), awkward_dir, EXPECTED[job])
 
 
+def test_live_orders_start_one_stream_and_keep_their_steps_after_a_crash(
+    spark, awkward_dir, folder, monkeypatch
+):
+    job, starts = "display_orders_live", []
+    start, publish_as = DataStreamWriter.start, Folder.publish_as
+
+    def counted_start(writer: DataStreamWriter, **options):
+        starts.append(options)
+        return start(writer, **options)
+
+    def publish_or_crash(staged: Folder, target: Folder) -> None:
+        if target.path.startswith((folder / DISPLAY_ORDERS.name).path):
+            raise OSError("simulated crash")
+        publish_as(staged, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
+        patch.setattr(Folder, "publish_as", publish_or_crash)
+        JOBS[job](spark, awkward_dir, folder.path)
+    monkeypatch.setattr(DataStreamWriter, "start", counted_start)
+    assert_matches_sql(JOBS[job](spark, awkward_dir, folder.path), awkward_dir, EXPECTED[job])
+    assert len(starts) == 1
+
+
 def test_merging_a_grown_log_keeps_inserted_customers_inserted(spark, tmp_path):
     write_table(tmp_path, "customer_snapshot", [("old", "Alder")])
     renamed = compact(customerName="Birch")

@@ -54,14 +54,15 @@ class Application:
     Each job has its own folder under the state folder, with its checkpoint, its quarantine and its
     `metrics`, and neither depends on the other. The block begins once they have worked off any
     backlog of folder loads, or `stop_requested` is set. `on_batch` may give, by job, a function to
-    call as each of its micro-batches begins.
+    call with the number of each micro-batch as it begins. That function then sets the job's pace:
+    the job is started once, and takes whatever has been delivered to its folders.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         config: AppConfig,
-        on_batch: Mapping[str, Callable[[], None]] | None = None,
+        on_batch: Mapping[str, Callable[[int], None]] | None = None,
         jobs: Sequence[str] = (ORDER_JOB, LOGIN_JOB),
     ) -> None:
         self.spark = spark
@@ -119,6 +120,8 @@ class Application:
         if not home.has_run():
             self._inherit(job, home)
         start = self._start_orders if job == ORDER_JOB else self._start_logins
+        if job in self.on_batch:
+            return start({})
         intakes = {
             topic.name: Intake(log, self._max_bytes(topic), config.rates.get(topic.name))
             for topic in _INPUTS[job]

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.config import AppConfig
@@ -22,7 +22,7 @@ from tidelog.plans.orders.display import (
     read_order_job_inputs,
 )
 from tidelog.plans.orders.streams import on_one_clock
-from tidelog.scratch import for_one_input, work_folder
+from tidelog.scratch import for_one_input, materialize, materialize_all, work_folder
 from tidelog.session import SideJobs
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog
@@ -87,21 +87,19 @@ def display_orders_live(
 
     The stored logs serve as folder topics, with one load for each `load_span` in which records
     arrived; a record arrived at the greatest `ts` in its shard so far. The rates are loads per
-    micro-batch. Nothing aligns the topics, so an order sees its customer as far as the customer
-    topic has been processed. With broker locations, the same configuration runs between brokers.
+    step. Nothing aligns the topics, so an order sees its customer as far as the customer topic has
+    been processed. `batch_bytes` spreads a step's order loads over several micro-batches, and does
+    not change the result.
     """
     deployment = _Deployment(work_folder(spark, work_dir))
-    customers, orders = (
-        running(log, ["shard"], ["seq"], arrived_at=greatest("ts"))
-        for log in read_order_job_inputs(spark, data_dir)
-    )
-    load = utc.interval_number("arrived_at", load_span)
-    deployment.orders.queue_numbered(load, customers=customers, orders=orders)
-    deployment.orders.deliver_all()
-
     rates = {CUSTOMERS.name: customer_rate, ORDERS.name: order_rate}
     config = deployment.config(rates=rates, in_processing_order=True, batch_bytes=batch_bytes)
-    with Application(spark, config, jobs=[ORDER_JOB]) as application:
+    loaded = (_with_load(log, load_span) for log in read_order_job_inputs(spark, data_dir))
+    customers, orders = _with_batch(*materialize_all(*loaded), config)
+    deployment.orders.queue_numbered(F.col("batch"), customers=customers, orders=orders)
+
+    pacing = {ORDER_JOB: deployment.orders.deliver_after}
+    with Application(spark, config, pacing, [ORDER_JOB]) as application:
         application.process_all_available()
     published = decode(deployment.outputs[DISPLAY_ORDERS.name].read(), DISPLAY_ORDERS)
     return published.select(*DISPLAY_COLUMNS, "payload")
@@ -126,6 +124,43 @@ def broker_publish(
     return orders.output.read().unionByName(counts.output.read())
 
 
+def _with_load(log: DataFrame, load_span: timedelta) -> DataFrame:
+    arrived = running(log, ["shard"], ["seq"], arrived_at=greatest("ts"))
+    return arrived.withColumn("load", utc.interval_number("arrived_at", load_span))
+
+
+def _with_batch(customers: DataFrame, orders: DataFrame, config: AppConfig) -> list[DataFrame]:
+    """Both logs with the micro-`batch` that takes each record's `load`.
+
+    A step's customer loads all go into its first batch. The windows run over one row per load.
+    """
+    logs = {CUSTOMERS.name: customers, ORDERS.name: orders}
+    size = F.zeroifnull(F.octet_length("record_key")) + F.zeroifnull(F.octet_length("payload"))
+    sized = (
+        log.groupBy(F.col("load").alias("_load"))
+        .agg(F.sum(size).alias("bytes"))
+        .withColumns({"input": F.lit(name), "rate": F.lit(config.rates[name])})
+        for name, log in logs.items()
+    )
+    place = F.row_number().over(Window.partitionBy("input").orderBy(F.asc_nulls_last("_load")))
+    in_step = Window.partitionBy("input", "step").orderBy(F.asc_nulls_last("_load"))
+    end, limit = F.sum("bytes").over(in_step), config.batch_bytes
+    # Loads share a part only if they all start and end between the same two multiples of the limit.
+    part = F.floor((end - F.col("bytes")) / limit) + F.floor(end / limit)
+    schedule = materialize(
+        functools.reduce(DataFrame.unionByName, sized)
+        .withColumn("step", F.floor((place - 1) / F.col("rate")))
+        .withColumn("part", F.when(F.col("input") == ORDERS.name, part).otherwise(0))
+        .withColumn("batch", F.dense_rank().over(Window.orderBy("step", "part")) - 1)
+    )
+
+    def scheduled(name: str) -> DataFrame:
+        batches = schedule.where(F.col("input") == name).select("_load", "batch")
+        return logs[name].join(F.broadcast(batches), F.col("load").eqNullSafe(F.col("_load")))
+
+    return [scheduled(name) for name in logs]
+
+
 class _Deployment:
     """Folder topics and a state folder for one application, all under one work folder."""
 
@@ -156,7 +191,7 @@ class _Deployment:
         with SideJobs(self.work.spark) as jobs:
             jobs.start(lambda: self.logins.queue(logins=login_log))
             self.orders.queue(by=F.unix_micros("due"), **order_inputs)
-        pacing = {ORDER_JOB: self.orders.deliver_next, LOGIN_JOB: self.logins.deliver_next}
+        pacing = {ORDER_JOB: self.orders.deliver_after, LOGIN_JOB: self.logins.deliver_after}
         with Application(self.work.spark, self.config(**settings), pacing) as application:
             application.process_all_available()
         published = (log.read() for log in self.outputs.values())

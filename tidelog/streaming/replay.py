@@ -36,9 +36,10 @@ class Replay:
         self.folder = folder
         self.schema = schema
         self.settings = StreamSettings(
-            folder / "state", commit_interval_ms, on_batch=self.deliver_next
+            folder / "state", commit_interval_ms, on_batch=self.deliver_after
         )
         self._waiting: deque[tuple[str, Folder]] = deque()
+        self._numbered: list[tuple[str, Folder]] = []
 
     def inbox(self, name: str) -> FolderLog:
         return FolderLog(self.folder / "inbox" / name, self.schema)
@@ -68,44 +69,54 @@ class Replay:
             return with_slices(records, F.col("_by"), slices)
 
         cores = self.folder.spark.sparkContext.defaultParallelism
-        self._queue(part, logs, F.col("seq") if by is None else by, sliced)
+        self._waiting += self._cut(part, logs, F.col("seq") if by is None else by, sliced)
+        self._deliver_next()
 
     def queue_numbered(self, number: Column, **logs: DataFrame) -> None:
         """Like `queue`, with one slice for each value of the integer `number`.
 
         This is for jobs whose result depends on the cuts, which must then follow neither the size
-        of the input nor that of the cluster.
+        of the input nor that of the cluster. Each slice is one micro-batch, also after a restart.
         """
-        self._queue("all", logs, number, lambda records: records.withColumn("slice", F.col("_by")))
-
-    def deliver_all(self) -> None:
-        """Move all slices into the inboxes, as a backlog of one load each."""
-        while self._waiting:
-            self.deliver_next()
+        self._numbered = self._cut(
+            "all", logs, number, lambda records: records.withColumn("slice", F.col("_by"))
+        )
+        if self._numbered:
+            self._deliver(*self._numbered[0])
 
-    def deliver_next(self) -> None:
-        """Move the next slice into the inboxes.
+    def deliver_after(self, batch: int) -> None:
+        """Move the slice that follows the micro-batch numbered `batch` into the inboxes.
 
         The job calls this as it begins a micro-batch. It does not look for input meanwhile, so its
         next batch takes that slice from all inboxes together.
         """
-        shares: list[str] = []
-        while self._waiting and not shares:
-            load, folder = self._waiting.popleft()
-            shares = folder.names()
-            for share in shares:
-                inbox = self.inbox(share.removeprefix("inbox="))
-                inbox.folder.create()
-                (folder / share).touch()
-                (folder / share).publish_as(inbox.load_folder(load))
-
-    def _queue(
+        if batch + 1 < len(self._numbered):
+            self._deliver(*self._numbered[batch + 1])
+        else:
+            self._deliver_next()
+
+    def _deliver_next(self) -> None:
+        delivered = False
+        while self._waiting and not delivered:
+            delivered = self._deliver(*self._waiting.popleft())
+
+    def _deliver(self, load: str, folder: Folder) -> bool:
+        """Move what is left of a slice into the inboxes, and tell whether anything was."""
+        shares = folder.names()
+        for share in shares:
+            inbox = self.inbox(share.removeprefix("inbox="))
+            inbox.folder.create()
+            (folder / share).touch()
+            (folder / share).publish_as(inbox.load_folder(load))
+        return bool(shares)
+
+    def _cut(
         self,
         part: str,
         logs: dict[str, DataFrame],
         by: Column,
         sliced: Callable[[DataFrame], DataFrame],
-    ) -> None:
+    ) -> list[tuple[str, Folder]]:
         cut, columns = self.folder / "slices" / part, StructType.fromDDL(self.schema).names
         if not cut.exists():
             addressed = (
@@ -118,5 +129,4 @@ class Replay:
             staged = (self.folder / "slices").stage(writer.options(**_SMALL_ROW_GROUPS))
             staged.publish_as(cut)
         numbers = sorted(int(name.removeprefix("slice=")) for name in cut.names())
-        self._waiting.extend((f"{part}-{number}", cut / f"slice={number}") for number in numbers)
-        self.deliver_next()
+        return [(f"{part}-{number}", cut / f"slice={number}") for number in numbers]

@@ -39,13 +39,13 @@ class StreamSettings:
 
     A stream started again on the same `state` folder carries on where it stopped. With a commit
     interval of 0, each micro-batch starts as soon as the one before is done. `on_batch` is called
-    whenever a micro-batch begins, once its input is fixed.
+    with a micro-batch's number whenever it begins, once its input is fixed.
     """
 
     state: Folder
     commit_interval_ms: int = 0
     name: str | None = None
-    on_batch: Callable[[], None] | None = None
+    on_batch: Callable[[int], None] | None = None
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ def start_stream(
 
     def run_batch(rows: DataFrame, number: int) -> None:
         if settings.on_batch:
-            settings.on_batch()
+            settings.on_batch(number)
         session = rows.sparkSession
         with ExitStack() as scope, SideJobs(session) as writes:
             scope.callback(rows.unpersist)
