@@ -121,7 +121,6 @@ def test_late_order_sees_the_customer_as_processed_and_a_delete_clears_the_state
     assert rows_of(shop.published()) == [shown(1, "o1", "Apex")]
     state = remembered_customers(shop.folder / "state")
     assert state.read().isEmpty()
-    state.compact()
     assert spark.read.parquet((state.folder / state.folder.names()[-1]).path).isEmpty()
 
 

@@ -22,7 +22,7 @@ from tidelog.sources.folder_log import FolderLog
 from tidelog.sources.keyed_table import KeyedTable
 from tidelog.streaming.counts import count_batch, totals_so_far
 from tidelog.streaming.runner import StreamSettings, finish
-from tidelog.streaming.state import memory_of, start_with_state
+from tidelog.streaming.state import memory_of, start_with_memory, start_with_state
 from tidelog.streaming.steps import start_stepping
 from tidelog.topics import LOG_SCHEMA, LOGINS, ORDERS
 
@@ -61,6 +61,43 @@ def test_open_orders_are_taken_back_when_moved_raised_or_deleted(folder, setting
     assert open_after((4, "o1", for_b), (5, "o2", raised), (6, "o3", None)) == {"b": 1}
 
 
+def test_state_is_one_plain_table_of_the_live_values(spark, folder, settings):
+    schema = "key string, value bigint"
+    inbox = FolderLog(folder / "inbox", schema)
+    loads = {
+        "first": [("kept", 1), ("changed", 2), ("removed", 3), (None, 4)],
+        "second": [("changed", 5), ("removed", None), ("unknown", None), (None, 6)],
+    }
+
+    def keys_of(records):
+        return records.select("key")
+
+    def as_sent(batch, opening):
+        return batch.records
+
+    for load, rows in loads.items():
+        inbox.append(frame(spark, rows, schema), load)
+        finish(start_with_memory(inbox.stream(), keys_of, "bigint", as_sent, settings))
+    tables = memory_of(settings.state, {"key": "string"}, "bigint").folder
+    newest = spark.read.parquet((tables / tables.names()[-1]).path)
+    assert_same_rows(newest, [("kept", 1), ("changed", 5), (None, 6)])
+
+
+def test_a_run_clears_away_only_the_outdated_tables_that_it_wrote(spark, folder):
+    for numbers in ([0], [1, 2, 3]):
+        memory = memory_of(folder, {"key": "int"}, "int")
+        for n in numbers:
+            memory.update(frame(spark, [(n, n)], "key int, value int"), f"load{n}")
+    assert [name.partition("-")[2] for name in memory.folder.names()] == ["load0", "load2", "load3"]
+    assert_same_rows(memory.read(before="load3"), [(0, 0), (1, 1), (2, 2)])
+
+
+def test_state_in_the_earlier_format_is_refused_and_not_taken_for_empty(folder):
+    (folder / "remembered/000000000000-inherited").create()
+    with pytest.raises(ValueError, match="earlier format"):
+        remembered_customers(folder)
+
+
 def test_order_stream_remembers_exactly_the_live_customers(spark, awkward_dir, folder):
     display_orders_stream(spark, awkward_dir, folder.path)
     remembered = remembered_customers(folder / "state").read().select("customer_id", "value.*")

@@ -21,10 +21,9 @@ from tidelog.plans.orders.streams import on_one_clock, start_with_customers
 from tidelog.scratch import for_one_input, work_folder
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog
-from tidelog.sources.keyed_table import KeyedTable
 from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import Batch, StreamSettings, finish
-from tidelog.streaming.state import memory_of
+from tidelog.streaming.state import Memory, joined_by_keys, memory_of
 from tidelog.topics import DISPLAY_ORDERS, LOG_ORDER, LOG_SCHEMA, ORIGIN
 
 RELEASE_LOG_SCHEMA = f"{LOG_SCHEMA}, released_at timestamp, release_no bigint"
@@ -44,7 +43,7 @@ def hold_or_release(held: list | None, record: Any) -> tuple[list | None, list[t
 HOLD_STEP = KeyedStep(hold_or_release, f"array<{_ORDER_TYPE}>", f"freed {_ORDER_TYPE}", ["order"])
 
 
-def held_orders(state: Folder) -> KeyedTable:
+def held_orders(state: Folder) -> Memory:
     """The shelves of the stream with the state folder `state`."""
     key_types = dict(zip(_SHELF, ("string", "bigint"), strict=True))
     return memory_of(state / "held", key_types, HOLD_STEP.state_type)
@@ -71,11 +70,12 @@ def start_held_orders(
         at_once = batch.cache(orders).where(is_live).select("*", "found.customer_name")
 
         arrivals = changes.where("live")
-        stored = batch.cache(shelves.read(arrivals.select("customer_id"), before=batch.load))
+        shelved = shelves.read(before=batch.load)
+        stored = batch.cache(joined_by_keys(shelved, arrivals.select("customer_id"), "left_semi"))
         events = _shelf_events(orders.where(~is_live), stored, arrivals, batch.number)
         by_time = ["time", "is_order", *LOG_ORDER]
         stepped = step_by_key(events, _SHELF, step, by_time, stored).kept_by(batch.cache)
-        batch.start(shelves.upsert, stepped.closing, batch.load, F.isnull("value"))
+        batch.start(shelves.update, stepped.closing, batch.load)
 
         freed = stepped.emitted.select("customer_id", "freed.*", "arrival.*")
         release = ["customer_id", "released_at"]

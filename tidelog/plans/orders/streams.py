@@ -32,11 +32,10 @@ from tidelog.plans.orders.display import (
 from tidelog.scratch import for_one_input, materialize, work_folder
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog
-from tidelog.sources.keyed_table import KeyedTable
 from tidelog.streaming.counts import count_batch, totals_so_far
 from tidelog.streaming.replay import Replay
 from tidelog.streaming.runner import Batch, StreamSettings, finish, finishing
-from tidelog.streaming.state import memory_of, start_with_memory, start_with_state
+from tidelog.streaming.state import Memory, memory_of, start_with_memory, start_with_state
 from tidelog.topics import CUSTOMERS, DISPLAY_ORDERS, LOG_COLUMNS, LOG_ORDER, ORDERS, Field, Topic
 
 RESTART_AT = datetime(2025, 2, 15, tzinfo=UTC)
@@ -126,7 +125,7 @@ def start_with_customers(
     return start_with_memory(needed, wanted, _CUSTOMER_TYPE, apply_batch, settings, stages)
 
 
-def remembered_customers(state: Folder) -> KeyedTable:
+def remembered_customers(state: Folder) -> Memory:
     """The live customers of the order stream with the state folder `state`."""
     return memory_of(state, {"customer_id": "string"}, _CUSTOMER_TYPE)
 

@@ -41,7 +41,7 @@ class JobFolder:
         """Fill the order job's state from the customer table at `path`."""
         snapshot = self.folder.spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
         customers = snapshot.select("customer_id", F.struct("customer_name").alias("value"))
-        remembered_customers(self.checkpoint).upsert(customers, "inherited")
+        remembered_customers(self.checkpoint).update(customers, "inherited")
 
     def inherit_counts(self, count_log: DataFrame | None, login_log: DataFrame | None) -> None:
         """Start each user from their last published count plus their consumed logins."""

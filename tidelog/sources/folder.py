@@ -12,7 +12,7 @@ ANY_FILE_AGE = {"maxFileAge": "365000d"}
 
 @dataclass(frozen=True)
 class Folder:
-    """A path with the few file system operations that jobs need. None of them deletes anything."""
+    """A path with the few file system operations that jobs need."""
 
     spark: SparkSession
     path: str
@@ -64,6 +64,10 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not publish {target.path}; does it have another writer?")
 
+    def remove(self) -> None:
+        """Delete this folder, which the caller must have written itself in this run."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 

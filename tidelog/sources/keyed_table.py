@@ -1,7 +1,6 @@
 """A stored table with upserts and deletes, on plain Parquet."""
 
 from collections.abc import Sequence
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +50,13 @@ class KeyedTable:
             sums = {name: F.col(name) + F.zeroifnull(F.col("_stored")[name]) for name in counters}
             self.upsert(rows.join(stored, self.key, "left").withColumns(sums), load)
 
-    def read(self, keys: DataFrame | None = None, before: str | None = None) -> DataFrame:
-        """The table as it is now, or as it was `before` a load. Later loads do not alter that.
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later loads do not alter that.
 
         `keys` has some or all of the key columns, and is read twice. Rows that match none of them
         are left out at the scan and never shuffled, though one that shares a hash may remain.
         """
-        spark, parts = self.folder.spark, self._current_parts(before)
+        spark, parts = self.folder.spark, self._current_parts()
         if not parts:
             return spark.createDataFrame([], self._stored_schema).limit(0).select(self.columns)
         stored = spark.read.schema(self._stored_schema).parquet(*(part.path for part in parts))
@@ -95,9 +94,9 @@ class KeyedTable:
         staged = self.folder.stage(in_order.write)
         staged.publish_as(self.folder / f"{version:012d}-{label}")
 
-    def _current_parts(self, before: str | None = None) -> list[Folder]:
-        """The last compaction and the loads after it, up to the load `before` if that is there."""
-        names = list(takewhile(lambda name: name.partition("-")[2] != before, self.folder.names()))
+    def _current_parts(self) -> list[Folder]:
+        """The last compaction and the loads after it."""
+        names = self.folder.names()
         first = max((i for i, name in enumerate(names) if name.endswith(_COMPACTED)), default=0)
         return [self.folder / name for name in names[first:]]
 

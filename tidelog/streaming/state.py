@@ -5,21 +5,75 @@ hot key sets the pace of the whole stream. Here the records bypass the state ins
 operators, which split hot keys, bring the two together.
 
 State that only accumulates is a streaming aggregate in Spark's state store. An aggregate cannot
-drop a row, so state that must forget keys is a table beside the checkpoint.
+drop a row, so state that must forget keys is a plain Parquet table beside the checkpoint.
 """
 
-from collections.abc import Callable, Mapping
+from collections import deque
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tidelog.operators.broadcast import MAX_BROADCAST_BYTES
 from tidelog.sources.folder import Folder
-from tidelog.sources.keyed_table import KeyedTable
+from tidelog.sources.folder_log import checked_load_name
 from tidelog.streaming.runner import Batch, StreamSettings, start_stream
 
 
+class Memory:
+    """Keys with their live `value`, as one whole Parquet table per batch that changes any."""
+
+    def __init__(self, folder: Folder, schema: str, key: Sequence[str]) -> None:
+        self.folder = folder
+        self.schema = StructType.fromDDL(schema)
+        self.key = list(key)
+        self._written: deque[Folder] = deque()
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The newest table, or the one that the batch with the load name `before` starts from."""
+        spark = self.folder.spark
+        names = list(takewhile(lambda name: name.partition("-")[2] != before, self.folder.names()))
+        if not names:
+            return spark.createDataFrame([], self.schema).limit(0)
+        return spark.read.schema(self.schema).parquet((self.folder / names[-1]).path)
+
+    def update(self, changes: DataFrame, load: str) -> None:
+        """Write the next table, unless `load` has done so already.
+
+        `changes` has one row per key and is read several times. A null `value` removes its key.
+        """
+        names = self.folder.names()
+        if load in (name.partition("-")[2] for name in names) or not changes.count():
+            return
+        changes = changes.select(self.schema.names).to(self.schema)
+        unchanged = joined_by_keys(self.read(), changes.select(self.key), "left_anti")
+        staged = self.folder.stage(unchanged.unionByName(changes.where(F.isnotnull("value"))).write)
+        number = int(names[-1].partition("-")[0]) + 1 if names else 0
+        table = self.folder / f"{number:012d}-{checked_load_name(load)}"
+        staged.publish_as(table)
+
+        # A batch that is run again needs the table before its own. Older ones go, if written here.
+        self._written.append(table)
+        if len(self._written) > 2:
+            self._written.popleft().remove()
+
+
+def joined_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi-join or anti-join of `rows` on the columns of `keys`, in which null matches null.
+
+    `keys` are read twice. If they are small enough to broadcast, `rows` are not shuffled.
+    """
+    size = keys.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
+    given = keys.toDF(*(f"_{name}" for name in keys.columns))
+    given = F.broadcast(given) if (size or 0) <= MAX_BROADCAST_BYTES else given.distinct()
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
+    return rows.join(given, same, how)
+
+
 def start_with_state(
     records: DataFrame,
     stateful: DataFrame,
@@ -67,13 +121,16 @@ def start_with_memory(
     memory = memory_of(settings.state, dict(keys_of(records).dtypes), value_type)
 
     def handle_and_remember(batch: Batch) -> None:
-        opening = memory.read(keys_of(batch.records), before=batch.load)
-        batch.start(memory.upsert, handle(batch, opening), batch.load, F.isnull("value"))
+        remembered = memory.read(before=batch.load)
+        opening = joined_by_keys(remembered, keys_of(batch.records), "left_semi")
+        batch.start(memory.update, batch.cache(handle(batch, opening)), batch.load)
 
     return start_stream(records, handle_and_remember, settings, stages)
 
 
-def memory_of(state: Folder, key_types: Mapping[str, str], value_type: str) -> KeyedTable:
+def memory_of(state: Folder, key_types: Mapping[str, str], value_type: str) -> Memory:
     """What the stream with the state folder `state` remembers."""
+    if (state / "remembered").names():
+        raise ValueError(f"{state.path} holds state in an earlier format; take a new state folder")
     key_schema = ", ".join(f"{name} {kind}" for name, kind in key_types.items())
-    return KeyedTable(state / "remembered", f"{key_schema}, value {value_type}", list(key_types))
+    return Memory(state / "memory", f"{key_schema}, value {value_type}", list(key_types))
