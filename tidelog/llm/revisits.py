@@ -90,11 +90,22 @@ def resolve_revisits(records: DataFrame, *, revisits_per_task: int = 1024) -> Da
         "original_date": F.col("original.warc_date"),
         "block": F.floor(F.col("number") / revisits_per_task),
     }
+    about = [
+        *("record_id", "target_uri", "canonical_url", "warc_date", "outcome"),
+        *("original_id", "original_date"),
+    ]
+    resolved = F.col("outcome") == "resolved"
+    # Only what the result needs is stored: one list of headers, and that only if resolved.
     revisits = materialize(
-        timeline.where(~F.col("is_response")).withColumns({"outcome": _outcome(), **source})
+        timeline.where(~F.col("is_response"))
+        .withColumns({"outcome": _outcome(), "original_id": F.col("original.record_id"), **source})
+        .select(
+            *about,
+            *("original_version", "block", "original.payload_digest"),
+            F.when(resolved, _merged(F.col("original.headers"), F.col("headers"))).alias("headers"),
+        )
     )
 
-    resolved = F.col("outcome") == "resolved"
     needed = broadcast_if_small(revisits.where(resolved).select(*source).distinct())
     payloads = (
         described.where("is_response")
@@ -102,21 +113,10 @@ def resolve_revisits(records: DataFrame, *, revisits_per_task: int = 1024) -> Da
         .groupBy(*source)
         .agg(F.max("payload").alias("payload"))
     )
-    about = [
-        *("record_id", "target_uri", "canonical_url", "warc_date", "outcome"),
-        F.col("original.record_id").alias("original_id"),
-        "original_date",
-    ]
     whole = (
         revisits.where(resolved)
         .join(payloads, list(source))
-        .select(
-            *about,
-            F.lit(200).alias("http_status"),
-            _merged(F.col("original.headers"), F.col("headers")).alias("headers"),
-            "original.payload_digest",
-            "payload",
-        )
+        .select(*about, F.lit(200).alias("http_status"), "headers", "payload_digest", "payload")
     )
     return whole.unionByName(revisits.where(~resolved).select(*about), allowMissingColumns=True)
 
