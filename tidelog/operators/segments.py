@@ -75,6 +75,11 @@ def rows_at_most(spark: SparkSession, rows: int) -> AbstractContextManager[None]
     return session_settings(spark, {_ROW_BOUND_SETTING: str(rows)})
 
 
+def row_bound(spark: SparkSession) -> float:
+    """The bound of the enclosing `rows_at_most` block, or infinity outside of one."""
+    return float(spark.conf.get(_ROW_BOUND_SETTING, "inf"))
+
+
 def with_slices(rows: DataFrame, by: Column, slices: int) -> DataFrame:
     """Add `slice`, from 0 to `slices` - 1, which rises with the integer `by` in even shares."""
     cuts = None
@@ -110,7 +115,7 @@ def _choose_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> p
     """
     settings = rows.sparkSession.conf
     segment_rows = int(settings.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-    if float(settings.get(_ROW_BOUND_SETTING, "inf")) <= 2 * segment_rows:
+    if row_bound(rows.sparkSession) <= 2 * segment_rows:
         return None
 
     stride = max(1, segment_rows // _SAMPLES_PER_SEGMENT)

@@ -1,6 +1,7 @@
 """Running a caller's stateful step over each key's records in order."""
 
 import itertools
+import math
 import sys
 from collections import namedtuple
 from collections.abc import Callable, Iterator, Sequence
@@ -11,18 +12,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from tidelog.operators.running import Aggregate
-from tidelog.operators.segments import SEGMENT, is_split, split_hot_keys
+from tidelog.operators.segments import SEGMENT, is_split, row_bound, split_hot_keys
 from tidelog.topics import LOG_ORDER
 
 # Steps travel to executors by value, so that these need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
+# Enough rows to outweigh what it costs to hand a task to a Python worker.
+_ROWS_PER_TASK = 262_144
+
 
 @dataclass(frozen=True)
 class KeyedStep:
@@ -163,10 +167,8 @@ def _walked(
     if opening is not None:
         states = opening.select(*key, F.col("value").alias("_opening"))
         timeline = timeline.unionByName(states.where(F.isnotnull("_opening")), True)
-    # A fixed number, because Spark would merge partitions by their bytes and not by their work.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        timeline.repartition(partitions, *key)
+        timeline.repartition(_task_count(rows.sparkSession), *key)
         .sortWithinPartitions(*key, F.isnull("_opening"), *order)
         .mapInArrow(
             lambda batches: _walk(batches, list(key), in_task, *arrow_types),
@@ -175,6 +177,15 @@ def _walked(
     )
 
 
+def _task_count(spark: SparkSession) -> int:
+    """A fixed number, because Spark would merge partitions by their bytes and not by their work.
+
+    It is that of the shuffle partitions, or as few as one per core for an input known to be small.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, row_bound(spark) / _ROWS_PER_TASK)
+    return math.ceil(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def _walk(
     batches: Iterator[pa.RecordBatch],
     key: list[str],

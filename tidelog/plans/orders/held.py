@@ -19,6 +19,7 @@ from tidelog.plans.job_logs import JobLogs, quarantine_under
 from tidelog.plans.orders.display import DISPLAY_COLUMNS, customer_versions, raised_orders
 from tidelog.plans.orders.streams import on_one_clock, start_with_customers
 from tidelog.scratch import for_one_input, work_folder
+from tidelog.session import SideJobs
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import FolderLog
 from tidelog.streaming.replay import Replay
@@ -62,31 +63,44 @@ def start_held_orders(
     """
     shelves = held_orders(settings.state)
 
-    def publish(batch: Batch, known: DataFrame) -> None:
-        changes = with_effect_time(customer_changes(batch.records.where("is_customer")))
-        customers = customer_versions(batch.cache(changes), known)
-        orders = lookup(raised_orders(batch.records), "customer_id", F.col("ts"), found=customers)
-        is_live = F.col("found.live").eqNullSafe(True)
-        at_once = batch.cache(orders).where(is_live).select("*", "found.customer_name")
-
-        arrivals = changes.where("live")
+    def shelves_of(arrivals: DataFrame, batch: Batch) -> DataFrame:
         shelved = shelves.read(before=batch.load)
-        stored = batch.cache(joined_by_keys(shelved, arrivals.select("customer_id"), "left_semi"))
-        events = _shelf_events(orders.where(~is_live), stored, arrivals, batch.number)
+        return batch.store(joined_by_keys(shelved, arrivals.select("customer_id"), "left_semi"))
+
+    def publish(batch: Batch, known: DataFrame) -> None:
+        batch.append(logs.quarantine, rejects(batch.records))
+        with SideJobs(batch.records.sparkSession) as jobs:
+            remembered = jobs.start(batch.store, known)
+            untimed = customer_changes(batch.records.where("is_customer"))
+            changes = batch.store(with_effect_time(untimed))
+            arrivals = changes.where("live")
+            opened = jobs.start(shelves_of, arrivals, batch)
+            customers = customer_versions(changes, remembered.result())
+            orders = batch.store(_looked_up(raised_orders(batch.records), customers))
+
+        stored = opened.result()
+        events = _shelf_events(orders.where("NOT live"), stored, arrivals, batch.number)
         by_time = ["time", "is_order", *LOG_ORDER]
-        stepped = step_by_key(events, _SHELF, step, by_time, stored).kept_by(batch.cache)
+        stepped = step_by_key(events, _SHELF, step, by_time, stored).kept_by(batch.store)
         batch.start(shelves.update, stepped.closing, batch.load)
 
         freed = stepped.emitted.select("customer_id", "freed.*", "arrival.*")
         release = ["customer_id", "released_at"]
         numbered = running_count(freed, release, "release_no", ["ts", *LOG_ORDER])
-        published = numbered.unionByName(at_once.select(*DISPLAY_COLUMNS), allowMissingColumns=True)
+        at_once = orders.where("live").select(*DISPLAY_COLUMNS)
+        published = numbered.unionByName(at_once, allowMissingColumns=True)
         batch.append(logs.output, encode(published, DISPLAY_ORDERS, "order_id"))
-        batch.append(logs.quarantine, rejects(batch.records))
 
     return start_with_customers(customer_stream, order_stream, publish, settings)
 
 
+def _looked_up(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each order with whether its customer is `live` at its time, and the `customer_name` then."""
+    found = lookup(orders, "customer_id", F.col("ts"), found=customers)
+    is_live = F.col("found.live").eqNullSafe(True)
+    return found.select(*orders.columns, is_live.alias("live"), "found.customer_name")
+
+
 def _shelf_events(
     missed: DataFrame, stored: DataFrame, arrivals: DataFrame, batch_number: int
 ) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrameWriter, SparkSession
 # By default a stream silently skips files that are a week older than the newest that it has seen.
 ANY_FILE_AGE = {"maxFileAge": "365000d"}
 
+# For short-lived Parquet files of mostly distinct values, whose dictionaries are built in vain.
+NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class Folder:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidelog.operators.segments import with_slices
-from tidelog.sources.folder import Folder
+from tidelog.sources.folder import NO_DICTIONARIES, Folder
 from tidelog.sources.folder_log import FolderLog
 from tidelog.streaming.runner import StreamSettings
 from tidelog.topics import LOG_SCHEMA
@@ -24,7 +24,8 @@ MIN_SLICES = 3
 SLICE_ROWS_PER_CORE = 2_000_000
 
 # Lets several tasks share a file, so that a micro-batch of few files still uses many cores.
-_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "32768"}
+_GROUP_ROWS = 32_768
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": str(_GROUP_ROWS)}
 
 
 class Replay:
@@ -65,8 +66,13 @@ class Replay:
 
         def sliced(records: DataFrame) -> DataFrame:
             rows = slice_rows or SLICE_ROWS_PER_CORE * cores
-            slices = max(min_slices, math.ceil(records.count() / rows))
-            return with_slices(records, F.col("_by"), slices)
+            tasks, total, largest = _rows_by_task(records)
+            slices = max(min_slices, math.ceil(total / rows))
+            numbered = with_slices(records, F.col("_by"), slices)
+            # Tasks that share the work and have a row group for each slice need no shuffle.
+            is_spread = largest * cores <= 2 * total
+            fills_files = total >= tasks * slices * _GROUP_ROWS
+            return numbered if is_spread and fills_files else _gathered(numbered)
 
         cores = self.folder.spark.sparkContext.defaultParallelism
         self._waiting += self._cut(part, logs, F.col("seq") if by is None else by, sliced)
@@ -78,9 +84,11 @@ class Replay:
         This is for jobs whose result depends on the cuts, which must then follow neither the size
         of the input nor that of the cluster. Each slice is one micro-batch, also after a restart.
         """
-        self._numbered = self._cut(
-            "all", logs, number, lambda records: records.withColumn("slice", F.col("_by"))
-        )
+
+        def sliced(records: DataFrame) -> DataFrame:
+            return _gathered(records.withColumn("slice", F.col("_by")))
+
+        self._numbered = self._cut("all", logs, number, sliced)
         if self._numbered:
             self._deliver(*self._numbered[0])
 
@@ -124,9 +132,20 @@ class Replay:
                 for name, log in logs.items()
             )
             records = sliced(functools.reduce(DataFrame.unionByName, addressed)).drop("_by")
-            # Gathered by slice, the files follow the bytes and not the tasks times the slices.
-            writer = records.hint("rebalance", "slice", "inbox").write.partitionBy("slice", "inbox")
-            staged = (self.folder / "slices").stage(writer.options(**_SMALL_ROW_GROUPS))
+            writer = records.write.options(**_SMALL_ROW_GROUPS, **NO_DICTIONARIES)
+            staged = (self.folder / "slices").stage(writer.partitionBy("slice", "inbox"))
             staged.publish_as(cut)
         numbers = sorted(int(name.removeprefix("slice=")) for name in cut.names())
         return [(f"{part}-{number}", cut / f"slice={number}") for number in numbers]
+
+
+def _rows_by_task(records: DataFrame) -> tuple[int, ...]:
+    """How many tasks have any of `records`, their rows in all, and the most that one has."""
+    by_task = records.groupBy(F.spark_partition_id()).count()
+    (figures,) = by_task.select(F.count("*"), F.sum("count"), F.max("count")).collect()
+    return tuple(figure or 0 for figure in figures)
+
+
+def _gathered(records: DataFrame) -> DataFrame:
+    """Shuffle by slice, so that the files follow the bytes and not the tasks times the slices."""
+    return records.hint("rebalance", "slice", "inbox")

@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import ExitStack, contextmanager
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelog.operators.meter import FlowMeter, stage_counts
 from tidelog.operators.segments import rows_at_most
 from tidelog.session import SideJobs, is_single_machine, session_settings
-from tidelog.sources.folder import Folder
+from tidelog.sources.folder import NO_DICTIONARIES, Folder
 
 logger = logging.getLogger(__name__)
 
@@ -63,12 +64,25 @@ class Batch:
     counts: Mapping[str, int]
     _scope: ExitStack
     _writes: SideJobs
+    _scratch: Folder
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep `rows` at hand until the batch is done. Lost blocks are computed again."""
         self._scope.callback(rows.unpersist)
         return rows.persist()
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now, into Parquet files that are removed when the batch is done.
+
+        Cached rows bring their whole plan into every job and task that reads them. An operator that
+        splits hot keys names its input twice, so a chain of them multiplies that plan at each link.
+        Stored rows have only a scan behind them.
+        """
+        files = self._scratch / uuid.uuid4().hex
+        self._scope.callback(files.remove)
+        rows.write.options(**NO_DICTIONARIES).parquet(files.path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(files.path)
+
     def start(self, write: Callable[..., None], *arguments: Any) -> None:
         """Run a write side by side with the others. The batch commits once all have succeeded."""
         self._writes.start(write, *arguments)
@@ -124,7 +138,8 @@ def start_stream(
             scope.enter_context(rows_at_most(session, size))
             scope.enter_context(session_settings(session, as_in_session))
             load = f"{stream_id.result()}-{number:012d}"
-            handle(Batch(number, load, rows, dict(zip(stages, counts, strict=True)), scope, writes))
+            by_stage = dict(zip(stages, counts, strict=True))
+            handle(Batch(number, load, rows, by_stage, scope, writes, settings.state / "scratch"))
 
     writer = (
         records.writeStream.outputMode("update")

@@ -19,10 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidelog.operators.broadcast import MAX_BROADCAST_BYTES
+from tidelog.session import session_settings
 from tidelog.sources.folder import Folder
 from tidelog.sources.folder_log import checked_load_name
 from tidelog.streaming.runner import Batch, StreamSettings, start_stream
 
+# Otherwise cached rows keep every shuffle partition, however small: a task for each one whenever
+# they are read, and a file for each one whenever they are written.
+_CACHES_SIZED_BY_BYTES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class Memory:
     """Keys with their live `value`, as one whole Parquet table per batch that changes any."""
@@ -123,7 +128,9 @@ def start_with_memory(
     def handle_and_remember(batch: Batch) -> None:
         remembered = memory.read(before=batch.load)
         opening = joined_by_keys(remembered, keys_of(batch.records), "left_semi")
-        batch.start(memory.update, batch.cache(handle(batch, opening)), batch.load)
+        with session_settings(batch.records.sparkSession, _CACHES_SIZED_BY_BYTES):
+            changes = batch.cache(handle(batch, opening))
+        batch.start(memory.update, changes, batch.load)
 
     return start_stream(records, handle_and_remember, settings, stages)
 
